@@ -14,6 +14,7 @@ PLACEHOLDER_STATE = "XX"
 OPIOID = "opioid"
 NONOPIOID = "nonopioid"
 DRUG_CLASSES = (OPIOID, NONOPIOID)
+BY_CLASS = ("drug_class",)
 
 NATIONAL = "national"
 STATE = "state"

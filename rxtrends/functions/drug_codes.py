@@ -12,6 +12,8 @@ how the spellings are made comparable:
     Like ``legacy``, with hyphens kept between the segments.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,15 +28,23 @@ SEGMENT_COLUMNS = ("labeler_code", "product_code", "package_size")
 _SEGMENT_WIDTHS = (5, 4, 2)
 
 
-def ndc_from_code(code: Column, key_rule: str = PADDED) -> Column:
-    """The key of a report's one-piece code."""
-    return _pad(code, sum(_SEGMENT_WIDTHS)) if key_rule == PADDED else _strip_zeros(code)
+def ndc_from_code(code: Column, key_rule: str = PADDED, check_digits: bool = True) -> Column:
+    """The key of a report's one-piece code.
+
+    A key that is only looked up in a list can go without ``check_digits``, the costly part: with
+    other characters in it, it equals no listed key.
+    """
+    if key_rule != PADDED:
+        return _strip_zeros(code)
+    return _join_padded([code], [sum(_SEGMENT_WIDTHS)], check_digits)
 
 
-def ndc_from_segments(segments: list[Column], key_rule: str = PADDED) -> Column:
+def ndc_from_segments(
+    segments: list[Column], key_rule: str = PADDED, check_digits: bool = True
+) -> Column:
     """The key of a report's labeler, product and package segments; null if any is null."""
     if key_rule == PADDED:
-        return F.concat(*map(_pad, segments, _SEGMENT_WIDTHS))
+        return _join_padded(segments, _SEGMENT_WIDTHS, check_digits)
     labeler, product, package = map(_strip_zeros, segments)
     separator = F.lit("-" if key_rule == LEGACY_HYPHENS else "")
     return F.concat(labeler, separator, product, separator, package)
@@ -63,8 +73,15 @@ def report_segments() -> list[Column]:
     return [F.col(name) for name in SEGMENT_COLUMNS]
 
 
-def _pad(digits: Column, width: int) -> Column:
-    return F.when(matches(digits, f"[0-9]{{1,{width}}}"), F.lpad(digits, width, "0"))
+def _join_padded(parts: list[Column], widths: Sequence[int], check_digits: bool) -> Column:
+    code = F.concat(*map(_pad, parts, widths))
+    return F.when(~F.concat(*parts).rlike(r"\D"), code) if check_digits else code
+
+
+def _pad(part: Column, width: int) -> Column:
+    """Null for an empty part, and for an overlong one, which ``lpad`` would cut."""
+    length = F.octet_length(part)
+    return F.when(length == width, part).when(length.between(1, width), F.lpad(part, width, "0"))
 
 
 def _strip_zeros(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 # here are possessive, so that long fields neither backtrack nor overflow the stack.
 NUMBER = r" *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_BARE_TEXT = r'[^",]*+'
-_CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+# Nearly all numbers are this simple, and so short that they are finite without being converted.
+_PLAIN_NUMBER = r"\d{1,300}+(?:\.\d*+)?+"
+
+# A field in quotes, from a comma or the start of the line up to a comma or its end. The group is
+# its content, if that has no need of the quotes.
+_QUOTED_FIELD = r'"(?<![^,]")(?:([^",]*+)"|[^"]*+"(?:"[^"]*+")*+)(?![^,])'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -27,7 +31,8 @@ def is_finite(value: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """Whether text is a finite decimal number; a sign, an exponent and outer spaces may occur."""
-    return matches(text, NUMBER) & is_finite(text.try_cast("double"))
+    is_other_number = matches(text, NUMBER) & is_finite(text.try_cast("double"))
+    return matches(text, _PLAIN_NUMBER) | is_other_number
 
 
 def to_number(text: Column) -> Column:
@@ -61,21 +66,25 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, "\\A\ufeff", "")
 
 
-def is_csv(line: Column) -> Column:
-    """Whether every quote in a line encloses a whole field or is doubled inside one."""
-    return matches(line, rf"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+def csv_outline(line: Column) -> Column:
+    """A CSV line without quoting, in which fields that need quotes are left empty.
 
+    Every comma in an outline ends a field, and any quote in it is unclosed or stray. That is much
+    cheaper to check than parsed fields, and Spark's CSV parser would mend such lines silently.
+    """
+    return F.regexp_replace(line, _QUOTED_FIELD, "$1")
 
-def split_csv(line: Column) -> Column:
-    """The fields of a line that passes :func:`is_csv`, to be read with :func:`csv_field`.
 
-    ``from_csv`` doesn't serve here: it mends stray quotes silently and needs a fixed width.
-    """
-    content = rf',"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(content), 1)
+def outline_width(outline: Column) -> Column:
+    return F.octet_length(outline) - F.octet_length(F.replace(outline, F.lit(","))) + 1
+
+
+def outline_field(outline: Column, position: Column | int) -> Column:
+    """The field at a position, from 1, that lies within the outline."""
+    leading = F.call_function("substring_index", outline, F.lit(","), F.lit(position))
+    return F.substring_index(leading, ",", -1)
 
 
-def csv_field(fields: Column, index: Column | int) -> Column:
-    """The text of the field at a zero-based index; null if it is empty or absent."""
-    field = F.get(fields, index)
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+def csv_fields(line: Column, names: Sequence[str]) -> Column:
+    """The leading fields of a well-formed CSV line as a struct of untrimmed text; null if empty."""
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.functions.measures import share, sum_or_zero
 from rxtrends.functions.text import to_number
-from rxtrends.operators.catalogs import DRUG_KEY, filter_by_catalog
+from rxtrends.operators.catalogs import DRUG_KEY, aggregate_listed
 from rxtrends.operators.frames import compute_once
 from rxtrends.session import checkpoint
 
@@ -24,7 +24,7 @@ def estimate_hidden_units(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     ``low_units`` and ``high_units`` give every hidden report the fewest and the most prescriptions.
     ``hidden_share`` is the estimate's part of all units, reported and estimated.
     """
-    cells = checkpoint(filter_by_catalog(_cells(reports), catalog))
+    cells = checkpoint(aggregate_listed(reports, catalog, _cells))
     size = F.try_divide(F.sum("sized_units"), F.sum("sized_prescriptions"))
     usual_count = F.try_divide(F.sum("shown_prescriptions"), F.sum("shown_reports"))
     middle = F.lit((FEWEST_PRESCRIPTIONS + MOST_PRESCRIPTIONS) / 2)

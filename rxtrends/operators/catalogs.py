@@ -4,7 +4,7 @@ Opioids are matched on a report's one-piece code and non-opioids on its three se
 disagree, and a combination drug is in both classes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from rxtrends.operators.frames import expand, union_sources
 
 DRUG_KEY = ("drug_class", "ndc")
 
+# This many keys make a hash table of about 150 MB.
+BROADCAST_ENTRIES = 1_000_000
+
 
 def catalog_entries(lists: Mapping[str, DataFrame], key_rule: str = PADDED) -> DataFrame:
     """Stack the list of each class as ``drug_class, ndc, substance``, skipping keyless entries."""
@@ -34,7 +37,7 @@ def with_class_keys(
 ) -> DataFrame:
     """Repeat each report for each class, with the key that this class matches on as ``ndc``.
 
-    One scan then serves all classes. :func:`filter_by_catalog` decides which copies stay.
+    One scan then serves all classes. The lists decide which copies stay; a malformed code is in none.
     """
     variants = [
         {"drug_class": F.lit(drug_class), "ndc": _report_key(drug_class, key_rule)}
@@ -44,17 +47,25 @@ def with_class_keys(
 
 
 def filter_by_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep rows whose class lists their drug. Repeated list entries multiply nothing.
-
-    Call this after aggregating by drug. The lists grow with the data, so there is no broadcast
-    hint: if Spark finds them small enough to broadcast, it moves the join below the aggregation
-    and drops unlisted reports at the scan. Otherwise the aggregated rows are shuffled, among which
-    no drug is a hot key any more.
-    """
+    """Keep rows whose class lists their drug. Repeated list entries multiply nothing."""
     listed = rows.join(catalog.select(*DRUG_KEY), list(DRUG_KEY), "left_semi")
     return listed.select(*rows.columns)
 
 
+def aggregate_listed(
+    reports: DataFrame, catalog: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate the reports of listed drugs, by class, drug and any further keys.
+
+    The lists grow with the data, so they are counted. Short lists are broadcast and drop unlisted
+    reports at the scan. Long ones are joined after the aggregation, when the rows are few and no
+    drug is a hot key any more.
+    """
+    if catalog.count() <= BROADCAST_ENTRIES:
+        return aggregate(filter_by_catalog(reports, F.broadcast(catalog)))
+    return filter_by_catalog(aggregate(reports), catalog.hint("merge"))
+
+
 def of_class(rows: DataFrame, drug_class: str) -> DataFrame:
     """The rows of one class, without the class column."""
     return rows.where(F.col("drug_class") == drug_class).drop("drug_class")
@@ -72,8 +83,8 @@ def morphine_doses(opioids: DataFrame) -> DataFrame:
 
 def _report_key(drug_class: str, key_rule: str) -> Column:
     if drug_class == OPIOID:
-        return drug_codes.ndc_from_code(F.col("ndc"), key_rule)
-    return drug_codes.ndc_from_segments(drug_codes.report_segments(), key_rule)
+        return drug_codes.ndc_from_code(F.col("ndc"), key_rule, check_digits=False)
+    return drug_codes.ndc_from_segments(drug_codes.report_segments(), key_rule, check_digits=False)
 
 
 def _entries(drug_class: str, listed: DataFrame, key_rule: str) -> DataFrame:

@@ -52,15 +52,19 @@ def select_state_units(reports: DataFrame) -> DataFrame:
     return reports.select("state", "units", "ndc")
 
 
+def raw_reports_of_year(raw: DataFrame, year: int) -> DataFrame:
+    """Select a year while it is still text, so that the scan can skip the others."""
+    return raw.where(F.col("year") == f"{year:04d}")
+
+
+def typed_reports(raw: DataFrame) -> DataFrame:
+    """The repaired reports that have a year and units, with those two typed."""
+    return keep_numeric_units(keep_valid_years(repair_swapped_columns(raw)))
+
+
 def usable_reports(raw: DataFrame) -> DataFrame:
-    """The reports that count towards trends, with typed year and units and raw codes."""
-    return (
-        raw.transform(repair_swapped_columns)
-        .transform(drop_suppressed)
-        .transform(drop_placeholder_state)
-        .transform(keep_valid_years)
-        .transform(keep_numeric_units)
-    )
+    """The typed reports that count towards trends. Their codes are still as they were written."""
+    return drop_placeholder_state(drop_suppressed(typed_reports(raw)))
 
 
 def usable_parsed_reports(parsed: DataFrame) -> DataFrame:

@@ -16,13 +16,17 @@ from rxtrends.operators.frames import add_prefix, compute_once, other_columns
 from rxtrends.operators.tiles import cut_into_tiles
 from rxtrends.session import checkpoint
 
+# Only series that agree in these columns are compared.
+AXIS = ("start_year", "length")
+
 PAIR_BLOCK_ROWS = 512
 MOST_MATRIX_COLUMNS = 2_000
-_UNROLLED_TERMS = 32
+# With more terms, a written-out dot product makes a method too long for the JVM to compile.
+_MOST_WRITTEN_TERMS = 32
 
 
 def to_shapes(series: DataFrame, as_shares: bool = False) -> DataFrame:
-    """Replace ``units`` by their unit shape, which is null where a correlation is undefined.
+    """Add ``length``, and replace ``units`` by their unit shape; null if r would be undefined.
 
     ``as_shares`` gives the shape of the normalized series without the precision that dividing
     would cost: a negative total turns the shape over, and a total of zero leaves none.
@@ -34,7 +38,7 @@ def to_shapes(series: DataFrame, as_shares: bool = False) -> DataFrame:
         return let(upright, unit_shape)
 
     shape = let(array_sum(units), shape_of_shares) if as_shares else unit_shape(units)
-    return compute_once(series, units=shape)
+    return compute_once(series, length=F.size(units), units=shape)
 
 
 def pair_series(
@@ -45,7 +49,8 @@ def pair_series(
     All columns but ``by`` and ``start_year`` get the prefix of their side. Without ``right``, the
     left series are paired in both orders and each with itself. This is an equi-join on tiles.
     """
-    return _pair([_with_length(side) for side in (left, right) if side is not None], by)
+    sides = [side.withColumn("length", F.size("units")) for side in _given(left, right)]
+    return _join_tiles([checkpoint(side) for side in sides], by)
 
 
 def correlate(
@@ -57,13 +62,12 @@ def correlate(
     """
     if right is not None and ("state" in left.columns) != ("state" in right.columns):
         raise InvalidArgument("national series cannot be correlated with state series")
-    sides = [to_shapes(_with_length(side), as_shares) for side in (left, right) if side is not None]
-    pairs = _pair(sides, by)
-    keys = other_columns(pairs, "start_year", "left_units", "right_units")
-    corr = F.col("corr")
-    return pairs.select(*keys, _shape_product().alias("corr")).withColumn(
-        "corr", F.when(F.abs(corr) > 1, F.signum(corr)).otherwise(corr)
-    )
+    sides = [checkpoint(to_shapes(side, as_shares)) for side in _given(left, right)]
+    operand, product = _dot_product(sides[0].agg(F.max("length")).first()[0] or 1)
+    pairs = _join_tiles([side.withColumn("units", operand) for side in sides], by)
+    keys, corr = other_columns(pairs, "start_year", "left_units", "right_units"), F.col("corr")
+    within_bounds = F.when(F.abs(corr) > 1, F.signum(corr)).otherwise(corr)
+    return pairs.select(*keys, product.alias("corr")).withColumn("corr", within_bounds)
 
 
 def correlate_by_state(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
@@ -74,47 +78,54 @@ def correlate_by_state(left: DataFrame, right: DataFrame | None = None) -> DataF
 
 def label_pairs(pairs: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Name the sides ``source`` and ``target`` by their keys, joined with a space."""
-    source, target = (F.concat_ws(" ", *(side + key for key in keys)) for side in ("left_", "right_"))
+    source = F.concat_ws(" ", *(f"left_{key}" for key in keys))
+    target = F.concat_ws(" ", *(f"right_{key}" for key in keys))
     return pairs.select(*by, source.alias("source"), target.alias("target"), "corr")
 
 
 def skim_pairs(labeled: DataFrame, below: float = OPPOSING_BELOW) -> DataFrame:
     """Keep labeled pairs whose correlation is strictly below a threshold, as ``source-target``."""
-    pair = F.concat_ws("-", "source", "target")
-    return labeled.where(F.col("corr") < below).select(pair.alias("pair"), "corr")
+    pair = F.concat_ws("-", "source", "target").alias("pair")
+    groups = other_columns(labeled, "source", "target", "corr")
+    return labeled.where(F.col("corr") < below).select(*groups, pair, "corr")
 
 
 def correlation_matrix(labeled: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
     """Lay labeled pairs out with a row per source and a column per target, both in string order.
 
-    This is for heat maps of states and top lists; larger sets stay in the form of pairs.
+    Any further columns of the pairs key the rows too. This is for heat maps of states and top
+    lists; larger sets stay in the form of pairs.
     """
     if labels is None:
         targets = labeled.select("target").distinct().orderBy("target")
         labels = [row.target for row in targets.limit(MOST_MATRIX_COLUMNS + 1).collect()]
     if len(labels) > MOST_MATRIX_COLUMNS:
         raise InvalidArgument(f"a matrix holds at most {MOST_MATRIX_COLUMNS} targets")
-    matrix = labeled.groupBy("source").pivot("target", list(labels)).agg(F.max("corr"))
-    return matrix.orderBy(1)
+    keys = other_columns(labeled, "target", "corr")
+    matrix = labeled.groupBy(*keys).pivot("target", list(labels)).agg(F.max("corr"))
+    return matrix.orderBy(*range(1, len(keys) + 1))
 
 
-def _with_length(series: DataFrame) -> DataFrame:
-    return series.withColumn("length", F.size("units"))
+def _given(left: DataFrame, right: DataFrame | None) -> list[DataFrame]:
+    return [left] if right is None else [left, right]
 
 
-def _pair(sides: list[DataFrame], by: Sequence[str]) -> DataFrame:
-    sides = [checkpoint(side) for side in sides]
-    axis = [*by, "start_year", "length"]
-    left, right = add_prefix(sides[0], "left_", axis), add_prefix(sides[-1], "right_", axis)
-    tiles = cut_into_tiles(left, right, axis, PAIR_BLOCK_ROWS)
+def _join_tiles(sides: list[DataFrame], by: Sequence[str]) -> DataFrame:
+    group = [*by, *AXIS]
+    left, right = add_prefix(sides[0], "left_", group), add_prefix(sides[-1], "right_", group)
+    tiles = cut_into_tiles(left, right, group, PAIR_BLOCK_ROWS)
     pairs = tiles.left.join(tiles.right.hint("merge"), tiles.keys)
     return pairs.drop("length", "left_block", "right_block")
 
 
-def _shape_product() -> Column:
-    """The dot product with its first terms written out, because array lambdas aren't compiled."""
-    terms = (f"get(left_units, {i}) * get(right_units, {i})" for i in range(_UNROLLED_TERMS))
-    head = F.expr(" + ".join([next(terms), *(f"coalesce({term}, 0D)" for term in terms)]))
-    length = F.size("left_units")
-    rest = dot(*(F.slice(side, _UNROLLED_TERMS + 1, length) for side in ("left_units", "right_units")))
-    return head + F.when(length > _UNROLLED_TERMS, rest).otherwise(0.0)
+def _dot_product(longest: int) -> tuple[Column, Column]:
+    """The form in which shapes enter the join, and the product of two of them after it.
+
+    Array lambdas are interpreted. A sum over struct fields is compiled, and several times as fast.
+    Only the first field stays nullable, to make the product of a null shape null.
+    """
+    if longest > _MOST_WRITTEN_TERMS:
+        return F.col("units"), dot(F.col("left_units"), F.col("right_units"))
+    fields = ["units[0] v0", *(f"coalesce(get(units, {i}), 0D) v{i}" for i in range(1, longest))]
+    terms = [f"left_units.v{i} * right_units.v{i}" for i in reversed(range(longest))]
+    return F.expr(f"struct({', '.join(fields)})"), F.expr(" + ".join(terms))

@@ -11,9 +11,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is evaluated once for a row.
 
     After ``withColumns`` Catalyst copies an expression into every filter and array lambda that uses
-    it. It does not look through a generator, so the columns are the output of a one-row generator.
+    it. It does not look through a generator, so the columns are passed through a one-row generator.
     """
-    return expand(rows, columns)
+    return expand(rows.withColumns(columns), {name: F.col(name) for name in columns})
 
 
 def expand(rows: DataFrame, *variants: dict[str, Column]) -> DataFrame:

@@ -83,14 +83,16 @@ def nearest_pairs(left: pa.Table, right: pa.Table, columns: list[str], key: str,
     right = right.sort_by(f"right_{key}")
     queries, members = as_matrix(left["left_units"]), as_matrix(right["right_units"])
     own = pc.index_in(left[f"left_{key}"], right[f"right_{key}"]).fill_null(-1).to_numpy()
+    stretches = np.arange(0, len(members), max(len(members) // (3 * k), 1))
     floors, found = left["floor"].to_numpy(), []
     for chunk, scores in _products(queries, members):
         present = np.flatnonzero(own[chunk] >= 0)
         scores[present, own[chunk][present]] = -np.inf
-        floor = floors[chunk].copy()
-        crowded = np.count_nonzero(scores >= floor[:, None], axis=1) > k
-        if crowded.any():
-            floor[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
+        floor = floors[chunk]
+        if len(members) >= k:
+            # The k-th highest peak of a few stretches is a floor that needs no full sort.
+            peaks = np.maximum.reduceat(scores, stretches, axis=1)
+            floor = np.maximum(floor, np.partition(peaks, -k, axis=1)[:, -k])
         row, column = _reaching(scores, floor, chunk.start)
         corr = _row_products(queries[row], members[column])
         order = np.lexsort((column, -np.rint(corr / RANK_STEP), row))
@@ -99,27 +101,47 @@ def nearest_pairs(left: pa.Table, right: pa.Table, columns: list[str], key: str,
     return _pair_table(left, right, found, columns)
 
 
-def spanning_links(left: pa.Table, right: pa.Table, by: list[str], key: str) -> pa.Table:
-    """Link each row of a tile to the least key that it reaches by pairs above the ``floor``.
+def spanning_links(left: pa.Table, right: pa.Table, by: list[str]) -> pa.Table:
+    """Link each node of a tile to the least one that it reaches by pairs above the ``floor``.
 
-    That connects the same rows as the pairs themselves would, with fewer links than rows.
+    That connects the same nodes as the pairs themselves would, with fewer links than nodes.
     """
     queries, members = as_matrix(left["left_units"]), as_matrix(right["right_units"])
-    sides = left[f"left_{key}"], right[f"right_{key}"]
-    nodes = pc.unique(pa.chunked_array(sides[0].chunks + sides[1].chunks)).sort()
-    left_node, right_node = (pc.index_in(side, nodes).to_numpy() for side in sides)
+    nodes, left_node, right_node = _number_nodes(left["left_node"], right["right_node"])
     floors, root = left["floor"].to_numpy(), np.arange(len(nodes))
     for chunk, scores in _products(queries, members):
         row, column = np.divmod(np.flatnonzero(scores > floors[chunk, None]), len(members))
-        ends = root[np.stack([left_node[chunk][row], right_node[column]])]
-        while (apart := ends[0] != ends[1]).any():
-            ends = ends[:, apart]
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
+        root = _unite(root, left_node[chunk][row], right_node[column])
+    return _link_table(left, by, nodes, root)
+
+
+def links_to_least(links: pa.Table, by: list[str]) -> pa.Table:
+    """Link each node of a small graph to the least one of its component."""
+    nodes, node, parent = _number_nodes(links["node"], links["parent"])
+    return _link_table(links, by, nodes, _unite(np.arange(len(nodes)), node, parent))
+
+
+def _number_nodes(one: pa.ChunkedArray, other: pa.ChunkedArray) -> tuple:
+    """The sorted distinct nodes of two columns, and each column as positions among them."""
+    nodes = pc.unique(pa.chunked_array(one.chunks + other.chunks)).sort()
+    return nodes, pc.index_in(one, nodes).to_numpy(), pc.index_in(other, nodes).to_numpy()
+
+
+def _unite(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, after joining the sets of many pairs at once."""
+    ends = root[np.stack([one, other])]
+    while (apart := ends[0] != ends[1]).any():
+        ends = ends[:, apart]
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
+def _link_table(rows: pa.Table, by: list[str], nodes: pa.Array, root: np.ndarray) -> pa.Table:
     linked = np.flatnonzero(root != np.arange(len(nodes)))
-    group = {name: pa.repeat(left[name][0], len(linked)) for name in by}
+    group = {name: pa.repeat(rows[name][0], len(linked)) for name in by}
     return pa.table(group | {"node": nodes.take(linked), "parent": nodes.take(root[linked])})
 
 

@@ -48,9 +48,8 @@ def latest_messages(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ledger_changes(ledger: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ledger rows that valid messages replace or add. Outdated messages give none."""
-    latest = latest_messages(messages)
+def ledger_changes(ledger: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ledger rows that messages, one per key, replace or add. Outdated messages give none."""
     key = list(REPORT_KEY)
     # The semi join lets Spark find the few restated rows without shuffling the whole ledger.
     held = ledger.join(latest, key, "left_semi").select(*key, "in_base", _version().alias("held"))

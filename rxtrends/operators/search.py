@@ -1,7 +1,8 @@
-"""Exact searches among series on one axis: strongly opposed pairs, nearest series and groups.
+"""Exact searches among series: strongly opposed pairs, nearest series and groups.
 
 None of them lists all pairs. A query goes only to the cells of a :class:`ShapeIndex` that geometry
-cannot rule out, and a tile gives back only what qualifies.
+cannot rule out, and a tile gives back only what qualifies. As in ``correlate``, series are compared
+within the groups ``by`` and on the same axis, and constant ones have no partners.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from rxtrends.domain import OPPOSING_BELOW
 from rxtrends.functions.arrays import negate
 from rxtrends.operators import kernels
 from rxtrends.operators.components import connected_components
-from rxtrends.operators.correlation import to_shapes
+from rxtrends.operators.correlation import AXIS, to_shapes
 from rxtrends.operators.frames import add_prefix
 from rxtrends.operators.ranking import first_per_group
 from rxtrends.operators.shape_index import ShapeIndex
@@ -37,7 +38,7 @@ def opposing_pairs(
     check_correlation("below", below)
     index = ShapeIndex(_shapes(left if right is None else right, as_shares), by)
     shapes = index.members.drop("cell") if right is None else checkpoint(_shapes(left, as_shares))
-    queries = shapes.withColumns({"units": negate(F.col("units")), "floor": F.lit(-float(below))})
+    queries = _turned_over(shapes).withColumn("floor", F.lit(-float(below)))
     schema = _pair_schema(shapes, index, by)
     kernel = partial(kernels.pairs_above_floor, columns=schema.names[:-1])
     pairs = index.visit(queries, index.reachable_cells(), kernel, schema)
@@ -59,10 +60,9 @@ def nearest_series(
     """
     check_positive_int("k", k)
     shapes = checkpoint(_shapes(left))
-    candidates = shapes if right is None else _shapes(right)
+    candidates = (shapes if right is None else _shapes(right)).withColumn("copy", _copy_key())
     # Of any number of copies of a shape, only the first k and one to stand in for the query count.
-    copies = candidates.withColumn("copy", _copy_key())
-    first_copies = first_per_group(copies, [*by, "copy"], [F.col(key)], k + 1)
+    first_copies = first_per_group(candidates, [*by, "copy"], [F.col(key)], k + 1)
     index = ShapeIndex(first_copies.drop("copy", "rank"), by)
 
     schema = _pair_schema(shapes, index, by)
@@ -70,17 +70,16 @@ def nearest_series(
     order = [F.rint(F.col("corr") / kernels.RANK_STEP).desc(), F.col(f"right_{key}")]
     keep_best = partial(first_per_group, by=[*by, f"left_{key}"], order=order, k=k)
 
-    if opposite:
-        shapes = shapes.withColumn("units", negate(F.col("units")))
-    home = F.array(index.home_cell())
-    best = keep_best(index.visit(shapes.withColumn("floor", F.lit(_NO_FLOOR)), home, kernel, schema))
+    queries, home = _turned_over(shapes) if opposite else shapes, F.array(index.home_cell())
+    unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR))
+    best = keep_best(index.visit(unbounded, home, kernel, schema))
     if index.is_divided:
         best = checkpoint(best)
         floors = best.where(F.col("rank") == k).select(
             *by, F.col(f"left_{key}").alias(key), F.col("corr").alias("floor")
         )
-        queries = shapes.join(floors, [*by, key], "left").fillna({"floor": _NO_FLOOR})
-        others = index.visit(queries, F.array_except(index.reachable_cells(), home), kernel, schema)
+        bounded = queries.join(floors, [*by, key], "left").fillna({"floor": _NO_FLOOR})
+        others = index.visit(bounded, F.array_except(index.reachable_cells(), home), kernel, schema)
         best = keep_best(best.drop("rank").unionByName(others))
     return best.withColumn("corr", -F.col("corr")) if opposite else best
 
@@ -92,24 +91,17 @@ def comoving_groups(series: DataFrame, key: str, above: float, by: Sequence[str]
     """
     check_correlation("above", above)
     shapes = checkpoint(to_shapes(series).withColumn("copy", _copy_key()))
+    # Copies of a shape are all linked, so the first of them stands in for the rest as one node.
     copy = [*by, "copy"]
-    # Copies of a shape are all linked, so one of them goes into the search for the rest.
     distinct = checkpoint(
         shapes.where(F.col("units").isNotNull() & F.lit(above < 1))
-        .groupBy(*copy)
-        .agg(F.min(key).alias(key), F.min_by("units", key).alias("units"), F.count("*").alias("n"))
+        .groupBy(*copy, *AXIS)
+        .agg(F.min(key).alias("node"), F.min_by("units", key).alias("units"), F.count("*").alias("n"))
     )
-    index = ShapeIndex(distinct.select(*by, key, "units"), by)
-    # A link needs finding from only one of its ends.
-    cells = F.filter(index.reachable_cells(), lambda cell: cell >= F.col("cell"))
-    links = index.visit(
-        index.members.withColumn("floor", F.lit(float(above))),
-        cells,
-        partial(kernels.spanning_links, by=list(by), key=key),
-        shapes.select(*by, F.col(key).alias("node"), F.col(key).alias("parent")).schema.toNullable(),
-    )
-    stand_ins = Lookup(distinct.where(F.col("n") > 1).select(*copy, F.col(key).alias("node")), copy)
+    stand_ins = Lookup(distinct.where(F.col("n") > 1).select(*copy, "node"), copy)
     nodes = stand_ins.join(shapes, "left").select(*by, key, F.coalesce("node", key).alias("node"))
+
+    links = _spanning_links(distinct.drop("copy", "n"), above, by)
     roots = Lookup(connected_components(links, by), [*by, "node"])
     grouped = checkpoint(
         roots.join(nodes, "left").select(*by, key, F.coalesce("parent", "node").alias("group"))
@@ -118,16 +110,31 @@ def comoving_groups(series: DataFrame, key: str, above: float, by: Sequence[str]
     return Lookup(sizes, [*by, "group"]).join(grouped).select(*by, key, "group", "group_size")
 
 
+def _spanning_links(nodes: DataFrame, above: float, by: Sequence[str]) -> DataFrame:
+    index = ShapeIndex(nodes, by)
+    # A link needs finding from only one of its ends.
+    cells = F.filter(index.reachable_cells(), lambda cell: cell >= F.col("cell"))
+    schema = nodes.select(*by, "node", F.col("node").alias("parent")).schema.toNullable()
+    queries = index.members.withColumn("floor", F.lit(float(above)))
+    return index.visit(queries, cells, partial(kernels.spanning_links, by=list(by)), schema)
+
+
 def _shapes(series: DataFrame, as_shares: bool = False) -> DataFrame:
-    return to_shapes(series, as_shares).where(F.col("units").isNotNull()).drop("start_year")
+    return to_shapes(series, as_shares).where(F.col("units").isNotNull())
+
+
+def _turned_over(shapes: DataFrame) -> DataFrame:
+    """What correlates most with these correlates least with the originals."""
+    return shapes.withColumn("units", negate(F.col("units")))
 
 
 def _copy_key() -> Column:
-    """Equal for shapes that differ only by floating-point noise, as those of multiples do."""
-    return F.transform("units", lambda value: F.rint(value * 1e13).cast("long"))
+    """Equal for shapes on one axis that differ only by floating-point noise, as multiples do."""
+    digits = F.transform("units", lambda value: F.rint(value * 1e13).try_cast("long"))
+    return F.array_append(digits, F.col("start_year").cast("long"))
 
 
 def _pair_schema(queries: DataFrame, index: ShapeIndex, by: Sequence[str]) -> StructType:
-    left = add_prefix(queries.drop("units"), "left_", by).schema
-    right = add_prefix(index.members.drop("units", "cell", *by), "right_").schema
+    left = add_prefix(queries.drop("units", *AXIS), "left_", by).schema
+    right = add_prefix(index.members.drop("units", "cell", *AXIS, *by), "right_").schema
     return StructType([*left, *right]).add("corr", "double").toNullable()

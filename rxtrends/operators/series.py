@@ -43,19 +43,19 @@ def pack_series(
     )
 
 
-def pack_observed_years(long: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+def pack_observed_years(long: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Turn yearly sums per state or nation into series over all years that their group covers."""
     entry = F.struct(F.col("year").alias("position"), F.col("units").alias("value"))
     group = Window.partitionBy(*by)
     return (
-        long.groupBy(*by, key)
+        long.groupBy(*by, *keys)
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.min(F.min("year")).over(group).alias("start_year"),
             F.max(F.max("year")).over(group).alias("end_year"),
         )
         .withColumn("units", fill_gaps(F.col("entries"), F.col("start_year"), F.col("end_year")))
-        .select(*by, key, "start_year", "units")
+        .select(*by, *keys, "start_year", "units")
     )
 
 
@@ -154,3 +154,9 @@ def yearly_mean(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("lines").alias("drugs"),
         (F.col("units") / F.col("lines")).alias("mean_units"),
     )
+
+
+def mean_series(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The yearly means of each group as one series over the years of the study."""
+    means = yearly_mean(series, by).withColumnRenamed("mean_units", "units")
+    return pack_series(means, by, aggregates=[F.max("drugs").alias("drugs")])

@@ -12,36 +12,38 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxtrends.operators import kernels
+from rxtrends.operators.correlation import AXIS
 from rxtrends.operators.frames import add_prefix
 from rxtrends.operators.tiles import cut_into_tiles
 from rxtrends.session import checkpoint
 
+# Up to this many pairs, trying them all in tiles takes less time than finding cells.
+DIVIDE_ABOVE_PAIRS = 3e9
 # Comparing a query with this many series costs about as much as sending it to them.
-CELL_ROWS = 1_500
-# With fewer cells, building them costs more than they save.
-FEWEST_CELLS = 16
-# Pivots and boxes travel with the tasks: three arrays of 27 doubles a cell, 5 MB at most.
+CELL_ROWS = 2_000
+# Pivots and boxes travel with the tasks: three shapes a cell, 5 MB at most for 27 years.
 MOST_CELLS = 8_192
 SEARCH_BLOCK_ROWS = 4_096
+_FEWEST_CELLS = 8
 _TRAINING_ROWS_PER_CELL = 50
 
 
 class ShapeIndex:
-    """Non-null shapes on one axis, searched within the groups ``by``.
+    """Non-null shapes, searched within their group and axis.
 
     The cells only decide how much work a search is. They never change its result.
     """
 
     def __init__(self, shapes: DataFrame, by: Sequence[str]):
-        self._by = list(by)
+        self._group = [*by, *AXIS]
         self._cells = None
         self.members = checkpoint(shapes.withColumn("cell", F.lit(0)))
-        size = F.col("count").cast("double")
-        sizes = self.members.groupBy(*by).count()
-        rows, typical_group = sizes.agg(F.sum(size), F.sum(size**2) / F.sum(size)).first()
-        cells = min(int((typical_group or 0) / CELL_ROWS), MOST_CELLS)
-        if cells >= FEWEST_CELLS:
-            self._divide(cells, min(cells * _TRAINING_ROWS_PER_CELL / rows, 1.0))
+        sizes = self.members.groupBy(*self._group).count()
+        rows, pairs, longest = sizes.agg(F.sum("count"), F.sum(F.pow("count", 2)), F.max("length")).first()
+        if rows and pairs > DIVIDE_ABOVE_PAIRS:
+            cells = min(int(pairs / rows / CELL_ROWS), MOST_CELLS)
+            if cells >= _FEWEST_CELLS:
+                self._divide(cells, longest, min(cells * _TRAINING_ROWS_PER_CELL / rows, 1.0))
 
     @property
     def is_divided(self) -> bool:
@@ -61,7 +63,7 @@ class ShapeIndex:
         def reachable(shapes: pa.Array, floors: pa.Array) -> pa.Array:
             return kernels.reachable_cells(shapes, floors, cells)
 
-        return reachable("units", "floor")
+        return reachable(_padded(cells.pivots.shape[1]), "floor")
 
     def visit(
         self,
@@ -74,7 +76,7 @@ class ShapeIndex:
         queries = queries.withColumn("cell", cells)
         if self.is_divided:
             queries = checkpoint(queries)
-        place = [*self._by, "cell"]
+        place = [*self._group, "cell"]
         tiles = cut_into_tiles(
             add_prefix(queries.withColumn("cell", F.explode("cell")), "left_", [*place, "floor"]),
             add_prefix(self.members, "right_", place),
@@ -89,22 +91,21 @@ class ShapeIndex:
         cogroups = tiles.left.groupBy(*tiles.keys).cogroup(tiles.right.groupBy(*tiles.keys))
         return cogroups.applyInArrow(search_tile, schema)
 
-    def _divide(self, cells: int, training_fraction: float) -> None:
+    def _divide(self, cells: int, longest: int, training_fraction: float) -> None:
+        """Take k-means centres of a sample as pivots, then place and enclose all members."""
         training = self.members.sample(training_fraction, seed=0)
-        model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(
-            checkpoint(training.select(array_to_vector("units").alias("features")))
-        )
+        training = checkpoint(training.select(array_to_vector(_padded(longest)).alias("features")))
+        model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(training)
         centres = np.array(model.clusterCenters())
-        pivots = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
+        centres[~centres.any(axis=1)] = 1.0
+        pivots = centres / np.linalg.norm(centres, axis=1, keepdims=True)
         self.members = checkpoint(self.members.withColumn("cell", _nearest_cell(pivots)))
 
-        values = [F.get("units", i) for i in range(pivots.shape[1])]
-        boxes = self.members.groupBy("cell").agg(
-            F.array(*map(F.min, values)), F.array(*map(F.max, values))
-        )
+        values = self.members.select("cell", F.posexplode(_padded(longest)).alias("offset", "value"))
+        bounds = values.groupBy("cell", "offset").agg(F.min("value"), F.max("value"))
+        cell, offset, lowest, highest = (column.to_numpy() for column in bounds.toArrow().columns)
         low, high = np.full_like(pivots, np.inf), np.full_like(pivots, -np.inf)
-        for cell, lowest, highest in boxes.collect():
-            low[cell], high[cell] = lowest, highest
+        low[cell, offset], high[cell, offset] = lowest, highest
         self._cells = kernels.Cells(pivots, low, high)
 
 
@@ -113,4 +114,9 @@ def _nearest_cell(pivots: np.ndarray) -> Column:
     def nearest(shapes: pa.Array) -> pa.Array:
         return kernels.nearest_cell(shapes, pivots)
 
-    return nearest("units")
+    return nearest(_padded(pivots.shape[1]))
+
+
+def _padded(length: int) -> Column:
+    """Shapes of all axes in one space. Trailing zeros change no product."""
+    return F.slice(F.concat("units", F.array_repeat(F.lit(0.0), length)), 1, length)

@@ -34,7 +34,7 @@ class Lookup:
         stays the same when a task runs again.
         """
         hottest = checkpoint(
-            _hot_keys(rows, self.keys)
+            hot_keys(rows, self.keys)
             .orderBy(F.desc("key_rows"))
             .limit(BROADCAST_ROWS)
             .select(*self.keys, F.ceil(F.col("key_rows") / HOT_KEY_ROWS).alias("salts"))
@@ -47,25 +47,30 @@ class Lookup:
         return spread.join(copied, [*self.keys, "salt"], how).drop("salt")
 
 
-def with_group_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for one task, with their ``key_rows``."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
+    return counts.where(F.col("key_rows") > HOT_KEY_ROWS)
+
+
+def with_group_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, census: DataFrame | None = None
+) -> DataFrame:
     """Add the exact median of ``value``, which must not be null, over the rows of the same key.
 
-    Spark's own median holds a group in one task's memory, so hot keys take another way.
+    Spark's own median holds a group in one task's memory, so hot keys take another way. They are
+    looked for in ``census``, if there are rows that include these and are cheaper to count.
     """
     median = F.median(value).over(Window.partitionBy(*keys))
-    hot = Lookup(_hot_keys(rows, keys), keys)
+    hot = Lookup(hot_keys(rows if census is None else census, keys), keys)
     if hot.size == 0:
         return rows.withColumn(name, median)
+    rows = checkpoint(rows)
     hot_medians = Lookup(_median_by_ranges(hot.join(rows, "left_semi"), keys, value, name), keys)
     ordinary = hot.join(rows, "left_anti").withColumn(name, median)
     return ordinary.unionByName(hot_medians.join(rows)).select(*rows.columns, name)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    return counts.where(F.col("key_rows") > HOT_KEY_ROWS)
-
-
 def _median_by_ranges(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Cut each key's values into ranges, and count through only those that hold the middle."""
     values = checkpoint(

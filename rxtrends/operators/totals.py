@@ -10,17 +10,22 @@ from rxtrends.domain import FIRST_YEAR, GRAIN_KEYS, LAST_YEAR, NATIONAL, STATE
 from rxtrends.functions.arrays import fill_gaps
 from rxtrends.functions.text import to_number
 from rxtrends.operators import cleaning
-from rxtrends.operators.catalogs import DRUG_KEY, filter_by_catalog
+from rxtrends.operators.catalogs import DRUG_KEY, aggregate_listed
 from rxtrends.operators.frames import compute_once, union_sources
 from rxtrends.operators.series import pack_series, slice_years
 
 
-def annual_totals(reports: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Units and reports per class, listed drug, state and year, from class-keyed reports."""
-    totals = reports.groupBy(*DRUG_KEY, "state", "year").agg(
-        F.sum("units").alias("units"), F.count("*").alias("reports")
+def listed_totals(reports: DataFrame, catalog: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Units and reports per class, listed drug and ``by``, from class-keyed reports or streams."""
+    measures = F.sum("units").alias("units"), F.count("*").alias("reports")
+    return aggregate_listed(
+        reports, catalog, lambda rows: rows.groupBy(*DRUG_KEY, *by).agg(*measures)
     )
-    return filter_by_catalog(totals, catalog)
+
+
+def annual_totals(reports: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The totals per state and year, from which national and state series are built."""
+    return listed_totals(reports, catalog, ["state", "year"])
 
 
 def national_trend(
@@ -43,7 +48,7 @@ TREND_OF_GRAIN = {NATIONAL: national_trend, STATE: state_trend}
 def build_trend(reports: DataFrame, catalog: DataFrame, grain: str) -> DataFrame:
     """The series of all listed drugs straight from class-keyed reports, in one shuffle."""
     check_choice("grain", grain, GRAIN_KEYS)
-    return filter_by_catalog(TREND_OF_GRAIN[grain](reports), catalog)
+    return aggregate_listed(reports, catalog, TREND_OF_GRAIN[grain])
 
 
 def yearly_totals(raw: DataFrame) -> DataFrame:
@@ -63,14 +68,12 @@ def yearly_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def state_totals(raw: DataFrame, year: int) -> DataFrame:
-    """Units per state over one year's raw reports that are flagged unsuppressed."""
+def state_totals(reports: DataFrame, year: int) -> DataFrame:
+    """Units per state over one year's typed reports that are flagged unsuppressed."""
     return (
-        raw.where(F.col("year") == str(year))
-        .transform(cleaning.repair_swapped_columns)
+        reports.where((F.col("year") == year) & F.col("units").isNotNull())
         .transform(cleaning.keep_unsuppressed)
         .transform(cleaning.drop_placeholder_state)
-        .transform(cleaning.keep_numeric_units)
         .transform(cleaning.select_state_units)
         .groupBy("state")
         .agg(F.sum("units").alias("units"))

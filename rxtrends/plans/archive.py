@@ -5,14 +5,20 @@
 next. Repeated lines and keys are separate series, told apart by ``line_id``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.arguments import InvalidArgument, check_positive_int
-from rxtrends.domain import FIRST_YEAR, GRAIN_KEYS, LAST_FULL_YEAR, NATIONAL, STATE, TOP_K
+from rxtrends.arguments import InvalidArgument
+from rxtrends.domain import FIRST_YEAR, GRAIN_KEYS, LAST_FULL_YEAR, NATIONAL, OPPOSING_BELOW, STATE, TOP_K
 from rxtrends.operators import series as series_ops
+from rxtrends.operators import similarity
 from rxtrends.operators.correlation import correlate
 from rxtrends.operators.ranking import largest_per_group, sort_by_key
+from rxtrends.operators.regression import fit_trend
+from rxtrends.plans.regression import FIT_STARTS, fit_ranges
+from rxtrends.plans.similarity import publish_opposing, publish_similarity
 from rxtrends.session import checkpoint
 from rxtrends.sources import delimited
 from rxtrends.sources.data_folder import load_series_lines
@@ -66,7 +72,7 @@ def sum_series_by_state(
     keys = {"year": "int", "state": "string"}
     delimited.write_keyed_tsv(sums, list(keys), "units", f"{output}/state_sums", _BY_FOLDER)
     stored = delimited.scan_keyed_tsv(spark, f"{output}/state_sums", keys, "units", _BY_FOLDER)
-    summed = series_ops.pack_observed_years(stored, "state", _BY_FOLDER)
+    summed = series_ops.pack_observed_years(stored, ["state"], _BY_FOLDER)
     write_series(summed, f"{output}/summed_state_series", ["state"], _BY_FOLDER)
     return sums
 
@@ -81,7 +87,8 @@ def sum_series_national(
     series = _of_grain(_load(spark, series_dir, start_year), NATIONAL)
     folder = f"{claim_output(spark, output_dir)}/summed_national_series"
     sums = checkpoint(series_ops.sum_national(series, _BY_FOLDER))
-    write_series(series_ops.pack_observed_years(sums, "label", _BY_FOLDER), folder, ["label"], _BY_FOLDER)
+    summed = series_ops.pack_observed_years(sums, ["label"], _BY_FOLDER)
+    write_series(summed, folder, ["label"], _BY_FOLDER)
     return sums
 
 
@@ -96,16 +103,11 @@ def top_series_per_folder(
 
     Identical lines count once, and among equal totals the greater line wins.
     """
-    check_positive_int("k", k)
-    lines = load_series_lines(spark, series_dir, start_year)
+    top = _top_lines(load_series_lines(spark, series_dir, start_year), k)
     folder = f"{claim_output(spark, output_dir)}/top_series"
-    distinct = lines.groupBy("folder", "line").agg(
-        F.min("line_id").alias("line_id"), F.min_by("start_year", "line_id").alias("start_year")
-    )
-    series = series_ops.series_total(parse_series_lines(distinct, keep_text=True).accepted)
-    top = checkpoint(largest_per_group(series.drop("units"), _BY_FOLDER, "total", ["text"], k))
+    top = checkpoint(top.drop("units"))
     place = [*_BY_FOLDER, "start_year"]
-    delimited.write_lines(sort_by_key(top.select(*place, "text"), [*place, "text"]), folder, place)
+    delimited.write_lines(sort_by_key(top.select(*place, "line"), [*place, "line"]), folder, place)
     return top.select("folder", "rank", "line_id", "ndc", "state", "total")
 
 
@@ -164,6 +166,66 @@ def correlate_state_series(
     return _correlate_in_archive(spark, series_dir, left_folder, right_folder, STATE, output_dir)
 
 
+def stored_state_similarity(
+    spark: SparkSession,
+    series_dir: str,
+    output_dir: str | None = None,
+    start_year: int = FIRST_YEAR,
+) -> DataFrame:
+    """Sum, normalize and correlate each folder's states in one go. Writes pairs and matrices."""
+    series = _of_grain(_load(spark, series_dir, start_year), STATE)
+    folder = f"{claim_output(spark, output_dir)}/stored_state_similarity"
+    return publish_similarity(similarity.state_similarity(series, _BY_FOLDER), folder, _BY_FOLDER)
+
+
+def stored_top_similarity(
+    spark: SparkSession,
+    series_dir: str,
+    output_dir: str | None = None,
+    k: int = TOP_K,
+    start_year: int = FIRST_YEAR,
+) -> DataFrame:
+    """Rank, normalize and correlate each folder's largest series. Writes pairs and matrices."""
+    top = _top_lines(load_series_lines(spark, series_dir, start_year), k)
+    folder = f"{claim_output(spark, output_dir)}/stored_top_similarity"
+    return publish_similarity(similarity.series_similarity(top, _BY_FOLDER), folder, _BY_FOLDER)
+
+
+def stored_opposing_drugs(
+    spark: SparkSession,
+    series_dir: str,
+    output_dir: str | None = None,
+    below: float = OPPOSING_BELOW,
+    start_year: int = FIRST_YEAR,
+) -> DataFrame:
+    """Each folder's national series that move against each other, without storing all pairs."""
+    series = _of_grain(_load(spark, series_dir, start_year), NATIONAL)
+    pairs = similarity.opposing_drugs(series, below, _BY_FOLDER)
+    return publish_opposing(pairs, claim_output(spark, output_dir), _BY_FOLDER)
+
+
+def stored_mean_trends(
+    spark: SparkSession,
+    series_dir: str,
+    first_years: Sequence[int] = FIT_STARTS,
+    last_year: int = LAST_FULL_YEAR,
+    start_year: int = FIRST_YEAR,
+) -> DataFrame:
+    """The trend line of each folder's average national series, over the lines that cover a year."""
+    series = _of_grain(_load(spark, series_dir, start_year), NATIONAL)
+    means = series_ops.yearly_mean(series, _BY_FOLDER).withColumnRenamed("mean_units", "units")
+    packed = series_ops.pack_observed_years(means, [], _BY_FOLDER)
+    return fit_trend(fit_ranges(packed, first_years, last_year))
+
+
+def _top_lines(lines: DataFrame, k: int) -> DataFrame:
+    distinct = lines.groupBy("folder", "line").agg(
+        F.min("line_id").alias("line_id"), F.min_by("start_year", "line_id").alias("start_year")
+    )
+    series = series_ops.series_total(parse_series_lines(distinct, keep_line=True).accepted)
+    return largest_per_group(series, _BY_FOLDER, "total", ["line"], k)
+
+
 def _load(spark: SparkSession, series_dir: str, start_year: int = FIRST_YEAR) -> DataFrame:
     return parse_series_lines(load_series_lines(spark, series_dir, start_year)).accepted
 

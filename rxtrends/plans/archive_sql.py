@@ -1,6 +1,8 @@
 """The results of :mod:`rxtrends.plans.archive` in DuckDB SQL."""
 
 from rxtrends.plans.inputs_sql import number
+from rxtrends.plans.regression_sql import fits
+from rxtrends.plans.similarity_sql import PEARSON, shapes
 
 VALID_SERIES = f"""
     WITH split AS (SELECT *, string_split(rtrim(line, ','), ',') AS fields FROM series_lines),
@@ -63,7 +65,7 @@ NORMALIZE_SERIES = f"""
 """
 
 
-def line_pairs(left: str, right: str, keys: str) -> str:
+def _line_pairs(left: str, right: str, keys: str) -> str:
     """Pearson's r of the lines that meet two conditions. Shifting a line keeps it precise."""
     return f"""
         WITH shifted AS (
@@ -79,14 +81,60 @@ def line_pairs(left: str, right: str, keys: str) -> str:
     """
 
 
-CORRELATE_NATIONAL_SERIES = line_pairs(
+CORRELATE_NATIONAL_SERIES = _line_pairs(
     "folder = 'opioid_national' AND state IS NULL",
     "folder = 'opioid_national' AND state IS NULL",
     "a.ndc AS left_ndc, b.ndc AS right_ndc",
 )
 
-CORRELATE_STATE_SERIES = line_pairs(
+CORRELATE_STATE_SERIES = _line_pairs(
     "folder = 'opioid_state' AND state IS NOT NULL",
     "folder = 'nonopioid_state' AND state IS NOT NULL",
     "a.ndc AS left_ndc, a.state AS left_state, b.ndc AS right_ndc, b.state AS right_state",
 )
+
+
+def _similarity(series: str, keys: str, label: str) -> str:
+    """The labeled pairs of a folder's normalized series that share an axis."""
+    dated = f"""
+        SELECT *, {label} AS name, min(year) OVER series AS first_year,
+            max(year) OVER series AS last_year
+        FROM ({series}) WINDOW series AS (PARTITION BY {keys})
+    """
+    return f"""
+        WITH shapes AS ({shapes(dated, f"{keys}, name, first_year, last_year", as_shares=True)})
+        SELECT folder, a.name AS source, b.name AS target, {PEARSON} AS corr
+        FROM shapes a JOIN shapes b USING (folder, first_year, last_year)
+    """
+
+
+_SUMMED_STATES = f"""
+    WITH sums AS ({SUM_SERIES_BY_STATE}),
+    axes AS (SELECT folder, range(min(year), max(year) + 1) AS years FROM sums GROUP BY ALL)
+    SELECT folder, state, year, coalesce(units, 0) AS units
+    FROM (SELECT folder, unnest(years) AS year FROM axes)
+    JOIN (SELECT DISTINCT folder, state FROM sums) USING (folder)
+    LEFT JOIN sums USING (folder, state, year)
+"""
+
+_TOP_SERIES = f"FROM ({READ_SERIES_FILES}) SEMI JOIN ({TOP_SERIES_PER_FOLDER}) USING (line_id)"
+_NATIONAL_SERIES = f"FROM ({READ_SERIES_FILES}) WHERE state IS NULL"
+
+STORED_STATE_SIMILARITY = _similarity(_SUMMED_STATES, "folder, state", "state")
+STORED_TOP_SIMILARITY = _similarity(_TOP_SERIES, "folder, line_id", "concat_ws(' ', ndc, state)")
+
+STORED_OPPOSING_DRUGS = f"""
+    SELECT folder, source || '-' || target AS pair, corr
+    FROM ({_similarity(_NATIONAL_SERIES, "folder, line_id", "ndc")}) WHERE corr < -0.89
+"""
+
+_FOLDER_MEANS = f"""
+    SELECT folder, first_year, year, avg(units) AS y
+    FROM ({_NATIONAL_SERIES}), (VALUES (1997), (2007)) starts(first_year)
+    WHERE year BETWEEN first_year AND 2017 GROUP BY ALL
+"""
+
+STORED_MEAN_TRENDS = f"""
+    SELECT folder, first_year, n, slope, intercept, r2
+    FROM ({fits(_FOLDER_MEANS, "folder, first_year")})
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rxtrends.domain import NONOPIOID, REPORT_KEY, SWAPPED_YEARS
 from rxtrends.functions import drug_codes
 from rxtrends.functions.drug_codes import LEGACY, LEGACY_HYPHENS
-from rxtrends.operators.cleaning import KEPT, keep_valid_years, with_outcome
+from rxtrends.operators.cleaning import KEPT, clean_reports, keep_valid_years, with_outcome
+from rxtrends.operators.frames import compute_once
 from rxtrends.operators.skew import with_group_median
 from rxtrends.plans.inputs import load_catalog, load_clean
 from rxtrends.sources.data_folder import load
@@ -70,12 +71,15 @@ def repeated_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_outliers(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
     """Find reports whose units per prescription exceed their drug's exact median many times."""
+    raw = load(spark, data_dir, "utilization")
+    size = F.try_divide("units", "prescriptions").alias("per_prescription")
     reports = (
-        load_clean(spark, data_dir)
+        compute_once(clean_reports(raw), ndc=F.col("ndc"), prescriptions=F.col("prescriptions"))
         .where(F.col("ndc").isNotNull() & (F.col("units") > 0) & (F.col("prescriptions") > 0))
-        .select(*REPORT_KEY, "units", F.try_divide("units", "prescriptions").alias("per_prescription"))
+        .select(*REPORT_KEY, "units", size)
     )
-    compared = with_group_median(reports, ["ndc"], "per_prescription", "drug_median")
+    codes = raw.select(drug_codes.ndc_from_code(F.col("ndc"), check_digits=False).alias("ndc"))
+    compared = with_group_median(reports, ["ndc"], "per_prescription", "drug_median", census=codes)
     return compared.where(F.col("per_prescription") > factor * F.col("drug_median"))
 
 

@@ -8,12 +8,12 @@ from rxtrends.domain import FIRST_YEAR, LAST_YEAR, NATIONAL, NEAR_ZERO, TOP_K
 from rxtrends.functions.drug_codes import segments_of
 from rxtrends.functions.measures import share
 from rxtrends.functions.text import to_number, to_quarter
-from rxtrends.operators.catalogs import DRUG_KEY, catalog_keys, filter_by_catalog
+from rxtrends.operators.catalogs import DRUG_KEY, catalog_keys
 from rxtrends.operators.frames import compute_once
 from rxtrends.operators.ranking import leaders_with_previous_rank
 from rxtrends.operators.series import slice_years, unpivot_series
 from rxtrends.operators.skew import Lookup
-from rxtrends.operators.totals import build_trend, quarterly_trend, roll_up
+from rxtrends.operators.totals import build_trend, listed_totals, quarterly_trend, roll_up
 from rxtrends.plans.inputs import load_annual, load_class_reports, load_clean
 
 # 2^12 registers give a standard error of 1.6% in 4 KB a group.
@@ -68,13 +68,8 @@ def labeler_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_drug_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's national use by quarter, with a moving annual total and the yearly change."""
     reports, catalog = load_class_reports(spark, data_dir)
-    totals = (
-        reports.withColumn("quarter", to_quarter(F.col("quarter")))
-        .dropna(subset="quarter")
-        .groupBy(*DRUG_KEY, "year", "quarter")
-        .agg(F.sum("units").alias("units"))
-    )
-    return quarterly_trend(filter_by_catalog(totals, catalog), DRUG_KEY)
+    dated = reports.withColumn("quarter", to_quarter(F.col("quarter"))).dropna(subset="quarter")
+    return quarterly_trend(listed_totals(dated, catalog, ["year", "quarter"]), DRUG_KEY)
 
 
 def approx_distinct_drugs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxtrends.arguments import check_positive_int
 from rxtrends.domain import DRUG_CLASSES, NATIONAL, NONOPIOID, OPIOID
 from rxtrends.operators import catalogs
-from rxtrends.operators.cleaning import clean_reports, usable_parsed_reports
+from rxtrends.operators.cleaning import clean_reports, raw_reports_of_year, usable_parsed_reports
 from rxtrends.operators.frames import union_sources
 from rxtrends.operators.series import unpivot_series
 from rxtrends.operators.totals import annual_totals
@@ -130,7 +130,7 @@ def load_utilization_store(
         clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(store)
         folders.mark_done(spark, store)
     for year in reload_years:
-        of_year = clean_reports(raw.where(F.col("year") == f"{year:04d}")).drop("year")
+        of_year = clean_reports(raw_reports_of_year(raw, year)).drop("year")
         of_year.hint("rebalance").write.mode("overwrite").parquet(f"{store}/year={year}")
     return (
         spark.read.schema(clean.schema)

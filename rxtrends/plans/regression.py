@@ -6,30 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument
-from rxtrends.domain import DRUG_CLASSES, FIRST_YEAR, LAST_FULL_YEAR, LAST_YEAR, NATIONAL, STATE
+from rxtrends.domain import BY_CLASS, DRUG_CLASSES, FIRST_YEAR, LAST_FULL_YEAR, LAST_YEAR, NATIONAL, STATE
 from rxtrends.operators import regression
 from rxtrends.operators.catalogs import DRUG_KEY
 from rxtrends.operators.frames import union_sources
-from rxtrends.operators.series import pack_series, slice_years, yearly_mean
+from rxtrends.operators.series import mean_series, pack_observed_years, slice_years, yearly_mean
 from rxtrends.plans.inputs import load_series
+from rxtrends.sources.delimited import scan_year_columns
 
 # The study fits the long run, and the years in which use rose most steeply.
 LONG_RUN_START = 1997
 RECENT_START = 2007
+FIT_STARTS = (LONG_RUN_START, RECENT_START)
 SIGNIFICANCE = 0.05
 
 
 def yearly_mean_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national use of the average drug of each class, in every complete year."""
     series = slice_years(load_series(spark, data_dir, NATIONAL), FIRST_YEAR, LAST_FULL_YEAR)
-    return yearly_mean(series, ["drug_class"])
+    return yearly_mean(series, BY_CLASS)
 
 
 def mean_trend_regression(
     spark: SparkSession,
     data_dir: str,
     classes: Sequence[str] = DRUG_CLASSES,
-    first_years: Sequence[int] = (LONG_RUN_START, RECENT_START),
+    first_years: Sequence[int] = FIT_STARTS,
     last_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """Test whether the average use of each class rose significantly since each first year."""
@@ -41,7 +43,7 @@ def mean_trend_predictions(
     spark: SparkSession,
     data_dir: str,
     classes: Sequence[str] = DRUG_CLASSES,
-    first_years: Sequence[int] = (LONG_RUN_START, RECENT_START),
+    first_years: Sequence[int] = FIT_STARTS,
     last_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """The fitted line and its residuals for the average use of each class."""
@@ -54,7 +56,7 @@ def mean_trend_diagnostics(
     spark: SparkSession,
     data_dir: str,
     classes: Sequence[str] = DRUG_CLASSES,
-    first_years: Sequence[int] = (LONG_RUN_START, RECENT_START),
+    first_years: Sequence[int] = FIT_STARTS,
     last_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """Check the residuals of the average-use lines for normality and serial correlation."""
@@ -69,7 +71,7 @@ def state_mean_trend_fits(
     last_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """The average-use line of each class within every state, with fitted values and residuals."""
-    means = _mean_series(load_series(spark, data_dir, STATE), ["drug_class", "state"])
+    means = mean_series(load_series(spark, data_dir, STATE), ["drug_class", "state"])
     predicted = regression.predict_trend(_years_to_fit(means, first_year, last_year))
     return predicted.withColumnRenamed("units", "mean_units").select(
         "drug_class", "state", "year", "drugs", "mean_units", "slope", "fitted", "residual"
@@ -125,20 +127,35 @@ def trend_forecast_backtest(spark: SparkSession, data_dir: str, window: int = 10
     return forecasts.groupBy("drug_class", "target_year").agg(F.count("*").alias("series"), *errors)
 
 
+def year_table_regression(
+    spark: SparkSession,
+    table_path: str,
+    first_years: Sequence[int] = FIT_STARTS,
+    last_year: int = LAST_FULL_YEAR,
+) -> DataFrame:
+    """Test the trend of the average row in a headered CSV table with one column per year."""
+    cells = scan_year_columns(spark, table_path, keys=[])
+    means = cells.groupBy("year").agg(F.avg("units").alias("units")).dropna()
+    series = pack_observed_years(means.withColumn("table", F.lit(table_path)), ["table"])
+    return regression.trend_inference(fit_ranges(series, first_years, last_year))
+
+
 def class_means(
     national_series: DataFrame,
-    first_years: Sequence[int] = (LONG_RUN_START, RECENT_START),
+    first_years: Sequence[int] = FIT_STARTS,
     last_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """The series of each class's average drug, once from each ``first_year``."""
-    means = _mean_series(national_series, ["drug_class"]).drop("drugs")
-    ranges = (_years_to_fit(means, first_year, last_year) for first_year in first_years)
-    return union_sources(*ranges).withColumn("first_year", F.col("start_year"))
+    return fit_ranges(mean_series(national_series, BY_CLASS).drop("drugs"), first_years, last_year)
 
 
-def _mean_series(series: DataFrame, by: list[str]) -> DataFrame:
-    means = yearly_mean(series, by).withColumnRenamed("mean_units", "units")
-    return pack_series(means, [*by, "drugs"])
+def fit_ranges(series: DataFrame, first_years: Sequence[int], last_year: int) -> DataFrame:
+    """Each series once from each ``first_year``, as far as it covers those years."""
+    ranges = (
+        _years_to_fit(series, first_year, last_year).withColumn("first_year", F.lit(first_year))
+        for first_year in first_years
+    )
+    return union_sources(*ranges)
 
 
 def _years_to_fit(series: DataFrame, first_year: int, last_year: int) -> DataFrame:

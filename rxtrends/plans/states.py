@@ -1,5 +1,8 @@
 """The states compared with each other and with their population."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,33 +10,45 @@ from rxtrends.arguments import InvalidArgument, check_positive_int, check_year_r
 from rxtrends.domain import FIRST_YEAR, LAST_YEAR, OPIOID
 from rxtrends.functions.measures import share, sum_or_zero
 from rxtrends.operators.catalogs import catalog_keys, morphine_doses
+from rxtrends.operators.cleaning import raw_reports_of_year, typed_reports
 from rxtrends.operators.series import slice_years
 from rxtrends.operators.states import align_states, growth_ratio, label_state_totals, sort_states
 from rxtrends.operators.totals import state_totals
 from rxtrends.plans.inputs import load_annual, load_catalog, load_clean
+from rxtrends.session import checkpoint
 from rxtrends.sources.data_folder import load, load_population
+from rxtrends.sources.report_files import parse_by_header
+
+# The two years that the study compares.
+BASE_YEAR = 2000
+END_YEAR = 2015
 
 _STATE_YEAR = ["state", "year"]
 
 
-def state_totals_captioned(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
+def state_totals_captioned(spark: SparkSession, data_dir: str, year: int = END_YEAR) -> DataFrame:
     """Each state's units over all drugs in one year, ordered and captioned for a map."""
     check_positive_int("year", year)
-    return label_state_totals(sort_states(state_totals(load(spark, data_dir, "utilization"), year)))
+    totals = _raw_state_totals(load(spark, data_dir, "utilization"), year)
+    return label_state_totals(sort_states(totals))
 
 
 def state_growth_ratio(
-    spark: SparkSession, data_dir: str, base_year: int = 2000, end_year: int = 2015
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, end_year: int = END_YEAR
 ) -> DataFrame:
     """Each state's increase in units between two years, relative to its increase in population."""
-    check_year_range(base_year, end_year)
-    if base_year == end_year:
-        raise InvalidArgument("growth needs two different years")
-    raw = load(spark, data_dir, "utilization")
-    base, end = state_totals(raw, base_year), state_totals(raw, end_year)
-    aligned = align_states(base, end, load_population(spark, data_dir), base_year, end_year)
-    names = {"units_base": f"units_{base_year}", "units_end": f"units_{end_year}"}
-    return growth_ratio(aligned).withColumnsRenamed(names)
+    totals_of = partial(_raw_state_totals, load(spark, data_dir, "utilization"))
+    return _growth(totals_of, load_population(spark, data_dir), base_year, end_year)
+
+
+def delivered_state_growth(
+    spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, end_year: int = END_YEAR
+) -> DataFrame:
+    """The states' growth ratios straight from report files, read by their header names."""
+    reports = parse_by_header(load(spark, data_dir, "utilization_lines")).accepted
+    both_years = checkpoint(reports.where(F.col("year").isin(base_year, end_year)))
+    totals_of = partial(state_totals, both_years)
+    return _growth(totals_of, load_population(spark, data_dir), base_year, end_year)
 
 
 def opioid_use_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +86,19 @@ def morphine_equivalents_by_state(spark: SparkSession, data_dir: str) -> DataFra
         .withColumn("mme_per_resident", F.try_divide("mme", "population"))
         .drop("population")
     )
+
+
+def _raw_state_totals(raw: DataFrame, year: int) -> DataFrame:
+    return state_totals(typed_reports(raw_reports_of_year(raw, year)), year)
+
+
+def _growth(
+    totals_of: Callable[[int], DataFrame], population: DataFrame, base_year: int, end_year: int
+) -> DataFrame:
+    check_year_range(base_year, end_year)
+    if base_year == end_year:
+        raise InvalidArgument("growth needs two different years")
+    base, end = totals_of(base_year), totals_of(end_year)
+    aligned = align_states(base, end, population, base_year, end_year)
+    names = {"units_base": f"units_{base_year}", "units_end": f"units_{end_year}"}
+    return growth_ratio(aligned).withColumnsRenamed(names)

@@ -1,5 +1,6 @@
 """The results of :mod:`rxtrends.plans.states` in DuckDB SQL."""
 
+from rxtrends.plans.ingest_sql import READ_UTILIZATION_BY_HEADER
 from rxtrends.plans.inputs_sql import (
     CLEAN_REPORTS,
     OPIOID_CODES,
@@ -9,25 +10,33 @@ from rxtrends.plans.inputs_sql import (
     padded,
 )
 
-_STATE_TOTALS = f"""
-    SELECT state, sum(units) FILTER (year = 2000) AS units_2000,
-        sum(units) FILTER (year = 2015) AS units_2015
-    FROM ({REPAIRED_REPORTS}) WHERE suppression_used = 'false' AND state <> 'XX'
-    GROUP BY ALL HAVING units_2015 IS NOT NULL
-"""
+
+def _state_totals(reports: str) -> str:
+    return f"""
+        SELECT state, sum(units) FILTER (year = 2000) AS units_2000,
+            sum(units) FILTER (year = 2015) AS units_2015
+        FROM ({reports}) WHERE suppression_used = 'false' AND state <> 'XX'
+        GROUP BY ALL HAVING units_2015 IS NOT NULL
+    """
+
+
+def _growth(reports: str) -> str:
+    return f"""
+        SELECT state, units_2000, units_2015, y2015 - y2000 AS population_change,
+            (units_2015 - units_2000) / nullif(population_change, 0) AS ratio,
+            units_2015 - units_2000 / nullif(population_change, 0) AS legacy_ratio
+        FROM ({_state_totals(reports)}) LEFT JOIN state_population USING (state)
+    """
+
+
+STATE_GROWTH_RATIO = _growth(REPAIRED_REPORTS)
+DELIVERED_STATE_GROWTH = _growth(READ_UTILIZATION_BY_HEADER)
 
 STATE_TOTALS_CAPTIONED = f"""
     SELECT state, units_2015 AS units,
         row_number() OVER (ORDER BY round(units_2015, 3), state)::INT AS position,
         state || '<br>Total Reimbursement Amount: ' || printf('%.3f', units_2015) AS caption
-    FROM ({_STATE_TOTALS})
-"""
-
-STATE_GROWTH_RATIO = f"""
-    SELECT state, units_2000, units_2015, y2015 - y2000 AS population_change,
-        (units_2015 - units_2000) / nullif(population_change, 0) AS ratio,
-        units_2015 - units_2000 / nullif(population_change, 0) AS legacy_ratio
-    FROM ({_STATE_TOTALS}) LEFT JOIN state_population USING (state)
+    FROM ({_state_totals(REPAIRED_REPORTS)})
 """
 
 OPIOID_USE_BY_STATE = f"""

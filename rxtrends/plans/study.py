@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import check_correlation, check_positive_int
-from rxtrends.domain import DRUG_CLASSES, NATIONAL, OPIOID, OPPOSING_BELOW, STATE, TOP_K
+from rxtrends.domain import BY_CLASS, DRUG_CLASSES, NATIONAL, OPIOID, OPPOSING_BELOW, STATE, TOP_K
 from rxtrends.operators import similarity
 from rxtrends.operators.catalogs import of_class
 from rxtrends.operators.frames import union_sources
@@ -55,8 +55,8 @@ def full_study_run(
         for name in DRUG_CLASSES
         for grain in series
     } | {
-        "top_national_trends": lambda: unpivot_series(top_k(national, k, ["drug_class"])),
-        "top_state_trends": lambda: unpivot_series(top_k(state, k, ["drug_class"])),
+        "top_national_trends": lambda: unpivot_series(top_k(national, k, BY_CLASS)),
+        "top_state_trends": lambda: unpivot_series(top_k(state, k, BY_CLASS)),
         "state_similarity": lambda: similarity.state_similarity(state),
         "top_drug_similarity": lambda: similarity.top_similarity(national, k),
         "top_drug_state_similarity": lambda: similarity.top_similarity(state, k),

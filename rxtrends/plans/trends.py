@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.arguments import check_choice, check_positive_int, check_year_range
 from rxtrends.domain import (
+    BY_CLASS,
     DRUG_CLASSES,
     FIRST_YEAR,
     GRAIN_KEYS,
@@ -23,7 +24,7 @@ from rxtrends.operators import totals
 from rxtrends.operators.catalogs import of_class
 from rxtrends.operators.frames import union_sources
 from rxtrends.operators.ranking import top_k
-from rxtrends.operators.series import spread_year_columns, unpivot_series
+from rxtrends.operators.series import pack_series, spread_year_columns, unpivot_series
 from rxtrends.plans.inputs import load_class_reports, load_series
 from rxtrends.session import checkpoint, run_together
 from rxtrends.sources import delimited
@@ -86,8 +87,20 @@ def annual_totals(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Store the units per class, drug, state and year in ``annual``, and read them back."""
     annual = totals.annual_totals(*load_class_reports(spark, data_dir)).drop("reports")
     folder = f"{claim_output(spark, output_dir)}/annual"
-    delimited.write_csv(annual, folder, by=["drug_class"])
-    return delimited.scan_annual(spark, folder, by=["drug_class"], multi_line=True)
+    delimited.write_csv(annual, folder, by=BY_CLASS)
+    return delimited.scan_annual(spark, folder, by=BY_CLASS, multi_line=True)
+
+
+def trends_from_annual_files(
+    spark: SparkSession, annual_dir: str, grain: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build ``rebuilt_<grain>_series`` from one class's stored annual totals, without the reports."""
+    check_choice("grain", grain, GRAIN_KEYS)
+    series = pack_series(delimited.scan_annual(spark, annual_dir), GRAIN_KEYS[grain])
+    folder = f"{claim_output(spark, output_dir)}/rebuilt_{grain}_series"
+    series = checkpoint(series)
+    write_series(series, folder, GRAIN_KEYS[grain])
+    return unpivot_series(series)
 
 
 def legacy_key_trends(spark: SparkSession, data_dir: str, key_rule: str = LEGACY) -> DataFrame:
@@ -167,6 +180,6 @@ def _top_trends(
     check_positive_int("k", k)
     series = load_series(spark, data_dir, grain)
     folder = f"{claim_output(spark, output_dir)}/top_{grain}_series"
-    top = checkpoint(top_k(series, k, ["drug_class"]))
-    write_series(top, folder, GRAIN_KEYS[grain], by=["drug_class"])
+    top = checkpoint(top_k(series, k, BY_CLASS))
+    write_series(top, folder, GRAIN_KEYS[grain], by=BY_CLASS)
     return unpivot_series(top)

@@ -28,11 +28,11 @@ def merge_restatements(
     The latest message for a key wins, whenever it arrived.
     """
     base = restatements.open_ledger(load_clean(spark, data_dir))
-    messages = restatements.valid_messages(load(spark, data_dir, "restatements"))
+    feed = restatements.valid_messages(load(spark, data_dir, "restatements"))
+    latest = restatements.latest_messages(feed)
     ledger = KeyedTable(spark, f"{claim_output(spark, output_dir)}/report_ledger", REPORT_KEY)
     ledger.create(base)
-    label = messages.agg(content_label("restatement_id")).first()[0]
-    ledger.upsert(restatements.ledger_changes(ledger.read(), messages), label)
+    ledger.upsert(restatements.ledger_changes(ledger.read(), checkpoint(latest)))
     return restatements.current_reports(ledger.read())
 
 
@@ -77,10 +77,9 @@ def merge_catalog_supplement(
     table = KeyedTable(spark, f"{claim_output(spark, output_dir)}/opioid_list", ["ndc"])
     table.create(_greatest_entries(listed).withColumn("origin", F.lit("kept")))
 
-    supplement = checkpoint(_greatest_entries(delivered, "file_name", "line_no"))
+    supplement = _greatest_entries(delivered, "file_name", "line_no")
     held = table.read_first().select("ndc", F.lit("replaced").alias("origin"))
-    label = supplement.agg(content_label(*supplement.columns)).first()[0]
-    table.upsert(supplement.join(held, "ndc", "left").fillna({"origin": "added"}), label)
+    table.upsert(supplement.join(held, "ndc", "left").fillna({"origin": "added"}))
     return table.read()
 
 

@@ -49,7 +49,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

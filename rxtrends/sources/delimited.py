@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
+from rxtrends.operators.frames import union_sources
 from rxtrends.operators.series import unpivot_year_columns, year_columns
+from rxtrends.operators.skew import Lookup
 from rxtrends.sources.schemas import to_ddl
 
 ANNUAL_COLUMNS = {"ndc": "string", "state": "string", "year": "int", "units": "double"}
@@ -16,19 +18,46 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 _UNDEFINED = "NaN"
 
 
-def write_csv(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, by: Sequence[str] = (), optional: Sequence[str] = ()
+) -> None:
     """Write headerless CSV, with a folder for each value of ``by``.
 
     Arrays of any length are spread over fields, which Spark's CSV writer cannot do. A null double
-    is written NaN. A null key, such as the state of a national series, takes no field.
+    is written NaN, and a null in an ``optional`` column takes no field.
     """
-    fields = [_as_text(field) for field in rows.schema if field.name not in by]
+    fields = [
+        _as_text(field) if field.name in optional else F.coalesce(_as_text(field), F.lit(""))
+        for field in rows.schema
+        if field.name not in by
+    ]
     write_lines(rows.select(*by, F.concat_ws(",", *fields).alias("line")), path, by)
 
 
 def write_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write the one column that is not in ``by`` as it stands."""
-    lines.write.mode("overwrite").partitionBy(*by).text(path)
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*by).text(path)
+
+
+def write_matrices(labeled: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write each group's labeled pairs as one CSV file of sources by targets, in string order.
+
+    The labels stay values, because as column names ``KA`` and ``ka`` would clash.
+    """
+    axes = Lookup(labeled.groupBy(*by).agg(F.sort_array(F.collect_set("target")).alias("axis")), by)
+    rows = (
+        labeled.groupBy(*by, "source", "target")
+        .agg(F.max("corr").alias("corr"))
+        .groupBy(*by, "source")
+        .agg(F.map_from_entries(F.collect_list(F.struct("target", "corr"))).alias("cells"))
+    )
+    cells = _spread(F.transform("axis", lambda target: F.try_element_at("cells", target)))
+    body = axes.join(rows).withColumn("line", F.concat_ws(",", _quoted(F.col("source")), cells))
+    header = axes.table.withColumn("line", F.concat_ws(",", F.lit("source"), F.transform("axis", _quoted)))
+    # The header has no source, and so sorts first.
+    lines = union_sources(header, body, fill=True).select(*by, "source", "line")
+    write_lines(lines.repartition(*by).sortWithinPartitions(*by, "source").drop("source"), path, by)
 
 
 def write_headered_csv(rows: DataFrame, path: str) -> None:
@@ -96,11 +125,20 @@ def _as_text(field: StructField) -> Column:
     value = F.col(field.name)
     match field.dataType:
         case ArrayType():
-            return F.array_join(value.cast("array<string>"), ",", _UNDEFINED)
+            return _spread(value)
         case DoubleType():
             return F.coalesce(value.cast("string"), F.lit(_UNDEFINED))
         case StringType():
-            quote = F.lit('"')
-            quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-            return F.when(value.rlike('[",\r\n]'), quoted).otherwise(value)
-    return value.cast("string")
+            return _quoted(value)
+        case _:
+            return value.cast("string")
+
+
+def _spread(values: Column) -> Column:
+    return F.array_join(values.cast("array<string>"), ",", _UNDEFINED)
+
+
+def _quoted(text: Column) -> Column:
+    quote = F.lit('"')
+    needs_quotes = text.contains('"') | text.contains(",") | text.contains("\n") | text.contains("\r")
+    return F.when(needs_quotes, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)

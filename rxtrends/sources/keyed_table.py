@@ -52,10 +52,10 @@ class KeyedTable:
         if not self._batches:
             self._append(rows, _SNAPSHOT)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace or add rows, one per key, unless a batch with this label is already stored."""
         if label not in self.labels:
-            self._append(rows, label)
+            self._append(rows, label or "upsert")
         if len(self._live_batches()) > COMPACT_AFTER:
             self._append(self.read(), _SNAPSHOT)
 

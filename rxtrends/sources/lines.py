@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument
-from rxtrends.functions.text import csv_field, is_csv, split_csv
+from rxtrends.functions.text import csv_fields, csv_outline, outline_field, outline_width
 from rxtrends.operators.frames import compute_once
 from rxtrends.operators.skew import Lookup
 from rxtrends.session import checkpoint
 from rxtrends.sources import folders
 
-_LINE_COLUMNS = ("file_name", "line_no", "line_id", "folder", "line")
+LINE_PLACE = ("file_name", "line_no")
 
 
 class ParsedLines(NamedTuple):
@@ -57,30 +57,32 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
-def with_fields(lines: DataFrame, line: Column | None = None) -> DataFrame:
-    """Add each line's CSV ``fields``; null if it has unclosed or stray quotes."""
-    line = F.col("line") if line is None else line
-    return compute_once(lines, fields=F.when(is_csv(line), split_csv(line)))
-
-
-def fields_by_position(names: Sequence[str]) -> dict[str, Column]:
-    return {name: csv_field(F.col("fields"), index) for index, name in enumerate(names)}
+def with_outline(lines: DataFrame) -> DataFrame:
+    """Add the ``outline`` of each CSV line, from which :func:`csv_fault` judges it."""
+    return compute_once(lines, outline=csv_outline(F.col("line")))
 
 
 def csv_fault(width: Column | int) -> Column:
     """Why a line is not CSV of the given width. Callers add their own reasons with ``when``."""
+    outline = F.col("outline")
     return (
         F.when(F.col("line") == "", "empty_line")
-        .when(F.col("fields").isNull(), "bad_quotes")
-        .when(F.size("fields") != width, "wrong_field_count")
+        .when(outline.contains('"'), "bad_quotes")
+        .when(outline_width(outline) != width, "wrong_field_count")
     )
 
 
-def sort_lines(lines: DataFrame, reason: Column, values: dict[str, Column]) -> ParsedLines:
-    """Accept the lines without a reason against them, as their place and the given values."""
-    line_columns = [name for name in _LINE_COLUMNS if name in lines.columns]
-    named = [value.alias(name) for name, value in values.items()]
-    return ParsedLines(
-        accepted=lines.where(reason.isNull()).select(*line_columns, *named).drop("line"),
-        rejected=lines.where(reason.isNotNull()).select(*line_columns, reason.alias("reason")),
-    )
+def outlined(columns: Sequence[str], name: str) -> Column:
+    """One column's field in the outline of a line that has the given columns."""
+    return outline_field(F.col("outline"), columns.index(name) + 1)
+
+
+def sort_lines(lines: DataFrame, reason: Column, place: Sequence[str] = LINE_PLACE) -> ParsedLines:
+    """Accept, as they are, the lines without a reason against them."""
+    rejected = lines.where(reason.isNotNull()).select(*place, "line", reason.alias("reason"))
+    return ParsedLines(lines.where(reason.isNull()), rejected)
+
+
+def split_fields(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Parse well-formed CSV lines into text columns, after the columns to ``keep``."""
+    return compute_once(lines, fields=csv_fields(F.col("line"), columns)).select(*keep, "fields.*")

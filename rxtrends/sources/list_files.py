@@ -1,25 +1,29 @@
-"""The CSV files that list the drugs of each class."""
+"""The CSV files that list the drugs of each class.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The ``scan`` functions give a list as it is written, for any key rule. The ``parse`` functions check
+and type its entries, and account for every other line.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtrends.functions import text
 from rxtrends.functions.drug_codes import ndc_from_listed_code, ndc_from_package_code
-from rxtrends.functions.text import (
-    blank_to_null,
-    to_calendar_day,
-    to_number,
-    without_byte_order_mark,
-)
 from rxtrends.sources.lines import (
+    LINE_PLACE,
     ParsedLines,
     csv_fault,
-    fields_by_position,
+    outlined,
     read_text,
     sort_lines,
-    with_fields,
+    split_fields,
+    with_outline,
 )
 from rxtrends.sources.schemas import OPIOID_COLUMNS, PRODUCT_COLUMNS
 
+_OPIOID_NUMBERS = ("strength_per_unit", "mme_factor")
 _PRODUCT_TEXTS = (
     "proprietary_name",
     "strength",
@@ -32,45 +36,48 @@ _PRODUCT_DATES = ("start_marketing_date", "end_marketing_date")
 
 
 def scan_opioid_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The entries of a folder of opioid lists, with their codes as they are written."""
-    fields = _opioid_fields()
-    return _entries(read_text(spark, path), fields, len(OPIOID_COLUMNS), fields["ndc"])
+    """The entries of a folder of opioid lists."""
+    return _with_numbers(_scan(spark, path, OPIOID_COLUMNS, "ndc")).drop("file_name")
 
 
 def scan_product_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a folder of product lists as text. A list is named after its file."""
-    fields = fields_by_position(PRODUCT_COLUMNS)
-    fields["list_name"] = F.substring_index(F.substring_index("file_name", "/", -1), ".", 1)
-    return _entries(read_text(spark, path), fields, len(PRODUCT_COLUMNS), fields["ndc_package_code"])
+    list_name = F.substring_index(F.substring_index("file_name", "/", -1), ".", 1)
+    entries = _scan(spark, path, PRODUCT_COLUMNS, "ndc_package_code")
+    return entries.withColumn("list_name", list_name).drop("file_name")
 
 
 def parse_opioid_lines(lines: DataFrame) -> ParsedLines:
     """Typed entries with full codes. A header is optional, and is rejected for having no code."""
     line = F.col("line")
-    text = F.when(F.col("line_no") == 1, without_byte_order_mark(line)).otherwise(line)
-    values = _opioid_fields()
-    values["ndc"] = ndc_from_listed_code(values["ndc"])
-    reason = csv_fault(len(OPIOID_COLUMNS)).when(values["ndc"].isNull(), "bad_code")
-    return sort_lines(with_fields(lines, text), reason, values)
+    unmarked = F.when(F.col("line_no") == 1, text.without_byte_order_mark(line)).otherwise(line)
+    code = ndc_from_listed_code(outlined(OPIOID_COLUMNS, "ndc"))
+    reason = csv_fault(len(OPIOID_COLUMNS)).when(code.isNull(), "bad_code")
+    accepted, rejected = sort_lines(with_outline(lines.withColumn("line", unmarked)), reason)
+    entries = _with_numbers(split_fields(accepted, OPIOID_COLUMNS, LINE_PLACE))
+    return ParsedLines(entries.withColumn("ndc", ndc_from_listed_code(F.col("ndc"))), rejected)
 
 
 def parse_product_lines(lines: DataFrame) -> ParsedLines:
     """Entries with full codes, real dates and null for blanks. Every file starts with a header."""
-    fields = fields_by_position(PRODUCT_COLUMNS)
-    values = {
-        "ndc": ndc_from_package_code(fields["ndc_package_code"]),
-        **{name: blank_to_null(fields[name]) for name in _PRODUCT_TEXTS},
-        **{name: to_calendar_day(fields[name]) for name in _PRODUCT_DATES},
-    }
-    reason = csv_fault(len(PRODUCT_COLUMNS)).when(values["ndc"].isNull(), "bad_code")
-    return sort_lines(with_fields(lines.where(F.col("line_no") != 1)), reason, values)
+    code = ndc_from_package_code(outlined(PRODUCT_COLUMNS, "ndc_package_code"))
+    reason = csv_fault(len(PRODUCT_COLUMNS)).when(code.isNull(), "bad_code")
+    accepted, rejected = sort_lines(with_outline(lines.where(F.col("line_no") != 1)), reason)
+    entries = split_fields(accepted, PRODUCT_COLUMNS, LINE_PLACE).select(
+        *LINE_PLACE,
+        ndc_from_package_code(F.col("ndc_package_code")).alias("ndc"),
+        *(text.blank_to_null(F.col(name)).alias(name) for name in _PRODUCT_TEXTS),
+        *(text.to_calendar_day(F.col(name)).alias(name) for name in _PRODUCT_DATES),
+    )
+    return ParsedLines(entries, rejected)
 
 
-def _opioid_fields() -> dict[str, Column]:
-    fields = fields_by_position(OPIOID_COLUMNS)
-    return fields | {name: to_number(fields[name]) for name in ("strength_per_unit", "mme_factor")}
+def _scan(spark: SparkSession, path: str, columns: Sequence[str], code: str) -> DataFrame:
+    is_header = F.lower(outlined(columns, code)).startswith("ndc")
+    reason = csv_fault(len(columns)).when(is_header, "header")
+    lines = with_outline(read_text(spark, path)).where(reason.isNull())
+    return split_fields(lines, columns, ["file_name"])
 
 
-def _entries(text: DataFrame, values: dict[str, Column], width: int, code: Column) -> DataFrame:
-    reason = csv_fault(width).when(F.lower(code).startswith("ndc"), "header")
-    return sort_lines(with_fields(text), reason, values).accepted.drop("file_name")
+def _with_numbers(opioids: DataFrame) -> DataFrame:
+    return opioids.withColumns({name: text.to_number(F.col(name)) for name in _OPIOID_NUMBERS})

@@ -5,23 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.functions.text import (
-    ascii_lower,
-    csv_field,
-    is_year,
-    to_number,
-    without_byte_order_mark,
-)
+from rxtrends.functions import text
 from rxtrends.operators.cleaning import repair_swapped_columns
 from rxtrends.operators.skew import Lookup
 from rxtrends.sources.lines import (
+    LINE_PLACE,
     ParsedLines,
     csv_fault,
-    fields_by_position,
+    outlined,
     read_numbered_lines,
     read_text,
     sort_lines,
-    with_fields,
+    split_fields,
+    with_outline,
 )
 from rxtrends.sources.schemas import REPORT_COLUMNS, REPORT_HEADERS
 
@@ -34,10 +30,9 @@ def scan_utilization(spark: SparkSession, path: str) -> DataFrame:
     This is a single pass that skips headers and lines that aren't CSV of 20 fields.
     :func:`parse_by_position` accounts for those lines.
     """
-    fields = fields_by_position(REPORT_COLUMNS)
-    is_header = F.lower(fields["year"]) == REPORT_HEADERS["year"].lower()
-    lines = with_fields(read_text(spark, path).select("line"))
-    return sort_lines(lines, csv_fault(len(fields)).when(is_header, "header"), fields).accepted
+    is_header = F.lower(outlined(REPORT_COLUMNS, "state")) == REPORT_HEADERS["state"].lower()
+    reason = csv_fault(len(REPORT_COLUMNS)).when(is_header, "header")
+    return split_fields(with_outline(read_text(spark, path)).where(reason.isNull()), REPORT_COLUMNS)
 
 
 def scan_utilization_named(spark: SparkSession, path: str) -> DataFrame:
@@ -47,10 +42,10 @@ def scan_utilization_named(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_by_position(lines: DataFrame) -> ParsedLines:
     """Skip each file's first line, and repair and type the others. Works on streams."""
-    fields = fields_by_position(REPORT_COLUMNS)
-    body = with_fields(lines.where(F.col("line_no") != 1))
-    accepted, rejected = sort_lines(body, _fault(len(fields), fields["year"]), fields)
-    return ParsedLines(_typed(repair_swapped_columns(accepted)), rejected)
+    reason = _fault(len(REPORT_COLUMNS), outlined(REPORT_COLUMNS, "year"))
+    accepted, rejected = sort_lines(with_outline(lines.where(F.col("line_no") != 1)), reason)
+    reports = split_fields(accepted, REPORT_COLUMNS, LINE_PLACE)
+    return ParsedLines(_typed(repair_swapped_columns(reports)), rejected)
 
 
 def parse_by_header(lines: DataFrame, columns: Sequence[str] = NAMED_COLUMNS) -> ParsedLines:
@@ -58,33 +53,40 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str] = NAMED_COLUMNS) ->
 
     All lines of a file are rejected if its header is missing or lacks one of the columns.
     """
-    fields = {name: csv_field(F.col("fields"), F.col(f"{name}_at")) for name in columns}
     layouts = Lookup(_layouts(lines.where(F.col("line_no") == 1), columns), ["file_name"])
-    body = with_fields(layouts.join(lines.where(F.col("line_no") != 1), "left"))
-    width = F.col("width")
-    reason = F.when(width.isNull(), "bad_header").otherwise(_fault(width, fields["year"]))
-    accepted, rejected = sort_lines(body, reason, fields)
-    return ParsedLines(_typed(accepted), rejected)
+    body = with_outline(layouts.join(lines.where(F.col("line_no") != 1), "left"))
+    width, year = F.col("width"), text.outline_field(F.col("outline"), F.col("positions.year"))
+    reason = F.when(width.isNull(), "bad_header").otherwise(_fault(width, year))
+    accepted, rejected = sort_lines(body, reason)
+
+    positions = [F.col(f"positions.{name}") for name in columns]
+    last_needed = layouts.table.agg(F.max(F.greatest(*positions))).first()[0] or 1
+    fields = [f"field_{index}" for index in range(last_needed)]
+    reports = split_fields(accepted, fields, [*LINE_PLACE, "positions"]).select(
+        *LINE_PLACE, *(F.elt(at, *fields).alias(name) for name, at in zip(columns, positions))
+    )
+    return ParsedLines(_typed(reports), rejected)
 
 
 def _layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each usable file's number of fields and the index of every column."""
-    names = with_fields(headers, ascii_lower(without_byte_order_mark(F.col("line"))))
-    indexes = {
-        f"{name}_at": F.array_position("fields", REPORT_HEADERS[name].lower()).cast("int") - 1
+    """Each usable file's ``width``, and the ``positions`` of the columns from 1."""
+    header = text.ascii_lower(text.without_byte_order_mark(F.col("line")))
+    outline, names = F.col("outline"), F.split("outline", ",")
+    positions = [
+        F.array_position(names, REPORT_HEADERS[name].lower()).cast("int").alias(name)
         for name in columns
-    }
+    ]
     return (
-        names.withColumns(indexes)
-        .where(F.least(*indexes) >= 0)
-        .select("file_name", F.size("fields").alias("width"), *indexes)
+        with_outline(headers.withColumn("line", header))
+        .where(~outline.contains('"') & (F.least(*positions) > 0))
+        .select("file_name", F.size(names).alias("width"), F.struct(*positions).alias("positions"))
     )
 
 
 def _fault(width: Column | int, year: Column) -> Column:
-    return csv_fault(width).when(year.isNull() | ~is_year(year), "bad_year")
+    return csv_fault(width).when(~text.is_year(year), "bad_year")
 
 
 def _typed(reports: DataFrame) -> DataFrame:
-    typed = {"year": F.col("year").try_cast("int"), "units": to_number(F.col("units"))}
+    typed = {"year": F.col("year").try_cast("int"), "units": text.to_number(F.col("units"))}
     return reports.withColumns(typed)

@@ -17,6 +17,7 @@ from rxtrends.session import checkpoint
 from rxtrends.sources.delimited import write_csv
 from rxtrends.sources.lines import ParsedLines, read_text, sort_lines
 
+_PLACE = ("line_id", "folder")
 _AXIS_FOLDER = r"(?:\A|/)start_year=([0-9]{1,4})(?=/)"
 
 
@@ -43,11 +44,11 @@ def scan_series(spark: SparkSession, path: str, start_year: int = FIRST_YEAR) ->
     return parse_series_lines(read_series_lines(spark, path, start_year)).accepted
 
 
-def parse_series_lines(lines: DataFrame, keep_text: bool = False) -> ParsedLines:
+def parse_series_lines(lines: DataFrame, keep_line: bool = False) -> ParsedLines:
     """Series of any length, keyed by ``line_id``, ``folder``, ``ndc`` and ``state``.
 
     The second field is the state unless it is a number. Trailing commas are ignored. With
-    ``keep_text`` each series also has its unchanged line as ``text``.
+    ``keep_line`` each series also has its unchanged ``line``.
     """
     body = F.rtrim(F.col("line"), F.lit(","))
     ndc, second, rest = (F.get(F.split(body, ",", 3), index) for index in range(3))
@@ -63,13 +64,13 @@ def parse_series_lines(lines: DataFrame, keep_text: bool = False) -> ParsedLines
         .when(F.col("values").isNull(), "no_values")
         .when(F.col("units").isNull() | ~finite, "bad_value")
     )
-    columns = {name: F.col(name) for name in ("ndc", "state", "start_year", "units")}
-    if keep_text:
-        columns["text"] = F.col("line")
-    return sort_lines(compute_once(split, units=units), reason, columns)
+    accepted, rejected = sort_lines(compute_once(split, units=units), reason, _PLACE)
+    text = ["line"] if keep_line else []
+    return ParsedLines(accepted.select(*_PLACE, *text, "ndc", "state", "start_year", "units"), rejected)
 
 
 def write_series(series: DataFrame, path: str, keys: Sequence[str], by: Sequence[str] = ()) -> None:
     """Write series in string order of their keys, with a folder for each group and start year."""
     place = [*by, "start_year"]
-    write_csv(sort_by_key(series.select(*place, *keys, "units"), [*place, *keys]), path, place)
+    ordered = sort_by_key(series.select(*place, *keys, "units"), [*place, *keys])
+    write_csv(ordered, path, place, optional=["state"])

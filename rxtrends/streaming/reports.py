@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rxtrends.arguments import check_positive_int
 from rxtrends.domain import FIRST_YEAR, LAST_YEAR, OPIOID, TOP_K
 from rxtrends.functions.measures import sum_or_zero
-from rxtrends.operators.catalogs import DRUG_KEY, filter_by_catalog, with_class_keys
+from rxtrends.operators.catalogs import DRUG_KEY, with_class_keys
 from rxtrends.operators.cleaning import usable_reports
 from rxtrends.operators.frames import union_sources
 from rxtrends.operators.ranking import largest_per_group
 from rxtrends.operators.series import slice_years
-from rxtrends.operators.totals import annual_totals
+from rxtrends.operators.totals import annual_totals, listed_totals
 from rxtrends.plans.inputs import load_catalog
 from rxtrends.session import run_together
 from rxtrends.sources.folders import claim_output
@@ -52,8 +52,8 @@ def stream_top_drugs(
     check_positive_int("k", k)
     raw = stream_table(spark, data_dir, "utilization", files_per_batch)
     reports = with_class_keys(slice_years(usable_reports(raw), FIRST_YEAR, LAST_YEAR), [OPIOID])
-    totals = reports.groupBy(*DRUG_KEY, "year").agg(F.sum("units").alias("units"))
-    totals = filter_by_catalog(totals, load_catalog(spark, data_dir, [OPIOID])).drop("drug_class")
+    catalog = load_catalog(spark, data_dir, [OPIOID])
+    totals = listed_totals(reports, catalog, ["year"]).select("ndc", "year", "units")
     folder = f"{claim_output(spark, output_dir)}/top_drugs"
     ranking = KeyedTable(spark, f"{folder}/ranking", ["year", "rank"], _RANKING)
 
