@@ -79,10 +79,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
-        command.add_argument("--result-dir", help="store the result as Parquet instead of showing it")
+        command.add_argument(
+            "--result-dir", help="store the result as Parquet instead of showing it"
+        )
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 

@@ -52,11 +52,13 @@ def distance(left: Column, right: Column) -> Column:
 
 
 def fill_gaps(entries: Column, first: Column, last: Column) -> Column:
-    """Spread sorted ``(position, value)`` structs over ``first`` to ``last``, with zeros between."""
+    """Spread sorted ``(position, value)`` structs over ``first`` to ``last``; gaps are zero."""
 
     def with_leading_zeros(entry: Column, index: Column) -> Column:
         previous = F.coalesce(F.get(entries, index - 1).position, first - 1)
-        return F.array_append(F.array_repeat(F.lit(0.0), entry.position - previous - 1), entry.value)
+        return F.array_append(
+            F.array_repeat(F.lit(0.0), entry.position - previous - 1), entry.value
+        )
 
     trailing_zeros = F.array_repeat(F.lit(0.0), last - F.element_at(entries, -1).position)
     return F.concat(F.flatten(F.transform(entries, with_leading_zeros)), trailing_zeros)

@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxtrends.functions.text import matches
-
 PADDED = "padded"
 LEGACY = "legacy"
 LEGACY_HYPHENS = "legacy_hyphens"

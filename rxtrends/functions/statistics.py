@@ -22,11 +22,11 @@ def student_p_value(t: Column, freedom: Column) -> Column:
 
     def from_angle(angle: Column) -> Column:
         odd = freedom % 2 == 1
-        ratio = F.cos(angle) ** 2
+        ratio = F.sin(angle) ** 2
         use_tail = ratio < 0.5
         start = F.array(
-            F.when(odd, F.sin(2 * angle) / math.pi).otherwise(F.sin(angle)),
-            F.when(odd, 2 * angle / math.pi).otherwise(0.0),
+            F.when(odd, F.sin(2 * angle) / math.pi).otherwise(F.cos(angle)),
+            F.when(odd, 1 - 2 * angle / math.pi).otherwise(0.0),
             F.lit(0.0),
         )
 
@@ -45,7 +45,8 @@ def student_p_value(t: Column, freedom: Column) -> Column:
             lambda sums: F.when(use_tail, sums[2]).otherwise(F.greatest(1 - sums[1], F.lit(0.0))),
         )
 
-    return F.when(t.isNotNull() & (freedom > 0), let(F.atan2(F.abs(t), F.sqrt(freedom)), from_angle))
+    p_value = let(F.atan2(F.sqrt(freedom), F.abs(t)), from_angle)
+    return F.when(t.isNotNull() & (freedom > 0), p_value)
 
 
 @cache

@@ -38,8 +38,12 @@ def fit_effects(annual: DataFrame) -> Effects:
     states, years = _levels(drugs)
     solution = _solve(drugs, states, years).tolist()
     state_effects, year_effects = solution[: len(states)], solution[len(states) :]
-    of_state = F.map_from_arrays(F.lit(states).cast("array<string>"), F.lit(state_effects).cast("array<double>"))
-    of_year = F.map_from_arrays(F.lit(years).cast("array<int>"), F.lit(year_effects).cast("array<double>"))
+    of_state = F.map_from_arrays(
+        F.lit(states).cast("array<string>"), F.lit(state_effects).cast("array<double>")
+    )
+    of_year = F.map_from_arrays(
+        F.lit(years).cast("array<int>"), F.lit(year_effects).cast("array<double>")
+    )
 
     def remainder(cell: Column) -> Column:
         return cell.log_units - of_state[cell.state] - of_year[cell.year]
@@ -58,7 +62,9 @@ def fit_effects(annual: DataFrame) -> Effects:
         "effect": solution,
     }
     effects = drugs.select(F.lit("ndc").alias("factor"), F.col("ndc").alias("level"), "effect")
-    return Effects(fitted, effects.union(annual.sparkSession.createDataFrame(pa.table(levels), effects.schema)))
+    return Effects(
+        fitted, effects.union(annual.sparkSession.createDataFrame(pa.table(levels), effects.schema))
+    )
 
 
 def _levels(drugs: DataFrame) -> tuple[list[str], list[int]]:
@@ -79,7 +85,9 @@ def _solve(drugs: DataFrame, states: list[str], years: list[int]) -> np.ndarray:
     def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A partition's share of the normal equations: a row per unknown, its right side last."""
         equations = np.zeros((size, size + 1))
-        chunks = (b["cells"].slice(start, step) for b in batches for start in range(0, len(b), step))
+        chunks = (
+            b["cells"].slice(start, step) for b in batches for start in range(0, len(b), step)
+        )
         for chunk in chunks:
             cells, counts = chunk.flatten(), chunk.value_lengths().to_numpy()
             drug = np.repeat(np.arange(len(chunk)), counts)

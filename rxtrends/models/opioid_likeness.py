@@ -58,7 +58,9 @@ def score_drugs(reports: DataFrame, listed_codes: DataFrame) -> Scores:
 def held_out_quality(scores: DataFrame) -> DataFrame:
     """One row with the numbers of held-out drugs and the area under their ROC curve."""
     held_out = scores.where("held_out").withColumn("label", F.col("listed").cast("double"))
-    counts = held_out.agg(F.count_if("listed").alias("listed"), F.count_if(~F.col("listed")).alias("unlisted"))
+    counts = held_out.agg(
+        F.count_if("listed").alias("listed"), F.count_if(~F.col("listed")).alias("unlisted")
+    )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     area = evaluator.evaluate(held_out) if all(counts.first()) else None
     return counts.withColumn("area_under_curve", F.lit(area).cast("double"))

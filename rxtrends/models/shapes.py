@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxtrends.domain import NEAR_ZERO
@@ -33,17 +33,16 @@ class Clusters(NamedTuple):
 def cluster_shapes(series: DataFrame, clusters: int) -> Clusters:
     """Divide the series with a positive total, all on one axis, by k-means on their percentages."""
     shapes = _percent_shapes(series)
-    sample = shapes.select(F.size("units")).first()
-    if sample is None:
-        assigned, years = shapes.withColumn("cluster", F.lit(0)), 1
-    else:
+    example = _example(shapes)
+    assigned = shapes.withColumn("cluster", F.lit(0))
+    if _any_differs(shapes, example):
         vectors = shapes.withColumn("features", array_to_vector("units"))
-        k_means = KMeans(
-            k=clusters, predictionCol="cluster", tol=_CLUSTER_TOLERANCE, maxIter=_MOST_ITERATIONS, seed=0
-        )
-        assigned, years = k_means.fit(vectors).transform(vectors), sample[0]
-    mean = F.array(*(F.avg(F.get("units", offset)) for offset in range(years)))
-    means = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("series"), mean.alias("mean")))
+        k_means = KMeans(k=clusters, tol=_CLUSTER_TOLERANCE, maxIter=_MOST_ITERATIONS, seed=0)
+        assigned = k_means.setPredictionCol("cluster").fit(vectors).transform(vectors)
+    years = len(example.units) if example else 1
+    mean = F.array(*(F.avg(F.get("units", offset)) for offset in range(years))).alias("mean")
+    means = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("series"), mean))
+    # The means are one row per cluster.
     members = assigned.join(F.broadcast(means), "cluster").select(
         *series_keys(series), "cluster", distance(F.col("units"), F.col("mean")).alias("distance")
     )
@@ -56,18 +55,18 @@ def principal_shapes(series: DataFrame, components: int) -> DataFrame:
     There are none unless at least two shapes differ.
     """
     spark, shapes = series.sparkSession, _percent_shapes(series)
-    sample = shapes.select("start_year", "units").first()
-    if sample is None or shapes.where(distance(F.col("units"), F.lit(sample.units)) > _SAME_SHAPE).isEmpty():
+    example = _example(shapes)
+    if not _any_differs(shapes, example):
         return spark.createDataFrame([], _COMPONENT_SCHEMA)
     vectors = shapes.select(array_to_vector("units").alias("features"))
     model = PCA(k=components, inputCol="features").fit(vectors)
     loadings = model.pc.toArray().T
-    largest = np.take_along_axis(loadings, np.abs(loadings).round(12).argmax(axis=1)[:, None], axis=1)
+    largest = loadings[range(components), np.abs(loadings).round(12).argmax(axis=1)]
     component, offset = np.indices(loadings.shape).reshape(2, -1)
     rows = {
         "component": component + 1,
-        "year": sample.start_year + offset,
-        "loading": (loadings * np.sign(largest)).ravel(),
+        "year": example.start_year + offset,
+        "loading": (loadings * np.sign(largest)[:, None]).ravel(),
         "variance_share": model.explainedVariance.toArray()[component],
     }
     return spark.createDataFrame(pa.table(rows), _COMPONENT_SCHEMA)
@@ -75,3 +74,13 @@ def principal_shapes(series: DataFrame, components: int) -> DataFrame:
 
 def _percent_shapes(series: DataFrame) -> DataFrame:
     return checkpoint(normalize(series.where(array_sum(F.col("units")) > NEAR_ZERO)))
+
+
+def _example(shapes: DataFrame) -> Row | None:
+    return shapes.select("start_year", "units").first()
+
+
+def _any_differs(shapes: DataFrame, example: Row | None) -> bool:
+    if example is None:
+        return False
+    return not shapes.where(distance(F.col("units"), F.lit(example.units)) > _SAME_SHAPE).isEmpty()

@@ -37,7 +37,7 @@ def with_class_keys(
 ) -> DataFrame:
     """Repeat each report for each class, with the key that this class matches on as ``ndc``.
 
-    One scan then serves all classes. The lists decide which copies stay; a malformed code is in none.
+    One scan then serves all classes. The lists decide which copies stay; no malformed code does.
     """
     variants = [
         {"drug_class": F.lit(drug_class), "ndc": _report_key(drug_class, key_rule)}
@@ -91,7 +91,9 @@ def _entries(drug_class: str, listed: DataFrame, key_rule: str) -> DataFrame:
     if drug_class == OPIOID:
         ndc, name = drug_codes.ndc_from_listed_code(F.col("ndc"), key_rule), "drug"
     else:
-        ndc, name = drug_codes.ndc_from_package_code(F.col("ndc_package_code"), key_rule), "list_name"
+        ndc, name = drug_codes.ndc_from_package_code(
+            F.col("ndc_package_code"), key_rule
+        ), "list_name"
     substance = F.when(F.trim(name) != "", ascii_lower(F.trim(name))).otherwise("unknown")
     return listed.select(
         F.lit(drug_class).alias("drug_class"), ndc.alias("ndc"), substance.alias("substance")

@@ -93,19 +93,23 @@ def skim_pairs(labeled: DataFrame, below: float = OPPOSING_BELOW) -> DataFrame:
 def correlation_matrix(labeled: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
     """Lay labeled pairs out with a row per source and a column per target, both in string order.
 
-    Any further columns of the pairs key the rows too. This is for heat maps of states and top
-    lists; larger sets stay in the form of pairs.
+    Any further columns of the pairs key the rows too.
     """
-    if labels is None:
-        targets = labeled.select("target").distinct().orderBy("target")
-        labels = [row.target for row in targets.limit(MOST_MATRIX_COLUMNS + 1).collect()]
-    if len(labels) > MOST_MATRIX_COLUMNS:
-        raise InvalidArgument(f"a matrix holds at most {MOST_MATRIX_COLUMNS} targets")
+    labels = matrix_labels(labeled) if labels is None else list(labels)
     keys = other_columns(labeled, "target", "corr")
-    matrix = labeled.groupBy(*keys).pivot("target", list(labels)).agg(F.max("corr"))
+    matrix = labeled.groupBy(*keys).pivot("target", labels).agg(F.max("corr"))
     return matrix.orderBy(*range(1, len(keys) + 1))
 
 
+def matrix_labels(labeled: DataFrame) -> list[str]:
+    """The sorted targets. Matrices are for states and top lists; larger sets stay pairs."""
+    targets = labeled.select("target").distinct().orderBy("target")
+    labels = [row.target for row in targets.limit(MOST_MATRIX_COLUMNS + 1).collect()]
+    if len(labels) > MOST_MATRIX_COLUMNS:
+        raise InvalidArgument(f"a matrix holds at most {MOST_MATRIX_COLUMNS} targets")
+    return labels
+
+
 def _given(left: DataFrame, right: DataFrame | None) -> list[DataFrame]:
     return [left] if right is None else [left, right]
 

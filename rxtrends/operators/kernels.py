@@ -45,8 +45,8 @@ def reachable_cells(shapes: pa.Array, floors: pa.Array, cells: Cells) -> pa.Arra
     """For each shape, the cells that may hold one whose correlation with it reaches its floor.
 
     Two upper bounds rule cells out. A cell lies beyond the plane halfway between its pivot and the
-    pivot nearest to the query. And it lies in its box: for any stretch ``s``, the correlation of
-    ``q`` and ``x`` is ``(s² + 1 - |s·q - x|²) / 2s``, and ``x`` is no nearer to ``s·q`` than the box.
+    pivot nearest to the query. And it lies in its box: for any stretch s, the correlation of q and
+    x is ``(s² + 1 - |sq - x|²) / 2s``, and x is no nearer to sq than the box is.
     """
     queries, floors = as_matrix(shapes), floors.to_numpy() - _SLACK
     counts, reachable = [], []
@@ -78,7 +78,9 @@ def pairs_above_floor(left: pa.Table, right: pa.Table, columns: list[str]) -> pa
     return _pair_table(left, right, found, columns)
 
 
-def nearest_pairs(left: pa.Table, right: pa.Table, columns: list[str], key: str, k: int) -> pa.Table:
+def nearest_pairs(
+    left: pa.Table, right: pa.Table, columns: list[str], key: str, k: int
+) -> pa.Table:
     """Each left row's ``k`` best pairs in a tile that reach its ``floor`` and have another key."""
     right = right.sort_by(f"right_{key}")
     queries, members = as_matrix(left["left_units"]), as_matrix(right["right_units"])
@@ -152,7 +154,9 @@ def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.n
         yield chunk, left[chunk] @ columns
 
 
-def _reaching(scores: np.ndarray, floor: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
+def _reaching(
+    scores: np.ndarray, floor: np.ndarray, first_row: int
+) -> tuple[np.ndarray, np.ndarray]:
     row, column = np.divmod(np.flatnonzero(scores >= floor[:, None] - _SLACK), scores.shape[1])
     return row + first_row, column
 
@@ -162,7 +166,9 @@ def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1)
 
 
-def _pair_table(left: pa.Table, right: pa.Table, found: list[tuple], columns: list[str]) -> pa.Table:
+def _pair_table(
+    left: pa.Table, right: pa.Table, found: list[tuple], columns: list[str]
+) -> pa.Table:
     row, column, corr = map(np.concatenate, zip(*found))
     keys = {
         name: left[name].take(row) if name in left.column_names else right[name].take(column)

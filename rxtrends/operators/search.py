@@ -96,7 +96,9 @@ def comoving_groups(series: DataFrame, key: str, above: float, by: Sequence[str]
     distinct = checkpoint(
         shapes.where(F.col("units").isNotNull() & F.lit(above < 1))
         .groupBy(*copy, *AXIS)
-        .agg(F.min(key).alias("node"), F.min_by("units", key).alias("units"), F.count("*").alias("n"))
+        .agg(
+            F.min(key).alias("node"), F.min_by("units", key).alias("units"), F.count("*").alias("n")
+        )
     )
     stand_ins = Lookup(distinct.where(F.col("n") > 1).select(*copy, "node"), copy)
     nodes = stand_ins.join(shapes, "left").select(*by, key, F.coalesce("node", key).alias("node"))

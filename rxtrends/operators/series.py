@@ -123,7 +123,9 @@ def life_cycle(series: DataFrame) -> DataFrame:
         F.size("in_use").alias("active_years"),
         F.array_min("in_use").alias("first_year"),
         F.array_max("in_use").alias("last_year"),
-        F.when(peak > 0, start + F.array_position("units", peak).cast("int") - 1).alias("peak_year"),
+        F.when(
+            peak > 0, start + F.array_position("units", peak).cast("int") - 1
+        ).alias("peak_year"),
     )
 
 

@@ -39,7 +39,9 @@ class ShapeIndex:
         self._cells = None
         self.members = checkpoint(shapes.withColumn("cell", F.lit(0)))
         sizes = self.members.groupBy(*self._group).count()
-        rows, pairs, longest = sizes.agg(F.sum("count"), F.sum(F.pow("count", 2)), F.max("length")).first()
+        rows, pairs, longest = sizes.agg(
+            F.sum("count"), F.sum(F.pow("count", 2)), F.max("length")
+        ).first()
         if rows and pairs > DIVIDE_ABOVE_PAIRS:
             cells = min(int(pairs / rows / CELL_ROWS), MOST_CELLS)
             if cells >= _FEWEST_CELLS:
@@ -101,7 +103,9 @@ class ShapeIndex:
         pivots = centres / np.linalg.norm(centres, axis=1, keepdims=True)
         self.members = checkpoint(self.members.withColumn("cell", _nearest_cell(pivots)))
 
-        values = self.members.select("cell", F.posexplode(_padded(longest)).alias("offset", "value"))
+        values = self.members.select(
+            "cell", F.posexplode(_padded(longest)).alias("offset", "value")
+        )
         bounds = values.groupBy("cell", "offset").agg(F.min("value"), F.max("value"))
         cell, offset, lowest, highest = (column.to_numpy() for column in bounds.toArrow().columns)
         low, high = np.full_like(pivots, np.inf), np.full_like(pivots, -np.inf)

@@ -41,7 +41,9 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, by: Sequence[str], block_r
     keys = list(by)
     if most > 1:
         blocks = Lookup(grid.where(tiles_of_group > 0), by)
-        left, right = _spread(left, blocks, "left", "right"), _spread(right, blocks, "right", "left")
+        left, right = _spread(left, blocks, "left", "right"), _spread(
+            right, blocks, "right", "left"
+        )
         keys += ["left_block", "right_block"]
     # A tile is few bytes and much work. An explicit number of tasks keeps adaptive execution,
     # which goes by bytes, from merging them.

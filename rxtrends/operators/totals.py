@@ -104,7 +104,7 @@ def roll_up(annual: DataFrame) -> DataFrame:
 def quarterly_trend(
     totals: DataFrame, keys: Sequence[str], first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Fill the gaps in totals per key, year and quarter, and compare each quarter with the last four.
+    """Fill the gaps in totals per key, year and quarter, and set each against the four before.
 
     ``moving_total`` covers the four quarters up to this one; ``yearly_change`` is the difference
     from the same quarter a year earlier. Both are null where they would reach off the axis.

@@ -2,5 +2,5 @@
 
 A job takes a session and an input folder and returns its result as a DataFrame. Jobs that publish
 files also take ``output_dir``; without it they write to a new folder under the session's
-``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results in DuckDB SQL.
+``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states its results in DuckDB SQL.
 """

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument
-from rxtrends.domain import FIRST_YEAR, GRAIN_KEYS, LAST_FULL_YEAR, NATIONAL, OPPOSING_BELOW, STATE, TOP_K
+from rxtrends.domain import (
+    FIRST_YEAR,
+    GRAIN_KEYS,
+    LAST_FULL_YEAR,
+    NATIONAL,
+    OPPOSING_BELOW,
+    STATE,
+    TOP_K,
+)
 from rxtrends.operators import series as series_ops
 from rxtrends.operators import similarity
 from rxtrends.operators.correlation import correlate
@@ -151,7 +159,7 @@ def correlate_national_series(
     left_folder: str = "opioid_national",
     right_folder: str = "opioid_national",
 ) -> DataFrame:
-    """Correlate every pair of national series from two folders of an archive; opioids by default."""
+    """Correlate the national series of two folders of an archive; by default opioids alone."""
     return _correlate_in_archive(spark, series_dir, left_folder, right_folder, NATIONAL, output_dir)
 
 
@@ -266,7 +274,9 @@ def _publish_pairs(
     folder = f"{claim_output(left.sparkSession, output_dir)}/pairs"
     keys = [side + key for side in ("left_", "right_") for key in GRAIN_KEYS[grain]]
     pairs = correlate(left, right).select(
-        F.col("left_line_id").alias("left_id"), F.col("right_line_id").alias("right_id"), *keys, "corr"
+        F.col("left_line_id").alias("left_id"), F.col(
+            "right_line_id"
+        ).alias("right_id"), *keys, "corr"
     )
     delimited.write_csv(pairs.select(*keys, "corr"), folder)
     return pairs

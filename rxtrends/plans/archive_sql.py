@@ -11,7 +11,8 @@ VALID_SERIES = f"""
         FROM split
     ),
     typed AS (
-        SELECT *, [{number("text")} FOR text IN fields[if(state IS NULL, 2, 3):]] AS units FROM keyed
+        SELECT *, [{number("text")} FOR text IN fields[if(state IS NULL, 2, 3):]] AS units
+        FROM keyed
     )
     SELECT line_id, folder, ndc, state, start_year, units, line FROM typed
     WHERE ndc <> '' AND state IS DISTINCT FROM '' AND len(units) > 0
@@ -53,7 +54,8 @@ TOP_SERIES_PER_FOLDER = f"""
         QUALIFY line_id = min(line_id) OVER (PARTITION BY folder, line)
     )
     SELECT folder,
-        row_number() OVER (PARTITION BY folder ORDER BY round(total, 3) DESC, line DESC)::INT AS rank,
+        row_number() OVER (PARTITION BY folder ORDER BY round(total, 3) DESC, line DESC)::INT
+            AS rank,
         line_id, ndc, state, total
     FROM distinct_lines QUALIFY rank <= 10
 """

@@ -127,7 +127,7 @@ def legacy_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which drugs no list covers, which were never reimbursed, and which are in both classes."""
+    """Show which drugs are in no class, which in both, and which were never reimbursed."""
     classes = F.collect_set("drug_class")
     listed_as = F.when(F.size(classes) > 1, "both").otherwise(classes[0])
     listed = load_catalog(spark, data_dir).groupBy("ndc").agg(listed_as.alias("listed_as"))

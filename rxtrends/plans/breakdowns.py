@@ -45,7 +45,7 @@ def substance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drugs_per_state_year(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The leading drugs of each class in every state and year, with their rank of the year before."""
+    """The leading drugs of each class per state and year, with their rank of the year before."""
     check_positive_int("k", k)
     return leaders_with_previous_rank(load_annual(spark, data_dir), ["drug_class", "state"], k)
 

@@ -9,7 +9,8 @@ def number(text: str) -> str:
     """The value of finite decimal text, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 def padded(text: str, width: int = 11) -> str:

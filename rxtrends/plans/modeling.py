@@ -41,7 +41,7 @@ def drug_state_year_effects(
 def trend_shape_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 8
 ) -> DataFrame:
-    """Sort all drug-and-state histories into typical shapes, and write those to ``cluster_means``."""
+    """Sort all drug-and-state histories into typical shapes, written to ``cluster_means``."""
     check_between("clusters", clusters, 2, _MOST_CLUSTERS)
     series = load_series(spark, data_dir, STATE)
     folder = f"{claim_output(spark, output_dir)}/cluster_means"
@@ -61,14 +61,16 @@ def next_year_units_model(
 ) -> DataFrame:
     """Forecast a year's use of each drug in each state from the years before.
 
-    Writes ``forecast/model``, and ``forecast/quality`` with its error and that of assuming no change.
+    Writes ``forecast/model``, and ``forecast/quality`` with its error beside the naive one.
     """
     check_between("year", year, FIRST_YEAR + HISTORY_YEARS + 1, LAST_YEAR)
     series = load_series(spark, data_dir, STATE)
     folder = f"{claim_output(spark, output_dir)}/forecast"
     forecasts, model = forecast_year(series, year)
     _store_model(model, forecast_errors(forecasts), folder)
-    return forecasts.withColumnsRenamed({"previous": f"units_{year - 1}", "actual": f"units_{year}"})
+    return forecasts.withColumnsRenamed(
+        {"previous": f"units_{year - 1}", "actual": f"units_{year}"}
+    )
 
 
 def unlisted_opioid_scores(
@@ -88,7 +90,7 @@ def unlisted_opioid_scores(
 
 
 def estimate_suppressed_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per class, state and year how far suppressed reports make the trends understate use."""
+    """Estimate per class, state and year how much use suppressed reports hide from the trends."""
     reports = (
         load(spark, data_dir, "utilization")
         .transform(cleaning.repair_swapped_columns)

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument
-from rxtrends.domain import BY_CLASS, DRUG_CLASSES, FIRST_YEAR, LAST_FULL_YEAR, LAST_YEAR, NATIONAL, STATE
+from rxtrends.domain import (
+    BY_CLASS,
+    DRUG_CLASSES,
+    FIRST_YEAR,
+    LAST_FULL_YEAR,
+    LAST_YEAR,
+    NATIONAL,
+    STATE,
+)
 from rxtrends.operators import regression
 from rxtrends.operators.catalogs import DRUG_KEY
 from rxtrends.operators.frames import union_sources

@@ -6,7 +6,8 @@ from rxtrends.plans.trends_sql import TOP_NATIONAL_TRENDS, TOP_STATE_TRENDS, top
 
 def shapes(series: str, keys: str, as_shares: bool = False) -> str:
     """Each series' centred values as ``shape``; null where its correlations are undefined."""
-    factor = "CASE WHEN abs(list_sum(units)) > 1e-6 THEN 1 / list_sum(units) END" if as_shares else "1"
+    to_share = "CASE WHEN abs(list_sum(units)) > 1e-6 THEN 1 / list_sum(units) END"
+    factor = to_share if as_shares else "1"
     return f"""
         SELECT {keys}, CASE WHEN list_min(units) < list_max(units) AND factor IS NOT NULL
             THEN [(value - mean) * factor FOR value IN units] END AS shape

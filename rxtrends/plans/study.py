@@ -46,7 +46,9 @@ def full_study_run(
     store = partial(_store, spark, folders.claim_output(spark, output_dir), version)
 
     [annual] = store({"steps/annual": lambda: annual})
-    steps = {f"steps/{grain}_series": partial(trend, annual) for grain, trend in TREND_OF_GRAIN.items()}
+    steps = {
+        f"steps/{grain}_series": partial(trend, annual) for grain, trend in TREND_OF_GRAIN.items()
+    }
     series = dict(zip(TREND_OF_GRAIN, store(steps)))
 
     national, state = series[NATIONAL], series[STATE]

@@ -94,7 +94,7 @@ def annual_totals(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def trends_from_annual_files(
     spark: SparkSession, annual_dir: str, grain: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build ``rebuilt_<grain>_series`` from one class's stored annual totals, without the reports."""
+    """Build ``rebuilt_<grain>_series`` from one class's stored annual totals."""
     check_choice("grain", grain, GRAIN_KEYS)
     series = pack_series(delimited.scan_annual(spark, annual_dir), GRAIN_KEYS[grain])
     folder = f"{claim_output(spark, output_dir)}/rebuilt_{grain}_series"
@@ -150,7 +150,9 @@ def yearly_units_all_drugs(
     raw = load(spark, data_dir, "utilization")
     folder = f"{claim_output(spark, output_dir)}/yearly_units"
     yearly = checkpoint(totals.yearly_totals(raw))
-    delimited.write_keyed_tsv(yearly.dropna(subset="units").orderBy("year"), ["year"], "units", folder)
+    delimited.write_keyed_tsv(
+        yearly.dropna(subset="units").orderBy("year"), ["year"], "units", folder
+    )
     return yearly
 
 
@@ -167,7 +169,9 @@ def publish_trends(
     series = checkpoint(totals.TREND_OF_GRAIN[grain](annual, first_year, last_year))
     writes = []
     for name in classes:
-        annual_dir, series_dir = (class_folder(output, d, name) for d in ("annual", f"{grain}_series"))
+        annual_dir, series_dir = (
+            class_folder(output, d, name) for d in ("annual", f"{grain}_series")
+        )
         writes.append(partial(delimited.write_csv, of_class(annual, name), annual_dir))
         writes.append(partial(write_series, of_class(series, name), series_dir, GRAIN_KEYS[grain]))
     run_together(annual.sparkSession, *writes)

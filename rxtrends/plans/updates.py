@@ -39,7 +39,7 @@ def merge_restatements(
 def refresh_trends_after_restatements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the national opioid series in ``opioid_series`` current, one month of messages at a time.
+    """Keep the national opioid series in ``opioid_series`` current, month by month of messages.
 
     A month rebuilds only the series of the drugs that it names. The result has each drug's yearly
     units before the first month and after the last.
@@ -57,7 +57,9 @@ def refresh_trends_after_restatements(
     monthly = feed.withColumn("month", utc_month(F.col("received_at")))
     latest = restatements.latest_messages(monthly, by=["month"])
     messages = checkpoint(latest.join(opioids, "ndc", "left_semi"))
-    for month, content in sorted(messages.groupBy("month").agg(content_label("restatement_id")).collect()):
+    for month, content in sorted(
+        messages.groupBy("month").agg(content_label("restatement_id")).collect()
+    ):
         label, batch = f"{month:%Y-%m}-{content}", messages.where(F.col("month") == month)
         ledger.upsert(restatements.ledger_changes(ledger.read(), batch), label)
         series.upsert(_national_series(ledger.read().join(batch, "ndc", "left_semi")), label)

@@ -79,7 +79,9 @@ def load_list_lines(spark: SparkSession, data_dir: str, drug_class: str) -> Data
     return lines.where(F.col("file_name").startswith(f"{drug_class}/"))
 
 
-def load_series_lines(spark: SparkSession, data_dir: str, start_year: int = FIRST_YEAR) -> DataFrame:
+def load_series_lines(
+    spark: SparkSession, data_dir: str, start_year: int = FIRST_YEAR
+) -> DataFrame:
     """The lines of stored series. ``start_year`` is for files whose folder doesn't state one."""
     if not folders.exists(spark, table_path(data_dir, "series_lines")):
         return read_series_lines(spark, data_dir, start_year)

@@ -54,7 +54,9 @@ def write_matrices(labeled: DataFrame, path: str, by: Sequence[str]) -> None:
     )
     cells = _spread(F.transform("axis", lambda target: F.try_element_at("cells", target)))
     body = axes.join(rows).withColumn("line", F.concat_ws(",", _quoted(F.col("source")), cells))
-    header = axes.table.withColumn("line", F.concat_ws(",", F.lit("source"), F.transform("axis", _quoted)))
+    header = axes.table.withColumn(
+        "line", F.concat_ws(",", F.lit("source"), F.transform("axis", _quoted))
+    )
     # The header has no source, and so sorts first.
     lines = union_sources(header, body, fill=True).select(*by, "source", "line")
     write_lines(lines.repartition(*by).sortWithinPartitions(*by, "source").drop("source"), path, by)
@@ -99,7 +101,9 @@ def scan_pairs(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame
     sides = [side + key for side in ("left_", "right_") for key in keys]
     schema = to_ddl(dict.fromkeys([*sides, "corr"], "string"))
     pairs = _read_csv(spark, path, schema, recursiveFileLookup=True)
-    return pairs.fillna("", sides).withColumn("corr", F.nanvl(F.col("corr").cast("double"), F.lit(None)))
+    return pairs.fillna("", sides).withColumn(
+        "corr", F.nanvl(F.col("corr").cast("double"), F.lit(None))
+    )
 
 
 def scan_year_table(spark: SparkSession, path: str, kind: str = "double") -> DataFrame:
@@ -140,5 +144,9 @@ def _spread(values: Column) -> Column:
 
 def _quoted(text: Column) -> Column:
     quote = F.lit('"')
-    needs_quotes = text.contains('"') | text.contains(",") | text.contains("\n") | text.contains("\r")
-    return F.when(needs_quotes, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
+    needs_quotes = (
+        text.contains('"') | text.contains(",") | text.contains("\n") | text.contains("\r")
+    )
+    return F.when(
+        needs_quotes, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    ).otherwise(text)

@@ -29,7 +29,7 @@ class ParsedLines(NamedTuple):
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a tree of files, its relative ``file_name`` and the start of its ``split``."""
+    """Each ``line`` of a tree of files, its relative ``file_name`` and its ``split`` offset."""
     if not folders.exists(spark, path):
         raise InvalidArgument(f"{path} does not exist")
     # The metadata holds a URI: a scheme, perhaps an authority, and an escaped path.

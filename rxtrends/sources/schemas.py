@@ -56,7 +56,12 @@ TABLES = {
     "opioid_catalog": dict(zip(OPIOID_COLUMNS, ("string", "string", "double", "double"))),
     "product_catalog": dict.fromkeys((*PRODUCT_COLUMNS, "list_name"), "string"),
     "catalog_lines": {"file_name": "string", "line_no": "bigint", "line": "string"},
-    "series_lines": {"line_id": "bigint", "folder": "string", "start_year": "int", "line": "string"},
+    "series_lines": {
+        "line_id": "bigint",
+        "folder": "string",
+        "start_year": "int",
+        "line": "string",
+    },
     "state_population": {"state": "string"},
     "restatements": {
         "restatement_id": "bigint",

@@ -66,7 +66,9 @@ def parse_series_lines(lines: DataFrame, keep_line: bool = False) -> ParsedLines
     )
     accepted, rejected = sort_lines(compute_once(split, units=units), reason, _PLACE)
     text = ["line"] if keep_line else []
-    return ParsedLines(accepted.select(*_PLACE, *text, "ndc", "state", "start_year", "units"), rejected)
+    return ParsedLines(
+        accepted.select(*_PLACE, *text, "ndc", "state", "start_year", "units"), rejected
+    )
 
 
 def write_series(series: DataFrame, path: str, keys: Sequence[str], by: Sequence[str] = ()) -> None:

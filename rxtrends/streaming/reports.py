@@ -58,7 +58,9 @@ def stream_top_drugs(
     ranking = KeyedTable(spark, f"{folder}/ranking", ["year", "rank"], _RANKING)
 
     def publish(table: KeyedTable, label: str) -> None:
-        touched = table.read().join(table.read_batch(label).select("year").distinct(), "year", "semi")
+        touched = table.read().join(
+            table.read_batch(label).select("year").distinct(), "year", "semi"
+        )
         top = largest_per_group(touched, ["year"], "units", ["ndc"], k)
         ranking.upsert(top.select("year", "rank", "ndc", "units"), label)
 
@@ -75,7 +77,10 @@ def stream_csv_ingest(
     """Append arriving report lines to ``accepted`` or ``rejected``, and count them per file."""
     parsed = parse_by_position(stream_table(spark, data_dir, "utilization_lines", files_per_batch))
     output = f"{claim_output(spark, output_dir)}/ingested"
-    appends = (partial(append_to_table, rows, f"{output}/{name}") for name, rows in parsed._asdict().items())
+    appends = (
+        partial(append_to_table, rows, f"{output}/{name}")
+        for name, rows in parsed._asdict().items()
+    )
     return (
         union_sources(*run_together(spark, *appends), fill=True)
         .groupBy("file_name")

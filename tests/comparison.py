@@ -1,11 +1,14 @@
 """Running DuckDB SQL on a data folder, and comparing results regardless of row order."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from rxtrends.sources.schemas import TABLES
 
@@ -29,6 +32,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         _assert_same_values(name, actual[name], expected[name])
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as tuples, sorted with nulls first."""
+    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def read_lines(folder: str | Path) -> list[str]:
     """The lines of all part files below a folder, in the order of their names."""
     parts = sorted(Path(folder).rglob("part-*"))
