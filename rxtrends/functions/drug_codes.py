@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rxtrends.functions.text import matches
+
 PADDED = "padded"
 LEGACY = "legacy"
 LEGACY_HYPHENS = "legacy_hyphens"
@@ -57,8 +59,10 @@ def ndc_from_package_code(code: Column, key_rule: str = PADDED) -> Column:
     """The key of a hyphenated code in a product list."""
     if key_rule != PADDED:
         return F.translate(code, '"' if key_rule == LEGACY_HYPHENS else '"-', "")
+    well_formed = matches(code, "-".join(f"[0-9]{{1,{width}}}" for width in _SEGMENT_WIDTHS))
     segments = F.split(code, "-")
-    return F.when(F.size(segments) == 3, ndc_from_segments([F.get(segments, i) for i in range(3)]))
+    padded = (F.lpad(F.get(segments, i), width, "0") for i, width in enumerate(_SEGMENT_WIDTHS))
+    return F.when(well_formed, F.concat(*padded))
 
 
 def segments_of(ndc: Column) -> list[Column]:

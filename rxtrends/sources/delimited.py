@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
-from rxtrends.operators.frames import union_sources
 from rxtrends.operators.series import unpivot_year_columns, year_columns
-from rxtrends.operators.skew import Lookup
 from rxtrends.sources.schemas import to_ddl
 
 ANNUAL_COLUMNS = {"ndc": "string", "state": "string", "year": "int", "units": "double"}
@@ -45,7 +43,10 @@ def write_matrices(labeled: DataFrame, path: str, by: Sequence[str]) -> None:
 
     The labels stay values, because as column names ``KA`` and ``ka`` would clash.
     """
-    axes = Lookup(labeled.groupBy(*by).agg(F.sort_array(F.collect_set("target")).alias("axis")), by)
+    labeled = labeled.repartition(*by)
+    axes = labeled.groupBy(*by).agg(
+        F.sort_array(F.collect_set("target")).alias("axis"), F.min("source").alias("first_source")
+    )
     rows = (
         labeled.groupBy(*by, "source", "target")
         .agg(F.max("corr").alias("corr"))
@@ -53,13 +54,11 @@ def write_matrices(labeled: DataFrame, path: str, by: Sequence[str]) -> None:
         .agg(F.map_from_entries(F.collect_list(F.struct("target", "corr"))).alias("cells"))
     )
     cells = _spread(F.transform("axis", lambda target: F.try_element_at("cells", target)))
-    body = axes.join(rows).withColumn("line", F.concat_ws(",", _quoted(F.col("source")), cells))
-    header = axes.table.withColumn(
-        "line", F.concat_ws(",", F.lit("source"), F.transform("axis", _quoted))
-    )
-    # The header has no source, and so sorts first.
-    lines = union_sources(header, body, fill=True).select(*by, "source", "line")
-    write_lines(lines.repartition(*by).sortWithinPartitions(*by, "source").drop("source"), path, by)
+    line = F.concat_ws(",", _quoted(F.col("source")), cells)
+    header = F.concat_ws(",", F.lit("source"), F.transform("axis", _quoted))
+    text = F.concat_ws("\n", F.when(F.col("source") == F.col("first_source"), header), line)
+    ordered = rows.join(axes.hint("merge"), list(by)).sortWithinPartitions(*by, "source")
+    write_lines(ordered.select(*by, text), path, by)
 
 
 def write_headered_csv(rows: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.functions import text
 from rxtrends.operators.cleaning import repair_swapped_columns
+from rxtrends.operators.frames import compute_once
 from rxtrends.operators.skew import Lookup
 from rxtrends.sources.lines import (
     LINE_PLACE,
@@ -88,5 +89,5 @@ def _fault(width: Column | int, year: Column) -> Column:
 
 
 def _typed(reports: DataFrame) -> DataFrame:
-    typed = {"year": F.col("year").try_cast("int"), "units": text.to_number(F.col("units"))}
-    return reports.withColumns(typed)
+    year, units = F.col("year").try_cast("int"), text.to_number(F.col("units"))
+    return compute_once(reports, year=year, units=units).select(*reports.columns)

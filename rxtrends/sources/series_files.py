@@ -50,7 +50,7 @@ def parse_series_lines(lines: DataFrame, keep_line: bool = False) -> ParsedLines
     The second field is the state unless it is a number. Trailing commas are ignored. With
     ``keep_line`` each series also has its unchanged ``line``.
     """
-    body = F.rtrim(F.col("line"), F.lit(","))
+    body = F.expr("trim(TRAILING ',' FROM line)")
     ndc, second, rest = (F.get(F.split(body, ",", 3), index) for index in range(3))
     values = F.when(is_number(second), F.concat_ws(",", second, rest)).otherwise(rest)
     split = compute_once(lines, ndc=ndc, state=F.when(~is_number(second), second), values=values)
