@@ -22,6 +22,7 @@ from rxtrends.plans import (
     regression,
     similarity,
     states,
+    stored_pairs,
     study,
     trends,
     updates,
@@ -35,6 +36,7 @@ _JOB_MODULES = (
     trends,
     archive,
     similarity,
+    stored_pairs,
     regression,
     states,
     ingest,

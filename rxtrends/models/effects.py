@@ -21,6 +21,8 @@ from rxtrends.session import checkpoint
 
 # Bounds the normal equations at 8 MB, and leaves room for every two-letter state code.
 MOST_LEVELS = 1_000
+# An eigenvalue below this belongs to a shift, as of all states alike, that changes no fitted value.
+_FREE_DIRECTION = 1e-10
 
 
 class Effects(NamedTuple):
@@ -33,17 +35,12 @@ class Effects(NamedTuple):
 def fit_effects(annual: DataFrame) -> Effects:
     """Fit positive ``units``, given once per ``ndc``, ``state`` and ``year``."""
     cell = F.struct("state", "year", F.ln("units").alias("log_units"))
-    # A drug has at most one cell per state and year.
+    # A drug has at most one cell per state and year, however many reports it has.
     drugs = checkpoint(annual.groupBy("ndc").agg(F.collect_list(cell).alias("cells")))
     states, years = _levels(drugs)
-    solution = _solve(drugs, states, years).tolist()
-    state_effects, year_effects = solution[: len(states)], solution[len(states) :]
-    of_state = F.map_from_arrays(
-        F.lit(states).cast("array<string>"), F.lit(state_effects).cast("array<double>")
-    )
-    of_year = F.map_from_arrays(
-        F.lit(years).cast("array<int>"), F.lit(year_effects).cast("array<double>")
-    )
+    solution = _solve(_normal_equations(drugs, states, years)).tolist()
+    of_state = _effect_map(states, "string", solution[: len(states)])
+    of_year = _effect_map(years, "int", solution[len(states) :])
 
     def remainder(cell: Column) -> Column:
         return cell.log_units - of_state[cell.state] - of_year[cell.year]
@@ -56,15 +53,14 @@ def fit_effects(annual: DataFrame) -> Effects:
         F.exp(F.col("cell.log_units") - residual).alias("expected_units"),
         F.exp(residual).alias("ratio"),
     )
-    levels = {
+    of_drugs = drugs.select(F.lit("ndc").alias("factor"), F.col("ndc").alias("level"), "effect")
+    of_levels = {
         "factor": ["state"] * len(states) + ["year"] * len(years),
         "level": [*states, *map(str, years)],
         "effect": solution,
     }
-    effects = drugs.select(F.lit("ndc").alias("factor"), F.col("ndc").alias("level"), "effect")
-    return Effects(
-        fitted, effects.union(annual.sparkSession.createDataFrame(pa.table(levels), effects.schema))
-    )
+    solved = annual.sparkSession.createDataFrame(pa.table(of_levels), of_drugs.schema)
+    return Effects(fitted, of_drugs.union(solved))
 
 
 def _levels(drugs: DataFrame) -> tuple[list[str], list[int]]:
@@ -77,40 +73,45 @@ def _levels(drugs: DataFrame) -> tuple[list[str], list[int]]:
     return states, years
 
 
-def _solve(drugs: DataFrame, states: list[str], years: list[int]) -> np.ndarray:
-    """The effects of the states and then the years. Among equally good ones, small ones."""
+def _normal_equations(drugs: DataFrame, states: list[str], years: list[int]) -> np.ndarray:
+    """A row for each state and then each year, with the right-hand side as the last column."""
     size = len(states) + len(years)
-    step = max((1 << 20) // max(size, 1), 1)
-
-    def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A partition's share of the normal equations: a row per unknown, its right side last."""
-        equations = np.zeros((size, size + 1))
-        chunks = (
-            b["cells"].slice(start, step) for b in batches for start in range(0, len(b), step)
-        )
-        for chunk in chunks:
-            cells, counts = chunk.flatten(), chunk.value_lengths().to_numpy()
-            drug = np.repeat(np.arange(len(chunk)), counts)
+
+    def share_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = np.zeros((size, size + 1))
+        for batch in batches:
+            cells, counts = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
+            drug = np.repeat(np.arange(len(batch)), counts)
             state = pc.index_in(cells.field("state"), pa.array(states)).to_numpy()
             year = len(states) + np.searchsorted(years, cells.field("year").to_numpy())
             values = cells.field("log_units").to_numpy()
             centred = values - (np.bincount(drug, values) / counts)[drug]
-            occurrences = np.zeros((len(chunk), size))
+            occurrences = np.zeros((len(batch), size))
             for level, other in ((state, year), (year, state)):
                 np.add.at(occurrences, (drug, level), 1.0)
-                np.add.at(equations, (level, level), 1.0)
-                np.add.at(equations, (level, other), 1.0)
-                equations[:, -1] += np.bincount(level, centred, size)
-            equations[:, :-1] -= (occurrences.T / counts) @ occurrences
-        index = np.flatnonzero(equations)
-        yield pa.record_batch({"index": index, "value": equations.flat[index]})
-
-    shares = drugs.select("cells").mapInArrow(sum_equations, "index long, value double")
+                np.add.at(share, (level, level), 1.0)
+                np.add.at(share, (level, other), 1.0)
+                share[:, -1] += np.bincount(level, centred, size)
+            share[:, :-1] -= (occurrences.T / counts) @ occurrences
+        index = np.flatnonzero(share)
+        yield pa.record_batch({"index": index, "value": share.flat[index]})
+
+    shares = drugs.select("cells").mapInArrow(share_of_partition, "index long, value double")
     summed = shares.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
     equations = np.zeros((size, size + 1))
     equations.flat[summed["index"].to_numpy()] = summed["value"].to_numpy()
-    # Scaling keeps a state with few rows from passing for one of the system's free directions.
+    return equations
+
+
+def _solve(equations: np.ndarray) -> np.ndarray:
+    # Scaling keeps a state with few rows from passing for a free direction.
     scale = 1 / np.sqrt(np.maximum(equations.diagonal(), 1))
     strengths, directions = np.linalg.eigh(equations[:, :-1] * np.outer(scale, scale))
-    directions, strengths = directions[:, strengths > 1e-10], strengths[strengths > 1e-10]
-    return scale * (directions @ (directions.T @ (scale * equations[:, -1]) / strengths))
+    fixed = strengths > _FREE_DIRECTION
+    amounts = directions[:, fixed].T @ (scale * equations[:, -1]) / strengths[fixed]
+    return scale * (directions[:, fixed] @ amounts)
+
+
+def _effect_map(levels: list, kind: str, effects: list[float]) -> Column:
+    keys, values = F.lit(levels).cast(f"array<{kind}>"), F.lit(effects).cast("array<double>")
+    return F.map_from_arrays(keys, values)

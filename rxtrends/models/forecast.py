@@ -38,15 +38,12 @@ def forecast_year(state_series: DataFrame, year: int) -> Forecasts:
         model, predicted = None, targets.withColumn("prediction", F.lit(0.0))
     else:
         change = _log_units(F.col("actual")) - _log_units(F.col("previous"))
-        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(
-            training.withColumn("label", change)
-        )
+        labeled = training.withColumn("label", change)
+        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(labeled)
         predicted = model.transform(targets)
     forecast = F.greatest(F.expm1(_log_units(F.col("previous")) + F.col("prediction")), F.lit(0.0))
-    rows = predicted.select(
-        *series_keys(state_series), "previous", "actual", forecast.alias("forecast")
-    )
-    return Forecasts(rows, model)
+    columns = [*series_keys(state_series), "previous", "actual", forecast.alias("forecast")]
+    return Forecasts(predicted.select(*columns), model)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def aggregate_listed(
     """
     if catalog.count() <= BROADCAST_ENTRIES:
         return aggregate(filter_by_catalog(reports, F.broadcast(catalog)))
-    return filter_by_catalog(aggregate(reports), catalog.hint("merge"))
+    return filter_by_catalog(aggregate(reports), catalog_keys(catalog).hint("merge"))
 
 
 def of_class(rows: DataFrame, drug_class: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtrends.arguments import check_correlation, check_positive_int
-from rxtrends.domain import OPPOSING_BELOW
+from rxtrends.domain import OPPOSING_BELOW, TOP_K
 from rxtrends.functions.arrays import negate
 from rxtrends.operators import kernels
 from rxtrends.operators.components import connected_components
@@ -47,11 +47,11 @@ def opposing_pairs(
 
 def nearest_series(
     left: DataFrame,
-    right: DataFrame | None,
-    key: str,
-    k: int,
+    right: DataFrame | None = None,
+    k: int = TOP_K,
     by: Sequence[str] = (),
     opposite: bool = False,
+    key: str = "ndc",
 ) -> DataFrame:
     """Each left series' ``k`` most correlated right series with another key, and their ``rank``.
 
@@ -84,7 +84,9 @@ def nearest_series(
     return best.withColumn("corr", -F.col("corr")) if opposite else best
 
 
-def comoving_groups(series: DataFrame, key: str, above: float, by: Sequence[str] = ()) -> DataFrame:
+def comoving_groups(
+    series: DataFrame, above: float, by: Sequence[str] = (), key: str = "ndc"
+) -> DataFrame:
     """Group series that chains of correlations strictly above a threshold connect.
 
     Every series gets its group's least key as ``group`` and its number of series as ``group_size``.

@@ -1,6 +1,8 @@
 """Joins and medians that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ class Lookup:
         """Copy the lookup rows of the hottest keys once per salt; other keys join as they are.
 
         A row's salt comes from its input partition. That also splits exact copies of a row, and it
-        stays the same when a task runs again.
+        stays the same when a task runs again. Rows without a key match nothing, and are spread too.
         """
         hottest = checkpoint(
             hot_keys(rows, self.keys)
@@ -40,8 +42,10 @@ class Lookup:
             .select(*self.keys, F.ceil(F.col("key_rows") / HOT_KEY_ROWS).alias("salts"))
         )
         salts = F.coalesce("salts", F.lit(1))
+        has_key = reduce(and_, (F.col(key).isNotNull() for key in self.keys))
         spread = rows.join(F.broadcast(hottest), self.keys, "left")
-        spread = spread.withColumn("salt", F.spark_partition_id() % salts).drop("salts")
+        salt = F.when(has_key, F.spark_partition_id() % salts).otherwise(F.spark_partition_id())
+        spread = spread.withColumn("salt", salt).drop("salts")
         copied = self.table.join(F.broadcast(hottest), self.keys, "left")
         copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
         return spread.join(copied, [*self.keys, "salt"], how).drop("salt")
@@ -50,7 +54,7 @@ class Lookup:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have too many rows for one task, with their ``key_rows``."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    return counts.where(F.col("key_rows") > HOT_KEY_ROWS)
+    return counts.where(F.col("key_rows") > HOT_KEY_ROWS).dropna()
 
 
 def with_group_median(

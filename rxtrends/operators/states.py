@@ -10,7 +10,10 @@ _CAPTION = "%s<br>Total Reimbursement Amount: %.3f"
 
 
 def sort_states(totals: DataFrame) -> DataFrame:
-    """Order one row per state by rising units, and number them as ``position``."""
+    """Order one row per state by rising units, and number them as ``position``.
+
+    One task numbers them all, since the states do not grow with the reports.
+    """
     order = Window.orderBy(F.round("units", UNIT_DECIMALS), "state")
     return totals.withColumn("position", F.row_number().over(order)).orderBy("position")
 

@@ -22,11 +22,11 @@ from rxtrends.domain import (
 )
 from rxtrends.operators import series as series_ops
 from rxtrends.operators import similarity
-from rxtrends.operators.correlation import correlate
+from rxtrends.operators.correlation import correlate, correlate_by_state
 from rxtrends.operators.ranking import largest_per_group, sort_by_key
 from rxtrends.operators.regression import fit_trend
+from rxtrends.plans.outputs import publish_opposing, publish_similarity
 from rxtrends.plans.regression import FIT_STARTS, fit_ranges
-from rxtrends.plans.similarity import publish_opposing, publish_similarity
 from rxtrends.session import checkpoint
 from rxtrends.sources import delimited
 from rxtrends.sources.data_folder import load_series_lines
@@ -273,10 +273,7 @@ def _publish_pairs(
 ) -> DataFrame:
     folder = f"{claim_output(left.sparkSession, output_dir)}/pairs"
     keys = [side + key for side in ("left_", "right_") for key in GRAIN_KEYS[grain]]
-    pairs = correlate(left, right).select(
-        F.col("left_line_id").alias("left_id"), F.col(
-            "right_line_id"
-        ).alias("right_id"), *keys, "corr"
-    )
+    pairs = correlate_by_state(left, right) if grain == STATE else correlate(left, right)
     delimited.write_csv(pairs.select(*keys, "corr"), folder)
-    return pairs
+    ids = {"left_line_id": "left_id", "right_line_id": "right_id"}
+    return pairs.select(*ids, *keys, "corr").withColumnsRenamed(ids)

@@ -16,7 +16,8 @@ from rxtrends.operators.skew import Lookup
 from rxtrends.operators.totals import build_trend, listed_totals, quarterly_trend, roll_up
 from rxtrends.plans.inputs import load_annual, load_class_reports, load_clean
 
-# 2^12 registers give a standard error of 1.6% in 4 KB a group.
+# A sketch keeps the 2^12 smallest hashes. It is exact up to that many drugs, has a standard error
+# of 1.6% beyond, and depends neither on the order of rows nor on repeats.
 _DISTINCT_SKETCH_BITS = 12
 # A quantile's rank is off by at most the number of rows over this.
 _QUANTILE_ACCURACY = 1_000
@@ -78,19 +79,20 @@ def approx_distinct_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     The reports are sketched once per state and year, and the other levels merge those sketches.
     """
     levels = F.array(*map(F.lit, ("state_year", "state", "year", "all")))
+    merged = F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS)
     return (
         load_clean(spark, data_dir)
         .dropna(subset="ndc")
         .groupBy("state", "year")
         .agg(
             F.count("*").alias("reports"),
-            F.hll_sketch_agg("ndc", _DISTINCT_SKETCH_BITS).alias("sketch"),
+            F.theta_sketch_agg("ndc", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
         .cube("state", "year")
         .agg(
             levels[F.grouping_id()].alias("level"),
             F.sum("reports").alias("reports"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("drugs"),
+            F.theta_sketch_estimate(merged).alias("drugs"),
         )
         .select("level", "state", "year", "reports", "drugs")
     )

@@ -14,7 +14,7 @@ from rxtrends.operators.frames import union_sources
 from rxtrends.operators.series import unpivot_series
 from rxtrends.operators.totals import annual_totals
 from rxtrends.plans.inputs import load_catalog, load_clean
-from rxtrends.plans.trends import publish_trends
+from rxtrends.plans.outputs import publish_trends
 from rxtrends.session import run_together
 from rxtrends.sources import folders
 from rxtrends.sources.data_folder import load, load_list_lines, load_population
@@ -119,23 +119,20 @@ def load_utilization_store(
 ) -> DataFrame:
     """Keep the cleaned reports in ``reports``, a folder a year, and summarize each stored year.
 
-    The first run, or one after a stop, loads everything. Then ``reload_years`` are loaded again,
-    each replacing only its own folder.
+    The first run, or one after a stop, loads everything. Then ``reload_years`` are loaded again.
+    Each replaces only its own folder, and only once its new reports are completely written.
     """
     for year in reload_years:
         check_positive_int("a year to reload", year)
     raw = load(spark, data_dir, "utilization")
-    clean = clean_reports(raw)
     store = f"{folders.claim_output(spark, output_dir)}/reports"
     if not folders.is_done(spark, store):
-        # Rebalancing gathers a year's rows into few files, but still splits a large year.
-        clean.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(store)
+        _store_years(raw, store, "static")
         folders.mark_done(spark, store)
     for year in reload_years:
-        of_year = clean_reports(raw_reports_of_year(raw, year)).drop("year")
-        of_year.hint("rebalance").write.mode("overwrite").parquet(f"{store}/year={year}")
+        _store_years(raw_reports_of_year(raw, year), store, "dynamic")
     return (
-        spark.read.schema(clean.schema)
+        spark.read.schema(clean_reports(raw).schema)
         .parquet(store)
         .groupBy("year")
         .agg(
@@ -147,6 +144,12 @@ def load_utilization_store(
     )
 
 
+def _store_years(raw: DataFrame, store: str, overwrite_mode: str) -> None:
+    # Rebalancing gathers a year's rows into few files, but still splits a large year.
+    writer = clean_reports(raw).hint("rebalance", "year").write.partitionBy("year")
+    writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(store)
+
+
 def _accept(parsed: ParsedLines, output: str, source: str) -> DataFrame:
     return parsed.set_aside(f"{output}/rejected/{source}")
 

@@ -1,6 +1,5 @@
 """From raw reports to each drug's yearly use, and to the most used drugs."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from rxtrends.operators.frames import union_sources
 from rxtrends.operators.ranking import top_k
 from rxtrends.operators.series import pack_series, spread_year_columns, unpivot_series
 from rxtrends.plans.inputs import load_class_reports, load_series
+from rxtrends.plans.outputs import publish_trends
 from rxtrends.session import checkpoint, run_together
 from rxtrends.sources import delimited
 from rxtrends.sources.data_folder import load
@@ -156,28 +156,6 @@ def yearly_units_all_drugs(
     return yearly
 
 
-def publish_trends(
-    annual: DataFrame,
-    classes: Sequence[str],
-    grain: str,
-    output: str,
-    first_year: int = FIRST_YEAR,
-    last_year: int = LAST_YEAR,
-) -> DataFrame:
-    """Build series from annual totals, write both for each class, and return the series."""
-    annual = checkpoint(annual.select("drug_class", *delimited.ANNUAL_COLUMNS))
-    series = checkpoint(totals.TREND_OF_GRAIN[grain](annual, first_year, last_year))
-    writes = []
-    for name in classes:
-        annual_dir, series_dir = (
-            class_folder(output, d, name) for d in ("annual", f"{grain}_series")
-        )
-        writes.append(partial(delimited.write_csv, of_class(annual, name), annual_dir))
-        writes.append(partial(write_series, of_class(series, name), series_dir, GRAIN_KEYS[grain]))
-    run_together(annual.sparkSession, *writes)
-    return series
-
-
 def _top_trends(
     spark: SparkSession, data_dir: str, grain: str, output_dir: str | None, k: int
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def refresh_trends_after_restatements(
     A month rebuilds only the series of the drugs that it names. The result has each drug's yearly
     units before the first month and after the last.
     """
-    opioids = load_catalog(spark, data_dir, [OPIOID]).select("ndc")
+    opioids = load_catalog(spark, data_dir, [OPIOID]).select("ndc").distinct()
     base = restatements.open_ledger(load_clean(spark, data_dir)).join(opioids, "ndc", "left_semi")
     feed = restatements.valid_messages(load(spark, data_dir, "restatements"))
     output = claim_output(spark, output_dir)
@@ -57,9 +57,8 @@ def refresh_trends_after_restatements(
     monthly = feed.withColumn("month", utc_month(F.col("received_at")))
     latest = restatements.latest_messages(monthly, by=["month"])
     messages = checkpoint(latest.join(opioids, "ndc", "left_semi"))
-    for month, content in sorted(
-        messages.groupBy("month").agg(content_label("restatement_id")).collect()
-    ):
+    months = messages.groupBy("month").agg(content_label("restatement_id"))
+    for month, content in sorted(months.collect()):
         label, batch = f"{month:%Y-%m}-{content}", messages.where(F.col("month") == month)
         ledger.upsert(restatements.ledger_changes(ledger.read(), batch), label)
         series.upsert(_national_series(ledger.read().join(batch, "ndc", "left_semi")), label)

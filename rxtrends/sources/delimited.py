@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
@@ -34,14 +34,14 @@ def write_csv(
 
 def write_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write the one column that is not in ``by`` as it stands."""
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*by).text(path)
+    _replacing(lines, by).text(path)
 
 
 def write_matrices(labeled: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write each group's labeled pairs as one CSV file of sources by targets, in string order.
 
-    The labels stay values, because as column names ``KA`` and ``ka`` would clash.
+    One task writes a matrix, so this is for bounded sets such as the states or a top list. The
+    labels stay values, because as column names ``KA`` and ``ka`` would clash.
     """
     labeled = labeled.repartition(*by)
     axes = labeled.groupBy(*by).agg(
@@ -62,7 +62,7 @@ def write_matrices(labeled: DataFrame, path: str, by: Sequence[str]) -> None:
 
 
 def write_headered_csv(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
+    _replacing(rows).options(**_DIALECT).csv(path, header=True)
 
 
 def write_keyed_tsv(
@@ -70,7 +70,7 @@ def write_keyed_tsv(
 ) -> None:
     """Write lines of keys joined by commas, a tab and a value."""
     keyed = rows.select(*by, F.concat_ws(",", *keys).alias("key"), value)
-    keyed.write.mode("overwrite").partitionBy(*by).options(**_DIALECT).csv(path, sep="\t")
+    _replacing(keyed, by).options(**_DIALECT).csv(path, sep="\t")
 
 
 def scan_keyed_tsv(
@@ -100,9 +100,8 @@ def scan_pairs(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame
     sides = [side + key for side in ("left_", "right_") for key in keys]
     schema = to_ddl(dict.fromkeys([*sides, "corr"], "string"))
     pairs = _read_csv(spark, path, schema, recursiveFileLookup=True)
-    return pairs.fillna("", sides).withColumn(
-        "corr", F.nanvl(F.col("corr").cast("double"), F.lit(None))
-    )
+    corr = F.nanvl(F.col("corr").cast("double"), F.lit(None))
+    return pairs.fillna("", sides).withColumn("corr", corr)
 
 
 def scan_year_table(spark: SparkSession, path: str, kind: str = "double") -> DataFrame:
@@ -120,6 +119,11 @@ def scan_year_columns(
     return unpivot_year_columns(scan_year_table(spark, path, kind), keys, value)
 
 
+def _replacing(rows: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that leaves no group of an earlier run behind, whatever the session prefers."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+
+
 def _read_csv(spark: SparkSession, path: str, schema: str | None, **options: object) -> DataFrame:
     return spark.read.options(**_DIALECT, **options, mode="FAILFAST").csv(path, schema)
 
@@ -143,9 +147,6 @@ def _spread(values: Column) -> Column:
 
 def _quoted(text: Column) -> Column:
     quote = F.lit('"')
-    needs_quotes = (
-        text.contains('"') | text.contains(",") | text.contains("\n") | text.contains("\r")
-    )
-    return F.when(
-        needs_quotes, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    ).otherwise(text)
+    in_quotes = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    has_break = text.contains("\n") | text.contains("\r")
+    return F.when(text.contains('"') | text.contains(",") | has_break, in_quotes).otherwise(text)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.domain import FIRST_YEAR
 from rxtrends.functions.text import NUMBER, is_finite, is_number, matches
-from rxtrends.operators.frames import compute_once
+from rxtrends.operators.frames import compute_once, other_columns
 from rxtrends.operators.ranking import sort_by_key
 from rxtrends.session import checkpoint
 from rxtrends.sources.delimited import write_csv
@@ -19,6 +19,8 @@ from rxtrends.sources.lines import ParsedLines, read_text, sort_lines
 
 _PLACE = ("line_id", "folder")
 _AXIS_FOLDER = r"(?:\A|/)start_year=([0-9]{1,4})(?=/)"
+_FILE = r"/?[^/]*+\z"
+_PARTITION_PREFIX = r"[^/=]*+="
 
 
 def read_series_lines(spark: SparkSession, path: str, start_year: int = FIRST_YEAR) -> DataFrame:
@@ -27,7 +29,7 @@ def read_series_lines(spark: SparkSession, path: str, start_year: int = FIRST_YE
     ``folder`` is the subfolder that holds the file, or for files at the top the last name of path.
     """
     stated_year = F.regexp_extract("file_name", _AXIS_FOLDER, 1).try_cast("int")
-    subfolder = F.regexp_replace("file_name", rf"{_AXIS_FOLDER}|/?[^/]*+\z|[^/=]*+=", "")
+    subfolder = F.regexp_replace("file_name", f"{_AXIS_FOLDER}|{_FILE}|{_PARTITION_PREFIX}", "")
     top_name = path.rstrip("/").rpartition("/")[2]
     lines = read_text(spark, path).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -65,14 +67,13 @@ def parse_series_lines(lines: DataFrame, keep_line: bool = False) -> ParsedLines
         .when(F.col("units").isNull() | ~finite, "bad_value")
     )
     accepted, rejected = sort_lines(compute_once(split, units=units), reason, _PLACE)
-    text = ["line"] if keep_line else []
-    return ParsedLines(
-        accepted.select(*_PLACE, *text, "ndc", "state", "start_year", "units"), rejected
-    )
+    columns = [*_PLACE, *(["line"] if keep_line else []), "ndc", "state", "start_year", "units"]
+    return ParsedLines(accepted.select(*columns), rejected)
 
 
 def write_series(series: DataFrame, path: str, keys: Sequence[str], by: Sequence[str] = ()) -> None:
     """Write series in string order of their keys, with a folder for each group and start year."""
     place = [*by, "start_year"]
-    ordered = sort_by_key(series.select(*place, *keys, "units"), [*place, *keys])
-    write_csv(ordered, path, place, optional=["state"])
+    # Further columns, such as a line's id, let the sort spread a much repeated key over tasks.
+    ordered = sort_by_key(series, [*place, *keys, *other_columns(series, *place, *keys, "units")])
+    write_csv(ordered.select(*place, *keys, "units"), path, place, optional=["state"])

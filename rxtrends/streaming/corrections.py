@@ -1,5 +1,8 @@
 """Tables that follow the feed of corrections, whose messages come late and repeatedly."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,7 @@ def stream_restatement_activity(
     delay = F.unix_micros("received_at") - F.unix_micros("submitted_at")
     activity = (
         feed.select("restatement_id", "state", "change_type", "submitted_at", "received_at")
+        .transform(_without_nearby_copies)
         .dropDuplicates(["restatement_id"])
         .groupBy("state", utc_date(F.col("submitted_at")).alias("submitted_on"))
         .agg(
@@ -48,3 +52,14 @@ def stream_restatement_activity(
     )
     folder = f"{claim_output(spark, output_dir)}/restatement_activity"
     return maintain_table(activity, folder, ["state", "submitted_on"])
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Thin out copies before the shuffle. On a stream, Spark would send them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

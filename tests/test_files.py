@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from rxtrends.arguments import InvalidArgument
-from rxtrends.plans import archive, audits, ingest, similarity, states, trends
+from rxtrends.plans import archive, audits, ingest, similarity, states, stored_pairs, trends
 from rxtrends.sources import delimited
 from rxtrends.sources.lines import read_numbered_lines
 from rxtrends.sources.report_files import scan_utilization_named
@@ -141,7 +141,7 @@ def test_series_jobs_chain_through_their_folders(spark, tmp_path):
     ]
 
     archive.correlate_series_folders(spark, shares, shares, out)
-    skimmed = similarity.skim_pair_files(spark, f"{out}/pairs", out)
+    skimmed = stored_pairs.skim_pair_files(spark, f"{out}/pairs", out)
     assert dict(rows_of(skimmed)) == pytest.approx({"CO-NY": -0.9971765, "NY-CO": -0.9971765})
     assert len(read_lines(f"{out}/opposing_pairs")) == 2
 
@@ -179,13 +179,13 @@ def test_pair_files_are_labeled_and_laid_out(spark, tmp_path):
         "more/part-1": ["01,ka,01,KA,NaN"],
     }
     source, out = write_files(tmp_path / "in", files), str(tmp_path / "out")
-    labeled = similarity.label_pair_files(spark, source, out)
+    labeled = stored_pairs.label_pair_files(spark, source, out)
     assert rows_of(labeled) == [
         ("01 KA", "01 KA", 1),
         ("01 KA", "01 ka", 0.5),
         ("01 ka", "01 KA", None),
     ]
-    similarity.pivot_pair_files(
+    stored_pairs.pivot_pair_files(
         spark, f"{out}/labeled_pairs", out
     ).write.parquet(f"{tmp_path}/result")
     assert read_lines(f"{out}/matrix") == ["source,01 KA,01 ka", "01 KA,1.0,0.5", "01 ka,NaN,NaN"]

@@ -203,6 +203,16 @@ def test_distinct_estimates_are_close(spark, data_dir):
     }
 
 
+def test_distinct_estimates_of_many_drugs_ignore_repeats_and_order(spark, tmp_path):
+    reports = [report(f"{n:011d}", "AB"[n % 2], 2015, 1) for n in range(20_000)]
+    estimates = []
+    for delivery in (reports, reports[::-3]):
+        data_dir = made_up.write_tables(tmp_path, {"utilization": delivery})
+        estimates.append(rows_of(breakdowns.approx_distinct_drugs(spark, data_dir).drop("reports")))
+    assert estimates[0] == estimates[1]
+    assert estimates[0][0] == ("all", None, None, pytest.approx(20_000, rel=0.05))
+
+
 def test_quantile_estimates_have_nearly_the_right_rank(spark, tmp_path):
     tables = made_up.odd_tables()
     crowd = np.random.default_rng(8).lognormal(5, 1, 30_000)

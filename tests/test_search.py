@@ -55,7 +55,7 @@ def test_nearest_series_are_the_true_ones(series, true_corr, k, opposite):
         for a in varying
         for rank, (_, b) in enumerate(sorted((order[a, b], b) for b in varying if b != a)[:k], 1)
     ]
-    nearest = search.nearest_series(series, None, "ndc", k, opposite=opposite)
+    nearest = search.nearest_series(series, k=k, opposite=opposite)
     assert rows_of(nearest, "left_ndc", "rank", "right_ndc") == expected
 
 
@@ -64,7 +64,7 @@ def test_groups_are_the_connected_components(series, true_corr):
     for _ in range(9):
         reach = reach @ reach
     expected = [(f"{n:03d}", f"{row.argmax():03d}", row.sum()) for n, row in enumerate(reach)]
-    assert rows_of(search.comoving_groups(series, "ndc", 0.98)) == expected
+    assert rows_of(search.comoving_groups(series, 0.98)) == expected
 
 
 def test_bounds_rule_out_most_cells_but_never_one_with_a_match(values):
