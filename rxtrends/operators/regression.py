@@ -19,7 +19,7 @@ from rxtrends.operators.series import series_keys
 PERFECT_FIT = 1e-12
 CONFIDENCE = 0.95
 # Intervals are given for series of up to this many years.
-LONGEST_SERIES = 200
+LONGEST_SERIES = 100
 
 
 def fit_trend(series: DataFrame) -> DataFrame:

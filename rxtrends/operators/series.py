@@ -158,7 +158,12 @@ def yearly_mean(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def mean_series(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The yearly means of each group as one series over the years of the study."""
-    means = yearly_mean(series, by).withColumnRenamed("mean_units", "units")
-    return pack_series(means, by, aggregates=[F.max("drugs").alias("drugs")])
+def mean_series(series: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The average of each group's series over the years of the study, and its ``drugs``."""
+    years = range(FIRST_YEAR, LAST_YEAR + 1)
+    means = ", ".join(f"avg(get(units, {year} - start_year))" for year in years)
+    return series.groupBy(*by).agg(
+        F.count("*").alias("drugs"),
+        F.lit(FIRST_YEAR).alias("start_year"),
+        F.expr(f"array({means})").alias("units"),
+    )
