@@ -5,6 +5,7 @@ disagree, and a combination drug is in both classes.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,15 @@ from rxtrends.functions import drug_codes
 from rxtrends.functions.drug_codes import PADDED
 from rxtrends.functions.text import ascii_lower, is_finite
 from rxtrends.operators.frames import expand, union_sources
+from rxtrends.operators.skew import Lookup
 
 DRUG_KEY = ("drug_class", "ndc")
 
 # This many keys make a hash table of about 150 MB.
 BROADCAST_ENTRIES = 1_000_000
+# The Bloom filter for longer lists takes no more room than that.
+_MOST_WORDS = 3_000_000
+_KEYS_PER_WORD = 4
 
 
 def catalog_entries(lists: Mapping[str, DataFrame], key_rule: str = PADDED) -> DataFrame:
@@ -47,23 +52,32 @@ def with_class_keys(
 
 
 def filter_by_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep rows whose class lists their drug. Repeated list entries multiply nothing."""
-    listed = rows.join(catalog.select(*DRUG_KEY), list(DRUG_KEY), "left_semi")
-    return listed.select(*rows.columns)
+    """Keep rows whose class lists their drug. Repeated list entries multiply nothing.
+
+    The lists grow with the data, so they are counted, and broadcast only if they are short.
+    """
+    entries = catalog.count()
+    if entries <= BROADCAST_ENTRIES:
+        return _semi_join(rows, F.broadcast(catalog))
+    candidates = _drop_surely_unlisted(rows, catalog, entries)
+    return (
+        Lookup(catalog_keys(catalog), DRUG_KEY).join(candidates, "left_semi").select(*rows.columns)
+    )
 
 
 def aggregate_listed(
     reports: DataFrame, catalog: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Aggregate the reports of listed drugs, by class, drug and any further keys.
+    """``aggregate(filter_by_catalog(...))`` for an aggregation by class, drug and further keys.
 
-    The lists grow with the data, so they are counted. Short lists are broadcast and drop unlisted
-    reports at the scan. Long ones are joined after the aggregation, when the rows are few and no
-    drug is a hot key any more.
+    Long lists are joined after the aggregation, when the rows are few and no drug is a hot key any
+    more. Works on streams.
     """
-    if catalog.count() <= BROADCAST_ENTRIES:
-        return aggregate(filter_by_catalog(reports, F.broadcast(catalog)))
-    return filter_by_catalog(aggregate(reports), catalog_keys(catalog).hint("merge"))
+    entries = catalog.count()
+    if entries <= BROADCAST_ENTRIES:
+        return aggregate(_semi_join(reports, F.broadcast(catalog)))
+    candidates = _drop_surely_unlisted(reports, catalog, entries)
+    return _semi_join(aggregate(candidates), catalog_keys(catalog).hint("merge"))
 
 
 def of_class(rows: DataFrame, drug_class: str) -> DataFrame:
@@ -81,6 +95,26 @@ def morphine_doses(opioids: DataFrame) -> DataFrame:
     )
 
 
+def _semi_join(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    return rows.join(catalog.select(*DRUG_KEY), list(DRUG_KEY), "left_semi").select(*rows.columns)
+
+
+def _drop_surely_unlisted(rows: DataFrame, catalog: DataFrame, entries: int) -> DataFrame:
+    """Drop most unlisted rows, and no listed one, before a shuffle, by a Bloom filter.
+
+    A key sets three bits in one 64-bit word. There are never more words than may be broadcast, so
+    a huge list only makes the filter let more rows through.
+    """
+    digest = F.xxhash64(*DRUG_KEY)
+    word = F.pmod(F.shiftright(digest, 18), min(entries // _KEYS_PER_WORD + 1, _MOST_WORDS))
+    places = (F.shiftright(digest, skip).bitwiseAND(63).cast("int") for skip in (0, 6, 12))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    words = catalog.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    has_bits = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")
+
+
 def _report_key(drug_class: str, key_rule: str) -> Column:
     if drug_class == OPIOID:
         return drug_codes.ndc_from_code(F.col("ndc"), key_rule, check_digits=False)

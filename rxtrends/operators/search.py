@@ -70,7 +70,7 @@ def nearest_series(
     order = [F.rint(F.col("corr") / kernels.RANK_STEP).desc(), F.col(f"right_{key}")]
     keep_best = partial(first_per_group, by=[*by, f"left_{key}"], order=order, k=k)
 
-    queries, home = _turned_over(shapes) if opposite else shapes, F.array(index.home_cell())
+    queries, home = index.place(_turned_over(shapes) if opposite else shapes), F.array("cell")
     unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR))
     best = keep_best(index.visit(unbounded, home, kernel, schema))
     if index.is_divided:

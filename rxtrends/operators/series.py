@@ -116,6 +116,7 @@ def normalize(series: DataFrame) -> DataFrame:
 def life_cycle(series: DataFrame) -> DataFrame:
     """Each series' total, its number of years in use, and the first, last and highest of them."""
     start, peak = F.col("start_year"), F.array_max("units")
+    peak_year = start + F.array_position("units", peak).cast("int") - 1
     years_in_use = F.array_compact(F.transform("units", lambda x, i: F.when(x > 0, start + i)))
     return compute_once(series, total=array_sum(F.col("units")), in_use=years_in_use).select(
         *series_keys(series),
@@ -123,9 +124,7 @@ def life_cycle(series: DataFrame) -> DataFrame:
         F.size("in_use").alias("active_years"),
         F.array_min("in_use").alias("first_year"),
         F.array_max("in_use").alias("last_year"),
-        F.when(
-            peak > 0, start + F.array_position("units", peak).cast("int") - 1
-        ).alias("peak_year"),
+        F.when(peak > 0, peak_year).alias("peak_year"),
     )
 
 

@@ -39,9 +39,8 @@ class ShapeIndex:
         self._cells = None
         self.members = checkpoint(shapes.withColumn("cell", F.lit(0)))
         sizes = self.members.groupBy(*self._group).count()
-        rows, pairs, longest = sizes.agg(
-            F.sum("count"), F.sum(F.pow("count", 2)), F.max("length")
-        ).first()
+        totals = sizes.agg(F.sum("count"), F.sum(F.pow("count", 2)), F.max("length"))
+        rows, pairs, longest = totals.first()
         if rows and pairs > DIVIDE_ABOVE_PAIRS:
             cells = min(int(pairs / rows / CELL_ROWS), MOST_CELLS)
             if cells >= _FEWEST_CELLS:
@@ -51,9 +50,11 @@ class ShapeIndex:
     def is_divided(self) -> bool:
         return self._cells is not None
 
-    def home_cell(self) -> Column:
-        """The cell in which a query's shape would lie."""
-        return _nearest_cell(self._cells.pivots) if self.is_divided else F.lit(0)
+    def place(self, queries: DataFrame) -> DataFrame:
+        """Add the ``cell`` in which each query's shape would lie, settling any tie once."""
+        if self._cells is None:
+            return queries.withColumn("cell", F.lit(0))
+        return checkpoint(queries.withColumn("cell", _nearest_cell(self._cells.pivots)))
 
     def reachable_cells(self) -> Column:
         """All cells that may hold a shape whose correlation with a query reaches its ``floor``."""
@@ -78,11 +79,11 @@ class ShapeIndex:
         queries = queries.withColumn("cell", cells)
         if self.is_divided:
             queries = checkpoint(queries)
-        place = [*self._group, "cell"]
+        spot = [*self._group, "cell"]
         tiles = cut_into_tiles(
-            add_prefix(queries.withColumn("cell", F.explode("cell")), "left_", [*place, "floor"]),
-            add_prefix(self.members, "right_", place),
-            place,
+            add_prefix(queries.withColumn("cell", F.explode("cell")), "left_", [*spot, "floor"]),
+            add_prefix(self.members, "right_", spot),
+            spot,
             SEARCH_BLOCK_ROWS,
         )
         nothing = to_arrow_schema(schema).empty_table()

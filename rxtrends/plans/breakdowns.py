@@ -8,11 +8,10 @@ from rxtrends.domain import FIRST_YEAR, LAST_YEAR, NATIONAL, NEAR_ZERO, TOP_K
 from rxtrends.functions.drug_codes import segments_of
 from rxtrends.functions.measures import share
 from rxtrends.functions.text import to_number, to_quarter
-from rxtrends.operators.catalogs import DRUG_KEY, catalog_keys
+from rxtrends.operators.catalogs import DRUG_KEY, filter_by_catalog
 from rxtrends.operators.frames import compute_once
 from rxtrends.operators.ranking import leaders_with_previous_rank
 from rxtrends.operators.series import slice_years, unpivot_series
-from rxtrends.operators.skew import Lookup
 from rxtrends.operators.totals import build_trend, listed_totals, quarterly_trend, roll_up
 from rxtrends.plans.inputs import load_annual, load_class_reports, load_clean
 
@@ -102,8 +101,7 @@ def approx_units_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme units per prescription for each class, state and year."""
     reports, catalog = load_class_reports(spark, data_dir)
     reports = slice_years(reports, FIRST_YEAR, LAST_YEAR).where(F.col("units") > 0)
-    # Quantiles need single reports, so a much reported drug is still a hot key in this join.
-    listed = Lookup(catalog_keys(catalog), DRUG_KEY).join(reports, "left_semi")
+    listed = filter_by_catalog(reports, catalog)
     size = F.col("units") / F.col("prescriptions")
     quantiles = F.percentile_approx(size, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (

@@ -58,7 +58,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_outline(lines: DataFrame) -> DataFrame:
-    """Add the ``outline`` of each CSV line, from which :func:`csv_fault` judges it."""
+    """Add the ``outline`` of each CSV line, in which :func:`csv_fault` looks for faults."""
     return compute_once(lines, outline=csv_outline(F.col("line")))
 
 

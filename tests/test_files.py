@@ -185,9 +185,7 @@ def test_pair_files_are_labeled_and_laid_out(spark, tmp_path):
         ("01 KA", "01 ka", 0.5),
         ("01 ka", "01 KA", None),
     ]
-    stored_pairs.pivot_pair_files(
-        spark, f"{out}/labeled_pairs", out
-    ).write.parquet(f"{tmp_path}/result")
+    stored_pairs.pivot_pair_files(spark, f"{out}/labeled_pairs", out)
     assert read_lines(f"{out}/matrix") == ["source,01 KA,01 ka", "01 KA,1.0,0.5", "01 ka,NaN,NaN"]
 
 
@@ -195,9 +193,8 @@ def test_similarity_writes_pairs_and_a_square_matrix_per_class(spark, small_dir,
     pairs = similarity.top_drug_similarity(spark, small_dir, str(tmp_path), k=3)
     expected = rows_of(pairs.where("drug_class = 'opioid'").drop("drug_class"))
     folder = tmp_path / "top_drug_similarity"
-    assert rows_of(
-        delimited.scan_pairs(spark, f"{folder}/pairs/drug_class=opioid", ["ndc"])
-    ) == expected
+    stored = delimited.scan_pairs(spark, f"{folder}/pairs/drug_class=opioid", ["ndc"])
+    assert rows_of(stored) == expected
     header, *rows = (line.split(",") for line in read_lines(folder / "matrix/drug_class=opioid"))
     cells = [
         (row[0], target, float(cell)) for row in rows for target, cell in zip(header[1:], row[1:])
@@ -212,9 +209,8 @@ def test_odd_keys_and_doubles_survive_the_text_formats(spark, table, tmp_path):
         [("007", s, 2001, 1e22 / 3) for s in odd_states],
     )
     delimited.write_csv(annual, f"{tmp_path}/csv")
-    assert rows_of(
-        delimited.scan_annual(spark, f"{tmp_path}/csv", multi_line=True)
-    ) == rows_of(annual)
+    stored = delimited.scan_annual(spark, f"{tmp_path}/csv", multi_line=True)
+    assert rows_of(stored) == rows_of(annual)
     keys = {"year": "int", "state": "string"}
     delimited.write_keyed_tsv(annual, list(keys), "units", f"{tmp_path}/tsv")
     stored = delimited.scan_keyed_tsv(spark, f"{tmp_path}/tsv", keys, "units")

@@ -176,10 +176,9 @@ def test_hiding_the_suppressed_units_that_are_shown_hardly_moves_the_estimate(sp
     hidden = shown.withColumn(
         "units", F.when(~F.col("suppression_used").eqNullSafe("true"), F.col("units"))
     )
+    catalog = load_catalog(spark, large_dir)
     truth, estimate = (
-        estimate_hidden_units(
-            reports, load_catalog(spark, large_dir)
-        ).toPandas().sum(numeric_only=True)
+        estimate_hidden_units(reports, catalog).toPandas().sum(numeric_only=True)
         for reports in (shown, hidden)
     )
     assert estimate.low_units < truth.estimated_units < estimate.high_units

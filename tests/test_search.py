@@ -77,9 +77,8 @@ def test_bounds_rule_out_most_cells_but_never_one_with_a_match(values):
         for bound in (np.min, np.max)
     )
     floors = pa.array([0.95] * len(shapes))
-    reachable = kernels.reachable_cells(
-        column, floors, kernels.Cells(pivots, low, high)
-    ).to_pylist()
+    division = kernels.Cells(pivots, low, high)
+    reachable = kernels.reachable_cells(column, floors, division).to_pylist()
     assert all(
         set(home[shapes @ shape >= 0.95]) <= set(cells) for shape, cells in zip(shapes, reachable)
     )

@@ -13,9 +13,8 @@ def test_packing_sums_fills_gaps_and_ignores_other_years(table):
 
 def test_packing_inverts_unpivoting(series_of):
     series = series_of({"a": [1.5, 0, 3], "b": [0, 0, 0]})
-    assert rows_of(
-        ops.pack_series(ops.unpivot_series(series), ["ndc"], 2001, 2003)
-    ) == rows_of(series)
+    repacked = ops.pack_series(ops.unpivot_series(series), ["ndc"], 2001, 2003)
+    assert rows_of(repacked) == rows_of(series)
 
 
 def test_sums_match_values_by_year_and_share_one_axis(table):

@@ -4,7 +4,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from rxtrends.operators import skew
+from rxtrends.operators import catalogs, skew
 from tests.comparison import rows_of
 
 
@@ -24,6 +24,22 @@ def test_salted_join_equals_the_plain_join(table, monkeypatch, how):
     )
 
 
+def test_few_unlisted_reports_reach_the_shuffle_when_lists_are_long(table, monkeypatch):
+    monkeypatch.setattr(catalogs, "BROADCAST_ENTRIES", 10)
+    drugs = [("opioid", f"{number:011d}") for number in range(20_000)]
+    reports, listed = (
+        table("drug_class string, ndc string", rows) for rows in (drugs, drugs[::10])
+    )
+    shuffled = []
+
+    def aggregate(rows):
+        shuffled.append(rows.count())
+        return rows.distinct()
+
+    assert rows_of(catalogs.aggregate_listed(reports, listed, aggregate)) == drugs[::10]
+    assert shuffled[0] < 2_400
+
+
 def test_medians_of_hot_and_ordinary_keys_are_exact(spark, table):
     chance = random.Random(1)
     groups = {

@@ -53,7 +53,7 @@ def test_blanks_become_null_and_other_text_stays(apply):
     assert apply(text.blank_to_null, expected) == expected
 
 
-def test_every_short_line_is_judged_and_split_as_strict_csv(table):
+def test_every_short_line_is_checked_and_split_as_strict_csv(table):
     lines = ["".join(chars) for length in range(8) for chars in product('a,"', repeat=length)]
     lines += ["".join(chars) for chars in product(' ,"\\#', repeat=5)]
     lines += ['"' + 'x""' * 50_000 + '",b', "\ufeffa,b\r", "\0a,b"]
@@ -111,6 +111,5 @@ def test_segmented_codes_need_every_segment(apply, key_rule, expected):
     ],
 )
 def test_package_codes(apply, key_rule, expected):
-    assert apply(
-        lambda code: drug_codes.ndc_from_package_code(code, key_rule), expected
-    ) == expected
+    keys = apply(lambda code: drug_codes.ndc_from_package_code(code, key_rule), expected)
+    assert keys == expected

@@ -4,9 +4,10 @@ import pytest
 
 from rxtrends.arguments import InvalidArgument
 from rxtrends.operators import catalogs
-from rxtrends.plans import states, trends
+from rxtrends.plans import breakdowns, states, trends
+from rxtrends.streaming.reports import stream_annual_totals
 from tests import made_up
-from tests.comparison import plan_of, read_lines, rows_of
+from tests.comparison import assert_same_rows, read_lines, rows_of
 from tests.made_up import report
 
 PLAIN, ZERO_LED, UNLISTED = "12345067890", "00123456701", "99999011111"
@@ -71,12 +72,13 @@ def test_legacy_rules_miss_zero_led_codes_and_a_rerun_replaces(
     assert read_lines(tmp_path / "national_series") == [f"{key},15.0,5.0,30.0"]
 
 
-def test_long_lists_give_the_same_series_without_a_broadcast(spark, odd_dir, monkeypatch):
-    broadcast = rows_of(trends.legacy_key_trends(spark, odd_dir, "padded"))
+@pytest.mark.parametrize(
+    "job", [trends.legacy_key_trends, breakdowns.approx_units_quantiles, stream_annual_totals]
+)
+def test_lists_too_long_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch, job):
+    expected = job(spark, odd_dir).toArrow()
     monkeypatch.setattr(catalogs, "BROADCAST_ENTRIES", 0)
-    shuffled = trends.legacy_key_trends(spark, odd_dir, "padded")
-    assert rows_of(shuffled) == broadcast
-    assert "Broadcast" not in plan_of(shuffled)
+    assert_same_rows(job(spark, odd_dir).toArrow(), expected)
 
 
 def test_series_are_rebuilt_from_stored_annual_totals(spark, data_dir, tmp_path):
