@@ -18,6 +18,8 @@ from rxtrends.session import checkpoint
 # K-means stops once no mean moves by more than this many percentage points.
 _CLUSTER_TOLERANCE = 0.05
 _MOST_ITERATIONS = 100
+# One step of the search for starting points may find nothing but one extreme outlier.
+_MOST_INIT_STEPS = 8
 # Percentages that differ by less than this are the same shape.
 _SAME_SHAPE = 1e-11
 _COMPONENT_SCHEMA = "component int, year int, loading double, variance_share double"
@@ -33,12 +35,8 @@ class Clusters(NamedTuple):
 def cluster_shapes(series: DataFrame, clusters: int) -> Clusters:
     """Divide the series with a positive total, all on one axis, by k-means on their percentages."""
     shapes = _percent_shapes(series)
-    example = _example(shapes)
-    assigned = shapes.withColumn("cluster", F.lit(0))
-    if _any_differs(shapes, example):
-        vectors = shapes.withColumn("features", array_to_vector("units"))
-        k_means = KMeans(k=clusters, tol=_CLUSTER_TOLERANCE, maxIter=_MOST_ITERATIONS, seed=0)
-        assigned = k_means.setPredictionCol("cluster").fit(vectors).transform(vectors)
+    example = shapes.first()
+    assigned = _k_means(shapes, clusters) if example else shapes.withColumn("cluster", F.lit(0))
     years = len(example.units) if example else 1
     mean = F.array(*(F.avg(F.get("units", offset)) for offset in range(years))).alias("mean")
     means = checkpoint(assigned.groupBy("cluster").agg(F.count("*").alias("series"), mean))
@@ -55,8 +53,8 @@ def principal_shapes(series: DataFrame, components: int) -> DataFrame:
     There are none unless at least two shapes differ.
     """
     spark, shapes = series.sparkSession, _percent_shapes(series)
-    example = _example(shapes)
-    if not _any_differs(shapes, example):
+    example = shapes.first()
+    if example is None or _all_like(shapes, example):
         return spark.createDataFrame([], _COMPONENT_SCHEMA)
     vectors = shapes.select(array_to_vector("units").alias("features"))
     model = PCA(k=components, inputCol="features").fit(vectors)
@@ -76,11 +74,20 @@ def _percent_shapes(series: DataFrame) -> DataFrame:
     return checkpoint(normalize(series.where(array_sum(F.col("units")) > NEAR_ZERO)))
 
 
-def _example(shapes: DataFrame) -> Row | None:
-    return shapes.select("start_year", "units").first()
+def _all_like(shapes: DataFrame, example: Row) -> bool:
+    return shapes.where(distance(F.col("units"), F.lit(example.units)) > _SAME_SHAPE).isEmpty()
 
 
-def _any_differs(shapes: DataFrame, example: Row | None) -> bool:
-    if example is None:
-        return False
-    return not shapes.where(distance(F.col("units"), F.lit(example.units)) > _SAME_SHAPE).isEmpty()
+def _k_means(shapes: DataFrame, k: int) -> DataFrame:
+    vectors = shapes.withColumn("features", array_to_vector("units"))
+    # The default solver fails when there are fewer than k different starting points.
+    k_means = KMeans(
+        k=k,
+        solver="row",
+        initSteps=min(k, _MOST_INIT_STEPS),
+        tol=_CLUSTER_TOLERANCE,
+        maxIter=_MOST_ITERATIONS,
+        predictionCol="cluster",
+        seed=0,
+    )
+    return k_means.fit(vectors).transform(vectors)

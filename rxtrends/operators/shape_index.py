@@ -98,7 +98,8 @@ class ShapeIndex:
         """Take k-means centres of a sample as pivots, then place and enclose all members."""
         training = self.members.sample(training_fraction, seed=0)
         training = checkpoint(training.select(array_to_vector(_padded(longest)).alias("features")))
-        model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(training)
+        # The default solver fails when copies leave it with fewer than k starting points.
+        model = KMeans(k=cells, solver="row", initMode="random", maxIter=6, seed=0).fit(training)
         centres = np.array(model.clusterCenters())
         centres[~centres.any(axis=1)] = 1.0
         pivots = centres / np.linalg.norm(centres, axis=1, keepdims=True)

@@ -87,6 +87,13 @@ def test_one_shape_makes_one_cluster_and_no_components(series_of):
     assert distances == pytest.approx({"a": 0, "b": 0})
 
 
+@pytest.mark.parametrize("shapes", [3, 9])
+def test_few_shapes_and_extreme_outliers_are_clustered(series_of, shapes):
+    series = series_of({str(power): [40.0**power, 1 - 40.0**power] for power in range(shapes)})
+    clusters = rows_of(cluster_shapes(series, 8).members, "cluster")
+    assert (len(clusters), len(set(clusters))) == (shapes, min(shapes, 8))
+
+
 def test_the_forecast_beats_repeating_the_year_before(spark, large_dir, tmp_path):
     rows = modeling.next_year_units_model(spark, large_dir, str(tmp_path)).toPandas()
     in_use = run_sql(

@@ -67,6 +67,14 @@ def test_groups_are_the_connected_components(series, true_corr):
     assert rows_of(search.comoving_groups(series, 0.98)) == expected
 
 
+def test_an_index_of_nothing_but_copies_still_finds_all_pairs(series_of, monkeypatch):
+    monkeypatch.setattr(shape_index, "DIVIDE_ABOVE_PAIRS", 0)
+    monkeypatch.setattr(shape_index, "CELL_ROWS", 2)
+    courses = [[0, 1], [1, 0], [1, 0, 0]]
+    series = series_of({str(n): courses[n % 3] for n in range(60)})
+    assert search.opposing_pairs(series).count() == 2 * 20 * 20
+
+
 def test_bounds_rule_out_most_cells_but_never_one_with_a_match(values):
     centred = values[3:] - values[3:].mean(axis=1, keepdims=True)
     shapes = centred / np.linalg.norm(centred, axis=1, keepdims=True)
