@@ -17,9 +17,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Correlations are ranked in steps of this size, so that floating-point noise cannot decide a tie.
 RANK_STEP = 1e-9
-# Every bound is widened by this much, which covers a step and the noise.
-_SLACK = 1e-8
-# Products are formed this many at a time, to stay in the processor's cache.
+# Bounds are widened by this much. It covers a step, and the error of single precision, in which
+# pairs are screened before the few that remain are computed in double precision.
+_SLACK = 1e-5
+# For longer shapes that error could exceed the slack.
+_LONGEST_IN_SINGLE_PRECISION = 64
+# Products are formed this many at a time, which bounds a task's memory.
 _CHUNK_PRODUCTS = 1 << 17
 
 
@@ -56,6 +59,7 @@ def reachable_cells(shapes: pa.Array, floors: pa.Array, cells: Cells) -> pa.Arra
         row, cell = np.nonzero(np.sqrt(np.abs(1 - to_plane**2)) >= floors[chunk, None])
 
         floor = floors[chunk][row]
+        # Any stretch gives a valid bound. This one is close to the tightest for yearly series.
         stretch = 1.3 / np.clip(floor, 0.3, 1)
         point = queries[chunk][row] * stretch[:, None]
         to_box = np.maximum(np.maximum(cells.low[cell] - point, point - cells.high[cell]), 0)
@@ -70,7 +74,7 @@ def pairs_above_floor(left: pa.Table, right: pa.Table, columns: list[str]) -> pa
     """The pairs of a tile whose correlation is strictly above the left row's ``floor``."""
     queries, members = as_matrix(left["left_units"]), as_matrix(right["right_units"])
     floors, found = left["floor"].to_numpy(), []
-    for chunk, scores in _products(queries, members):
+    for chunk, scores in _rough_products(queries, members):
         row, column = _reaching(scores, floors[chunk], chunk.start)
         corr = _row_products(queries[row], members[column])
         kept = corr > floors[row]
@@ -85,20 +89,21 @@ def nearest_pairs(
     right = right.sort_by(f"right_{key}")
     queries, members = as_matrix(left["left_units"]), as_matrix(right["right_units"])
     own = pc.index_in(left[f"left_{key}"], right[f"right_{key}"]).fill_null(-1).to_numpy()
-    stretches = np.arange(0, len(members), max(len(members) // (3 * k), 1))
+    sections = np.arange(0, len(members), max(len(members) // (3 * k), 1))
     floors, found = left["floor"].to_numpy(), []
-    for chunk, scores in _products(queries, members):
+    for chunk, scores in _rough_products(queries, members):
         present = np.flatnonzero(own[chunk] >= 0)
         scores[present, own[chunk][present]] = -np.inf
         floor = floors[chunk]
         if len(members) >= k:
-            # The k-th highest peak of a few stretches is a floor that needs no full sort.
-            peaks = np.maximum.reduceat(scores, stretches, axis=1)
+            # The k-th highest peak of a few sections is a floor that needs no full sort.
+            peaks = np.maximum.reduceat(scores, sections, axis=1)
             floor = np.maximum(floor, np.partition(peaks, -k, axis=1)[:, -k])
         row, column = _reaching(scores, floor, chunk.start)
         corr = _row_products(queries[row], members[column])
         order = np.lexsort((column, -np.rint(corr / RANK_STEP), row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+        place_in_row = np.arange(len(row)) - np.searchsorted(row, row)
+        best = order[place_in_row < k]
         found.append((row[best], column[best], corr[best]))
     return _pair_table(left, right, found, columns)
 
@@ -111,9 +116,13 @@ def spanning_links(left: pa.Table, right: pa.Table, by: list[str]) -> pa.Table:
     queries, members = as_matrix(left["left_units"]), as_matrix(right["right_units"])
     nodes, left_node, right_node = _number_nodes(left["left_node"], right["right_node"])
     floors, root = left["floor"].to_numpy(), np.arange(len(nodes))
-    for chunk, scores in _products(queries, members):
-        row, column = np.divmod(np.flatnonzero(scores > floors[chunk, None]), len(members))
-        root = _unite(root, left_node[chunk][row], right_node[column])
+    for chunk, scores in _rough_products(queries, members):
+        row, column = _reaching(scores, floors[chunk], chunk.start)
+        linked = scores[row - chunk.start, column] > floors[row] + _SLACK
+        close = np.flatnonzero(~linked)
+        corr = _row_products(queries[row[close]], members[column[close]])
+        linked[close] = corr > floors[row[close]]
+        root = _unite(root, left_node[row[linked]], right_node[column[linked]])
     return _link_table(left, by, nodes, root)
 
 
@@ -154,10 +163,15 @@ def _products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.n
         yield chunk, left[chunk] @ columns
 
 
-def _reaching(
-    scores: np.ndarray, floor: np.ndarray, first_row: int
-) -> tuple[np.ndarray, np.ndarray]:
-    row, column = np.divmod(np.flatnonzero(scores >= floor[:, None] - _SLACK), scores.shape[1])
+def _rough_products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    precision = np.float32 if left.shape[1] <= _LONGEST_IN_SINGLE_PRECISION else np.float64
+    return _products(left.astype(precision), right.astype(precision))
+
+
+def _reaching(scores: np.ndarray, floor: np.ndarray, first_row: int) -> tuple:
+    """The rows and columns of the scores that may reach their row's floor."""
+    reached = scores >= (floor - _SLACK).astype(scores.dtype)[:, None]
+    row, column = np.divmod(np.flatnonzero(reached), scores.shape[1])
     return row + first_row, column
 
 

@@ -96,7 +96,7 @@ def comoving_groups(
     # Copies of a shape are all linked, so the first of them stands in for the rest as one node.
     copy = [*by, "copy"]
     distinct = checkpoint(
-        shapes.where(F.col("units").isNotNull() & F.lit(above < 1))
+        shapes.where(F.col("units").isNotNull() & F.lit(bool(above < 1)))
         .groupBy(*copy, *AXIS)
         .agg(
             F.min(key).alias("node"), F.min_by("units", key).alias("units"), F.count("*").alias("n")

@@ -17,6 +17,31 @@ def _sql_of(name: str) -> str | None:
 
 SQL = {name: sql for name in JOBS if (sql := _sql_of(name))}
 
+# Models and sketches have no exact result, and the rest take other folders than a data folder.
+TESTED_WITHOUT_SQL = {
+    "approx_distinct_drugs",
+    "approx_units_quantiles",
+    "drug_state_year_effects",
+    "estimate_suppressed_units",
+    "next_year_units_model",
+    "trend_shape_clusters",
+    "trend_shape_components",
+    "unlisted_opioid_scores",
+    "correlate_series_folders",
+    "drug_trends",
+    "label_pair_files",
+    "pivot_pair_files",
+    "read_pair_folders",
+    "skim_pair_files",
+    "trends_from_annual_files",
+    "trends_from_folders",
+    "year_table_regression",
+}
+
+
+def test_no_job_has_lost_its_sql():
+    assert set(JOBS) - set(SQL) == TESTED_WITHOUT_SQL
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -25,15 +50,11 @@ def results(request, spark):
     def run(name: str, data_dir: str):
         return JOBS[name](spark, data_dir).toArrow()
 
-    cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
+    selected = (item for item in request.session.items if item.function is test_job_matches_sql)
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
+        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
     }
     pool.shutdown(cancel_futures=True)
 

@@ -67,6 +67,14 @@ def test_groups_are_the_connected_components(series, true_corr):
     assert rows_of(search.comoving_groups(series, 0.98)) == expected
 
 
+def test_thresholds_are_decided_in_double_precision(series_of, values, true_corr):
+    series, corr = series_of({"a": values[4], "b": values[5]}), true_corr[4, 5]
+    for margin, pairs, groups in ((1e-11, 2, ["a", "b"]), (-1e-11, 0, ["a", "a"])):
+        assert search.opposing_pairs(series, below=corr + margin).count() == pairs
+        found = search.comoving_groups(series, corr + margin)
+        assert [group for _, group in rows_of(found, "ndc", "group")] == groups
+
+
 def test_an_index_of_nothing_but_copies_still_finds_all_pairs(series_of, monkeypatch):
     monkeypatch.setattr(shape_index, "DIVIDE_ABOVE_PAIRS", 0)
     monkeypatch.setattr(shape_index, "CELL_ROWS", 2)
