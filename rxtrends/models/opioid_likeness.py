@@ -1,7 +1,7 @@
 """A classifier that tells from a drug's reports how much it looks like the listed opioids.
 
 It is a logistic regression on pieces of the product names and on bands of the measures. The drug
-code is no feature, since neighbouring codes would give the list away.
+code is no feature, since neighboring codes would give the list away.
 """
 
 from typing import NamedTuple
@@ -21,6 +21,7 @@ from rxtrends.session import checkpoint
 
 HELD_OUT_ONE_IN = 5
 _FEATURES = 1 << 15
+_MOST_TOKENS = 1 << 17
 _PIECE_LENGTH = 4
 _BANDS_PER_LOG_UNIT = 2
 
@@ -84,7 +85,7 @@ def _drug_tokens(reports: DataFrame) -> DataFrame:
     return (
         spellings.select("ndc", F.explode(tokens).alias("token"))
         .groupBy("ndc")
-        .agg(F.collect_set(F.pmod(F.hash("token"), _FEATURES * 4)).alias("tokens"))
+        .agg(F.collect_set(F.pmod(F.hash("token"), _MOST_TOKENS)).alias("tokens"))
     )
 
 

@@ -60,9 +60,8 @@ def filter_by_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     if entries <= BROADCAST_ENTRIES:
         return _semi_join(rows, F.broadcast(catalog))
     candidates = _drop_surely_unlisted(rows, catalog, entries)
-    return (
-        Lookup(catalog_keys(catalog), DRUG_KEY).join(candidates, "left_semi").select(*rows.columns)
-    )
+    listed = Lookup(catalog_keys(catalog), DRUG_KEY)
+    return listed.join(candidates, "left_semi").select(*rows.columns)
 
 
 def aggregate_listed(
@@ -123,12 +122,12 @@ def _report_key(drug_class: str, key_rule: str) -> Column:
 
 def _entries(drug_class: str, listed: DataFrame, key_rule: str) -> DataFrame:
     if drug_class == OPIOID:
-        ndc, name = drug_codes.ndc_from_listed_code(F.col("ndc"), key_rule), "drug"
+        ndc = drug_codes.ndc_from_listed_code(F.col("ndc"), key_rule)
+        name = F.trim("drug")
     else:
-        ndc, name = drug_codes.ndc_from_package_code(
-            F.col("ndc_package_code"), key_rule
-        ), "list_name"
-    substance = F.when(F.trim(name) != "", ascii_lower(F.trim(name))).otherwise("unknown")
+        ndc = drug_codes.ndc_from_package_code(F.col("ndc_package_code"), key_rule)
+        name = F.trim("list_name")
+    substance = F.when(name != "", ascii_lower(name)).otherwise("unknown")
     return listed.select(
         F.lit(drug_class).alias("drug_class"), ndc.alias("ndc"), substance.alias("substance")
     )

@@ -175,10 +175,9 @@ def _lines(series: DataFrame) -> DataFrame:
 
 
 def _critical_value(freedom: Column) -> Column:
-    values = (
-        statistics.student_critical_value(v, CONFIDENCE) for v in range(1, LONGEST_SERIES - 1)
-    )
-    return F.get(F.expr(f"array({', '.join(f'{value!r}D' for value in values)})"), freedom - 1)
+    degrees = range(1, LONGEST_SERIES - 1)
+    values = ", ".join(f"{statistics.student_critical_value(v, CONFIDENCE)}D" for v in degrees)
+    return F.get(F.expr(f"array({values})"), freedom - 1)
 
 
 def _condition_number() -> Column:

@@ -61,7 +61,7 @@ def nearest_series(
     check_positive_int("k", k)
     shapes = checkpoint(_shapes(left))
     candidates = (shapes if right is None else _shapes(right)).withColumn("copy", _copy_key())
-    # Of any number of copies of a shape, only the first k and one to stand in for the query count.
+    # Copies of a shape tie, so only the first k can win, or one more if the query is among them.
     first_copies = first_per_group(candidates, [*by, "copy"], [F.col(key)], k + 1)
     index = ShapeIndex(first_copies.drop("copy", "rank"), by)
 
@@ -99,13 +99,15 @@ def comoving_groups(
         shapes.where(F.col("units").isNotNull() & F.lit(bool(above < 1)))
         .groupBy(*copy, *AXIS)
         .agg(
-            F.min(key).alias("node"), F.min_by("units", key).alias("units"), F.count("*").alias("n")
+            F.min(key).alias("node"),
+            F.min_by("units", key).alias("units"),
+            F.count("*").alias("copies"),
         )
     )
-    stand_ins = Lookup(distinct.where(F.col("n") > 1).select(*copy, "node"), copy)
+    stand_ins = Lookup(distinct.where(F.col("copies") > 1).select(*copy, "node"), copy)
     nodes = stand_ins.join(shapes, "left").select(*by, key, F.coalesce("node", key).alias("node"))
 
-    links = _spanning_links(distinct.drop("copy", "n"), above, by)
+    links = _spanning_links(distinct.drop("copy", "copies"), above, by)
     roots = Lookup(connected_components(links, by), [*by, "node"])
     grouped = checkpoint(
         roots.join(nodes, "left").select(*by, key, F.coalesce("parent", "node").alias("group"))

@@ -20,10 +20,10 @@ from rxtrends.session import checkpoint
 # Up to this many pairs, trying them all in tiles takes less time than finding cells.
 DIVIDE_ABOVE_PAIRS = 3e9
 # Comparing a query with this many series costs about as much as sending it to them.
-CELL_ROWS = 2_000
+CELL_ROWS = 4_000
 # Pivots and boxes travel with the tasks: three shapes a cell, 5 MB at most for 27 years.
 MOST_CELLS = 8_192
-SEARCH_BLOCK_ROWS = 4_096
+SEARCH_BLOCK_ROWS = 8_192
 _FEWEST_CELLS = 8
 _TRAINING_ROWS_PER_CELL = 50
 

@@ -48,7 +48,7 @@ class Lookup:
         spread = spread.withColumn("salt", salt).drop("salts")
         copied = self.table.join(F.broadcast(hottest), self.keys, "left")
         copied = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
-        return spread.join(copied, [*self.keys, "salt"], how).drop("salt")
+        return spread.join(copied.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,7 +97,8 @@ def _median_by_ranges(rows: DataFrame, keys: Sequence[str], value: str, name: st
     )
     in_range = Window.partitionBy(*keys, "range").orderBy(value)
     return (
-        values.join(middle_ranges, [*keys, "range"])
+        Lookup(middle_ranges, [*keys, "range"])
+        .join(values)
         .withColumn("reached", F.col("before") + F.sum("weight").over(in_range))
         .where(holds_middle)
         .groupBy(*keys)

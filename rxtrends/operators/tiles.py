@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxtrends.operators.frames import union_sources
 from rxtrends.operators.skew import Lookup
 
-_TILES_PER_TASK = 64
+_TILES_PER_TASK = 32
 _MOST_TASKS = 200_000
 
 
@@ -38,17 +38,19 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, by: Sequence[str], block_r
     )
     tiles_of_group = F.col("left_blocks") * F.col("right_blocks")
     tiles, most = (n or 1 for n in grid.agg(F.sum(tiles_of_group), F.max(tiles_of_group)).first())
-    keys = list(by)
-    if most > 1:
-        blocks = Lookup(grid.where(tiles_of_group > 0), by)
-        left, right = _spread(left, blocks, "left", "right"), _spread(
-            right, blocks, "right", "left"
-        )
-        keys += ["left_block", "right_block"]
     # A tile is few bytes and much work. An explicit number of tasks keeps adaptive execution,
     # which goes by bytes, from merging them.
     cores = left.sparkSession.sparkContext.defaultParallelism
     tasks = min(tiles, max(2 * cores, tiles // _TILES_PER_TASK), _MOST_TASKS)
+    keys = list(by)
+    if most > 1:
+        if tasks > 2 * cores:
+            # The sides may lie in a few partitions, which would then make all the copies.
+            left, right = (side.repartition(cores, *side.columns) for side in (left, right))
+        blocks = Lookup(grid.where(tiles_of_group > 0), by)
+        left = _spread(left, blocks, "left", "right")
+        right = _spread(right, blocks, "right", "left")
+        keys += ["left_block", "right_block"]
     return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
 
 

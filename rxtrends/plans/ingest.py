@@ -106,9 +106,8 @@ def union_report_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, reports in sources.items()
     )
     counts = (F.count_if(F.col("source") == name).alias(f"{name}_rows") for name in sources)
-    return union_sources(*tagged).groupBy("state", "year").agg(
-        *counts, F.sum("units").alias("units")
-    )
+    stacked = union_sources(*tagged)
+    return stacked.groupBy("state", "year").agg(*counts, F.sum("units").alias("units"))
 
 
 def load_utilization_store(

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import check_correlation, check_positive_int
-from rxtrends.domain import BY_CLASS, DRUG_CLASSES, NATIONAL, OPIOID, OPPOSING_BELOW, STATE, TOP_K
+from rxtrends.domain import BY_CLASS, NONOPIOID, OPIOID, OPPOSING_BELOW, TOP_K
 from rxtrends.operators import similarity
 from rxtrends.operators.catalogs import of_class
 from rxtrends.operators.frames import union_sources
 from rxtrends.operators.ranking import top_k
 from rxtrends.operators.regression import trend_inference
 from rxtrends.operators.series import unpivot_series
-from rxtrends.operators.totals import TREND_OF_GRAIN, annual_totals
+from rxtrends.operators.totals import annual_totals, national_trend, state_trend
 from rxtrends.plans.inputs import load_class_reports
 from rxtrends.plans.regression import class_means
 from rxtrends.plans.states import state_growth_ratio
@@ -39,24 +39,42 @@ def full_study_run(
     """
     check_positive_int("k", k)
     check_correlation("below", below)
-    annual = annual_totals(*load_class_reports(spark, data_dir))
+    totals = annual_totals(*load_class_reports(spark, data_dir))
     growth = state_growth_ratio(spark, data_dir)
     inputs = [input_path(spark, data_dir, name) for name in _INPUTS]
     version = "-" + folders.fingerprint(spark, inputs, k, below)
-    store = partial(_store, spark, folders.claim_output(spark, output_dir), version)
+    output = folders.claim_output(spark, output_dir)
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        folder = f"{output}/{name}"
+        if not folders.is_done(spark, folder, version):
+            build().write.mode("overwrite").parquet(folder)
+            folders.mark_done(spark, folder, version)
+        return spark.read.parquet(folder)
+
+    annual = stored("steps/annual", lambda: totals)
+    national, state = run_together(
+        spark,
+        partial(stored, "steps/national_series", partial(national_trend, annual)),
+        partial(stored, "steps/state_series", partial(state_trend, annual)),
+    )
+    jobs = _jobs_on_series(national, state, k, below) | {"state_growth_ratio": lambda: growth}
+    results = run_together(spark, *(partial(stored, job, build) for job, build in jobs.items()))
+    counts = (
+        rows.select(F.lit(job).alias("job"), F.count("*").alias("row_count"))
+        for job, rows in zip(jobs, results)
+    )
+    return union_sources(*counts)
 
-    [annual] = store({"steps/annual": lambda: annual})
-    steps = {
-        f"steps/{grain}_series": partial(trend, annual) for grain, trend in TREND_OF_GRAIN.items()
-    }
-    series = dict(zip(TREND_OF_GRAIN, store(steps)))
 
-    national, state = series[NATIONAL], series[STATE]
-    jobs = {
-        f"{name}_{grain}_trend": partial(unpivot_series, of_class(series[grain], name))
-        for name in DRUG_CLASSES
-        for grain in series
-    } | {
+def _jobs_on_series(
+    national: DataFrame, state: DataFrame, k: int, below: float
+) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "opioid_national_trend": lambda: unpivot_series(of_class(national, OPIOID)),
+        "opioid_state_trend": lambda: unpivot_series(of_class(state, OPIOID)),
+        "nonopioid_national_trend": lambda: unpivot_series(of_class(national, NONOPIOID)),
+        "nonopioid_state_trend": lambda: unpivot_series(of_class(state, NONOPIOID)),
         "top_national_trends": lambda: unpivot_series(top_k(national, k, BY_CLASS)),
         "top_state_trends": lambda: unpivot_series(top_k(state, k, BY_CLASS)),
         "state_similarity": lambda: similarity.state_similarity(state),
@@ -65,25 +83,4 @@ def full_study_run(
         "top_state_similarity": lambda: similarity.top_state_similarity(state, k),
         "opposing_opioids": lambda: similarity.opposing_drugs(of_class(national, OPIOID), below),
         "mean_trend_regression": lambda: trend_inference(class_means(national)),
-        "state_growth_ratio": lambda: growth,
     }
-    counts = (
-        stored.select(F.lit(job).alias("job"), F.count("*").alias("row_count"))
-        for job, stored in zip(jobs, store(jobs))
-    )
-    return union_sources(*counts)
-
-
-def _store(
-    spark: SparkSession, output: str, version: str, builders: dict[str, Callable[[], DataFrame]]
-) -> list[DataFrame]:
-    """Build and write the unfinished ones among independent results, and read them all back."""
-
-    def store_one(name: str) -> DataFrame:
-        folder = f"{output}/{name}"
-        if not folders.is_done(spark, folder, version):
-            builders[name]().write.mode("overwrite").parquet(folder)
-            folders.mark_done(spark, folder, version)
-        return spark.read.parquet(folder)
-
-    return run_together(spark, *(partial(store_one, name) for name in builders))

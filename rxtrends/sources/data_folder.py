@@ -56,13 +56,15 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input by the name of its table, checked for that table's columns."""
+    """An input by the name of its table, with that table's columns and types."""
     path = input_path(spark, data_dir, name)
     if path != table_path(data_dir, name):
         return _RAW_FILES[name][1](spark, path)
     table = spark.read.parquet(path)
     check_columns(path, table, TABLES[name])
-    return table
+    found = dict(table.dtypes)
+    casts = {c: F.col(c).cast(kind) for c, kind in TABLES[name].items() if found[c] != kind}
+    return table.withColumns(casts) if casts else table
 
 
 def load_population(spark: SparkSession, data_dir: str) -> DataFrame:

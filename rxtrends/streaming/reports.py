@@ -58,9 +58,9 @@ def stream_top_drugs(
     ranking = KeyedTable(spark, f"{folder}/ranking", ["year", "rank"], _RANKING)
 
     def publish(table: KeyedTable, label: str) -> None:
-        touched = table.read().join(
-            table.read_batch(label).select("year").distinct(), "year", "semi"
-        )
+        # These are at most the years of the study.
+        years = F.broadcast(table.read_batch(label).select("year").distinct())
+        touched = table.read().join(years, "year", "left_semi")
         top = largest_per_group(touched, ["year"], "units", ["ndc"], k)
         ranking.upsert(top.select("year", "rank", "ndc", "units"), label)
 
@@ -74,15 +74,16 @@ def stream_csv_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append arriving report lines to ``accepted`` or ``rejected``, and count them per file."""
+    """Append arriving report lines to the two stores in ``ingested``, and count them per file."""
     parsed = parse_by_position(stream_table(spark, data_dir, "utilization_lines", files_per_batch))
     output = f"{claim_output(spark, output_dir)}/ingested"
-    appends = (
-        partial(append_to_table, rows, f"{output}/{name}")
-        for name, rows in parsed._asdict().items()
+    stores = run_together(
+        spark,
+        partial(append_to_table, parsed.accepted, f"{output}/accepted"),
+        partial(append_to_table, parsed.rejected, f"{output}/rejected"),
     )
     return (
-        union_sources(*run_together(spark, *appends), fill=True)
+        union_sources(*stores, fill=True)
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("reason").isNull()).alias("accepted"),

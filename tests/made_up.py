@@ -211,9 +211,8 @@ def _random_reports(chance: random.Random, count: int) -> list[dict]:
 
     rows = []
     for _ in range(count):
-        ndc = OPIOIDS[3] if chance.random() < 0.33 else chance.choice(
-            OPIOIDS + NONOPIOIDS + UNLISTED
-        )
+        is_hot = chance.random() < 0.33
+        ndc = OPIOIDS[3] if is_hot else chance.choice(OPIOIDS + NONOPIOIDS + UNLISTED)
         row = report(
             ndc,
             chance.choice(STATES + STATES[:3] * 4),
@@ -294,13 +293,12 @@ def _restatements(chance: random.Random, reports: list[dict]) -> list[dict]:
     messages = []
     for number in range(300):
         row, submitted = chance.choice(restated), start + timedelta(hours=12 * chance.randint(0, 6))
+        delay = timedelta(seconds=chance.choice([5, 86_400, 86_400.001, 3e6]))
         messages.append(
             {
                 "restatement_id": number,
                 "submitted_at": submitted,
-                "received_at": submitted + timedelta(
-                    seconds=chance.choice([5, 86_400, 86_400.001, 3e6])
-                ),
+                "received_at": submitted + delay,
                 "change_type": chance.choice("UUUUUUDDu?"),
                 "utilization_type": row["utilization_type"],
                 "state": row["state"],

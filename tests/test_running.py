@@ -1,6 +1,7 @@
 """The command line, the shared folder, and the plans that Spark makes of the jobs."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +29,11 @@ def test_the_command_line_reports_unusable_arguments(spark, small_dir, capsys):
         cli.main(["top_national_trends", small_dir, "--k", "ten"])
 
 
+def test_the_list_of_jobs_is_complete():
+    listing = (Path(__file__).parent.parent / "JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(cli.JOBS)
+
+
 def test_unnamed_outputs_get_new_folders_in_the_shared_folder(spark):
     one, other = claim_output(spark, None), claim_output(spark, None)
     assert one != other and one.startswith(shared_folder(spark))
