@@ -49,10 +49,12 @@ def latest_messages(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def ledger_changes(ledger: DataFrame, latest: DataFrame) -> DataFrame:
-    """The ledger rows that messages, one per key, replace or add. Outdated messages give none."""
+    """The ledger rows that messages, one per key, replace or add. Outdated messages give none.
+
+    Of the ledger, the rows with the keys of the messages are enough.
+    """
     key = list(REPORT_KEY)
-    # The semi join lets Spark find the few restated rows without shuffling the whole ledger.
-    held = ledger.join(latest, key, "left_semi").select(*key, "in_base", _version().alias("held"))
+    held = ledger.select(*key, "in_base", _version().alias("held"))
     counts = (
         (F.col("change_type") == UPDATE)
         & ~F.col("suppression_used").eqNullSafe(True)

@@ -19,6 +19,8 @@ from rxtrends.sources.folders import claim_output
 from rxtrends.sources.keyed_table import KeyedTable, content_label
 from rxtrends.sources.list_files import parse_opioid_lines
 
+_DRUG_YEAR = ("ndc", "year")
+
 
 def merge_restatements(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -32,7 +34,7 @@ def merge_restatements(
     latest = restatements.latest_messages(feed)
     ledger = KeyedTable(spark, f"{claim_output(spark, output_dir)}/report_ledger", REPORT_KEY)
     ledger.create(base)
-    ledger.upsert(restatements.ledger_changes(ledger.read(), checkpoint(latest)))
+    _apply_messages(ledger, checkpoint(latest))
     return restatements.current_reports(ledger.read())
 
 
@@ -41,8 +43,8 @@ def refresh_trends_after_restatements(
 ) -> DataFrame:
     """Keep the national opioid series in ``opioid_series`` current, month by month of messages.
 
-    A month rebuilds only the series of the drugs that it names. The result has each drug's yearly
-    units before the first month and after the last.
+    The table has a row per drug and year, and a month sums up again only those that it names. The
+    result has each drug's yearly units before the first month and after the last.
     """
     opioids = load_catalog(spark, data_dir, [OPIOID]).select("ndc").distinct()
     base = restatements.open_ledger(load_clean(spark, data_dir)).join(opioids, "ndc", "left_semi")
@@ -50,9 +52,9 @@ def refresh_trends_after_restatements(
     output = claim_output(spark, output_dir)
 
     ledger = KeyedTable(spark, f"{output}/opioid_ledger", REPORT_KEY)
-    series = KeyedTable(spark, f"{output}/opioid_series", ["ndc"])
+    series = KeyedTable(spark, f"{output}/opioid_series", _DRUG_YEAR)
     ledger.create(base)
-    series.create(_national_series(ledger.read()))
+    series.create(_yearly_units(ledger.read()))
 
     monthly = feed.withColumn("month", utc_month(F.col("received_at")))
     latest = restatements.latest_messages(monthly, by=["month"])
@@ -60,8 +62,8 @@ def refresh_trends_after_restatements(
     months = messages.groupBy("month").agg(content_label("restatement_id"))
     for month, content in sorted(months.collect()):
         label, batch = f"{month:%Y-%m}-{content}", messages.where(F.col("month") == month)
-        ledger.upsert(restatements.ledger_changes(ledger.read(), batch), label)
-        series.upsert(_national_series(ledger.read().join(batch, "ndc", "left_semi")), label)
+        _apply_messages(ledger, batch, label)
+        series.upsert(_yearly_units(ledger.read_matching(batch.select(*_DRUG_YEAR))), label)
     return _before_and_after(series.read_first(), series.read())
 
 
@@ -84,17 +86,23 @@ def merge_catalog_supplement(
     return table.read()
 
 
-def _national_series(ledger: DataFrame) -> DataFrame:
-    """Each drug's series. A drug is not ``reported`` if messages only ever withdrew its reports."""
-    reported = F.bool_or(F.col("in_base") | F.col("units").isNotNull())
-    return pack_series(ledger, ["ndc"], aggregates=[reported.alias("reported")])
+def _apply_messages(ledger: KeyedTable, latest: DataFrame, label: str | None = None) -> None:
+    held = ledger.read_matching(latest.select(*REPORT_KEY))
+    ledger.upsert(restatements.ledger_changes(held, latest), label)
+
+
+def _yearly_units(ledger: DataFrame) -> DataFrame:
+    """A drug's year is not ``reported`` if it holds only reports that were added and withdrawn."""
+    reported = F.bool_or(F.col("in_base") | F.col("units").isNotNull()).alias("reported")
+    return ledger.groupBy(*_DRUG_YEAR).agg(F.sum("units").alias("units"), reported)
 
 
 def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     offset = F.col("offset")
+    earlier = pack_series(before, ["ndc"]).select("ndc", F.col("units").alias("before"))
     return (
-        after.where("reported")
-        .join(before.select("ndc", F.col("units").alias("before")), "ndc", "left")
+        pack_series(after.where("reported"), ["ndc"])
+        .join(earlier, "ndc", "left")
         .select("*", F.posexplode("units").alias("offset", "units_after"))
         .select(
             "ndc",

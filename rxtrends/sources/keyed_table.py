@@ -70,11 +70,17 @@ class KeyedTable:
         changes = self._scan(later)
         unchanged = base.join(changes, self._key, "left_anti")
         if len(later) > 1:
-            values = F.struct(*other_columns(base, *self._key))
-            newest = F.max_by(values, "_metadata.file_path").alias("newest")
-            changes = changes.groupBy(*self._key).agg(newest).select(*self._key, "newest.*")
+            changes = self._newest(self._versions(later))
         return unchanged.unionByName(changes).select(*base.columns)
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a wanted row in all its columns, which must be key columns.
+
+        Only those rows are reconciled across batches, which is cheaper than filtering :meth:`read`.
+        """
+        versions = self._versions(self._live_batches())
+        return self._newest(versions.join(wanted, wanted.columns, "left_semi"))
+
     def read_first(self) -> DataFrame:
         """The rows with which the table began."""
         return self._scan(self._batches[:1])
@@ -83,6 +89,15 @@ class KeyedTable:
         """The rows of one upsert."""
         return self._scan([self._batches[self.labels.index(label)]])
 
+    def _versions(self, batches: list[str]) -> DataFrame:
+        """The rows of some batches with their file's ``path``, which sorts by batch number."""
+        return self._scan(batches).withColumn("path", F.col("_metadata.file_path"))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*other_columns(versions, *self._key, "path"))
+        newest = F.max_by(values, "path").alias("newest")
+        return versions.groupBy(*self._key).agg(newest).select(*self._key, "newest.*")
+
     def _live_batches(self) -> list[str]:
         snapshots = [i for i, label in enumerate(self.labels) if label == _SNAPSHOT]
         return self._batches[max(snapshots, default=0) :]

@@ -26,14 +26,8 @@ NAMED_COLUMNS = ("utilization_type", "state", "ndc", "year", "quarter", "suppres
 
 
 def scan_utilization(spark: SparkSession, path: str) -> DataFrame:
-    """A tree of report files as raw reports: 20 text columns by position, not yet repaired.
-
-    This is a single pass that skips headers and lines that aren't CSV of 20 fields.
-    :func:`parse_by_position` accounts for those lines.
-    """
-    is_header = F.lower(outlined(REPORT_COLUMNS, "state")) == REPORT_HEADERS["state"].lower()
-    reason = csv_fault(len(REPORT_COLUMNS)).when(is_header, "header")
-    return split_fields(with_outline(read_text(spark, path)).where(reason.isNull()), REPORT_COLUMNS)
+    """A tree of report files as raw reports, in a single pass."""
+    return to_raw_reports(read_text(spark, path))
 
 
 def scan_utilization_named(spark: SparkSession, path: str) -> DataFrame:
@@ -41,6 +35,17 @@ def scan_utilization_named(spark: SparkSession, path: str) -> DataFrame:
     return parse_by_header(read_numbered_lines(spark, path)).accepted
 
 
+def to_raw_reports(lines: DataFrame) -> DataFrame:
+    """Split each ``line`` into 20 text columns by position, not yet repaired. Works on streams.
+
+    Headers and lines that aren't CSV of 20 fields are skipped. :func:`parse_by_position` accounts
+    for those lines, but needs their numbers.
+    """
+    is_header = F.lower(outlined(REPORT_COLUMNS, "state")) == REPORT_HEADERS["state"].lower()
+    reason = csv_fault(len(REPORT_COLUMNS)).when(is_header, "header")
+    return split_fields(with_outline(lines).where(reason.isNull()), REPORT_COLUMNS)
+
+
 def parse_by_position(lines: DataFrame) -> ParsedLines:
     """Skip each file's first line, and repair and type the others. Works on streams."""
     reason = _fault(len(REPORT_COLUMNS), outlined(REPORT_COLUMNS, "year"))

@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current while Parquet files of reports and messages arrive.
+"""Jobs that keep stored tables current while files of reports and messages arrive.
 
 A run takes in the files that are new since the last run on the same output folder, stops, and
 returns the stored result. ``files_per_batch`` bounds a micro-batch. Nothing has a watermark, since

@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxtrends.arguments import InvalidArgument, check_positive_int
-from rxtrends.sources import folders
-from rxtrends.sources.data_folder import table_path
+from rxtrends.sources.data_folder import input_path, table_path
 from rxtrends.sources.keyed_table import KeyedTable
+from rxtrends.sources.report_files import to_raw_reports
 from rxtrends.sources.schemas import TABLES, to_ddl
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table of a data folder as a stream of its files, with the declared schema."""
-    path = table_path(data_dir, name)
-    if not folders.exists(spark, path):
-        raise InvalidArgument(f"there is no {path}")
-    reader = spark.readStream.schema(to_ddl(TABLES[name]))
+    """An input of a data folder as a stream of its files, with the declared schema.
+
+    The reports may also arrive as CSV files. All other inputs must be Parquet tables.
+    """
+    path = input_path(spark, data_dir, name)
+    # By default the source ignores a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         check_positive_int("files_per_batch", files_per_batch)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    if path == table_path(data_dir, name):
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        return reader.schema(to_ddl(TABLES[name])).parquet(f"{path[:-1]}[{path[-1]}]")
+    if name != "utilization":
+        raise InvalidArgument(f"a stream needs the table {table_path(data_dir, name)}")
+    return to_raw_reports(reader.text(path, recursiveFileLookup=True).toDF("line"))
 
 
 def append_to_table(rows: DataFrame, folder: str) -> DataFrame:

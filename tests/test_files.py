@@ -1,6 +1,7 @@
 """Jobs on real folders of text files, and the files that they write. The content is made up."""
 
 import gzip
+import os
 
 import pytest
 
@@ -11,6 +12,7 @@ from rxtrends.sources.lines import read_numbered_lines
 from rxtrends.sources.report_files import scan_utilization_named
 from rxtrends.sources.schemas import REPORT_COLUMNS
 from rxtrends.sources.series_files import scan_series
+from rxtrends.streaming.reports import stream_annual_totals
 from tests import made_up
 from tests.comparison import read_lines, rows_of
 from tests.made_up import product_line, report, report_file, write_files
@@ -88,6 +90,14 @@ def test_jobs_run_on_a_folder_of_raw_files(spark, raw_dir):
     assert rows_of(states.state_growth_ratio(spark, raw_dir)) == [("CO", 100, 500, 20, 20, 495)]
 
 
+def test_a_stream_takes_in_csv_files_whatever_their_date(spark, raw_dir, tmp_path):
+    stream_annual_totals(spark, raw_dir, f"{tmp_path}/out")
+    late = {"reports/old/2000.csv": report_file([report("00000000007", "CO", 2000, 11)])}
+    os.utime(write_files(tmp_path / "raw", late) + "/reports/old/2000.csv", (1e9, 1e9))
+    totals = stream_annual_totals(spark, raw_dir, f"{tmp_path}/out")
+    assert rows_of(totals, "year", "units", "reports") == [(2000, 111, 2), (2015, 500, 1)]
+
+
 def test_trends_from_separate_folders(spark, raw_dir, tmp_path):
     folders = [f"{raw_dir}/{name}" for name in ("reports", "opioid", "nonopioid")]
     series = ingest.trends_from_folders(spark, *folders, f"{tmp_path}/out")
