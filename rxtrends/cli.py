@@ -28,7 +28,7 @@ from rxtrends.plans import (
     updates,
 )
 from rxtrends.session import build_session
-from rxtrends.sources.folders import claim_output
+from rxtrends.sources.folders import check_output, claim_output
 from rxtrends.streaming import corrections, reports
 
 _JOB_MODULES = (
@@ -64,13 +64,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, master, result_dir = (arguments.pop(name) for name in ("job", "master", "result_dir"))
     spark = build_session(master)
     try:
-        folder = f"{claim_output(spark, result_dir)}/results/{job}" if result_dir else None
+        if result_dir:
+            check_output(spark, result_dir)
         result = JOBS[job](spark, **arguments)
     except InvalidArgument as error:
         print(f"rxtrends {job}: {error}", file=sys.stderr)
         return 2
-    if folder:
-        result.write.mode("overwrite").parquet(folder)
+    if result_dir:
+        result.write.mode("overwrite").parquet(f"{claim_output(spark, result_dir)}/results/{job}")
     else:
         result.show(truncate=40)
     return 0

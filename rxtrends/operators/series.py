@@ -8,7 +8,7 @@ count in means, fits and correlations. The long form has one row per key and ``y
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument, check_year_range
@@ -22,13 +22,9 @@ def series_keys(series: DataFrame) -> list[str]:
 
 
 def pack_series(
-    long: DataFrame,
-    keys: Sequence[str],
-    first_year: int = FIRST_YEAR,
-    last_year: int = LAST_YEAR,
-    aggregates: Sequence[Column] = (),
+    long: DataFrame, keys: Sequence[str], first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Sum ``units`` by key and year into series on one axis, beside any further aggregates.
+    """Sum ``units`` by key and year into series on one axis.
 
     Years off the axis add nothing, but their keys still get a series of zeros. There is a sum for
     each year rather than a collected list, so a key takes the same room however many rows it has.
@@ -39,7 +35,7 @@ def pack_series(
         for year in range(first_year, last_year + 1)
     )
     return long.groupBy(*keys).agg(
-        *aggregates, F.lit(first_year).alias("start_year"), F.expr(f"array({sums})").alias("units")
+        F.lit(first_year).alias("start_year"), F.expr(f"array({sums})").alias("units")
     )
 
 

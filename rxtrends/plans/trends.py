@@ -150,9 +150,8 @@ def yearly_units_all_drugs(
     raw = load(spark, data_dir, "utilization")
     folder = f"{claim_output(spark, output_dir)}/yearly_units"
     yearly = checkpoint(totals.yearly_totals(raw))
-    delimited.write_keyed_tsv(
-        yearly.dropna(subset="units").orderBy("year"), ["year"], "units", folder
-    )
+    repaired = yearly.dropna(subset="units").orderBy("year")
+    delimited.write_keyed_tsv(repaired, ["year"], "units", folder)
     return yearly
 
 

@@ -15,17 +15,22 @@ _DONE_MARKER = "_DONE"
 def claim_output(spark: SparkSession, output_dir: str | None) -> str:
     """The folder in whose subfolders a job may write and replace its results.
 
-    A folder that holds anything but earlier results is refused, so a mistyped path costs no data.
     Without ``output_dir`` a new one is taken in the shared folder.
     """
     folder = output_dir or f"{shared_folder(spark)}/rxtrends/{uuid.uuid4().hex}"
+    check_output(spark, folder)
     if not exists(spark, f"{folder}/{_OWNER_MARKER}"):
-        if list_names(spark, folder):
-            raise InvalidArgument(f"{folder} is neither empty nor the output of an earlier run")
         _touch(spark, f"{folder}/{_OWNER_MARKER}")
     return folder
 
 
+def check_output(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but earlier results, so a mistyped path costs no data."""
+    names = list_names(spark, folder)
+    if names and _OWNER_MARKER not in names:
+        raise InvalidArgument(f"{folder} is neither empty nor the output of an earlier run")
+
+
 def class_folder(output: str, dataset: str, drug_class: str) -> str:
     """Where one class's part of a result lies, named as Spark names a partition."""
     return f"{output}/{dataset}/drug_class={drug_class}"

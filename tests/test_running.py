@@ -22,9 +22,11 @@ def test_the_command_line_runs_a_job_with_options(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/results/top_national_trends").count() == 6 * 27
 
 
-def test_the_command_line_reports_unusable_arguments(spark, small_dir, capsys):
-    assert cli.main(["mean_trend_regression", small_dir, "--classes", "opioid", "aspirin"]) == 2
+def test_the_command_line_reports_unusable_arguments(spark, small_dir, tmp_path, capsys):
+    options = ["--result-dir", str(tmp_path), "--classes", "opioid", "aspirin"]
+    assert cli.main(["mean_trend_regression", small_dir, *options]) == 2
     assert "not 'aspirin'" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
     with pytest.raises(SystemExit, match="2"):
         cli.main(["top_national_trends", small_dir, "--k", "ten"])
 
