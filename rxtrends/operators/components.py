@@ -5,52 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.operators import kernels
 from rxtrends.operators.frames import expand
 from rxtrends.operators.skew import Lookup
-from rxtrends.session import checkpoint
+from rxtrends.session import checkpoint, partitions_for
 
-# A task joins up this many links faster than Spark makes one pass over them.
-LINKS_IN_ONE_TASK = 500_000
+_LINKS_IN_A_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rewire links from a ``node`` to a smaller ``parent`` until it is the least of its component.
 
-    The least node of each component has no row. In a large graph, large-star and small-star steps
-    alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), so links never
-    multiply and long chains take few passes. Each step is checkpointed.
+    The least node of each component has no row. Large-star and small-star steps alternate (Kiveris
+    et al., "Connected Components in MapReduce and Beyond", 2014), so links never multiply and long
+    chains take few passes. Each step is checkpointed, and no component has to meet in one task.
     """
     links = checkpoint(links.distinct())
-    if links.count() <= LINKS_IN_ONE_TASK:
-        return links.groupBy(*by).applyInArrow(
-            lambda graph: kernels.links_to_least(graph, by), links.schema.toNullable()
-        )
-
+    # The graph is mostly far smaller than the data for which the session's partitions are set.
+    tasks = partitions_for(links.sparkSession, links.count(), _LINKS_IN_A_TASK)
     node, parent = F.col("node"), F.col("parent")
     while True:
         both_ways = expand(
-            links, {"node": node, "parent": parent}, {"node": parent, "parent": node}
+            links.coalesce(tasks), {"node": node, "parent": parent}, {"node": parent, "parent": node}
         )
         neighborhoods = both_ways.groupBy(*by, "node").agg(
             F.least(F.min(parent), node).alias("lowest"),
             ((F.min(parent) < node) & (F.count("*") > 1)).alias("is_inner"),
         )
-        around = Lookup(neighborhoods, [*by, "node"])
+        around = Lookup(neighborhoods.coalesce(tasks), [*by, "node"])
         if around.table.where("is_inner").isEmpty():
             return links
-        links = _small_star(_large_star(both_ways, around, by), by)
+        links = checkpoint(_large_star(both_ways, around, by).coalesce(tasks))
+        links = checkpoint(_small_star(links, by, tasks).coalesce(tasks))
 
 
 def _large_star(both_ways: DataFrame, around: Lookup, by: Sequence[str]) -> DataFrame:
     """Link each node's larger neighbors to the lowest of its neighborhood."""
     larger = around.join(both_ways.where(F.col("parent") > F.col("node")))
-    return checkpoint(larger.select(*by, "parent", "lowest").toDF(*by, "node", "parent").distinct())
+    return larger.select(*by, "parent", "lowest").toDF(*by, "node", "parent")
 
 
-def _small_star(links: DataFrame, by: Sequence[str]) -> DataFrame:
+def _small_star(links: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
     """Link each node and its smaller neighbors to the lowest of them."""
-    lowest = Lookup(links.groupBy(*by, "node").agg(F.min("parent").alias("lowest")), [*by, "node"])
+    lowest = links.groupBy(*by, "node").agg(F.min("parent").alias("lowest")).coalesce(tasks)
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    relinked = lowest.join(links).select(*by, moved.alias("node"), F.col("lowest").alias("parent"))
-    return checkpoint(relinked.distinct())
+    relinked = Lookup(lowest, [*by, "node"]).join(links)
+    return relinked.select(*by, moved.alias("node"), F.col("lowest").alias("parent")).distinct()

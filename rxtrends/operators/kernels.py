@@ -126,12 +126,6 @@ def spanning_links(left: pa.Table, right: pa.Table, by: list[str]) -> pa.Table:
     return _link_table(left, by, nodes, root)
 
 
-def links_to_least(links: pa.Table, by: list[str]) -> pa.Table:
-    """Link each node of a small graph to the least one of its component."""
-    nodes, node, parent = _number_nodes(links["node"], links["parent"])
-    return _link_table(links, by, nodes, _unite(np.arange(len(nodes)), node, parent))
-
-
 def _number_nodes(one: pa.ChunkedArray, other: pa.ChunkedArray) -> tuple:
     """The sorted distinct nodes of two columns, and each column as positions among them."""
     nodes = pc.unique(pa.chunked_array(one.chunks + other.chunks)).sort()

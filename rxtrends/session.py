@@ -58,6 +58,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitions_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough partitions to keep every core busy and each task within ``per_task``."""
+    return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

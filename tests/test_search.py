@@ -101,11 +101,7 @@ def test_bounds_rule_out_most_cells_but_never_one_with_a_match(values):
     assert np.mean([len(cells) for cells in reachable]) < 6
 
 
-@pytest.mark.parametrize("in_one_task", [0, 10_000])
-def test_components_of_a_long_chain_and_a_hub_stay_within_their_group(
-    table, monkeypatch, in_one_task
-):
-    monkeypatch.setattr(components, "LINKS_IN_ONE_TASK", in_one_task)
+def test_components_of_a_long_chain_and_a_hub_stay_within_their_group(table):
     path = np.random.default_rng(2).permutation(40).tolist()
     chain = [("a", max(pair), min(pair)) for pair in zip(path, path[1:])]
     hub = [("b", 99, spoke) for spoke in range(5, 50)] + [("b", 2, 1)] * 2
