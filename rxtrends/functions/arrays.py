@@ -43,6 +43,11 @@ def negate(values: Column) -> Column:
     return F.transform(values, lambda x: -x)
 
 
+def padded(values: Column, length: int) -> Column:
+    """The values filled up to a length with zeros, which change no dot product."""
+    return F.slice(F.concat(values, F.array_repeat(F.lit(0.0), length)), 1, length)
+
+
 def dot(left: Column, right: Column) -> Column:
     return array_sum(F.zip_with(left, right, lambda x, y: x * y))
 

@@ -2,6 +2,7 @@
 
 import math
 from functools import cache
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from rxtrends.functions.arrays import let
 
 # Each term of the tail is less than half the one before, so these reach double precision.
 _TAIL_TERMS = 54
+# Beyond this many degrees of freedom the expansion of t's quantile is exact to about ten digits.
+_TABULATED_FREEDOM = 100
 
 
 def student_p_value(t: Column, freedom: Column) -> Column:
@@ -49,6 +52,24 @@ def student_p_value(t: Column, freedom: Column) -> Column:
     return F.when(t.isNotNull() & (freedom > 0), p_value)
 
 
+def student_critical(freedom: Column, confidence: float) -> Column:
+    """:func:`student_critical_value` for any number of degrees of freedom.
+
+    Small ones are looked up. The others expand the normal quantile (Abramowitz and Stegun, 26.7.5).
+    """
+    small = range(1, _TABULATED_FREEDOM + 1)
+    values = ", ".join(f"{student_critical_value(v, confidence)}D" for v in small)
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    terms = (
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+        (79 * z**9 + 776 * z**7 + 1482 * z**5 - 1920 * z**3 - 945 * z) / 92160,
+    )
+    expanded = z + sum(term / freedom**power for power, term in enumerate(terms, 1))
+    return F.coalesce(F.get(F.expr(f"array({values})"), freedom - 1), expanded)
+
+
 @cache
 def student_critical_value(freedom: int, confidence: float) -> float:
     """The ``t`` for which ``±t`` holds the given probability, found by bisection on its angle."""

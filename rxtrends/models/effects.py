@@ -2,27 +2,24 @@
 
 Drugs are too many for a design matrix, so their effects are absorbed (Frisch-Waugh-Lovell): each
 drug's rows are centred on their own mean. What remains are normal equations with one unknown per
-state and year, which tasks sum up in one pass and which are solved exactly, without iterating.
+state and year. Conjugate gradients solve them without forming their matrix: a step is one pass over
+the drugs, and only a vector with a number for each state and year travels.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from rxtrends.arguments import InvalidArgument
-from rxtrends.functions.arrays import array_sum
-from rxtrends.operators.frames import compute_once
 from rxtrends.session import checkpoint
 
-# Bounds the normal equations at 8 MB, and leaves room for every two-letter state code.
-MOST_LEVELS = 1_000
-# An eigenvalue below this belongs to a shift, as of all states alike, that changes no fitted value.
-_FREE_DIRECTION = 1e-10
+# The solver stops when what is left of the equations is this share of their right-hand side.
+_TOLERANCE = 1e-12
 
 
 class Effects(NamedTuple):
@@ -37,81 +34,81 @@ def fit_effects(annual: DataFrame) -> Effects:
     cell = F.struct("state", "year", F.ln("units").alias("log_units"))
     # A drug has at most one cell per state and year, however many reports it has.
     drugs = checkpoint(annual.groupBy("ndc").agg(F.collect_list(cell).alias("cells")))
-    states, years = _levels(drugs)
-    solution = _solve(_normal_equations(drugs, states, years)).tolist()
-    of_state = _effect_map(states, "string", solution[: len(states)])
-    of_year = _effect_map(years, "int", solution[len(states) :])
-
-    def remainder(cell: Column) -> Column:
-        return cell.log_units - of_state[cell.state] - of_year[cell.year]
+    levels = drugs.select(F.inline("cells")).agg(F.collect_set("state"), F.collect_set("year"))
+    states, years = map(sorted, levels.first())
+    size = len(states) + len(years)
 
-    drugs = compute_once(drugs, effect=array_sum(F.col("cells"), remainder) / F.size("cells"))
-    residual = remainder(F.col("cell")) - F.col("effect")
-    fitted = drugs.withColumn("cell", F.explode("cells")).select(
+    def absorb(batch: pa.RecordBatch, effects: np.ndarray, observed: float) -> tuple:
+        """Given the levels' effects: each cell's levels and residual, and each drug's effect."""
+        cells, counts = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
+        drug = np.repeat(np.arange(len(batch)), counts)
+        state = pc.index_in(cells.field("state"), pa.array(states)).to_numpy()
+        year = len(states) + np.searchsorted(years, cells.field("year").to_numpy())
+        remainder = observed * cells.field("log_units").to_numpy() - effects[state] - effects[year]
+        of_drug = np.bincount(drug, remainder) / counts
+        return np.concatenate([state, year]), remainder - of_drug[drug], of_drug
+
+    def level_sums(effects: np.ndarray, observed: float) -> np.ndarray:
+        """For each state and then each year, the sum and the number of its cells' residuals."""
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                level, residual, _ = absorb(batch, effects, observed)
+                counts, sums = np.bincount(level), np.bincount(level, np.tile(residual, 2))
+                seen = np.flatnonzero(counts)
+                yield pa.record_batch({"level": seen, "total": sums[seen], "cells": counts[seen]})
+
+        shares = drugs.select("cells").mapInArrow(add_up, "level long, total double, cells long")
+        summed = shares.groupBy("level").sum("total", "cells").toArrow().sort_by("level")
+        return np.array([column.to_numpy() for column in summed.columns[1:]])
+
+    solution = _solve(lambda step: level_sums(-step, 0.0)[0], *level_sums(np.zeros(size), 1.0))
+
+    def with_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, residual, effect = absorb(batch, solution, 1.0)
+            offsets = pc.subtract(batch["cells"].offsets, batch["cells"].offsets[0])
+            residuals = pa.ListArray.from_arrays(offsets, residual)
+            with_residuals = batch.append_column("residuals", residuals)
+            yield with_residuals.append_column("effect", pa.array(effect))
+
+    schema = StructType(drugs.schema.fields[:]).add("residuals", ArrayType(DoubleType()))
+    solved = drugs.mapInArrow(with_fit, schema.add("effect", DoubleType()))
+    fitted = solved.select("ndc", F.inline(F.arrays_zip("cells", "residuals"))).select(
         "ndc",
-        "cell.*",
-        F.exp(F.col("cell.log_units") - residual).alias("expected_units"),
-        F.exp(residual).alias("ratio"),
+        "cells.*",
+        F.exp(F.col("cells.log_units") - F.col("residuals")).alias("expected_units"),
+        F.exp("residuals").alias("ratio"),
     )
-    of_drugs = drugs.select(F.lit("ndc").alias("factor"), F.col("ndc").alias("level"), "effect")
+    of_drugs = solved.select(F.lit("ndc").alias("factor"), F.col("ndc").alias("level"), "effect")
     of_levels = {
         "factor": ["state"] * len(states) + ["year"] * len(years),
         "level": [*states, *map(str, years)],
         "effect": solution,
     }
-    solved = annual.sparkSession.createDataFrame(pa.table(of_levels), of_drugs.schema)
-    return Effects(fitted, of_drugs.union(solved))
-
-
-def _levels(drugs: DataFrame) -> tuple[list[str], list[int]]:
-    cells = drugs.select(F.inline("cells"))
-    levels = cells.groupingSets([["state"], ["year"]], "state", "year").count()
-    found = levels.limit(MOST_LEVELS + 1).collect()
-    if len(found) > MOST_LEVELS:
-        raise InvalidArgument(f"the model takes at most {MOST_LEVELS} states and years together")
-    states, years = (sorted({row[name] for row in found} - {None}) for name in ("state", "year"))
-    return states, years
-
+    return Effects(
+        fitted, of_drugs.union(
+            annual.sparkSession.createDataFrame(pa.table(of_levels), of_drugs.schema)
+        )
+    )
 
-def _normal_equations(drugs: DataFrame, states: list[str], years: list[int]) -> np.ndarray:
-    """A row for each state and then each year, with the right-hand side as the last column."""
-    size = len(states) + len(years)
 
-    def share_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.zeros((size, size + 1))
-        for batch in batches:
-            cells, counts = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
-            drug = np.repeat(np.arange(len(batch)), counts)
-            state = pc.index_in(cells.field("state"), pa.array(states)).to_numpy()
-            year = len(states) + np.searchsorted(years, cells.field("year").to_numpy())
-            values = cells.field("log_units").to_numpy()
-            centred = values - (np.bincount(drug, values) / counts)[drug]
-            occurrences = np.zeros((len(batch), size))
-            for level, other in ((state, year), (year, state)):
-                np.add.at(occurrences, (drug, level), 1.0)
-                np.add.at(share, (level, level), 1.0)
-                np.add.at(share, (level, other), 1.0)
-                share[:, -1] += np.bincount(level, centred, size)
-            share[:, :-1] -= (occurrences.T / counts) @ occurrences
-        index = np.flatnonzero(share)
-        yield pa.record_batch({"index": index, "value": share.flat[index]})
-
-    shares = drugs.select("cells").mapInArrow(share_of_partition, "index long, value double")
-    summed = shares.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
-    equations = np.zeros((size, size + 1))
-    equations.flat[summed["index"].to_numpy()] = summed["value"].to_numpy()
-    return equations
-
-
-def _solve(equations: np.ndarray) -> np.ndarray:
-    # Scaling keeps a state with few rows from passing for a free direction.
-    scale = 1 / np.sqrt(np.maximum(equations.diagonal(), 1))
-    strengths, directions = np.linalg.eigh(equations[:, :-1] * np.outer(scale, scale))
-    fixed = strengths > _FREE_DIRECTION
-    amounts = directions[:, fixed].T @ (scale * equations[:, -1]) / strengths[fixed]
-    return scale * (directions[:, fixed] @ amounts)
-
-
-def _effect_map(levels: list, kind: str, effects: list[float]) -> Column:
-    keys, values = F.lit(levels).cast(f"array<{kind}>"), F.lit(effects).cast("array<double>")
-    return F.map_from_arrays(keys, values)
+def _solve(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients, scaled by each level's number of cells.
+
+    The equations have many solutions, as all states may shift alike. They give the same fit.
+    """
+    solution, remaining = np.zeros_like(target), target.copy()
+    direction = remaining / scale
+    error = remaining @ direction
+    enough = _TOLERANCE**2 * max(error, scale.sum())
+    while error > enough:
+        image = multiply(direction)
+        step = error / (direction @ image)
+        solution += step * direction
+        remaining -= step * image
+        previous, error = error, remaining @ (remaining / scale)
+        direction = remaining / scale + error / previous * direction
+    return solution

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument
 from rxtrends.functions import statistics
-from rxtrends.functions.arrays import array_sum
+from rxtrends.functions.arrays import array_sum, let
 from rxtrends.operators.frames import compute_once
 from rxtrends.operators.series import series_keys
 
@@ -18,8 +18,8 @@ from rxtrends.operators.series import series_keys
 # residuals are floating-point noise, and all statistics that rest on them are null.
 PERFECT_FIT = 1e-12
 CONFIDENCE = 0.95
-# Intervals are given for series of up to this many years.
-LONGEST_SERIES = 100
+# Turning points whose fits differ by less than this in r2 are equally good.
+EQUAL_FIT = 1e-9
 
 
 def fit_trend(series: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def trend_inference(series: DataFrame) -> DataFrame:
         slope_se=F.sqrt(variance / sxx),
         intercept_se=F.sqrt(variance * (1 / n + F.col("mid_year") ** 2 / sxx)),
         log_likelihood=-n / 2 * (F.ln(2 * math.pi * F.col("noise") / n) + 1),
-        critical=_critical_value(freedom),
+        critical=statistics.student_critical(freedom, CONFIDENCE),
     )
 
     def tests(name: str) -> list[Column]:
@@ -142,6 +142,42 @@ def rolling_forecasts(series: DataFrame, window: int) -> DataFrame:
     )
 
 
+def turning_points(series: DataFrame) -> DataFrame:
+    """The inner year at which two joined lines fit best, the earliest of equals; null if constant.
+
+    Each fit is the straight line plus one hinge, max(0, year - turn). What the hinge adds follows
+    from the line's residuals and from sums of consecutive integers, so no system is solved.
+    """
+    n, slope, sxx = F.col("n"), F.col("slope"), F.col("sxx")
+    explained = slope**2 * sxx
+
+    def fit_at(turn: Column) -> Column:
+        later = (n - 1 - turn).cast("double")
+        total = later * (later + 1) / 2
+        squares = total * (2 * later + 1) / 3
+        along_line = (squares + (turn - (n - 1) / 2) * total) / sxx
+        apart = squares - total**2 / n - along_line**2 * sxx
+        tail = F.slice("residuals", turn + 1, n)
+        return let(
+            array_sum(F.transform(tail, lambda residual, step: residual * step)) / apart,
+            lambda bend: F.struct(
+                (F.col("start_year") + turn).alias("turn_year"),
+                (slope - bend * along_line).alias("slope_before"),
+                (slope - bend * along_line + bend).alias("slope_after"),
+                F.try_divide(explained + bend**2 * apart, explained + F.col("sse")).alias("r2"),
+            ),
+        )
+
+    can_turn = (n > 2) & (F.array_min("units") < F.array_max("units"))
+    fits = F.when(can_turn, F.transform(F.sequence(F.lit(1), n - 2), fit_at))
+    best = let(
+        F.array_max("fits.r2"),
+        lambda highest: F.get(F.filter("fits", lambda fit: fit.r2 >= highest - EQUAL_FIT), 0),
+    )
+    chosen = compute_once(compute_once(_lines(series), fits=fits), best=best)
+    return chosen.select(*series_keys(series), "best.*")
+
+
 def _lines(series: DataFrame) -> DataFrame:
     """Add the line, its ``residuals`` and ``noise``: their sum of squares, null if it is perfect.
 
@@ -174,12 +210,6 @@ def _lines(series: DataFrame) -> DataFrame:
     )
 
 
-def _critical_value(freedom: Column) -> Column:
-    degrees = range(1, LONGEST_SERIES - 1)
-    values = ", ".join(f"{statistics.student_critical_value(v, CONFIDENCE)}D" for v in degrees)
-    return F.get(F.expr(f"array({values})"), freedom - 1)
-
-
 def _condition_number() -> Column:
     """Of the matrix of ones and years, from the trace and determinant of its Gram matrix."""
     n, sxx = F.col("n"), F.col("sxx")

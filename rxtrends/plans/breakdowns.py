@@ -8,10 +8,11 @@ from rxtrends.domain import FIRST_YEAR, LAST_YEAR, NATIONAL, NEAR_ZERO, TOP_K
 from rxtrends.functions.drug_codes import segments_of
 from rxtrends.functions.measures import share
 from rxtrends.functions.text import to_number, to_quarter
-from rxtrends.operators.catalogs import DRUG_KEY, filter_by_catalog
+from rxtrends.operators.catalogs import DRUG_KEY, aggregate_listed, filter_by_catalog
 from rxtrends.operators.frames import compute_once
 from rxtrends.operators.ranking import leaders_with_previous_rank
 from rxtrends.operators.series import slice_years, unpivot_series
+from rxtrends.operators.spending import beside_previous_year, split_change
 from rxtrends.operators.totals import build_trend, listed_totals, quarterly_trend, roll_up
 from rxtrends.plans.inputs import load_annual, load_class_reports, load_clean
 
@@ -30,6 +31,22 @@ def class_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(load_annual(spark, data_dir))
 
 
+def spending_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each state's spending on a class changed: volume, prices, or drugs entering and leaving.
+
+    Only reports with positive units and a positive amount have a price, so only they count.
+    """
+    reports, catalog = load_class_reports(spark, data_dir)
+    reports = slice_years(reports, FIRST_YEAR, LAST_YEAR)
+    priced = compute_once(reports, cost=to_number(F.col("total_amount")))
+    drug_years = aggregate_listed(
+        priced.where((F.col("units") > 0) & (F.col("cost") > 0)),
+        catalog,
+        lambda rows: beside_previous_year(rows, [*DRUG_KEY, "state"]),
+    )
+    return split_change(slice_years(drug_years, FIRST_YEAR + 1, LAST_YEAR), _CLASS_STATE_YEAR)
+
+
 def substance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national yearly use of each active substance, over all its makers and packages."""
     reports, catalog = load_class_reports(spark, data_dir)

@@ -68,3 +68,20 @@ QUARTERLY_DRUG_TREND = f"""
         units - lag(units, 4) OVER drug AS yearly_change
     FROM quarters WINDOW drug AS (PARTITION BY drug_class, ndc ORDER BY year, quarter)
 """
+
+SPENDING_CHANGE_SPLIT = f"""
+    WITH present AS (
+        SELECT drug_class, state, ndc, year, sum(units) AS quantity, sum(total_amount) AS cost
+        FROM ({CLASS_REPORTS})
+        WHERE year BETWEEN 1992 AND 2018 AND units > 0 AND total_amount > 0 GROUP BY ALL
+    )
+    SELECT drug_class, state, year,
+        coalesce(sum(b.cost), 0) AS spending, coalesce(sum(a.cost), 0) AS previous_spending,
+        coalesce(sum(b.quantity * a.cost / a.quantity - a.cost), 0) AS volume_effect,
+        coalesce(sum(b.cost - b.quantity * a.cost / a.quantity), 0) AS price_effect,
+        coalesce(sum(b.cost) FILTER (a.cost IS NULL), 0) AS entering,
+        coalesce(sum(a.cost) FILTER (b.cost IS NULL), 0) AS leaving
+    FROM (SELECT * REPLACE (year + 1 AS year) FROM present) a
+    FULL JOIN present b USING (drug_class, state, ndc, year)
+    WHERE year BETWEEN 1993 AND 2018 GROUP BY ALL
+"""

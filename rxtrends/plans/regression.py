@@ -97,6 +97,17 @@ def drug_state_trend_fits(
     return regression.fit_trend(series).drop("n")
 
 
+def trend_turning_points(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_FULL_YEAR,
+) -> DataFrame:
+    """The year in which each drug's trend turned in each state, and its slope before and after."""
+    series = _years_to_fit(load_series(spark, data_dir, STATE), first_year, last_year)
+    return regression.turning_points(series)
+
+
 def drug_trend_diagnostics(
     spark: SparkSession,
     data_dir: str,

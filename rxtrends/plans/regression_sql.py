@@ -162,3 +162,31 @@ TREND_FORECAST_BACKTEST = f"""
         avg(abs(trend - units)) AS trend_error, avg(abs(naive - units)) AS naive_error
     FROM forecasts WHERE year BETWEEN 2002 AND 2017 GROUP BY ALL
 """
+
+# Two regressors, the years before the turn and those after it, solved by Cramer's rule.
+TREND_TURNING_POINTS = f"""
+    WITH points AS (
+        SELECT *, least(year - turn, 0) AS a, greatest(year - turn, 0) AS b,
+            units - min(units) OVER (PARTITION BY drug_class, ndc, state) AS y
+        FROM ({STATE_SERIES}), range(1993, 2017) turns(turn) WHERE year <= 2017
+    ),
+    moments AS (
+        SELECT drug_class, ndc, state, turn, var_pop(a) AS aa, var_pop(b) AS bb,
+            covar_pop(a, b) AS ab, covar_pop(a, y) AS ay, covar_pop(b, y) AS b_y,
+            var_pop(y) AS yy, if(max(y) > 0, aa * bb - ab * ab, NULL) AS determinant
+        FROM points GROUP BY drug_class, ndc, state, turn
+    ),
+    fits AS (
+        SELECT drug_class, ndc, state, turn, (ay * bb - b_y * ab) / determinant AS slope_before,
+            (b_y * aa - ay * ab) / determinant AS slope_after,
+            (slope_before * ay + slope_after * b_y) / yy AS r2
+        FROM moments
+    ),
+    best AS (
+        FROM fits
+        QUALIFY r2 IS NULL OR r2 >= max(r2) OVER (PARTITION BY drug_class, ndc, state) - 1e-9
+    )
+    SELECT drug_class, ndc, state, if(r2 IS NULL, NULL, turn)::INT AS turn_year,
+        slope_before, slope_after, r2
+    FROM best QUALIFY turn = min(turn) OVER (PARTITION BY drug_class, ndc, state)
+"""

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from rxtrends.models.effects import fit_effects
 from rxtrends.models.forecast import forecast_year
 from rxtrends.models.opioid_likeness import score_drugs
 from rxtrends.models.shapes import cluster_shapes, principal_shapes
@@ -52,6 +53,17 @@ def test_effects_equal_a_full_least_squares_fit(spark, data_dir, tmp_path):
     np.testing.assert_allclose(np.exp(summed), expected, rtol=1e-9)
 
 
+def test_effects_are_fitted_for_more_than_a_thousand_states(table):
+    chance = np.random.default_rng(0)
+    cells = {(str(chance.integers(50)), f"s{n % 1_200}", 2000 + n % 7) for n in range(9_000)}
+    rows = [(*cell, chance.lognormal()) for cell in sorted(cells)]
+    annual = table("ndc string, state string, year int, units double", rows)
+    fitted = fit_effects(annual).fitted.toPandas()
+    assert len(fitted) == len(rows)
+    for factor in ("ndc", "state", "year"):
+        assert np.log(fitted.ratio).groupby(fitted[factor]).sum().abs().max() < 1e-8
+
+
 def test_clusters_are_tight_and_settled(spark, data_dir, tmp_path):
     shapes = _percent_shapes(data_dir)
     members = modeling.trend_shape_clusters(spark, data_dir, str(tmp_path)).toPandas()

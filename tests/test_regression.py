@@ -101,3 +101,21 @@ def test_an_exported_year_table_gives_the_same_regression(spark, small_dir, tmp_
 def test_a_range_off_the_axis_is_refused(spark, small_dir):
     with pytest.raises(InvalidArgument):
         jobs.mean_trend_regression(spark, small_dir, first_years=[1980])
+
+
+@pytest.mark.parametrize("length", [101, 103, 2_000])
+def test_long_series_get_intervals(series_of, length):
+    values = np.random.default_rng(length).normal(size=length).tolist()
+    fit = regression.trend_inference(series_of({"a": values})).first()
+    critical = statistics.student_critical_value(length - 2, 0.95)
+    assert (fit.slope_high - fit.slope) / fit.slope_se == pytest.approx(critical, rel=1e-9)
+
+
+def test_a_turning_point_is_the_earliest_best_bend(series_of):
+    courses = {"bent": [0, 2, 4, 6, 5, 4], "flat": [3] * 6, "line": [1, 2, 3, 4], "short": [1, 2]}
+    assert rows_of(regression.turning_points(series_of(courses))) == [
+        pytest.approx(("bent", 2004, 2, -1, 1)),
+        ("flat", None, None, None, None),
+        pytest.approx(("line", 2002, 1, 1, 1)),
+        ("short", None, None, None, None),
+    ]
