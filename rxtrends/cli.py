@@ -8,6 +8,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from rxtrends.plans import (
     regression,
     similarity,
     states,
+    stored_correlation,
     stored_pairs,
     study,
     trends,
@@ -35,6 +37,7 @@ _JOB_MODULES = (
     study,
     trends,
     archive,
+    stored_correlation,
     similarity,
     stored_pairs,
     regression,
@@ -48,25 +51,33 @@ _JOB_MODULES = (
     corrections,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-    and "spark" in inspect.signature(member).parameters
-}
+Jobs = dict[str, Callable[..., DataFrame]]
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(_parser().parse_args(argv))
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules that take a session, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(member).parameters
+    }
+
+
+JOBS = jobs_of(*_JOB_MODULES)
+
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
+    arguments = vars(_parser(jobs).parse_args(argv))
     job, master, result_dir = (arguments.pop(name) for name in ("job", "master", "result_dir"))
     spark = build_session(master)
     try:
         if result_dir:
             check_output(spark, result_dir)
-        result = JOBS[job](spark, **arguments)
+        result = jobs[job](spark, **arguments)
     except InvalidArgument as error:
         print(f"rxtrends {job}: {error}", file=sys.stderr)
         return 2
@@ -77,10 +88,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rxtrends", description="Drug reimbursement trends on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description

@@ -25,7 +25,9 @@ def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     node, parent = F.col("node"), F.col("parent")
     while True:
         both_ways = expand(
-            links.coalesce(tasks), {"node": node, "parent": parent}, {"node": parent, "parent": node}
+            links.coalesce(tasks), {"node": node, "parent": parent}, {
+                "node": parent, "parent": node
+            }
         )
         neighborhoods = both_ways.groupBy(*by, "node").agg(
             F.least(F.min(parent), node).alias("lowest"),

@@ -5,6 +5,7 @@ pairs are wanted, :mod:`rxtrends.operators.search` finds them without listing th
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,13 @@ from rxtrends.arguments import InvalidArgument, check_columns
 from rxtrends.domain import NEAR_ZERO, OPPOSING_BELOW
 from rxtrends.functions.arrays import array_sum, dot, let, negate, unit_shape
 from rxtrends.operators.frames import add_prefix, compute_once, other_columns
-from rxtrends.operators.tiles import cut_into_tiles
-from rxtrends.session import checkpoint
+from rxtrends.operators.tiles import Tiles, cut_into_tiles
+from rxtrends.session import checkpoint, run_together
 
 # Only series that agree in these columns are compared.
 AXIS = ("start_year", "length")
 
 PAIR_BLOCK_ROWS = 512
-MOST_MATRIX_COLUMNS = 2_000
 # With more terms, a written-out dot product makes a method too long for the JVM to compile.
 _MOST_WRITTEN_TERMS = 32
 
@@ -50,7 +50,7 @@ def pair_series(
     left series are paired in both orders and each with itself. This is an equi-join on tiles.
     """
     sides = [side.withColumn("length", F.size("units")) for side in _given(left, right)]
-    return _join_tiles([checkpoint(side) for side in sides], by)
+    return _join_tiles(_tiles([checkpoint(side) for side in sides], by))
 
 
 def correlate(
@@ -62,9 +62,15 @@ def correlate(
     """
     if right is not None and ("state" in left.columns) != ("state" in right.columns):
         raise InvalidArgument("national series cannot be correlated with state series")
-    sides = [checkpoint(to_shapes(side, as_shares)) for side in _given(left, right)]
-    operand, product = _dot_product(sides[0].agg(F.max("length")).first()[0] or 1)
-    pairs = _join_tiles([side.withColumn("units", operand) for side in sides], by)
+    shaping = (partial(checkpoint, to_shapes(side, as_shares)) for side in _given(left, right))
+    return correlate_shapes(run_together(left.sparkSession, *shaping), by)
+
+
+def correlate_shapes(sides: list[DataFrame], by: Sequence[str]) -> DataFrame:
+    """:func:`correlate` for one or two sides that :func:`to_shapes` made and a checkpoint holds."""
+    tiles = _tiles(sides, by)
+    operand, product = _dot_product(tiles.longest)
+    pairs = _join_tiles(tiles, operand)
     keys, corr = other_columns(pairs, "start_year", "left_units", "right_units"), F.col("corr")
     within_bounds = F.when(F.abs(corr) > 1, F.signum(corr)).otherwise(corr)
     return pairs.select(*keys, product.alias("corr")).withColumn("corr", within_bounds)
@@ -90,46 +96,34 @@ def skim_pairs(labeled: DataFrame, below: float = OPPOSING_BELOW) -> DataFrame:
     return labeled.where(F.col("corr") < below).select(*groups, pair, "corr")
 
 
-def correlation_matrix(labeled: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
-    """Lay labeled pairs out with a row per source and a column per target, both in string order.
-
-    Any further columns of the pairs key the rows too.
-    """
-    labels = matrix_labels(labeled) if labels is None else list(labels)
-    keys = other_columns(labeled, "target", "corr")
-    matrix = labeled.groupBy(*keys).pivot("target", labels).agg(F.max("corr"))
-    return matrix.orderBy(*range(1, len(keys) + 1))
-
-
-def matrix_labels(labeled: DataFrame) -> list[str]:
-    """The sorted targets. Matrices are for states and top lists; larger sets stay pairs."""
-    targets = labeled.select("target").distinct().orderBy("target")
-    labels = [row.target for row in targets.limit(MOST_MATRIX_COLUMNS + 1).collect()]
-    if len(labels) > MOST_MATRIX_COLUMNS:
-        raise InvalidArgument(f"a matrix holds at most {MOST_MATRIX_COLUMNS} targets")
-    return labels
-
-
 def _given(left: DataFrame, right: DataFrame | None) -> list[DataFrame]:
     return [left] if right is None else [left, right]
 
 
-def _join_tiles(sides: list[DataFrame], by: Sequence[str]) -> DataFrame:
+def _tiles(sides: list[DataFrame], by: Sequence[str]) -> Tiles:
     group = [*by, *AXIS]
     left, right = add_prefix(sides[0], "left_", group), add_prefix(sides[-1], "right_", group)
-    tiles = cut_into_tiles(left, right, group, PAIR_BLOCK_ROWS)
-    pairs = tiles.left.join(tiles.right.hint("merge"), tiles.keys)
+    return cut_into_tiles(left, right, group, PAIR_BLOCK_ROWS)
+
+
+def _join_tiles(tiles: Tiles, operand: str = "{units}") -> DataFrame:
+    left, right = (
+        side.withColumn(units, F.expr(operand.format(units=units)))
+        for side, units in ((tiles.left, "left_units"), (tiles.right, "right_units"))
+    )
+    pairs = left.join(right.hint("merge"), tiles.keys)
     return pairs.drop("length", "left_block", "right_block")
 
 
-def _dot_product(longest: int) -> tuple[Column, Column]:
+def _dot_product(longest: int) -> tuple[str, Column]:
     """The form in which shapes enter the join, and the product of two of them after it.
 
     Array lambdas are interpreted. A sum over struct fields is compiled, and several times as fast.
     Only the first field stays nullable, to make the product of a null shape null.
     """
     if longest > _MOST_WRITTEN_TERMS:
-        return F.col("units"), dot(F.col("left_units"), F.col("right_units"))
-    fields = ["units[0] v0", *(f"coalesce(get(units, {i}), 0D) v{i}" for i in range(1, longest))]
+        return "{units}", dot(F.col("left_units"), F.col("right_units"))
+    later = (f"coalesce(get({{units}}, {i}), 0D) v{i}" for i in range(1, longest))
+    fields = ["{units}[0] v0", *later]
     terms = [f"left_units.v{i} * right_units.v{i}" for i in reversed(range(longest))]
-    return F.expr(f"struct({', '.join(fields)})"), F.expr(" + ".join(terms))
+    return f"struct({', '.join(fields)})", F.expr(" + ".join(terms))

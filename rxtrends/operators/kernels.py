@@ -24,6 +24,7 @@ _SLACK = 1e-5
 _LONGEST_IN_SINGLE_PRECISION = 64
 # Products are formed this many at a time, which bounds a task's memory.
 _CHUNK_PRODUCTS = 1 << 17
+_MEANS_STEPS = 6
 
 
 class Cells(NamedTuple):
@@ -44,6 +45,29 @@ def nearest_cell(shapes: pa.Array, pivots: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate(nearest), pa.int32())
 
 
+def spherical_means(sample: pa.ChunkedArray, count: int, length: int) -> np.ndarray:
+    """At most ``count`` unit vectors around which the distinct shapes of a sample gather."""
+    if len(sample) == 0:
+        return np.eye(1, length)
+    shapes = np.unique(as_matrix(sample).round(9), axis=0)
+    centres = np.random.default_rng(0).permutation(shapes)[:count]
+    for _ in range(_MEANS_STEPS):
+        sums = np.zeros_like(centres)
+        for chunk, scores in _rough_products(shapes, centres):
+            np.add.at(sums, scores.argmax(axis=1), shapes[chunk])
+        sums = np.where(sums.any(axis=1, keepdims=True), sums, centres)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def sign_buckets(shapes: pa.Array, normals: np.ndarray) -> pa.Array:
+    """For each shape and table, the sides of the table's planes on which it lies, as one number."""
+    matrix, bits = as_matrix(shapes), 1 << np.arange(normals.shape[1])
+    buckets = np.column_stack([(matrix @ planes.T > 0) @ bits for planes in normals])
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(normals)
+    return pa.ListArray.from_arrays(offsets, buckets.ravel())
+
+
 def reachable_cells(shapes: pa.Array, floors: pa.Array, cells: Cells) -> pa.Array:
     """For each shape, the cells that may hold one whose correlation with it reaches its floor.
 

@@ -39,8 +39,22 @@ def largest_per_group(
     rows: DataFrame, by: Sequence[str], measure: str, ties: Sequence[str], k: int = TOP_K
 ) -> DataFrame:
     """The ``k`` rows of each group with most units; among equals the greater ``ties`` win."""
-    order = [F.round(measure, UNIT_DECIMALS).desc(), *map(F.desc, ties)]
-    return first_per_group(rows, by, order, k)
+    return first_per_group(rows, by, largest_first(measure, ties), k)
+
+
+def largest_first(measure: str, ties: Sequence[str]) -> list[Column]:
+    return [F.round(measure, UNIT_DECIMALS).desc(), *map(F.desc, ties)]
+
+
+def with_position(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
+    """Add each row's ``position`` in its group by key, from 1. No group meets in one task."""
+    ranged = rows.repartitionByRange(*by, key).sortWithinPartitions(*by, key)
+    marks = {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    ranged = checkpoint(ranged.withColumns(marks))
+    before = F.sum(F.count("*")).over(Window.partitionBy(*by).orderBy("range")) - F.count("*")
+    shifts = ranged.groupBy(*by, "range").agg((before + 1 - F.min("position")).alias("shift"))
+    position = (F.col("position") + F.col("shift")).cast("int").alias("position")
+    return Lookup(shifts, [*by, "range"]).join(ranged).select(*rows.columns, position)
 
 
 def top_k(series: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:

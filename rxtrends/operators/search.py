@@ -1,8 +1,9 @@
 """Exact searches among series: strongly opposed pairs, nearest series and groups.
 
-None of them lists all pairs. A query goes only to the cells of a :class:`ShapeIndex` that geometry
-cannot rule out, and a tile gives back only what qualifies. As in ``correlate``, series are compared
-within the groups ``by`` and on the same axis, and constant ones have no partners.
+A query goes only to the cells of a :class:`ShapeIndex` that geometry cannot rule out, and a tile
+gives back only what qualifies. The share of all pairs that is tried falls as the input grows, but
+their number still grows almost with its square. As in ``correlate``, series are compared within the
+groups ``by`` and on the same axis, and constant ones have no partners.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from rxtrends.functions.arrays import negate
 from rxtrends.operators import kernels
 from rxtrends.operators.components import connected_components
 from rxtrends.operators.correlation import AXIS, to_shapes
-from rxtrends.operators.frames import add_prefix
+from rxtrends.operators.frames import add_prefix, other_columns
 from rxtrends.operators.ranking import first_per_group
 from rxtrends.operators.shape_index import ShapeIndex
 from rxtrends.operators.skew import Lookup
@@ -36,13 +37,20 @@ def opposing_pairs(
 ) -> DataFrame:
     """Exactly the rows of ``correlate`` whose ``corr`` is strictly below a threshold."""
     check_correlation("below", below)
-    index = ShapeIndex(_shapes(left if right is None else right, as_shares), by)
-    shapes = index.members.drop("cell") if right is None else checkpoint(_shapes(left, as_shares))
-    queries = _turned_over(shapes).withColumn("floor", F.lit(-float(below)))
-    schema = _pair_schema(shapes, index, by)
-    kernel = partial(kernels.pairs_above_floor, columns=schema.names[:-1])
-    pairs = index.visit(queries, index.reachable_cells(), kernel, schema)
-    return pairs.withColumn("corr", -F.col("corr"))
+    shapes = checkpoint(_shapes(left, as_shares))
+    if right is not None:
+        index = ShapeIndex(checkpoint(_shapes(right, as_shares)), by, shapes)
+        return _opposed(shapes, index, index.reachable_cells(), below, by)
+
+    # A pair of two cells is sought from the lower one only, and then mirrored.
+    index = ShapeIndex(shapes, by)
+    index.members = index.members.withColumn("home", F.col("cell"))
+    cells = F.filter(index.reachable_cells(), lambda cell: cell >= F.col("home"))
+    pairs = _opposed(index.members.drop("cell"), index, cells, below, by)
+    names = other_columns(pairs, "left_home", "right_home")
+    mirror = F.struct(*(F.col(_other_side(name)).alias(name) for name in names))
+    orders = F.when(F.col("left_home") == F.col("right_home"), 1).otherwise(2)
+    return pairs.select(F.inline(F.slice(F.array(F.struct(*names), mirror), 1, orders)))
 
 
 def nearest_series(
@@ -63,7 +71,7 @@ def nearest_series(
     candidates = (shapes if right is None else _shapes(right)).withColumn("copy", _copy_key())
     # Copies of a shape tie, so only the first k can win, or one more if the query is among them.
     first_copies = first_per_group(candidates, [*by, "copy"], [F.col(key)], k + 1)
-    index = ShapeIndex(first_copies.drop("copy", "rank"), by)
+    index = ShapeIndex(checkpoint(first_copies.drop("copy", "rank")), by, shapes)
 
     schema = _pair_schema(shapes, index, by)
     kernel = partial(kernels.nearest_pairs, columns=schema.names[:-1], key=key, k=k)
@@ -72,15 +80,13 @@ def nearest_series(
 
     queries, home = index.place(_turned_over(shapes) if opposite else shapes), F.array("cell")
     unbounded = queries.withColumn("floor", F.lit(_NO_FLOOR))
-    best = keep_best(index.visit(unbounded, home, kernel, schema))
-    if index.is_divided:
-        best = checkpoint(best)
-        floors = best.where(F.col("rank") == k).select(
-            *by, F.col(f"left_{key}").alias(key), F.col("corr").alias("floor")
-        )
-        bounded = queries.join(floors, [*by, key], "left").fillna({"floor": _NO_FLOOR})
-        others = index.visit(bounded, F.array_except(index.reachable_cells(), home), kernel, schema)
-        best = keep_best(best.drop("rank").unionByName(others))
+    best = checkpoint(keep_best(index.visit(unbounded, home, kernel, schema)))
+    floors = best.where(F.col("rank") == k).select(
+        *by, F.col(f"left_{key}").alias(key), F.col("corr").alias("floor")
+    )
+    bounded = queries.join(floors, [*by, key], "left").fillna({"floor": _NO_FLOOR})
+    others = index.visit(bounded, F.array_except(index.reachable_cells(), home), kernel, schema)
+    best = keep_best(best.drop("rank").unionByName(others))
     return best.withColumn("corr", -F.col("corr")) if opposite else best
 
 
@@ -104,7 +110,8 @@ def comoving_groups(
             F.count("*").alias("copies"),
         )
     )
-    stand_ins = Lookup(distinct.where(F.col("copies") > 1).select(*copy, "node"), copy)
+    repeated = distinct.where(F.col("copies") > 1).select(*copy, "node")
+    stand_ins = Lookup(repeated, copy, weight=F.size("copy") / 4)
     nodes = stand_ins.join(shapes, "left").select(*by, key, F.coalesce("node", key).alias("node"))
 
     links = _spanning_links(distinct.drop("copy", "copies"), above, by)
@@ -116,6 +123,20 @@ def comoving_groups(
     return Lookup(sizes, [*by, "group"]).join(grouped).select(*by, key, "group", "group_size")
 
 
+def _opposed(
+    shapes: DataFrame, index: ShapeIndex, cells: Column, below: float, by: Sequence[str]
+) -> DataFrame:
+    queries = _turned_over(shapes).withColumn("floor", F.lit(-float(below)))
+    schema = _pair_schema(shapes, index, by)
+    kernel = partial(kernels.pairs_above_floor, columns=schema.names[:-1])
+    return index.visit(queries, cells, kernel, schema).withColumn("corr", -F.col("corr"))
+
+
+def _other_side(column: str) -> str:
+    side, _, name = column.partition("_")
+    return {"left": f"right_{name}", "right": f"left_{name}"}.get(side, column)
+
+
 def _spanning_links(nodes: DataFrame, above: float, by: Sequence[str]) -> DataFrame:
     index = ShapeIndex(nodes, by)
     # A link needs finding from only one of its ends.

@@ -1,66 +1,51 @@
 """Series sorted into cells of similar shape, so that a search visits few of them."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxtrends.functions.arrays import padded
 from rxtrends.operators import kernels
 from rxtrends.operators.correlation import AXIS
 from rxtrends.operators.frames import add_prefix
 from rxtrends.operators.tiles import cut_into_tiles
 from rxtrends.session import checkpoint
 
-# Up to this many pairs, trying them all in tiles takes less time than finding cells.
-DIVIDE_ABOVE_PAIRS = 3e9
 # Comparing a query with this many series costs about as much as sending it to them.
 CELL_ROWS = 4_000
 # Pivots and boxes travel with the tasks: three shapes a cell, 5 MB at most for 27 years.
 MOST_CELLS = 8_192
 SEARCH_BLOCK_ROWS = 8_192
-_FEWEST_CELLS = 8
-_TRAINING_ROWS_PER_CELL = 50
+_TRAINING_ROWS_PER_CELL = 24
 
 
 class ShapeIndex:
     """Non-null shapes, searched within their group and axis.
 
-    The cells only decide how much work a search is. They never change its result.
+    The number of cells follows from the pairs that the shapes make with ``queries``, by default
+    with themselves. Both should be checkpointed. The cells only decide how much work a search is,
+    and never change its result.
     """
 
-    def __init__(self, shapes: DataFrame, by: Sequence[str]):
+    def __init__(self, shapes: DataFrame, by: Sequence[str], queries: DataFrame | None = None):
         self._group = [*by, *AXIS]
-        self._cells = None
-        self.members = checkpoint(shapes.withColumn("cell", F.lit(0)))
-        sizes = self.members.groupBy(*self._group).count()
-        totals = sizes.agg(F.sum("count"), F.sum(F.pow("count", 2)), F.max("length"))
-        rows, pairs, longest = totals.first()
-        if rows and pairs > DIVIDE_ABOVE_PAIRS:
-            cells = min(int(pairs / rows / CELL_ROWS), MOST_CELLS)
-            if cells >= _FEWEST_CELLS:
-                self._divide(cells, longest, min(cells * _TRAINING_ROWS_PER_CELL / rows, 1.0))
-
-    @property
-    def is_divided(self) -> bool:
-        return self._cells is not None
+        pivots = _choose_pivots(shapes, shapes if queries is None else queries, self._group)
+        self.members = checkpoint(shapes.withColumn("cell", _nearest_cell(pivots)))
+        self._cells = _enclose(self.members, pivots)
 
     def place(self, queries: DataFrame) -> DataFrame:
         """Add the ``cell`` in which each query's shape would lie, settling any tie once."""
-        if self._cells is None:
-            return queries.withColumn("cell", F.lit(0))
         return checkpoint(queries.withColumn("cell", _nearest_cell(self._cells.pivots)))
 
     def reachable_cells(self) -> Column:
         """All cells that may hold a shape whose correlation with a query reaches its ``floor``."""
         cells = self._cells
-        if cells is None:
-            return F.array(F.lit(0))
 
         @F.arrow_udf("array<int>")
         def reachable(shapes: pa.Array, floors: pa.Array) -> pa.Array:
@@ -76,9 +61,7 @@ class ShapeIndex:
         schema: StructType,
     ) -> DataFrame:
         """Send each query to the given cells of its group, and run a kernel on every tile there."""
-        queries = queries.withColumn("cell", cells)
-        if self.is_divided:
-            queries = checkpoint(queries)
+        queries = checkpoint(queries.withColumn("cell", cells))
         spot = [*self._group, "cell"]
         tiles = cut_into_tiles(
             add_prefix(queries.withColumn("cell", F.explode("cell")), "left_", [*spot, "floor"]),
@@ -94,25 +77,32 @@ class ShapeIndex:
         cogroups = tiles.left.groupBy(*tiles.keys).cogroup(tiles.right.groupBy(*tiles.keys))
         return cogroups.applyInArrow(search_tile, schema)
 
-    def _divide(self, cells: int, longest: int, training_fraction: float) -> None:
-        """Take k-means centres of a sample as pivots, then place and enclose all members."""
-        training = self.members.sample(training_fraction, seed=0)
-        training = checkpoint(training.select(array_to_vector(_padded(longest)).alias("features")))
-        # The default solver fails when copies leave it with fewer than k starting points.
-        model = KMeans(k=cells, solver="row", initMode="random", maxIter=6, seed=0).fit(training)
-        centres = np.array(model.clusterCenters())
-        centres[~centres.any(axis=1)] = 1.0
-        pivots = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-        self.members = checkpoint(self.members.withColumn("cell", _nearest_cell(pivots)))
-
-        values = self.members.select(
-            "cell", F.posexplode(_padded(longest)).alias("offset", "value")
-        )
-        bounds = values.groupBy("cell", "offset").agg(F.min("value"), F.max("value"))
-        cell, offset, lowest, highest = (column.to_numpy() for column in bounds.toArrow().columns)
-        low, high = np.full_like(pivots, np.inf), np.full_like(pivots, -np.inf)
-        low[cell, offset], high[cell, offset] = lowest, highest
-        self._cells = kernels.Cells(pivots, low, high)
+
+def _choose_pivots(shapes: DataFrame, queries: DataFrame, group: Sequence[str]) -> np.ndarray:
+    """The k-means centres of a sample that grows with the cells, and so is bounded like them."""
+    both = shapes.select(*group, F.lit(False).alias("asks")).union(
+        queries.select(*group, F.lit(True))
+    )
+    sizes = both.groupBy(*group).agg(
+        F.count_if(~F.col("asks")).alias("members"), F.count_if("asks").alias("askers")
+    )
+    pairs_of_group = F.col("members").cast("double") * F.col("askers")
+    totals = sizes.agg(F.sum("members"), F.sum("askers"), F.sum(pairs_of_group), F.max("length"))
+    members, askers, pairs, longest = (total or 1 for total in totals.first())
+    partners = 2 * pairs / (members + askers)
+    cells = min(math.ceil(max(2 * partners ** (1 / 3), partners / CELL_ROWS)), MOST_CELLS)
+    wanted, draw = cells * _TRAINING_ROWS_PER_CELL, F.xxhash64(*shapes.columns)
+    sample = shapes.where(F.pmod(draw, F.lit(members)) < 2 * wanted).orderBy(draw).limit(wanted)
+    return kernels.spherical_means(sample.select(_padded(longest)).toArrow()[0], cells, longest)
+
+
+def _enclose(members: DataFrame, pivots: np.ndarray) -> kernels.Cells:
+    values = members.select("cell", F.posexplode(_padded(pivots.shape[1])).alias("offset", "value"))
+    bounds = values.groupBy("cell", "offset").agg(F.min("value"), F.max("value"))
+    cell, offset, lowest, highest = (column.to_numpy() for column in bounds.toArrow().columns)
+    low, high = np.full_like(pivots, np.inf), np.full_like(pivots, -np.inf)
+    low[cell, offset], high[cell, offset] = lowest, highest
+    return kernels.Cells(pivots, low, high)
 
 
 def _nearest_cell(pivots: np.ndarray) -> Column:
@@ -124,5 +114,5 @@ def _nearest_cell(pivots: np.ndarray) -> Column:
 
 
 def _padded(length: int) -> Column:
-    """Shapes of all axes in one space. Trailing zeros change no product."""
-    return F.slice(F.concat("units", F.array_repeat(F.lit(0.0), length)), 1, length)
+    """Shapes of all axes in one space."""
+    return padded(F.col("units"), length)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.session import checkpoint
@@ -16,12 +16,18 @@ HOT_KEY_ROWS = 500_000
 
 
 class Lookup:
-    """A table with one row per key, measured once so that it can be joined to skewed rows."""
+    """A table with one row per key, measured once so that it can be joined to skewed rows.
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    If its rows can be wide, ``weight`` says for how many ordinary ones each counts.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], weight: Column | None = None):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.size = self.table.count()
+        if weight is None:
+            self.size = self.table.count()
+        else:
+            self.size = self.table.agg(F.sum(weight)).first()[0] or 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, by broadcast if the lookup is small and salted otherwise."""

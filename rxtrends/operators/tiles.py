@@ -1,4 +1,4 @@
-"""Cutting the comparison of two sets of rows into tiles of bounded size."""
+"""Cutting the comparison of two sets of series into tiles of bounded size."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -14,11 +14,15 @@ _MOST_TASKS = 200_000
 
 
 class Tiles(NamedTuple):
-    """Two sides, partitioned alike by ``keys``. Every pair of a group meets in exactly one tile."""
+    """Two sides, partitioned alike by ``keys``. Every pair of a group meets in exactly one tile.
+
+    ``longest`` is the greatest ``length`` of any row.
+    """
 
     left: DataFrame
     right: DataFrame
     keys: list[str]
+    longest: int
 
 
 def cut_into_tiles(left: DataFrame, right: DataFrame, by: Sequence[str], block_rows: int) -> Tiles:
@@ -26,7 +30,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, by: Sequence[str], block_r
 
     A tile holds about ``block_rows`` rows of each side however large its group is, and nothing is
     broadcast but the number of blocks. Rows must differ in some column, such as an id, and both
-    sides are read more than once, so they should be checkpointed.
+    sides are read more than once, so they should be checkpointed. ``by`` includes ``length``.
     """
     sides = union_sources(
         left.select(*by, F.lit(True).alias("is_left")),
@@ -37,7 +41,8 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, by: Sequence[str], block_r
         F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("right_blocks"),
     )
     tiles_of_group = F.col("left_blocks") * F.col("right_blocks")
-    tiles, most = (n or 1 for n in grid.agg(F.sum(tiles_of_group), F.max(tiles_of_group)).first())
+    sizes = grid.agg(F.sum(tiles_of_group), F.max(tiles_of_group), F.max("length"))
+    tiles, most, longest = (size or 1 for size in sizes.first())
     # A tile is few bytes and much work. An explicit number of tasks keeps adaptive execution,
     # which goes by bytes, from merging them.
     cores = left.sparkSession.sparkContext.defaultParallelism
@@ -51,7 +56,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, by: Sequence[str], block_r
         left = _spread(left, blocks, "left", "right")
         right = _spread(right, blocks, "right", "left")
         keys += ["left_block", "right_block"]
-    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys)
+    return Tiles(left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys, longest)
 
 
 def _spread(rows: DataFrame, blocks: Lookup, side: str, other: str) -> DataFrame:

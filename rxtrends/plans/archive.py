@@ -1,16 +1,19 @@
-"""Jobs on stored series files: read, sum, rank, normalize and correlate them.
+"""Jobs on stored series files: read, sum, rank, normalize and study them.
 
 ``series_dir`` is a tree of series files, or a data folder with the table ``series_lines``.
 ``start_year`` dates files whose folder doesn't. The series that one job writes are input for the
 next. Repeated lines and keys are separate series, told apart by ``line_id``.
+
+Each input folder has its own part of every result, and only a run on that folder replaces it. Lines
+that a job cannot use go to ``rejected/<result>`` with a reason.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxtrends.arguments import InvalidArgument
+from rxtrends.arguments import check_correlation, check_positive_int, check_year_range
 from rxtrends.domain import (
     FIRST_YEAR,
     GRAIN_KEYS,
@@ -22,19 +25,17 @@ from rxtrends.domain import (
 )
 from rxtrends.operators import series as series_ops
 from rxtrends.operators import similarity
-from rxtrends.operators.correlation import correlate, correlate_by_state
-from rxtrends.operators.ranking import largest_per_group, sort_by_key
+from rxtrends.operators.ranking import largest_first, largest_per_group, sort_by_key
 from rxtrends.operators.regression import fit_trend
 from rxtrends.plans.outputs import publish_opposing, publish_similarity
 from rxtrends.plans.regression import FIT_STARTS, fit_ranges
 from rxtrends.session import checkpoint
 from rxtrends.sources import delimited
 from rxtrends.sources.data_folder import load_series_lines
-from rxtrends.sources.folders import claim_output
+from rxtrends.sources.delimited import BY_FOLDER
+from rxtrends.sources.folder_results import FolderResults
 from rxtrends.sources.series_files import parse_series_lines, write_series
 
-_BY_FOLDER = ["folder"]
-
 
 def read_series_files(
     spark: SparkSession,
@@ -43,9 +44,8 @@ def read_series_files(
     start_year: int = FIRST_YEAR,
 ) -> DataFrame:
     """One row per stored series and year. Invalid lines go to ``rejected/series``."""
-    parsed = parse_series_lines(load_series_lines(spark, series_dir, start_year))
-    folder = f"{claim_output(spark, output_dir)}/rejected/series"
-    return series_ops.unpivot_series(parsed.set_aside(folder))
+    series, _ = _open(load_series_lines(spark, series_dir, start_year), output_dir, "series")
+    return series_ops.unpivot_series(series)
 
 
 def slice_series_years(
@@ -54,14 +54,23 @@ def slice_series_years(
     first_year: int = 2007,
     last_year: int = LAST_FULL_YEAR,
     start_year: int = FIRST_YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Cut stored series of any length to a range of years, keeping each value with its year."""
-    return series_ops.slice_years(_load(spark, series_dir, start_year), first_year, last_year)
+    check_year_range(first_year, last_year)
+    series, _ = _open(load_series_lines(spark, series_dir, start_year), output_dir, "sliced_series")
+    return series_ops.slice_years(series, first_year, last_year)
 
 
-def series_totals(spark: SparkSession, series_dir: str, start_year: int = FIRST_YEAR) -> DataFrame:
+def series_totals(
+    spark: SparkSession,
+    series_dir: str,
+    start_year: int = FIRST_YEAR,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Each stored series' total, and when its drug came into use, peaked and went out of use."""
-    return series_ops.life_cycle(_load(spark, series_dir, start_year))
+    series, _ = _open(load_series_lines(spark, series_dir, start_year), output_dir, "series_totals")
+    return series_ops.life_cycle(series)
 
 
 def sum_series_by_state(
@@ -74,14 +83,15 @@ def sum_series_by_state(
 
     Writes ``state_sums`` as "year,state", tab, units, and from those ``summed_state_series``.
     """
-    series = _of_grain(_load(spark, series_dir, start_year), STATE)
-    output = claim_output(spark, output_dir)
-    sums = checkpoint(series_ops.sum_by_state(series, _BY_FOLDER))
-    keys = {"year": "int", "state": "string"}
-    delimited.write_keyed_tsv(sums, list(keys), "units", f"{output}/state_sums", _BY_FOLDER)
-    stored = delimited.scan_keyed_tsv(spark, f"{output}/state_sums", keys, "units", _BY_FOLDER)
-    summed = series_ops.pack_observed_years(stored, ["state"], _BY_FOLDER)
-    write_series(summed, f"{output}/summed_state_series", ["state"], _BY_FOLDER)
+    lines, name = load_series_lines(spark, series_dir, start_year), "summed_state_series"
+    series, results = _open(lines, output_dir, name, grain=STATE)
+    sums = checkpoint(series_ops.sum_by_state(series, BY_FOLDER))
+    keys, folder = {"year": "int", "state": "string"}, results.renewed("state_sums")
+    delimited.write_keyed_tsv(sums, list(keys), "units", folder, BY_FOLDER)
+    stored = delimited.scan_keyed_tsv(spark, folder, keys, "units", BY_FOLDER)
+    own = stored.join(sums.select(*BY_FOLDER), BY_FOLDER, "left_semi")
+    summed = series_ops.pack_observed_years(own, ["state"], BY_FOLDER)
+    write_series(summed, results.renewed(name), ["state"], BY_FOLDER)
     return sums
 
 
@@ -92,11 +102,11 @@ def sum_series_national(
     start_year: int = FIRST_YEAR,
 ) -> DataFrame:
     """Add up the stored national series of each folder, and write ``summed_national_series``."""
-    series = _of_grain(_load(spark, series_dir, start_year), NATIONAL)
-    folder = f"{claim_output(spark, output_dir)}/summed_national_series"
-    sums = checkpoint(series_ops.sum_national(series, _BY_FOLDER))
-    summed = series_ops.pack_observed_years(sums, ["label"], _BY_FOLDER)
-    write_series(summed, folder, ["label"], _BY_FOLDER)
+    lines, name = load_series_lines(spark, series_dir, start_year), "summed_national_series"
+    series, results = _open(lines, output_dir, name, grain=NATIONAL)
+    sums = checkpoint(series_ops.sum_national(series, BY_FOLDER))
+    summed = series_ops.pack_observed_years(sums, ["label"], BY_FOLDER)
+    write_series(summed, results.renewed(name), ["label"], BY_FOLDER)
     return sums
 
 
@@ -111,11 +121,13 @@ def top_series_per_folder(
 
     Identical lines count once, and among equal totals the greater line wins.
     """
-    top = _top_lines(load_series_lines(spark, series_dir, start_year), k)
-    folder = f"{claim_output(spark, output_dir)}/top_series"
-    top = checkpoint(top.drop("units"))
-    place = [*_BY_FOLDER, "start_year"]
-    delimited.write_lines(sort_by_key(top.select(*place, "line"), [*place, "line"]), folder, place)
+    check_positive_int("k", k)
+    lines, name = load_series_lines(spark, series_dir, start_year), "top_series"
+    series, results = _open(lines, output_dir, name, keep_line=True)
+    top = checkpoint(_top_lines(series, k).drop("units"))
+    place = [*BY_FOLDER, "start_year"]
+    in_order = sort_by_key(top.select(*place, "line"), [*place, "line"])
+    delimited.write_lines(in_order, results.renewed(name), place)
     return top.select("folder", "rank", "line_id", "ndc", "state", "total")
 
 
@@ -126,54 +138,13 @@ def normalize_series(
     start_year: int = FIRST_YEAR,
 ) -> DataFrame:
     """Turn every stored series into percentages of its total, and write ``normalized_series``."""
-    series = _load(spark, series_dir, start_year)
-    folder = f"{claim_output(spark, output_dir)}/normalized_series"
+    lines, name = load_series_lines(spark, series_dir, start_year), "normalized_series"
+    series, results = _open(lines, output_dir, name)
     shares = checkpoint(series_ops.normalize(series))
-    write_series(shares, folder, GRAIN_KEYS[STATE], _BY_FOLDER)
+    write_series(shares, results.renewed(name), GRAIN_KEYS[STATE], BY_FOLDER)
     return series_ops.unpivot_series(shares, "percent")
 
 
-def correlate_series_folders(
-    spark: SparkSession,
-    left_dir: str,
-    right_dir: str,
-    output_dir: str | None = None,
-    start_year: int = FIRST_YEAR,
-) -> DataFrame:
-    """Correlate every series of one folder with every series of another, and write ``pairs``.
-
-    A folder is national or by state as most of its lines are, and both must be the same.
-    """
-    left, right = (_load(spark, path, start_year) for path in (left_dir, right_dir))
-    grains = {_main_grain(left), _main_grain(right)} - {None}
-    if len(grains) > 1:
-        raise InvalidArgument("a folder of national series cannot be paired with one by state")
-    grain = grains.pop() if grains else NATIONAL
-    return _publish_pairs(_of_grain(left, grain), _of_grain(right, grain), grain, output_dir)
-
-
-def correlate_national_series(
-    spark: SparkSession,
-    series_dir: str,
-    output_dir: str | None = None,
-    left_folder: str = "opioid_national",
-    right_folder: str = "opioid_national",
-) -> DataFrame:
-    """Correlate the national series of two folders of an archive; by default opioids alone."""
-    return _correlate_in_archive(spark, series_dir, left_folder, right_folder, NATIONAL, output_dir)
-
-
-def correlate_state_series(
-    spark: SparkSession,
-    series_dir: str,
-    output_dir: str | None = None,
-    left_folder: str = "opioid_state",
-    right_folder: str = "nonopioid_state",
-) -> DataFrame:
-    """Correlate the state series of two folders of an archive, across the borders of states."""
-    return _correlate_in_archive(spark, series_dir, left_folder, right_folder, STATE, output_dir)
-
-
 def stored_state_similarity(
     spark: SparkSession,
     series_dir: str,
@@ -181,9 +152,10 @@ def stored_state_similarity(
     start_year: int = FIRST_YEAR,
 ) -> DataFrame:
     """Sum, normalize and correlate each folder's states in one go. Writes pairs and matrices."""
-    series = _of_grain(_load(spark, series_dir, start_year), STATE)
-    folder = f"{claim_output(spark, output_dir)}/stored_state_similarity"
-    return publish_similarity(similarity.state_similarity(series, _BY_FOLDER), folder, _BY_FOLDER)
+    lines, name = load_series_lines(spark, series_dir, start_year), "stored_state_similarity"
+    series, results = _open(lines, output_dir, name, grain=STATE)
+    pairs = similarity.state_similarity(series, BY_FOLDER)
+    return publish_similarity(pairs, name, BY_FOLDER, results.renewed)
 
 
 def stored_top_similarity(
@@ -193,10 +165,15 @@ def stored_top_similarity(
     k: int = TOP_K,
     start_year: int = FIRST_YEAR,
 ) -> DataFrame:
-    """Rank, normalize and correlate each folder's largest series. Writes pairs and matrices."""
-    top = _top_lines(load_series_lines(spark, series_dir, start_year), k)
-    folder = f"{claim_output(spark, output_dir)}/stored_top_similarity"
-    return publish_similarity(similarity.series_similarity(top, _BY_FOLDER), folder, _BY_FOLDER)
+    """Rank, normalize and correlate each folder's largest series. Writes pairs and matrices.
+
+    Lines may share a key, so a label ends in ``#`` and its line's id, and both ids are returned.
+    """
+    check_positive_int("k", k)
+    lines, name = load_series_lines(spark, series_dir, start_year), "stored_top_similarity"
+    series, results = _open(lines, output_dir, name, keep_line=True)
+    pairs = similarity.line_similarity(_top_lines(series, k), BY_FOLDER)
+    return publish_similarity(pairs, name, BY_FOLDER, results.renewed)
 
 
 def stored_opposing_drugs(
@@ -206,10 +183,15 @@ def stored_opposing_drugs(
     below: float = OPPOSING_BELOW,
     start_year: int = FIRST_YEAR,
 ) -> DataFrame:
-    """Each folder's national series that move against each other, without storing all pairs."""
-    series = _of_grain(_load(spark, series_dir, start_year), NATIONAL)
-    pairs = similarity.opposing_drugs(series, below, _BY_FOLDER)
-    return publish_opposing(pairs, claim_output(spark, output_dir), _BY_FOLDER)
+    """Each folder's national series that move against each other, without storing all pairs.
+
+    A pair comes with the ids of both its lines, since lines may share a key.
+    """
+    check_correlation("below", below)
+    lines, name = load_series_lines(spark, series_dir, start_year), "stored_opposing_pairs"
+    series, results = _open(lines, output_dir, name, grain=NATIONAL)
+    pairs = similarity.opposing_lines(series, below, BY_FOLDER)
+    return publish_opposing(pairs, results.renewed(name), BY_FOLDER)
 
 
 def stored_mean_trends(
@@ -218,62 +200,39 @@ def stored_mean_trends(
     first_years: Sequence[int] = FIT_STARTS,
     last_year: int = LAST_FULL_YEAR,
     start_year: int = FIRST_YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The trend line of each folder's average national series, over the lines that cover a year."""
-    series = _of_grain(_load(spark, series_dir, start_year), NATIONAL)
-    means = series_ops.yearly_mean(series, _BY_FOLDER).withColumnRenamed("mean_units", "units")
-    packed = series_ops.pack_observed_years(means, [], _BY_FOLDER)
-    return fit_trend(fit_ranges(packed, first_years, last_year))
-
-
-def _top_lines(lines: DataFrame, k: int) -> DataFrame:
-    distinct = lines.groupBy("folder", "line").agg(
-        F.min("line_id").alias("line_id"), F.min_by("start_year", "line_id").alias("start_year")
-    )
-    series = series_ops.series_total(parse_series_lines(distinct, keep_line=True).accepted)
-    return largest_per_group(series, _BY_FOLDER, "total", ["line"], k)
+    """The trend line of the average national series of each folder and axis of years.
 
-
-def _load(spark: SparkSession, series_dir: str, start_year: int = FIRST_YEAR) -> DataFrame:
-    return parse_series_lines(load_series_lines(spark, series_dir, start_year)).accepted
-
-
-def _of_grain(series: DataFrame, grain: str) -> DataFrame:
-    if grain == STATE:
-        return series.where(F.col("state").isNotNull())
-    return series.where(F.col("state").isNull()).drop("state")
-
-
-def _main_grain(series: DataFrame) -> str | None:
-    lines, with_state = series.agg(F.count("*"), F.count("state")).first()
-    if not lines:
-        return None
-    return STATE if 2 * with_state > lines else NATIONAL
+    Only lines that cover the same years are averaged, so a mean is over one fixed set of ``lines``.
+    """
+    lines = load_series_lines(spark, series_dir, start_year)
+    series, _ = _open(lines, output_dir, "mean_trends", grain=NATIONAL)
+    axis = {"axis_start": F.col("start_year"), "axis_years": F.size("units")}
+    group = [*BY_FOLDER, *axis]
+    means = series_ops.yearly_mean(series.withColumns(axis), group)
+    means = means.withColumnsRenamed({"mean_units": "units", "drugs": "lines"})
+    packed = series_ops.pack_observed_years(means, ["lines"], group)
+    return fit_trend(fit_ranges(packed, first_years, last_year))
 
 
-def _correlate_in_archive(
-    spark: SparkSession,
-    series_dir: str,
-    left_folder: str,
-    right_folder: str,
-    grain: str,
-    output_dir: str | None,
-) -> DataFrame:
-    other_grain = NATIONAL if grain == STATE else STATE
-    for name in (left_folder, right_folder):
-        if name.endswith(f"_{other_grain}"):
-            raise InvalidArgument(f"{name} cannot be paired as a folder of {grain} series")
-    series = _of_grain(_load(spark, series_dir), grain)
-    left, right = (series.where(F.col("folder") == name) for name in (left_folder, right_folder))
-    return _publish_pairs(left, None if right_folder == left_folder else right, grain, output_dir)
+def _open(
+    lines: DataFrame, output_dir: str | None, result: str, **parsing: object
+) -> tuple[DataFrame, FolderResults]:
+    results = FolderResults(lines, output_dir)
+    return results.set_aside(parse_series_lines(lines, **parsing), result), results
 
 
-def _publish_pairs(
-    left: DataFrame, right: DataFrame | None, grain: str, output_dir: str | None
-) -> DataFrame:
-    folder = f"{claim_output(left.sparkSession, output_dir)}/pairs"
-    keys = [side + key for side in ("left_", "right_") for key in GRAIN_KEYS[grain]]
-    pairs = correlate_by_state(left, right) if grain == STATE else correlate(left, right)
-    delimited.write_csv(pairs.select(*keys, "corr"), folder)
-    ids = {"left_line_id": "left_id", "right_line_id": "right_id"}
-    return pairs.select(*ids, *keys, "corr").withColumnsRenamed(ids)
+def _top_lines(series: DataFrame, k: int) -> DataFrame:
+    """Cut each partition to its ``k`` best distinct lines before any text is shuffled."""
+    in_partition = Window.partitionBy(*BY_FOLDER, "part").orderBy(*largest_first("total", ["line"]))
+    contenders = (
+        series_ops.series_total(series)
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("standing", F.dense_rank().over(in_partition))
+        .where(F.col("standing") <= k)
+    )
+    first = F.min_by(F.struct("line_id", "ndc", "state", "start_year", "units", "total"), "line_id")
+    distinct = contenders.groupBy(*BY_FOLDER, "line").agg(first.alias("first"))
+    distinct = distinct.select(*BY_FOLDER, "line", "first.*")
+    return largest_per_group(distinct, BY_FOLDER, "total", ["line"], k)

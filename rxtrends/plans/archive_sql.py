@@ -67,36 +67,7 @@ NORMALIZE_SERIES = f"""
 """
 
 
-def _line_pairs(left: str, right: str, keys: str) -> str:
-    """Pearson's r of the lines that meet two conditions. Shifting a line keeps it precise."""
-    return f"""
-        WITH shifted AS (
-            SELECT *, units - min(units) OVER line AS value, min(year) OVER line AS first_year,
-                max(year) OVER line AS last_year
-            FROM ({READ_SERIES_FILES}) WINDOW line AS (PARTITION BY line_id)
-        )
-        SELECT a.line_id AS left_id, b.line_id AS right_id, {keys},
-            CASE WHEN max(a.value) > 0 AND max(b.value) > 0 THEN corr(a.value, b.value) END AS corr
-        FROM (FROM shifted WHERE {left}) a
-        JOIN (FROM shifted WHERE {right}) b USING (first_year, last_year, year)
-        GROUP BY ALL
-    """
-
-
-CORRELATE_NATIONAL_SERIES = _line_pairs(
-    "folder = 'opioid_national' AND state IS NULL",
-    "folder = 'opioid_national' AND state IS NULL",
-    "a.ndc AS left_ndc, b.ndc AS right_ndc",
-)
-
-CORRELATE_STATE_SERIES = _line_pairs(
-    "folder = 'opioid_state' AND state IS NOT NULL",
-    "folder = 'nonopioid_state' AND state IS NOT NULL",
-    "a.ndc AS left_ndc, a.state AS left_state, b.ndc AS right_ndc, b.state AS right_state",
-)
-
-
-def _similarity(series: str, keys: str, label: str) -> str:
+def _similarity(series: str, keys: str, label: str, ids: str = "") -> str:
     """The labeled pairs of a folder's normalized series that share an axis."""
     dated = f"""
         SELECT *, {label} AS name, min(year) OVER series AS first_year,
@@ -105,7 +76,7 @@ def _similarity(series: str, keys: str, label: str) -> str:
     """
     return f"""
         WITH shapes AS ({shapes(dated, f"{keys}, name, first_year, last_year", as_shares=True)})
-        SELECT folder, a.name AS source, b.name AS target, {PEARSON} AS corr
+        SELECT folder, {ids} a.name AS source, b.name AS target, {PEARSON} AS corr
         FROM shapes a JOIN shapes b USING (folder, first_year, last_year)
     """
 
@@ -123,20 +94,29 @@ _TOP_SERIES = f"FROM ({READ_SERIES_FILES}) SEMI JOIN ({TOP_SERIES_PER_FOLDER}) U
 _NATIONAL_SERIES = f"FROM ({READ_SERIES_FILES}) WHERE state IS NULL"
 
 STORED_STATE_SIMILARITY = _similarity(_SUMMED_STATES, "folder, state", "state")
-STORED_TOP_SIMILARITY = _similarity(_TOP_SERIES, "folder, line_id", "concat_ws(' ', ndc, state)")
+_IDS = "a.line_id AS left_id, b.line_id AS right_id,"
+STORED_TOP_SIMILARITY = _similarity(
+    _TOP_SERIES, "folder, line_id", "concat_ws(' ', ndc, state, '#' || line_id)", _IDS
+)
 
 STORED_OPPOSING_DRUGS = f"""
-    SELECT folder, source || '-' || target AS pair, corr
-    FROM ({_similarity(_NATIONAL_SERIES, "folder, line_id", "ndc")}) WHERE corr < -0.89
+    SELECT folder, left_id, right_id, source || '-' || target AS pair, corr
+    FROM ({_similarity(_NATIONAL_SERIES, "folder, line_id", "ndc", _IDS)}) WHERE corr < -0.89
 """
 
-_FOLDER_MEANS = f"""
-    SELECT folder, first_year, year, avg(units) AS y
-    FROM ({_NATIONAL_SERIES}), (VALUES (1997), (2007)) starts(first_year)
+_AXIS_MEANS = f"""
+    WITH dated AS (
+        SELECT *, min(year) OVER line AS axis_start, (count(*) OVER line)::INT AS axis_years
+        FROM ({_NATIONAL_SERIES}) WINDOW line AS (PARTITION BY line_id)
+    )
+    SELECT folder, axis_start, axis_years, first_year, year, count(*) AS lines, avg(units) AS y
+    FROM dated, (VALUES (1997), (2007)) starts(first_year)
     WHERE year BETWEEN first_year AND 2017 GROUP BY ALL
 """
+_AXIS_KEYS = "folder, axis_start, axis_years, lines, first_year"
 
 STORED_MEAN_TRENDS = f"""
-    SELECT folder, first_year, n, slope, intercept, r2
-    FROM ({fits(_FOLDER_MEANS, "folder, first_year")})
+    SELECT {_AXIS_KEYS}, n, if(n > 1, slope, NULL) AS slope,
+        if(n > 1, intercept, NULL) AS intercept, r2
+    FROM ({fits(_AXIS_MEANS, _AXIS_KEYS)})
 """

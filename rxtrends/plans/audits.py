@@ -10,17 +10,20 @@ from rxtrends.operators.cleaning import KEPT, clean_reports, keep_valid_years, w
 from rxtrends.operators.frames import compute_once
 from rxtrends.operators.skew import with_group_median
 from rxtrends.plans.inputs import load_catalog, load_clean
-from rxtrends.sources.data_folder import load
+from rxtrends.sources.data_folder import load, record_skipped_lines
 from rxtrends.sources.folders import claim_output
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every raw report by state and year: kept, or dropped for which reason.
 
-    The dropped reports are written unchanged to ``dropped_reports``, each with its outcome.
+    The dropped reports are written unchanged to ``dropped_reports``, each with its outcome. Lines
+    of raw files that are no reports or list entries at all go to ``skipped_lines``.
     """
     reports = with_outcome(load(spark, data_dir, "utilization"))
-    folder = f"{claim_output(spark, output_dir)}/dropped_reports"
+    output = claim_output(spark, output_dir)
+    record_skipped_lines(spark, data_dir, output)
+    folder = f"{output}/dropped_reports"
     reports.where(F.col("outcome") != KEPT).write.mode("overwrite").parquet(folder)
     all_outcomes = F.sum("reports").over(Window.partitionBy("state", "year"))
     return (

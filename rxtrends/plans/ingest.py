@@ -17,7 +17,7 @@ from rxtrends.plans.inputs import load_catalog, load_clean
 from rxtrends.plans.outputs import publish_trends
 from rxtrends.session import run_together
 from rxtrends.sources import folders
-from rxtrends.sources.data_folder import load, load_list_lines, load_population
+from rxtrends.sources.data_folder import input_version, load, load_list_lines, load_population
 from rxtrends.sources.lines import ParsedLines, read_numbered_lines
 from rxtrends.sources.list_files import parse_opioid_lines, parse_product_lines
 from rxtrends.sources.report_files import parse_by_header, parse_by_position
@@ -30,7 +30,7 @@ def read_utilization_by_position(
 ) -> DataFrame:
     """Read report files by column position, repairing the years with swapped columns."""
     parsed = parse_by_position(load(spark, data_dir, "utilization_lines"))
-    return _accept(parsed, folders.claim_output(spark, output_dir), "reports")
+    return _accept(parsed, folders.claim_output(spark, output_dir), "reports_by_position")
 
 
 def read_utilization_by_header(
@@ -38,7 +38,7 @@ def read_utilization_by_header(
 ) -> DataFrame:
     """Read report files by header name, so that each file may have its own column order."""
     parsed = parse_by_header(load(spark, data_dir, "utilization_lines"))
-    return _accept(parsed, folders.claim_output(spark, output_dir), "reports")
+    return _accept(parsed, folders.claim_output(spark, output_dir), "reports_by_header")
 
 
 def read_opioid_list_files(
@@ -46,7 +46,7 @@ def read_opioid_list_files(
 ) -> DataFrame:
     """Read the files of the opioid list, with or without a header, into typed entries."""
     parsed = parse_opioid_lines(load_list_lines(spark, data_dir, OPIOID))
-    return _accept(parsed, folders.claim_output(spark, output_dir), OPIOID)
+    return _accept(parsed, folders.claim_output(spark, output_dir), "opioid_list")
 
 
 def read_product_list_files(
@@ -54,7 +54,7 @@ def read_product_list_files(
 ) -> DataFrame:
     """Read the lists of non-opioid products into entries with full codes and real dates."""
     parsed = parse_product_lines(load_list_lines(spark, data_dir, NONOPIOID))
-    return _accept(parsed, folders.claim_output(spark, output_dir), NONOPIOID)
+    return _accept(parsed, folders.claim_output(spark, output_dir), "product_lists")
 
 
 def trends_from_folders(
@@ -115,20 +115,26 @@ def load_utilization_store(
     data_dir: str,
     output_dir: str | None = None,
     reload_years: Sequence[int] = (2015,),
+    only_years: Sequence[int] = (),
 ) -> DataFrame:
     """Keep the cleaned reports in ``reports``, a folder a year, and summarize each stored year.
 
-    The first run, or one after a stop, loads everything. Then ``reload_years`` are loaded again.
-    Each replaces only its own folder, and only once its new reports are completely written.
+    Everything is loaded unless an earlier run has finished doing so from the same files. Then
+    ``reload_years`` are loaded again. Each replaces only its own folder, and only once its new
+    reports are completely written. ``only_years`` vouches that no other year has changed, and
+    reloads these in place of everything.
     """
-    for year in reload_years:
+    years = sorted({*reload_years, *only_years})
+    for year in years:
         check_positive_int("a year to reload", year)
     raw = load(spark, data_dir, "utilization")
     store = f"{folders.claim_output(spark, output_dir)}/reports"
-    if not folders.is_done(spark, store):
+    version = "-" + input_version(spark, data_dir, "utilization")
+    if not folders.is_done(spark, store, "" if only_years else version):
         _store_years(raw, store, "static")
         folders.mark_done(spark, store)
-    for year in reload_years:
+        folders.mark_done(spark, store, version)
+    for year in years:
         _store_years(raw_reports_of_year(raw, year), store, "dynamic")
     return (
         spark.read.schema(clean_reports(raw).schema)

@@ -1,12 +1,13 @@
 """The last steps that several jobs share: compute a result once, write its files and return it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rxtrends.domain import BY_CLASS, FIRST_YEAR, GRAIN_KEYS, LAST_YEAR
 from rxtrends.operators.catalogs import of_class
+from rxtrends.operators.matrices import matrix_cells, matrix_rows
 from rxtrends.operators.totals import TREND_OF_GRAIN
 from rxtrends.session import checkpoint, run_together
 from rxtrends.sources.delimited import ANNUAL_COLUMNS, write_csv, write_matrices
@@ -35,19 +36,29 @@ def publish_trends(
     return series
 
 
-def publish_similarity(labeled: DataFrame, folder: str, by: Sequence[str] = BY_CLASS) -> DataFrame:
-    """Write each group's labeled ``pairs``, and its ``matrix`` of source by target."""
+def publish_similarity(
+    labeled: DataFrame,
+    folder: str,
+    by: Sequence[str] = BY_CLASS,
+    locate: Callable[[str], str] = str,
+) -> DataFrame:
+    """Write each group's labeled ``pairs``, and its ``matrix`` of source by target.
+
+    ``locate`` turns the names of these two results into paths, unless ``folder`` is one already.
+    """
     labeled = checkpoint(labeled)
+    pairs = labeled.select(*by, "source", "target", "corr")
+    matrices = matrix_rows(matrix_cells(pairs, by), by)
     run_together(
         labeled.sparkSession,
-        partial(write_csv, labeled, f"{folder}/pairs", by),
-        partial(write_matrices, labeled, f"{folder}/matrix", by),
+        partial(write_csv, pairs, locate(f"{folder}/pairs"), by),
+        partial(write_matrices, matrices, locate(f"{folder}/matrix"), by),
     )
     return labeled
 
 
-def publish_opposing(skimmed: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
-    """Write skimmed pairs to ``opposing_pairs``."""
+def publish_opposing(skimmed: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write each skimmed ``pair`` with its ``corr``."""
     skimmed = checkpoint(skimmed)
-    write_csv(skimmed, f"{output}/opposing_pairs", by)
+    write_csv(skimmed.select(*by, "pair", "corr"), folder, by)
     return skimmed

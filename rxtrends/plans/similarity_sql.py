@@ -64,7 +64,7 @@ CROSS_CLASS_CORRELATION = f"""
     FROM shapes a, shapes b WHERE a.drug_class = 'opioid' AND b.drug_class = 'nonopioid'
 """
 
-APPROX_OPPOSING_STATE_SERIES = f"""
+ALL_OPPOSING_STATE_SERIES = f"""
     WITH shapes AS ({_varying(STATE_SERIES, "drug_class, ndc, state")})
     SELECT a.ndc AS opioid_ndc, a.state AS opioid_state,
         b.ndc AS nonopioid_ndc, b.state AS nonopioid_state, {PEARSON} AS corr

@@ -20,7 +20,7 @@ from rxtrends.plans.regression import class_means
 from rxtrends.plans.states import state_growth_ratio
 from rxtrends.session import run_together
 from rxtrends.sources import folders
-from rxtrends.sources.data_folder import input_path
+from rxtrends.sources.data_folder import input_path, record_skipped_lines
 
 _INPUTS = ("utilization", "opioid_catalog", "product_catalog", "state_population")
 
@@ -52,7 +52,11 @@ def full_study_run(
             folders.mark_done(spark, folder, version)
         return spark.read.parquet(folder)
 
-    annual = stored("steps/annual", lambda: totals)
+    def read_totals() -> DataFrame:
+        record_skipped_lines(spark, data_dir, output)
+        return totals
+
+    annual = stored("steps/annual", read_totals)
     national, state = run_together(
         spark,
         partial(stored, "steps/national_series", partial(national_trend, annual)),

@@ -28,7 +28,7 @@ from rxtrends.plans.inputs import load_class_reports, load_series
 from rxtrends.plans.outputs import publish_trends
 from rxtrends.session import checkpoint, run_together
 from rxtrends.sources import delimited
-from rxtrends.sources.data_folder import load
+from rxtrends.sources.data_folder import load, record_skipped_lines
 from rxtrends.sources.folders import claim_output, class_folder
 from rxtrends.sources.series_files import write_series
 
@@ -45,12 +45,14 @@ def drug_trends(
 ) -> DataFrame:
     """The units of every drug of a class in every year, nationally or by state.
 
-    Writes the class's annual totals to ``annual`` and its series to ``<grain>_series``.
+    Writes the class's annual totals to ``annual`` and its series to ``<grain>_series``. Lines of
+    raw files that cannot be read go to ``skipped_lines``.
     """
     check_choice("grain", grain, GRAIN_KEYS)
     check_year_range(first_year, last_year)
     annual = totals.annual_totals(*load_class_reports(spark, data_dir, [drug_class], key_rule))
     output = claim_output(spark, output_dir)
+    record_skipped_lines(spark, data_dir, output)
     series = publish_trends(annual, [drug_class], grain, output, first_year, last_year)
     return unpivot_series(series).drop("drug_class")
 

@@ -1,7 +1,8 @@
 """Keeping stored reports, series and lists up to date.
 
 Each job stores its base in the output folder once. Later runs on the same folder apply only what
-is new, and a run that was stopped goes on where it ended.
+is new, and a run that was stopped goes on where it ended. If the files behind the base have
+changed, it is built anew and all corrections are applied to it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from rxtrends.operators import restatements
 from rxtrends.operators.series import pack_series
 from rxtrends.plans.inputs import load_catalog, load_clean
 from rxtrends.session import checkpoint
-from rxtrends.sources.data_folder import load, load_list_lines
+from rxtrends.sources.data_folder import input_version, load, load_list_lines
 from rxtrends.sources.folders import claim_output
 from rxtrends.sources.keyed_table import KeyedTable, content_label
 from rxtrends.sources.list_files import parse_opioid_lines
@@ -33,7 +34,7 @@ def merge_restatements(
     feed = restatements.valid_messages(load(spark, data_dir, "restatements"))
     latest = restatements.latest_messages(feed)
     ledger = KeyedTable(spark, f"{claim_output(spark, output_dir)}/report_ledger", REPORT_KEY)
-    ledger.create(base)
+    ledger.create(base, input_version(spark, data_dir, "utilization"))
     _apply_messages(ledger, checkpoint(latest))
     return restatements.current_reports(ledger.read())
 
@@ -53,8 +54,9 @@ def refresh_trends_after_restatements(
 
     ledger = KeyedTable(spark, f"{output}/opioid_ledger", REPORT_KEY)
     series = KeyedTable(spark, f"{output}/opioid_series", _DRUG_YEAR)
-    ledger.create(base)
-    series.create(_yearly_units(ledger.read()))
+    version = input_version(spark, data_dir, "utilization", "opioid_catalog")
+    ledger.create(base, version)
+    series.create(_yearly_units(ledger.read_first()), version)
 
     monthly = feed.withColumn("month", utc_month(F.col("received_at")))
     latest = restatements.latest_messages(monthly, by=["month"])
@@ -78,7 +80,8 @@ def merge_catalog_supplement(
     listed = listed.withColumn("ndc", ndc_from_listed_code(F.col("ndc"))).dropna(subset="ndc")
     delivered = parse_opioid_lines(load_list_lines(spark, data_dir, OPIOID)).accepted
     table = KeyedTable(spark, f"{claim_output(spark, output_dir)}/opioid_list", ["ndc"])
-    table.create(_greatest_entries(listed).withColumn("origin", F.lit("kept")))
+    base = _greatest_entries(listed).withColumn("origin", F.lit("kept"))
+    table.create(base, input_version(spark, data_dir, "opioid_catalog"))
 
     supplement = _greatest_entries(delivered, "file_name", "line_no")
     held = table.read_first().select("ndc", F.lit("replaced").alias("origin"))

@@ -8,6 +8,7 @@ opioid list                 opioid_catalog, catalog_lines      ``opioid/``
 product lists               product_catalog, catalog_lines     ``nonopioid/``
 population                  state_population                   ``state_population.csv``
 stored series               series_lines                       the folder itself
+stored correlations         pair_lines                         the folder itself
 corrections                 restatements
 =========================== ================================== ========================
 """
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from rxtrends.arguments import InvalidArgument, check_columns
 from rxtrends.domain import FIRST_YEAR, NONOPIOID, OPIOID
 from rxtrends.operators.series import unpivot_year_columns
-from rxtrends.sources import folders
+from rxtrends.sources import folders, list_files
 from rxtrends.sources.delimited import scan_year_table
-from rxtrends.sources.lines import read_numbered_lines
-from rxtrends.sources.list_files import scan_opioid_catalog, scan_product_catalog
-from rxtrends.sources.report_files import scan_utilization
+from rxtrends.sources.lines import read_numbered_lines, sort_lines, with_outline
+from rxtrends.sources.pair_files import read_pair_lines
+from rxtrends.sources.report_files import scan_utilization, skipped_report_reason
 from rxtrends.sources.schemas import TABLES
 from rxtrends.sources.series_files import read_series_lines
 
@@ -34,10 +35,15 @@ LIST_TABLES = {OPIOID: "opioid_catalog", NONOPIOID: "product_catalog"}
 _RAW_FILES = {
     "utilization": ("reports", scan_utilization),
     "utilization_lines": ("reports", read_numbered_lines),
-    "opioid_catalog": (OPIOID, scan_opioid_catalog),
-    "product_catalog": (NONOPIOID, scan_product_catalog),
+    "opioid_catalog": (OPIOID, list_files.scan_opioid_catalog),
+    "product_catalog": (NONOPIOID, list_files.scan_product_catalog),
     "state_population": ("state_population.csv", partial(scan_year_table, kind="bigint")),
 }
+_SKIP_REASONS = {
+    "utilization": skipped_report_reason,
+    "opioid_catalog": list_files.skipped_opioid_reason,
+    "product_catalog": list_files.skipped_product_reason,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -67,6 +73,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.withColumns(casts) if casts else table
 
 
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest that changes whenever a file of one of the inputs does."""
+    return folders.fingerprint(spark, [input_path(spark, data_dir, name) for name in names])
+
+
+def record_skipped_lines(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Write the lines of raw files that :func:`load` leaves out to ``skipped_lines/<input>``.
+
+    Each has its file, its number and a reason, which may be ``header``. Tables have no such lines.
+    """
+    for name, reason in _SKIP_REASONS.items():
+        raw = _RAW_FILES[name][0]
+        has_table = folders.exists(spark, table_path(data_dir, name))
+        if not has_table and folders.exists(spark, f"{data_dir}/{raw}"):
+            lines = with_outline(read_numbered_lines(spark, f"{data_dir}/{raw}"))
+            sort_lines(lines, reason()).set_aside(f"{output}/skipped_lines/{raw}")
+
+
 def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents as ``state``, ``year`` and ``population``."""
     return unpivot_year_columns(load(spark, data_dir, "state_population"), ["state"], "population")
@@ -88,3 +112,10 @@ def load_series_lines(
     if not folders.exists(spark, table_path(data_dir, "series_lines")):
         return read_series_lines(spark, data_dir, start_year)
     return load(spark, data_dir, "series_lines")
+
+
+def load_pair_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of stored correlations."""
+    if not folders.exists(spark, table_path(data_dir, "pair_lines")):
+        return read_pair_lines(spark, data_dir)
+    return load(spark, data_dir, "pair_lines")

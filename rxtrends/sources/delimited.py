@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from rxtrends.operators.series import unpivot_year_columns, year_columns
 from rxtrends.sources.schemas import to_ddl
@@ -13,56 +13,51 @@ ANNUAL_COLUMNS = {"ndc": "string", "state": "string", "year": "int", "units": "d
 
 # Quotes are doubled rather than escaped, and no text is trimmed.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_UNDEFINED = "NaN"
+UNDEFINED = "NaN"
+BY_FOLDER = ["folder"]
+# Files stay at some tens of megabytes, because a reader cannot split those with quoted line breaks.
+LINES_IN_A_FILE = 2_000_000
 
 
 def write_csv(
     rows: DataFrame, path: str, by: Sequence[str] = (), optional: Sequence[str] = ()
 ) -> None:
-    """Write headerless CSV, with a folder for each value of ``by``.
+    """Write headerless CSV, with a folder for each value of ``by``."""
+    line = csv_line(rows.drop(*by).schema if by else rows.schema, optional)
+    write_lines(rows.select(*by, line.alias("line")), path, by)
+
+
+def csv_line(columns: StructType, optional: Sequence[str] = ()) -> Column:
+    """Some columns as one line of CSV.
 
     Arrays of any length are spread over fields, which Spark's CSV writer cannot do. A null double
     is written NaN, and a null in an ``optional`` column takes no field.
     """
     fields = [
         _as_text(field) if field.name in optional else F.coalesce(_as_text(field), F.lit(""))
-        for field in rows.schema
-        if field.name not in by
+        for field in columns
     ]
-    write_lines(rows.select(*by, F.concat_ws(",", *fields).alias("line")), path, by)
+    return F.concat_ws(",", *fields)
 
 
 def write_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write the one column that is not in ``by`` as it stands."""
-    _replacing(lines, by).text(path)
+    replacing(lines, by).text(path)
 
 
-def write_matrices(labeled: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write each group's labeled pairs as one CSV file of sources by targets, in string order.
+def write_matrices(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write the ``matrix_rows`` of each group as CSV, in parts that follow each other by name.
 
-    One task writes a matrix, so this is for bounded sets such as the states or a top list. The
-    labels stay values, because as column names ``KA`` and ``ka`` would clash.
+    The first part begins with the targets. They stay values, because as column names ``KA`` and
+    ``ka`` would clash.
     """
-    labeled = labeled.repartition(*by)
-    axes = labeled.groupBy(*by).agg(
-        F.sort_array(F.collect_set("target")).alias("axis"), F.min("source").alias("first_source")
-    )
-    rows = (
-        labeled.groupBy(*by, "source", "target")
-        .agg(F.max("corr").alias("corr"))
-        .groupBy(*by, "source")
-        .agg(F.map_from_entries(F.collect_list(F.struct("target", "corr"))).alias("cells"))
-    )
-    cells = _spread(F.transform("axis", lambda target: F.try_element_at("cells", target)))
-    line = F.concat_ws(",", _quoted(F.col("source")), cells)
-    header = F.concat_ws(",", F.lit("source"), F.transform("axis", _quoted))
-    text = F.concat_ws("\n", F.when(F.col("source") == F.col("first_source"), header), line)
-    ordered = rows.join(axes.hint("merge"), list(by)).sortWithinPartitions(*by, "source")
-    write_lines(ordered.select(*by, text), path, by)
+    header = F.concat(F.lit("source,"), F.array_join(F.transform("targets", _quoted), ","))
+    line = F.concat_ws(",", _quoted(F.col("source")), _spread(F.col("corrs")))
+    write_lines(rows.orderBy(*by, "source").select(*by, F.concat_ws("\n", header, line)), path, by)
 
 
 def write_headered_csv(rows: DataFrame, path: str) -> None:
-    _replacing(rows).options(**_DIALECT).csv(path, header=True)
+    replacing(rows).options(**_DIALECT).csv(path, header=True)
 
 
 def write_keyed_tsv(
@@ -70,7 +65,7 @@ def write_keyed_tsv(
 ) -> None:
     """Write lines of keys joined by commas, a tab and a value."""
     keyed = rows.select(*by, F.concat_ws(",", *keys).alias("key"), value)
-    _replacing(keyed, by).options(**_DIALECT).csv(path, sep="\t")
+    replacing(keyed, by).options(**_DIALECT).csv(path, sep="\t")
 
 
 def scan_keyed_tsv(
@@ -119,9 +114,11 @@ def scan_year_columns(
     return unpivot_year_columns(scan_year_table(spark, path, kind), keys, value)
 
 
-def _replacing(rows: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that leaves no group of an earlier run behind, whatever the session prefers."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+def replacing(rows: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces a whole result, or of one kept by input folder only its parts."""
+    scope = "dynamic" if list(by[:1]) == BY_FOLDER else "static"
+    options = {"partitionOverwriteMode": scope, "maxRecordsPerFile": LINES_IN_A_FILE}
+    return rows.write.mode("overwrite").options(**options).partitionBy(*by)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: str | None, **options: object) -> DataFrame:
@@ -134,7 +131,7 @@ def _as_text(field: StructField) -> Column:
         case ArrayType():
             return _spread(value)
         case DoubleType():
-            return F.coalesce(value.cast("string"), F.lit(_UNDEFINED))
+            return F.coalesce(value.cast("string"), F.lit(UNDEFINED))
         case StringType():
             return _quoted(value)
         case _:
@@ -142,7 +139,7 @@ def _as_text(field: StructField) -> Column:
 
 
 def _spread(values: Column) -> Column:
-    return F.array_join(values.cast("array<string>"), ",", _UNDEFINED)
+    return F.array_join(values.cast("array<string>"), ",", UNDEFINED)
 
 
 def _quoted(text: Column) -> Column:

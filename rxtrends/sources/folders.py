@@ -4,6 +4,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument
 from rxtrends.session import shared_folder
@@ -66,15 +67,19 @@ def folder_depth(spark: SparkSession, path: str) -> int:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
-    """A digest of some settings, and of the size, file count and last change of each path."""
-    facts = list(settings)
-    for path in paths:
-        system, location = _locate(spark, path)
-        content, status = system.getContentSummary(location), system.getFileStatus(location)
-        facts += [path, content.getLength(), content.getFileCount(), status.getModificationTime()]
+    """A digest of some settings, and of the name, size and last change of every file."""
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    digests = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
+    facts = [*settings, files.agg(F.sum(digests)).first()[0]]
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.create(location).close()

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxtrends.operators.frames import other_columns
+from rxtrends.operators.frames import other_columns, union_sources
 from rxtrends.sources import folders
 
 # After this many upserts the table is written out whole, which keeps reading it cheap.
 COMPACT_AFTER = 16
 _SNAPSHOT = "snapshot"
+_PARTITION = "year"
 
 
 def content_label(*columns: str) -> Column:
@@ -26,6 +27,9 @@ class KeyedTable:
     An upsert writes only the changed rows. A batch counts once it is marked done, and a label is
     applied only once, so a job that starts again repeats and loses nothing. Batches before the last
     snapshot are not read any more. Keys are never null, and there is one writer at a time.
+
+    If ``year`` is part of the key, a batch has a folder for each year, so that a correction reads
+    only its own years. Such a table needs its ``schema``, unless it learns it from written rows.
     """
 
     def __init__(
@@ -38,19 +42,26 @@ class KeyedTable:
         self._spark = spark
         self._folder = folder
         self._key = list(key)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         names = folders.list_names(spark, folder)
         self._batches = [name for name in names if folders.is_done(spark, f"{folder}/{name}")]
+        bases = [i for i, label in enumerate(self.labels) if label.startswith(f"{_SNAPSHOT}-")]
+        self._batches = self._batches[max(bases, default=0) :]
 
     @property
     def labels(self) -> list[str]:
         """The labels of the finished batches, oldest first."""
         return [batch.partition("-")[2] for batch in self._batches]
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the first rows, unless an earlier run has."""
-        if not self._batches:
-            self._append(rows, _SNAPSHOT)
+    def create(self, rows: DataFrame, version: str) -> None:
+        """Store the first rows, unless an earlier run has from the same version of its input.
+
+        Another version starts the table anew, so that every upsert is applied to it again.
+        """
+        label, self._schema = f"{_SNAPSHOT}-{version}", rows.schema
+        if self.labels[:1] != [label]:
+            self._append(rows, label)
+            self._batches = self._batches[-1:]
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace or add rows, one per key, unless a batch with this label is already stored."""
@@ -76,9 +87,14 @@ class KeyedTable:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a wanted row in all its columns, which must be key columns.
 
-        Only those rows are reconciled across batches, which is cheaper than filtering :meth:`read`.
+        Only the wanted years are read, and only the wanted rows are reconciled across batches.
         """
         versions = self._versions(self._live_batches())
+        if _PARTITION in wanted.columns:
+            years = wanted.agg(F.collect_set(_PARTITION)).first()[0]
+            versions = versions.where(F.col(_PARTITION).isin(years))
+        if wanted.columns == [_PARTITION]:
+            return self._newest(versions)
         return self._newest(versions.join(wanted, wanted.columns, "left_semi"))
 
     def read_first(self) -> DataFrame:
@@ -90,12 +106,13 @@ class KeyedTable:
         return self._scan([self._batches[self.labels.index(label)]])
 
     def _versions(self, batches: list[str]) -> DataFrame:
-        """The rows of some batches with their file's ``path``, which sorts by batch number."""
-        return self._scan(batches).withColumn("path", F.col("_metadata.file_path"))
+        """The rows of some batches with the name of their ``batch``, which sorts by number."""
+        named = (self._scan([batch]).withColumn("batch", F.lit(batch)) for batch in batches)
+        return union_sources(*named)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*other_columns(versions, *self._key, "path"))
-        newest = F.max_by(values, "path").alias("newest")
+        values = F.struct(*other_columns(versions, *self._key, "batch"))
+        newest = F.max_by(values, "batch").alias("newest")
         return versions.groupBy(*self._key).agg(newest).select(*self._key, "newest.*")
 
     def _live_batches(self) -> list[str]:
@@ -104,12 +121,18 @@ class KeyedTable:
 
     def _scan(self, batches: list[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(f"{self._folder}/{batch}" for batch in batches))
+        rows = union_sources(*(reader.parquet(f"{self._folder}/{batch}") for batch in batches))
+        return rows.select(*self._schema.names) if self._schema else rows
 
     def _append(self, rows: DataFrame, label: str) -> None:
         number = int(self._batches[-1].partition("-")[0]) + 1 if self._batches else 0
         batch = f"{number:08d}-{label}"
-        rows.write.mode("overwrite").parquet(f"{self._folder}/{batch}")
+        writer = rows.write
+        if _PARTITION in self._key:
+            # Rebalancing gathers a year's rows into few files, but still splits a large year.
+            writer = rows.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._folder}/{batch}")
         folders.mark_done(self._spark, f"{self._folder}/{batch}")
         self._batches.append(batch)
         self._schema = rows.schema

@@ -1,5 +1,6 @@
 """Text files as numbered lines, and the sorting of lines into accepted and rejected ones."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,10 +11,14 @@ from rxtrends.arguments import InvalidArgument
 from rxtrends.functions.text import csv_fields, csv_outline, outline_field, outline_width
 from rxtrends.operators.frames import compute_once
 from rxtrends.operators.skew import Lookup
-from rxtrends.session import checkpoint
 from rxtrends.sources import folders
 
 LINE_PLACE = ("file_name", "line_no")
+AXIS_FOLDER = r"(?:\A|/)start_year=([0-9]{1,4})(?=/)"
+
+_FILE = r"/?[^/]*+\z"
+_PARTITION_PREFIX = r"[^/=]*+="
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 class ParsedLines(NamedTuple):
@@ -46,10 +51,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """A tree of files as ``file_name``, ``line_no`` from 1, and ``line``.
 
     Large files stay split over tasks and the text is not shuffled: a line's number is its place in
-    its split plus the lines of the splits before. The checkpoint fixes the splits, which depend on
-    the number of executors.
+    its split plus the lines of the splits before.
     """
-    lines = checkpoint(read_text(spark, path).withColumn("id", F.monotonically_increasing_id()))
+    lines = _read_with_ids(spark, path)
     size = F.count("*")
     before = F.sum(size).over(Window.partitionBy("file_name").orderBy("split")) - size
     shifts = lines.groupBy("file_name", "split").agg((before + 1 - F.min("id")).alias("shift"))
@@ -57,18 +61,43 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
+def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A tree of result files as ``line_id``, ``folder``, ``file_name`` and ``line``.
+
+    ``folder`` is the subfolder that holds the file, or for files at the top the last name of path.
+    Of a name such as ``drug_class=opioid`` only the value counts, and a start year does not.
+    """
+    subfolder = F.regexp_replace("file_name", f"{AXIS_FOLDER}|{_FILE}|{_PARTITION_PREFIX}", "")
+    top_name = re.sub(AXIS_FOLDER, "", f"{path}/").rstrip("/").rpartition("/")[2].rpartition("=")[2]
+    folder = F.when(subfolder != "", subfolder).otherwise(top_name).alias("folder")
+    lines = _read_with_ids(spark, path)
+    return lines.select(F.col("id").alias("line_id"), folder, "file_name", "line")
+
+
+def _read_with_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Add an ``id`` that rises within each split, and is the same in every scan of the files.
+
+    Spark sizes splits by the executors present. Pinning that number for the session keeps the ids
+    stable when executors come and go, without storing a copy of the text.
+    """
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return read_text(spark, path).withColumn("id", F.monotonically_increasing_id())
+
+
 def with_outline(lines: DataFrame) -> DataFrame:
     """Add the ``outline`` of each CSV line, in which :func:`csv_fault` looks for faults."""
     return compute_once(lines, outline=csv_outline(F.col("line")))
 
 
-def csv_fault(width: Column | int) -> Column:
+def csv_fault(width: Column | int, or_more: bool = False) -> Column:
     """Why a line is not CSV of the given width. Callers add their own reasons with ``when``."""
     outline = F.col("outline")
+    found = outline_width(outline)
     return (
         F.when(F.col("line") == "", "empty_line")
         .when(outline.contains('"'), "bad_quotes")
-        .when(outline_width(outline) != width, "wrong_field_count")
+        .when(found < width if or_more else found != width, "wrong_field_count")
     )
 
 

@@ -6,7 +6,7 @@ and type its entries, and account for every other line.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.functions import text
@@ -37,13 +37,14 @@ _PRODUCT_DATES = ("start_marketing_date", "end_marketing_date")
 
 def scan_opioid_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a folder of opioid lists."""
-    return _with_numbers(_scan(spark, path, OPIOID_COLUMNS, "ndc")).drop("file_name")
+    entries = _scan(spark, path, OPIOID_COLUMNS, skipped_opioid_reason())
+    return _with_numbers(entries).drop("file_name")
 
 
 def scan_product_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a folder of product lists as text. A list is named after its file."""
     list_name = F.substring_index(F.substring_index("file_name", "/", -1), ".", 1)
-    entries = _scan(spark, path, PRODUCT_COLUMNS, "ndc_package_code")
+    entries = _scan(spark, path, PRODUCT_COLUMNS, skipped_product_reason())
     return entries.withColumn("list_name", list_name).drop("file_name")
 
 
@@ -72,9 +73,21 @@ def parse_product_lines(lines: DataFrame) -> ParsedLines:
     return ParsedLines(entries, rejected)
 
 
-def _scan(spark: SparkSession, path: str, columns: Sequence[str], code: str) -> DataFrame:
-    is_header = F.lower(outlined(columns, code)).startswith("ndc")
-    reason = csv_fault(len(columns)).when(is_header, "header")
+def skipped_opioid_reason() -> Column:
+    return _skip_reason(OPIOID_COLUMNS, "ndc")
+
+
+def skipped_product_reason() -> Column:
+    return _skip_reason(PRODUCT_COLUMNS, "ndc_package_code")
+
+
+def _skip_reason(columns: Sequence[str], code: str) -> Column:
+    """Why a scan leaves an outlined line out. Further fields do not unlist a drug."""
+    is_header = F.lower(text.without_byte_order_mark(outlined(columns, code))).startswith("ndc")
+    return csv_fault(len(columns), or_more=True).when(is_header, "header")
+
+
+def _scan(spark: SparkSession, path: str, columns: Sequence[str], reason: Column) -> DataFrame:
     lines = with_outline(read_text(spark, path)).where(reason.isNull())
     return split_fields(lines, columns, ["file_name"])
 

@@ -38,12 +38,16 @@ def scan_utilization_named(spark: SparkSession, path: str) -> DataFrame:
 def to_raw_reports(lines: DataFrame) -> DataFrame:
     """Split each ``line`` into 20 text columns by position, not yet repaired. Works on streams.
 
-    Headers and lines that aren't CSV of 20 fields are skipped. :func:`parse_by_position` accounts
-    for those lines, but needs their numbers.
+    Lines with a :func:`skipped_report_reason` are left out; ``skipped_lines`` accounts for them.
     """
+    usable = with_outline(lines).where(skipped_report_reason().isNull())
+    return split_fields(usable, REPORT_COLUMNS)
+
+
+def skipped_report_reason() -> Column:
+    """Why an outlined line is no raw report: it is a header, or not CSV of 20 fields."""
     is_header = F.lower(outlined(REPORT_COLUMNS, "state")) == REPORT_HEADERS["state"].lower()
-    reason = csv_fault(len(REPORT_COLUMNS)).when(is_header, "header")
-    return split_fields(with_outline(lines).where(reason.isNull()), REPORT_COLUMNS)
+    return csv_fault(len(REPORT_COLUMNS)).when(is_header, "header")
 
 
 def parse_by_position(lines: DataFrame) -> ParsedLines:
@@ -61,31 +65,31 @@ def parse_by_header(lines: DataFrame, columns: Sequence[str] = NAMED_COLUMNS) ->
     """
     layouts = Lookup(_layouts(lines.where(F.col("line_no") == 1), columns), ["file_name"])
     body = with_outline(layouts.join(lines.where(F.col("line_no") != 1), "left"))
-    width, year = F.col("width"), text.outline_field(F.col("outline"), F.col("positions.year"))
+    width, year = F.col("width"), text.outline_field(F.col("outline"), F.col("year_at"))
     reason = F.when(width.isNull(), "bad_header").otherwise(_fault(width, year))
     accepted, rejected = sort_lines(body, reason)
 
-    positions = [F.col(f"positions.{name}") for name in columns]
+    positions = [f"{name}_at" for name in columns]
     last_needed = layouts.table.agg(F.max(F.greatest(*positions))).first()[0] or 1
     fields = [f"field_{index}" for index in range(last_needed)]
-    reports = split_fields(accepted, fields, [*LINE_PLACE, "positions"]).select(
+    reports = split_fields(accepted, fields, [*LINE_PLACE, *positions]).select(
         *LINE_PLACE, *(F.elt(at, *fields).alias(name) for name, at in zip(columns, positions))
     )
     return ParsedLines(_typed(reports), rejected)
 
 
 def _layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each usable file's ``width``, and the ``positions`` of the columns from 1."""
+    """Each usable file's ``width``, and the position of each column from 1 as ``<name>_at``."""
     header = text.ascii_lower(text.without_byte_order_mark(F.col("line")))
     outline, names = F.col("outline"), F.split("outline", ",")
     positions = [
-        F.array_position(names, REPORT_HEADERS[name].lower()).cast("int").alias(name)
+        F.array_position(names, REPORT_HEADERS[name].lower()).cast("int").alias(f"{name}_at")
         for name in columns
     ]
     return (
         with_outline(headers.withColumn("line", header))
         .where(~outline.contains('"') & (F.least(*positions) > 0))
-        .select("file_name", F.size(names).alias("width"), F.struct(*positions).alias("positions"))
+        .select("file_name", F.size(names).alias("width"), *positions)
     )
 
 

@@ -62,6 +62,9 @@ TABLES = {
         "start_year": "int",
         "line": "string",
     },
+    "pair_lines": {
+        "line_id": "bigint", "folder": "string", "file_name": "string", "line": "string"
+    },
     "state_population": {"state": "string"},
     "restatements": {
         "restatement_id": "bigint",

@@ -9,36 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtrends.domain import FIRST_YEAR
+from rxtrends.domain import FIRST_YEAR, NATIONAL, STATE
 from rxtrends.functions.text import NUMBER, is_finite, is_number, matches
 from rxtrends.operators.frames import compute_once, other_columns
 from rxtrends.operators.ranking import sort_by_key
-from rxtrends.session import checkpoint
-from rxtrends.sources.delimited import write_csv
-from rxtrends.sources.lines import ParsedLines, read_text, sort_lines
+from rxtrends.sources.delimited import UNDEFINED, write_csv
+from rxtrends.sources.lines import AXIS_FOLDER, ParsedLines, read_archive_lines, sort_lines
 
 _PLACE = ("line_id", "folder")
-_AXIS_FOLDER = r"(?:\A|/)start_year=([0-9]{1,4})(?=/)"
-_FILE = r"/?[^/]*+\z"
-_PARTITION_PREFIX = r"[^/=]*+="
 
 
 def read_series_lines(spark: SparkSession, path: str, start_year: int = FIRST_YEAR) -> DataFrame:
-    """A tree of series files as ``line_id``, ``folder``, ``start_year`` and ``line``.
-
-    ``folder`` is the subfolder that holds the file, or for files at the top the last name of path.
-    """
-    stated_year = F.regexp_extract("file_name", _AXIS_FOLDER, 1).try_cast("int")
-    subfolder = F.regexp_replace("file_name", f"{_AXIS_FOLDER}|{_FILE}|{_PARTITION_PREFIX}", "")
-    top_name = path.rstrip("/").rpartition("/")[2]
-    lines = read_text(spark, path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.when(subfolder != "", subfolder).otherwise(top_name).alias("folder"),
-        F.coalesce(stated_year, F.lit(start_year)).alias("start_year"),
-        "line",
-    )
-    # The ids depend on how the files are split, which may differ from one scan to the next.
-    return checkpoint(lines)
+    """A tree of series files as ``line_id``, ``folder``, ``start_year`` and ``line``."""
+    stated_year = F.regexp_extract("file_name", AXIS_FOLDER, 1).try_cast("int")
+    year = F.coalesce(stated_year, F.lit(start_year)).alias("start_year")
+    return read_archive_lines(spark, path).select(*_PLACE, year, "line")
 
 
 def scan_series(spark: SparkSession, path: str, start_year: int = FIRST_YEAR) -> DataFrame:
@@ -46,19 +31,29 @@ def scan_series(spark: SparkSession, path: str, start_year: int = FIRST_YEAR) ->
     return parse_series_lines(read_series_lines(spark, path, start_year)).accepted
 
 
-def parse_series_lines(lines: DataFrame, keep_line: bool = False) -> ParsedLines:
+def parse_series_lines(
+    lines: DataFrame,
+    keep_line: bool = False,
+    grain: str | None = None,
+    keep_undefined: bool = False,
+) -> ParsedLines:
     """Series of any length, keyed by ``line_id``, ``folder``, ``ndc`` and ``state``.
 
     The second field is the state unless it is a number. Trailing commas are ignored. With
-    ``keep_line`` each series also has its unchanged ``line``.
+    ``keep_line`` each series also has its unchanged ``line``. With a ``grain``, lines of the other
+    are rejected. With ``keep_undefined``, a line of nothing but NaN is a series of nulls.
     """
     body = F.expr("trim(TRAILING ',' FROM line)")
     ndc, second, rest = (F.get(F.split(body, ",", 3), index) for index in range(3))
-    values = F.when(is_number(second), F.concat_ws(",", second, rest)).otherwise(rest)
-    split = compute_once(lines, ndc=ndc, state=F.when(~is_number(second), second), values=values)
+    is_value = is_number(second) | (second == UNDEFINED) if keep_undefined else is_number(second)
+    values = F.when(is_value, F.concat_ws(",", second, rest)).otherwise(rest)
+    split = compute_once(lines, ndc=ndc, state=F.when(~is_value, second), values=values)
 
     all_numbers = matches(F.col("values"), f"{NUMBER}(?:,{NUMBER})*+")
     units = F.when(all_numbers, F.split("values", ",").try_cast("array<double>"))
+    if keep_undefined:
+        nulls = F.array_repeat(F.lit(None).cast("double"), F.size(F.split("values", ",")))
+        units = units.when(matches(F.col("values"), f"{UNDEFINED}(?:,{UNDEFINED})*+"), nulls)
     finite = is_finite(F.array_min("units")) & is_finite(F.array_max("units"))
     reason = (
         F.when(F.col("ndc") == "", "no_key")
@@ -66,6 +61,10 @@ def parse_series_lines(lines: DataFrame, keep_line: bool = False) -> ParsedLines
         .when(F.col("values").isNull(), "no_values")
         .when(F.col("units").isNull() | ~finite, "bad_value")
     )
+    if grain == NATIONAL:
+        reason = reason.when(F.col("state").isNotNull(), "has_state")
+    elif grain == STATE:
+        reason = reason.when(F.col("state").isNull(), "no_state")
     accepted, rejected = sort_lines(compute_once(split, units=units), reason, _PLACE)
     columns = [*_PLACE, *(["line"] if keep_line else []), "ndc", "state", "start_year", "units"]
     return ParsedLines(accepted.select(*columns), rejected)

@@ -58,9 +58,7 @@ def stream_top_drugs(
     ranking = KeyedTable(spark, f"{folder}/ranking", ["year", "rank"], _RANKING)
 
     def publish(table: KeyedTable, label: str) -> None:
-        # These are at most the years of the study.
-        years = F.broadcast(table.read_batch(label).select("year").distinct())
-        touched = table.read().join(years, "year", "left_semi")
+        touched = table.read_matching(table.read_batch(label).select("year"))
         top = largest_per_group(touched, ["year"], "units", ["ndc"], k)
         ranking.upsert(top.select("year", "rank", "ndc", "units"), label)
 

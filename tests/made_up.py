@@ -132,12 +132,13 @@ def odd_tables() -> dict[str, list[dict]]:
     reports = _random_reports(chance, 1500) + _special_reports()
     return {
         "utilization": reports + reports[:40],
-        "utilization_lines": _numbered(odd_report_files()),
+        "utilization_lines": numbered(odd_report_files()),
         "restatements": _restatements(chance, reports),
         "opioid_catalog": _opioid_catalog(),
         "product_catalog": _product_catalog(),
-        "catalog_lines": _numbered(odd_list_files()),
+        "catalog_lines": numbered(odd_list_files()),
         "series_lines": _series_lines(chance),
+        "pair_lines": _pair_lines(random.Random(11)),
         "state_population": _population(chance),
     }
 
@@ -346,6 +347,17 @@ def _series_lines(chance: random.Random) -> list[dict]:
     return [dict(zip(TYPES["series_lines"], (100 - i, *line))) for i, line in enumerate(lines)]
 
 
+def _pair_lines(chance: random.Random) -> list[dict]:
+    keys = ["9", "10", "09", "KA", "ka", "É", "9 KA", '"', "", "9,KA", "10,KA", "9,ka"]
+    values = ["-0.9", "-.90", " -9E-1 ", "-0.89", "-1.5", "0", "-0.0", "NaN", "n/a", "", "1e999"]
+    lines = []
+    for number in range(500):
+        fields = [*chance.choices(keys, k=2), chance.choice(values)]
+        line = ",".join(fields) + "\t" * chance.randrange(3)
+        lines.append((number, f"study_{number % 3}", f"part-{number % 2}", line))
+    return [dict(zip(TYPES["pair_lines"], line)) for line in [*lines, (500, "bad", "part-0", "")]]
+
+
 def _population(chance: random.Random) -> list[dict]:
     rows = [
         {"state": state} | {f"y{year}": chance.randint(1000, 2000) for year in YEARS}
@@ -356,7 +368,7 @@ def _population(chance: random.Random) -> list[dict]:
     return rows
 
 
-def _numbered(files: dict[str, list[str]]) -> list[dict]:
+def numbered(files: dict[str, list[str]]) -> list[dict]:
     return [
         {"file_name": name, "line_no": number, "line": line}
         for name, lines in files.items()

@@ -2,11 +2,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import InvalidArgument
 from rxtrends.operators import correlation
 from rxtrends.operators.correlation import correlate
+from rxtrends.operators.matrices import correlation_matrix
 from tests.comparison import rows_of
 
 _LABELED = "source string, target string, corr double"
@@ -68,14 +70,13 @@ def test_skimming_is_strict(table):
     assert rows_of(correlation.skim_pairs(labeled)) == [("a-c", -0.8901)]
 
 
-def test_matrix_axes_are_in_string_order_and_bounded(table, monkeypatch):
+def test_matrix_axes_are_in_string_order_and_conflicts_are_refused(table):
     labeled = table(_LABELED, [("9", "9", 1), ("9", "10", 0.5), ("10", "9", 0.5)])
-    matrix = correlation.correlation_matrix(labeled)
+    matrix = correlation_matrix(labeled.union(labeled))
     assert [matrix.columns, *map(list, matrix.collect())] == [
         ["source", "10", "9"],
         ["10", None, 0.5],
         ["9", 0.5, 1],
     ]
-    monkeypatch.setattr(correlation, "MOST_MATRIX_COLUMNS", 1)
-    with pytest.raises(InvalidArgument):
-        correlation.correlation_matrix(labeled)
+    with pytest.raises(SparkRuntimeException, match="conflicting values for 9 10"):
+        correlation_matrix(labeled.union(table(_LABELED, [("9", "10", 0.6)]))).collect()

@@ -7,7 +7,9 @@ import pytest
 
 from rxtrends.arguments import InvalidArgument
 from rxtrends.plans import archive, audits, ingest, similarity, states, stored_pairs, trends
+from rxtrends.plans.stored_correlation import correlate_series_folders, correlate_state_series
 from rxtrends.sources import delimited
+from rxtrends.sources.data_folder import load
 from rxtrends.sources.lines import read_numbered_lines
 from rxtrends.sources.report_files import scan_utilization_named
 from rxtrends.sources.schemas import REPORT_COLUMNS
@@ -67,7 +69,7 @@ def test_a_tree_of_files_reads_like_a_table_of_lines(spark, odd_dir, tmp_path, j
 
 def test_every_report_line_is_accepted_or_set_aside_with_a_reason(spark, odd_dir, tmp_path):
     accepted = ingest.read_utilization_by_header(spark, odd_dir, str(tmp_path))
-    rejected = spark.read.parquet(f"{tmp_path}/rejected/reports")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected/reports_by_header")
     lines = spark.read.parquet(f"{odd_dir}/utilization_lines.parquet").where("line_no > 1")
     place = "file_name", "line_no"
     assert sorted(rows_of(accepted, *place) + rows_of(rejected, *place)) == rows_of(lines, *place)
@@ -90,6 +92,25 @@ def test_jobs_run_on_a_folder_of_raw_files(spark, raw_dir):
     assert rows_of(states.state_growth_ratio(spark, raw_dir)) == [("CO", 100, 500, 20, 20, 495)]
 
 
+def test_every_line_of_a_raw_folder_is_read_or_recorded(spark, raw_dir, tmp_path):
+    write_files(tmp_path / "raw", {"opioid/more.csv": ["NDC,a,b,c", "8,Beta,5,1,note", "9,Ga"]})
+    audits.cleaning_audit(spark, raw_dir, f"{tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/skipped_lines/*").drop("line")) == [
+        ("2000.csv", 1, "header"),
+        ("beta.csv", 1, "header"),
+        ("late/2015.csv", 1, "header"),
+        ("late/2015.csv", 3, "wrong_field_count"),
+        ("more.csv", 1, "header"),
+        ("more.csv", 3, "wrong_field_count"),
+    ]
+    read = [
+        load(spark, raw_dir, name) for name in ("utilization", "opioid_catalog", "product_catalog")
+    ]
+    lines = sum(len(path.read_text().splitlines()) for path in tmp_path.glob("raw/*/**/*.csv"))
+    assert sum(rows.count() for rows in read) + 6 == lines
+    assert rows_of(read[1], "ndc") == [("7",), ("8",)]
+
+
 def test_a_stream_takes_in_csv_files_whatever_their_date(spark, raw_dir, tmp_path):
     stream_annual_totals(spark, raw_dir, f"{tmp_path}/out")
     late = {"reports/old/2000.csv": report_file([report("00000000007", "CO", 2000, 11)])}
@@ -150,10 +171,10 @@ def test_series_jobs_chain_through_their_folders(spark, tmp_path):
         "NY,75.0,25.0,0.0",
     ]
 
-    archive.correlate_series_folders(spark, shares, shares, out)
+    correlate_series_folders(spark, shares, shares, out)
     skimmed = stored_pairs.skim_pair_files(spark, f"{out}/pairs", out)
     assert dict(rows_of(skimmed)) == pytest.approx({"CO-NY": -0.9971765, "NY-CO": -0.9971765})
-    assert len(read_lines(f"{out}/opposing_pairs")) == 2
+    assert len(read_lines(f"{out}/skimmed_pairs")) == 2
 
 
 def test_national_lines_are_written_without_a_state_or_a_trailing_comma(spark, tmp_path):
@@ -177,20 +198,20 @@ def test_invalid_series_lines_are_set_aside_with_a_reason(spark, tmp_path):
 def test_national_and_state_folders_are_not_paired(spark, small_dir, tmp_path):
     write_files(tmp_path, {"a/part-0": ["1,2,3"], "b/part-0": ["1,CO,2,3"]})
     with pytest.raises(InvalidArgument):
-        archive.correlate_series_folders(spark, f"{tmp_path}/a", f"{tmp_path}/b", f"{tmp_path}/out")
+        correlate_series_folders(spark, f"{tmp_path}/a", f"{tmp_path}/b", f"{tmp_path}/out")
     with pytest.raises(InvalidArgument):
-        archive.correlate_state_series(spark, small_dir, f"{tmp_path}/out", "opioid_national")
+        correlate_state_series(spark, small_dir, f"{tmp_path}/out", "opioid_national")
     assert not (tmp_path / "out").exists()
 
 
 def test_pair_files_are_labeled_and_laid_out(spark, tmp_path):
     files = {
         "part-0": ["01,KA,01,ka,0.5\t", "01,KA,01,KA,1.0\t"],
-        "more/part-1": ["01,ka,01,KA,NaN"],
+        "part-1": ["01,ka,01,KA,NaN"],
     }
     source, out = write_files(tmp_path / "in", files), str(tmp_path / "out")
     labeled = stored_pairs.label_pair_files(spark, source, out)
-    assert rows_of(labeled) == [
+    assert rows_of(labeled.drop("folder")) == [
         ("01 KA", "01 KA", 1),
         ("01 KA", "01 ka", 0.5),
         ("01 ka", "01 KA", None),
@@ -212,6 +233,12 @@ def test_similarity_writes_pairs_and_a_square_matrix_per_class(spark, small_dir,
     assert cells == expected
 
 
+def test_files_that_cannot_be_split_stay_small(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "LINES_IN_A_FILE", 500)
+    assert trends.annual_totals(spark, small_dir, str(tmp_path)).count() > 2_000
+    assert max(len(path.read_text().splitlines()) for path in tmp_path.rglob("part-*")) == 500
+
+
 def test_odd_keys_and_doubles_survive_the_text_formats(spark, table, tmp_path):
     odd_states = ["", " A ", 'a,"b"', "line\nbreak", "tab\t", "back\\", "#"]
     annual = table(

@@ -20,6 +20,7 @@ SQL = {name: sql for name in JOBS if (sql := _sql_of(name))}
 # Models and sketches have no exact result, and the rest take other folders than a data folder.
 TESTED_WITHOUT_SQL = {
     "approx_distinct_drugs",
+    "approx_opposing_state_series",
     "approx_units_quantiles",
     "drug_state_year_effects",
     "estimate_suppressed_units",
@@ -29,10 +30,7 @@ TESTED_WITHOUT_SQL = {
     "unlisted_opioid_scores",
     "correlate_series_folders",
     "drug_trends",
-    "label_pair_files",
-    "pivot_pair_files",
     "read_pair_folders",
-    "skim_pair_files",
     "trends_from_annual_files",
     "trends_from_folders",
     "year_table_regression",

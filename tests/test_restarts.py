@@ -1,5 +1,8 @@
 """Jobs that keep stored state end with the same rows when stopped, repeated or fed in parts."""
 
+import os
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,8 +10,8 @@ from rxtrends.plans import ingest, ingest_sql, study, study_sql, updates, update
 from rxtrends.sources import folders, keyed_table
 from rxtrends.sources.keyed_table import KeyedTable
 from rxtrends.streaming import corrections, corrections_sql, reports, reports_sql
-from tests import made_up
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests import made_up, test_worked_examples
+from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
 
 
 class Stopped(Exception):
@@ -80,6 +83,61 @@ def test_batch_jobs_resume_and_repeat(spark, odd_dir, tmp_path, stop_at, job, sq
         assert_same_rows(job(spark, odd_dir, str(tmp_path)).toArrow(), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (updates.merge_restatements, updates_sql.MERGE_RESTATEMENTS),
+        (updates.merge_catalog_supplement, updates_sql.MERGE_CATALOG_SUPPLEMENT),
+        (updates.refresh_trends_after_restatements, updates_sql.REFRESH_TRENDS_AFTER_RESTATEMENTS),
+        (ingest.load_utilization_store, ingest_sql.LOAD_UTILIZATION_STORE),
+    ],
+    ids=["restatements", "supplement", "refresh", "store"],
+)
+def test_stores_are_rebuilt_when_their_base_changes(spark, tmp_path, job, sql):
+    data_dir = made_up.write_tables(tmp_path / "data", made_up.odd_tables())
+    before = job(spark, data_dir, f"{tmp_path}/out").count()
+    more = {
+        "utilization": [made_up.report("00000000042", "AA", year, 5) for year in (1980, 2003)],
+        "opioid_catalog": [{"ndc": "42"}],
+    }
+    after = job(spark, made_up.write_tables(tmp_path / "data", more), f"{tmp_path}/out").toArrow()
+    assert len(after) > before
+    assert_same_rows(after, run_sql(sql, data_dir))
+
+
+def test_a_correction_of_equal_size_deep_in_a_tree_changes_the_version(spark, tmp_path):
+    def version(line: str, time: int) -> str:
+        made_up.write_files(tmp_path, {"deep/down/a.csv": [line]})
+        os.utime(tmp_path / "deep/down/a.csv", (time, time))
+        return folders.fingerprint(spark, [str(tmp_path)])
+
+    assert version("1", 10**9) == version("1", 10**9) != version("2", 10**9 + 1)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        updates.merge_restatements,
+        updates.refresh_trends_after_restatements,
+        reports.stream_top_drugs,
+    ],
+)
+def test_an_update_reads_only_the_years_that_it_touches(spark, tmp_path, monkeypatch, job):
+    plans, read_matching = [], KeyedTable.read_matching
+
+    def watched(table, wanted):
+        rows = read_matching(table, wanted)
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read_matching", watched)
+    job(spark, made_up.write_tables(tmp_path, test_worked_examples.TABLES))
+    assert plans
+    for plan in plans:
+        pruned = re.findall(r"PartitionFilters: \[.*year#\d+ (?:IN|=)", plan)
+        assert len(pruned) == plan.count("ReadSchema") > 0
+
+
 def test_refresh_takes_in_further_messages_of_months_already_applied(spark, tmp_path):
     tables = made_up.odd_tables()
     messages = [row for row in tables["restatements"] if row["received_at"].month < 9]
@@ -98,6 +156,16 @@ def test_reloading_a_year_leaves_the_other_years_untouched(spark, odd_dir, tmp_p
     assert {path.parent.name for path in before ^ _part_files(tmp_path)} == {"year=2003"}
 
 
+def test_a_change_that_is_vouched_to_lie_in_one_year_reloads_only_that(spark, tmp_path):
+    data_dir, out = made_up.write_tables(tmp_path / "data", made_up.odd_tables()), tmp_path / "out"
+    ingest.load_utilization_store(spark, data_dir, str(out), reload_years=[])
+    before = _part_files(out)
+    made_up.write_tables(tmp_path / "data", {"utilization": [made_up.report("7", "AA", 2003, 5)]})
+    years = ingest.load_utilization_store(spark, data_dir, str(out), [], only_years=[2003])
+    assert {path.parent.name for path in before ^ _part_files(out)} == {"year=2003"}
+    assert_same_rows(years.toArrow(), run_sql(ingest_sql.LOAD_UTILIZATION_STORE, data_dir))
+
+
 def test_the_study_redoes_only_unfinished_results_until_its_input_changes(spark, tmp_path, stop_at):
     data_dir, out = made_up.write_tables(tmp_path / "data", made_up.odd_tables()), tmp_path / "out"
     stop_at("top_state_trends")

@@ -8,10 +8,11 @@ import pytest
 from rxtrends import cli
 from rxtrends.arguments import InvalidArgument
 from rxtrends.operators.ranking import top_k
-from rxtrends.plans import archive, regression, states
+from rxtrends.plans import archive, regression, similarity, states, stored_correlation
 from rxtrends.plans.inputs import load_series
 from rxtrends.session import shared_folder
 from rxtrends.sources.folders import claim_output
+from rxtrends.sources.series_files import parse_series_lines, read_series_lines
 from tests.comparison import plan_of, read_lines
 
 
@@ -63,9 +64,23 @@ def test_top_k_cuts_partitions_before_the_shuffle(spark, small_dir):
 
 
 def test_all_pairs_are_an_equi_join(spark, small_dir):
-    plan = plan_of(archive.correlate_state_series(spark, small_dir))
+    plan = plan_of(stored_correlation.correlate_state_series(spark, small_dir))
     assert "SortMergeJoin" in plan and not re.search("Cartesian|NestedLoop|Python", plan)
 
 
+def test_stored_lines_are_cut_to_the_best_straight_from_their_files(spark, tmp_path):
+    (tmp_path / "part-0").write_text("1,2,3\n")
+    series = parse_series_lines(read_series_lines(spark, str(tmp_path)), keep_line=True).accepted
+    steps = plan_of(archive._top_lines(series, 10)).partition("\n\n")[2]
+    assert "Scan text" in steps and "ExistingRDD" not in steps
+    assert re.search(r"dense_rank\(.*, 10, Partial", steps).start() < steps.index("Exchange")
+
+
+def test_state_sums_take_one_shuffle_by_class_and_state(spark, small_dir):
+    plan = plan_of(similarity._state_sums(spark, small_dir))
+    [keys] = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert "ndc" not in keys
+
+
 def test_a_single_year_is_selected_at_the_scan(spark, small_dir):
     assert "EqualTo(year,2015)" in plan_of(states.state_totals_captioned(spark, small_dir))

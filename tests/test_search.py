@@ -1,11 +1,12 @@
-"""The searches against brute force, both on small input and in the way they treat large input."""
+"""The searches against brute force, with cells and tiles of the usual size and of a small one."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rxtrends.operators import components, kernels, search, shape_index
-from tests.comparison import rows_of
+from rxtrends.operators import components, hashed_search, kernels, search, shape_index
+from rxtrends.plans import similarity, similarity_sql
+from tests.comparison import rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +26,9 @@ def true_corr(values) -> np.ndarray:
         return np.corrcoef(values)
 
 
-@pytest.fixture(params=["undivided", "divided"])
+@pytest.fixture(params=["usual", "small"])
 def series(request, monkeypatch, series_of, values):
-    if request.param == "divided":
-        monkeypatch.setattr(shape_index, "DIVIDE_ABOVE_PAIRS", 0)
+    if request.param == "small":
         monkeypatch.setattr(shape_index, "CELL_ROWS", 20)
         monkeypatch.setattr(shape_index, "SEARCH_BLOCK_ROWS", 25)
     return series_of({f"{n:03d}": row for n, row in enumerate(values)})
@@ -67,6 +67,46 @@ def test_groups_are_the_connected_components(series, true_corr):
     assert rows_of(search.comoving_groups(series, 0.98)) == expected
 
 
+def test_even_a_small_search_tries_few_of_its_pairs(series_of, values, monkeypatch):
+    tried, cut_into_tiles = [], shape_index.cut_into_tiles
+
+    def counting(left, right, by, block_rows):
+        tried.append(left.join(right, by).count())
+        return cut_into_tiles(left, right, by, block_rows)
+
+    monkeypatch.setattr(shape_index, "cut_into_tiles", counting)
+    search.opposing_pairs(series_of({str(n): row for n, row in enumerate(values)}))
+    assert 0 < sum(tried) < 0.2 * len(values) ** 2
+
+
+@pytest.mark.parametrize("below", [-0.89, 0.2])
+def test_projections_find_nearly_all_opposing_pairs_and_no_others(
+    series_of, values, true_corr, below
+):
+    series = series_of({str(n): row for n, row in enumerate(values)})
+    rows = hashed_search.likely_opposing_pairs(series, series, below).collect()
+    found = {(int(a), int(b)): corr for a, b, corr in rows}
+    assert len(rows) == len(found) >= 0.95 * (true_corr < below).sum()
+    assert found == pytest.approx({pair: min(true_corr[pair], below) for pair in found}, abs=1e-12)
+
+
+def test_projections_need_less_than_quadratic_work():
+    def work(rows: int) -> float:
+        tables, planes = hashed_search.plan_tables(rows, rows, -0.89, hashed_search.MISS_CHANCE)
+        return tables * (rows + rows**2 / 2**planes)
+
+    assert work(10**8) / work(10**4) < (10**4) ** 1.3
+
+
+def test_opposing_state_series_are_nearly_all_found(spark, large_dir, odd_dir, empty_dir):
+    for data_dir in (large_dir, odd_dir, empty_dir):
+        all_rows = run_sql(similarity_sql.ALL_OPPOSING_STATE_SERIES, data_dir).to_pylist()
+        truth = {tuple(row.values())[:4]: row["corr"] for row in all_rows}
+        rows = similarity.approx_opposing_state_series(spark, data_dir).collect()
+        assert len(set(rows)) == len(rows) >= 0.9 * len(truth)
+        assert [row.corr for row in rows] == pytest.approx([truth[row[:4]] for row in rows])
+
+
 def test_thresholds_are_decided_in_double_precision(series_of, values, true_corr):
     series, corr = series_of({"a": values[4], "b": values[5]}), true_corr[4, 5]
     for margin, pairs, groups in ((1e-11, 2, ["a", "b"]), (-1e-11, 0, ["a", "a"])):
@@ -76,7 +116,6 @@ def test_thresholds_are_decided_in_double_precision(series_of, values, true_corr
 
 
 def test_an_index_of_nothing_but_copies_still_finds_all_pairs(series_of, monkeypatch):
-    monkeypatch.setattr(shape_index, "DIVIDE_ABOVE_PAIRS", 0)
     monkeypatch.setattr(shape_index, "CELL_ROWS", 2)
     courses = [[0, 1], [1, 0], [1, 0, 0]]
     series = series_of({str(n): courses[n % 3] for n in range(60)})
