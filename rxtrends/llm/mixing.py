@@ -19,6 +19,8 @@ from rxtrends.llm.rows import SEED
 from rxtrends.operators.skew import Lookup
 from rxtrends.session import checkpoint
 
+_ADDED = ("tokens", "epoch")
+
 
 class Level(NamedTuple):
     """One level of the tree, such as domain, language or source.
@@ -42,9 +44,9 @@ def mix_to_weights(
 ) -> DataFrame:
     """The documents of a mixture of ``budget_share`` times the corpus's tokens.
 
-    Each leaf gets a quota from ``allocate``. It is read in epochs, each in its own seeded order, and
-    a document is taken if it starts within the quota. So a leaf exceeds its quota by less than one
-    document. A taken row keeps its columns, with ``tokens`` and ``epoch`` added or replaced.
+    Each leaf gets a quota from ``allocate``. It is read in epochs, each in its own seeded order,
+    and a document is taken if it starts within the quota. So a leaf exceeds its quota by less than
+    one document. A taken row keeps its columns, with ``tokens`` and ``epoch`` added or replaced.
 
     ``tokens`` counts the words and an end mark unless another count is given. Every document has at
     least one, also with a null or empty text. Rows of equal id and text tie in the order: they all
@@ -53,13 +55,15 @@ def mix_to_weights(
     check_between("the budget", budget_share, 0, 1e6)
     if tokens is None:
         tokens = F.regexp_count(or_empty("text"), F.lit(r"\S+")) + 1
+    # The documents' own columns go by number meanwhile, so that their names clash with nothing.
+    own = {f"column_{number}": name for number, name in enumerate(docs.columns)}
     described = docs.select(
-        F.struct("*").alias("record"),
-        F.array(*(level.node.cast("string") for level in levels)).alias("path"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"),
-        F.greatest(tokens.cast("long"), F.lit(1)).alias("tokens"),
-    )
-    sizes = checkpoint(described.drop("record"))
+        "*",
+        F.array(*(level.node.cast("string") for level in levels)),
+        F.xxhash64(F.lit(seed), "doc_id", "text"),
+        F.greatest(tokens.cast("long"), F.lit(1)),
+    ).toDF(*own, "path", "key", "tokens")
+    sizes = checkpoint(described.drop(*own))
     leaves = checkpoint(
         sizes.groupBy("path").agg(F.sum("tokens").alias("supply"), F.count("*").alias("docs"))
     )
@@ -74,9 +78,8 @@ def mix_to_weights(
     cuts = Lookup(plans.table.join(_last_draws(plans.join(sizes)), "path", "left"), ["path"])
     copies = F.col("epochs") + F.when(_draw() <= F.col("last_draw"), 1).otherwise(0)
     epoch = F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))).alias("epoch")
-    taken = cuts.join(described).select("record", "tokens", epoch)
-    record = F.col("record").withField("tokens", F.col("tokens")).withField("epoch", F.col("epoch"))
-    return taken.select(record.alias("record")).select("record.*")
+    kept = (F.col(n).alias(name) for n, name in own.items() if name.lower() not in _ADDED)
+    return cuts.join(described).select(*kept, "tokens", epoch)
 
 
 def allocate(leaves: DataFrame, levels: Sequence[Level], budget: int, max_epochs: int) -> DataFrame:
@@ -89,7 +92,9 @@ def allocate(leaves: DataFrame, levels: Sequence[Level], budget: int, max_epochs
     """
     check_positive_int("the number of levels", len(levels))
     check_positive_int("the number of epochs", max_epochs)
-    if not all(0 <= w < math.inf for level in levels for w in [level.other, *level.weights.values()]):
+    if not all(
+        0 <= w < math.inf for level in levels for w in [level.other, *level.weights.values()]
+    ):
         raise InvalidArgument("weights must be finite and not negative")
     weights = [_weight(level, F.col("path")[depth]) for depth, level in enumerate(levels)]
     wanted = leaves.where(reduce(and_, (weight > 0 for weight in weights)))
