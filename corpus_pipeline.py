@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before has kept. All but the last return them with the
-columns they came with, and all accept nulls, empty and long texts, repeated rows and no rows at all.
+columns they came with, and all accept nulls, empty and long texts, repeated rows and no rows at
+all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
