@@ -1,7 +1,7 @@
 """Operators that prepare text corpora and embeddings for training language models.
 
-Each module holds one operator as a function of DataFrames. ``queries`` applies them to the tables of
-a data folder. Nothing else in the library depends on this package.
+Each module holds one operator as a function of DataFrames. ``queries`` applies them to the tables
+of a data folder. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -1,12 +1,12 @@
 """Approximate search for the largest inner products, by inverted lists and adaptive scanning.
 
-The scan is that of Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with Reliable
-and Efficient Distance Comparison Operations" (2023). After a random rotation, the first columns of
-two vectors are a fair sample of their distance. Columns are therefore stored and read in blocks, and
-after each block a hypothesis test abandons the candidates that are already too far.
+The scan is that of Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with
+Reliable and Efficient Distance Comparison Operations" (2023). After a random rotation, the first
+columns of two vectors are a fair sample of their distance. Columns are therefore stored and read in
+blocks, and after each block a hypothesis test abandons the candidates that are already too far.
 
-Distances are taken between directions u and v. A candidate x reaches the score t of a query q exactly
-if |u - v|^2 <= 2 - 2t / (|q| |x|), so vectors need not have equal length.
+Distances are taken between directions u and v. A candidate x reaches the score t of a query q
+exactly if |u - v|^2 <= 2 - 2t / (|q| |x|), so vectors need not have equal length.
 """
 
 import math
@@ -39,7 +39,7 @@ _SLACK = 1e-5
 
 
 class VectorIndex(NamedTuple):
-    """Every vector in the list of its nearest centroid, with its rotated direction in column blocks.
+    """Every vector in the list of its nearest centroid, its rotated direction in column blocks.
 
     ``rows`` has ``vec_id``, ``vector``, ``list_id``, ``shard`` and ``block_0`` onwards. ``edges``
     are the first column of each block and the end of the last.
@@ -106,15 +106,16 @@ def nearest_neighbors(
     probes: int | None = None,
     significance: float = SIGNIFICANCE,
 ) -> DataFrame:
-    """The ``k`` best candidates found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` best found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     A query scans its ``probes`` nearest lists, by default as many as ``tune_probes`` asks for, and
     more if these hold too few rows. Each test wrongly abandons a true neighbor with a chance of at
-    most ``significance``. Scores are exact inner products of the original vectors in double precision.
+    most ``significance``. Scores are exact inner products of the original vectors in double
+    precision.
 
-    Ties go to the smaller id, and a query never finds its own. Queries are left out by the same rules
-    as candidates. Repeated candidates each take a rank, while a repeated query is answered once. With
-    fewer than ``k`` candidates all are returned, and empty tables give no rows.
+    Ties go to the smaller id, and a query never finds its own. Queries are left out by the same
+    rules as candidates. Repeated candidates each take a rank, while a repeated query is answered
+    once. With fewer than ``k`` candidates all are returned, and empty tables give no rows.
     """
     check_positive_int("k", k)
     check_between("the significance", significance, 0, 0.5)
@@ -198,7 +199,8 @@ def distance_share(columns: int, width: int, significance: float) -> float:
     if columns == width or significance == 0:
         return 1.0
     angles = np.linspace(0, np.pi / 2, 20_002)[1:-1]
-    density = (columns - 1) * np.log(np.sin(angles)) + (width - columns - 1) * np.log(np.cos(angles))
+    unread = width - columns
+    density = (columns - 1) * np.log(np.sin(angles)) + (unread - 1) * np.log(np.cos(angles))
     mass = np.cumsum(np.exp(density - density.max()))
     return float(np.sin(angles[np.searchsorted(mass, (1 - significance) * mass[-1])]) ** 2)
 
@@ -215,7 +217,8 @@ def surviving_pairs(
         gaps = left.take(queries, axis=0) - right.take(rows, axis=0)
         distance = distance + np.einsum("ij,ij->i", gaps, gaps)
         alive = np.flatnonzero(~(distance > share * radius + _SLACK))
-        queries, rows, distance, radius = queries[alive], rows[alive], distance[alive], radius[alive]
+        queries, rows = queries[alive], rows[alive]
+        distance, radius = distance[alive], radius[alive]
     return queries, rows
 
 

@@ -1,10 +1,10 @@
 """Exact top-k search over integer term weights, a block of documents at a time.
 
-The method is that of Mallia et al., "Faster Learned Sparse Retrieval with Block-Max Pruning" (2024).
-Each block of consecutive documents keeps the extremes of every term, which bound the score of all
-its documents. A query scores blocks in order of their bounds, through their forward index, and stops
-when a bound falls below its k-th score. Sparse or clustered vectors let it skip most blocks; dense,
-evenly spread ones let it skip few.
+The method is that of Mallia et al., "Faster Learned Sparse Retrieval with Block-Max Pruning"
+(2024). Each block of consecutive documents keeps the extremes of every term, which bound the score
+of all its documents. A query scores blocks in order of their bounds, through their forward index,
+and stops when a bound falls below its k-th score. Sparse or clustered vectors let it skip most
+blocks; dense, evenly spread ones let it skip few.
 """
 
 import math
@@ -39,14 +39,15 @@ def exact_top_k(
     block_docs: int = BLOCK_DOCS,
     segment_docs: int = SEGMENT_DOCS,
 ) -> DataFrame:
-    """Each query's ``k`` highest integer inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` highest integer products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and further columns are ignored. A component x
     becomes the weight floor(scale * x). Ties go to the smaller id, and a query never finds its own.
 
     Rows with a null id, or a null or non-finite vector or component, take no part. Shorter vectors
-    are filled up with zeros. Weights and scores beyond 64 bits stop at the end of that range. Repeated
-    candidates each take a rank, while a repeated query is answered once. Empty tables give no rows.
+    are filled up with zeros. Weights and scores beyond 64 bits stop at the end of that range.
+    Repeated candidates each take a rank, while a repeated query is answered once. Empty tables give
+    no rows.
     """
     for name, value in {"k": k, "block_docs": block_docs, "segment_docs": segment_docs}.items():
         check_positive_int(name, value)
@@ -91,7 +92,8 @@ def build_blocks(vectors: DataFrame, segments: int, block_docs: int) -> DataFram
     )
     segment = F.pmod("spread", F.lit(segments)).cast("int")
     dealt = with_spread(vectors, "vec_id").withColumn("list_id", segment)
-    return dealt.groupBy("list_id").applyInArrow(cut_into_blocks, schema).withColumn("shard", F.lit(0))
+    blocks = dealt.groupBy("list_id").applyInArrow(cut_into_blocks, schema)
+    return blocks.withColumn("shard", F.lit(0))
 
 
 def promising_blocks(bounds: np.ndarray, floor: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -122,7 +124,9 @@ def _scan_segment(asked: pa.Table, blocks: pa.Table, k: int) -> pa.Table:
     terms = to_matrix(asked["vector"], np.int64, forward.shape[1])
     exact = _exact_type(terms, forward)
     terms, forward = terms.astype(exact), forward.astype(exact)
-    highest, lowest = (to_matrix(blocks[end], np.int64).astype(exact) for end in ("highest", "lowest"))
+    highest, lowest = (
+        to_matrix(blocks[end], np.int64).astype(exact) for end in ("highest", "lowest")
+    )
     bounds = _to_long(np.maximum(terms, 0) @ highest.T + np.minimum(terms, 0) @ lowest.T)
 
     floor = asked["floor"].fill_null(_LONG.min).to_numpy()

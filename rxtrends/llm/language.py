@@ -59,11 +59,12 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its probability ``score``, and whether the model ``rejected`` it as unsure.
+    """Add ``lang_pred``, its probability ``score``, and whether it is ``rejected`` as unsure.
 
     Only the whole text decides. Every row stays, repeats too, and columns of these names are
     replaced. Among equally likely languages the first in string order is named. A text that is null
-    or has no letter is ``und``, with score 0, and rejected; so is every text if nothing was learned.
+    or has no letter is ``und``, with score 0, and rejected; so is every text if nothing was
+    learned.
     """
     labels = model.classifier.labels
     unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": F.lit(True)}
@@ -92,7 +93,7 @@ def _calibrate(model: LanguageModel, held_back: Sample, precision: float) -> Lan
     averages = subword_model.average_rows(held_back.texts, table, classifier.settings)
     logits, familiar = averages[:, :-1] @ classifier.output + classifier.bias, averages[:, -1]
 
-    # As in Platt scaling the targets are softened, or a sample without errors would ask for certainty.
+    # As in Platt scaling the targets are softened, or a flawless sample would ask for certainty.
     targets = np.full(logits.shape, 1 / (count + 2) / logits.shape[1])
     targets[np.arange(count), held_back.classes] += 1 - 1 / (count + 2)
 

@@ -40,7 +40,9 @@ _GRANT = (
     r"|governed by|subject to|spdx license identifier|^license)"
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
-_PUBLISHED = r"(?: license| [al]?gpl)?(?: as published by the free software foundation)?(?: either)?"
+_PUBLISHED = (
+    r"(?: license| [al]?gpl)?(?: as published by the free software foundation)?(?: either)?"
+)
 _NO_VERSION = rf"(?!{_PUBLISHED} \d)"
 
 # The names under which a licence is granted in one sentence.
@@ -100,7 +102,7 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "propriet
 
 
 class Rule(NamedTuple):
-    """A licence is recognised where these sentences follow each other. ``?`` marks optional ones."""
+    """A licence is found where these sentences follow each other. ``?`` marks optional ones."""
 
     license: str
     category: str

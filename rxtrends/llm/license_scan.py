@@ -1,8 +1,9 @@
 """Licence recognition by sentences and rules.
 
-The method follows German et al., "A Sentence-Matching Method for Automatic License Identification of
-Source Code Files" (2010). The legal sentences of a text are normalised and replaced by identifiers,
-and the sequence of identifiers is matched against ordered rules. It is one projection in the JVM.
+The method follows German et al., "A Sentence-Matching Method for Automatic License Identification
+of Source Code Files" (2010). The legal sentences of a text are normalised and replaced by
+identifiers, and the sequence of identifiers is matched against ordered rules. It is one projection
+in the JVM.
 """
 
 import re
@@ -55,7 +56,9 @@ def identify_sentences(text: Column, sentences: Mapping[str, str] = SENTENCES) -
         places = F.array(
             *(F.regexp_instr(sentence, F.lit(rf"\b{known}\b")) for known in sentences.values())
         )
-        placed = F.zip_with(places, names, lambda at, name: F.struct(at.alias("at"), name.alias("id")))
+        placed = F.zip_with(
+            places, names, lambda at, name: F.struct(at.alias("at"), name.alias("id"))
+        )
         known_ids = F.sort_array(F.filter(placed, lambda hit: hit["at"] > 0))["id"]
         return let(known_ids, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
 

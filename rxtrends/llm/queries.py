@@ -63,7 +63,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     docs = load(spark, data_dir, "documents")
     pieces = pack_documents(docs, recipes.tokenizer_path(tokenizer_dir))
@@ -73,7 +75,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def shuffled_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
 ) -> DataFrame:
-    """Write the documents in random order as shards of equally many rows, and list what is stored."""
+    """Write the documents in random order as shards of equally many rows, and list them."""
     docs = load(spark, data_dir, "documents")
     content = or_empty("text").cast("binary")
     return write_shards(shuffle_into_shards(docs, shards), output_dir).select(
@@ -94,7 +96,9 @@ def training_mixture(
     docs = load(spark, data_dir, "documents")
     levels = recipes.mixture_levels()
     mixed = mix_to_weights(docs, levels, budget_share, max_epochs)
-    return mixed.select("doc_id", levels[0].node.alias("domain"), "lang", "source", "epoch", "tokens")
+    return mixed.select(
+        "doc_id", levels[0].node.alias("domain"), "lang", "source", "epoch", "tokens"
+    )
 
 
 def top_scoring_vectors(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:

@@ -49,7 +49,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
 
 def mixture_levels() -> Sequence[Level]:
     """Domains, their languages, and the sources of those, which weigh the same however large."""
-    listed = (F.when(F.col("source").isin(*names), domain) for domain, names in DOMAIN_SOURCES.items())
+    listed = (
+        F.when(F.col("source").isin(*names), domain) for domain, names in DOMAIN_SOURCES.items()
+    )
     return (
         Level(F.coalesce(*listed, F.lit("web")), DOMAIN_WEIGHTS),
         Level(F.col("lang"), LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),

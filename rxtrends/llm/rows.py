@@ -18,7 +18,8 @@ def uniform(*values: Column | str) -> Column:
 def bounded_sample(rows: DataFrame, key: str, size: int, total: int, seed: int = SEED) -> DataFrame:
     """At most ``size`` of ``total`` rows, chosen by the hash of their key.
 
-    Rows that cannot be among the lowest are left out first, so few meet however many tasks there are.
+    Rows that cannot be among the lowest are left out first, so few meet however many tasks there
+    are.
     """
     draw = uniform(F.lit(seed), key)
     return rows.where(draw * total < 2 * size + 20).orderBy(draw).limit(size)
@@ -27,8 +28,8 @@ def bounded_sample(rows: DataFrame, key: str, size: int, total: int, seed: int =
 def with_spread(rows: DataFrame, key: str) -> DataFrame:
     """Add ``spread``, a hash by which rows can be dealt out evenly.
 
-    It depends on the key alone, and so not on the layout of the input. Only the rows of a key that is
-    repeated very often, null included, also mix in their input partition, which splits them up.
+    It depends on the key alone, and so not on the layout of the input. Only the rows of a key that
+    is repeated very often, null included, also mix in their input partition, which splits them up.
     """
     rows = rows.withColumn("spread", F.xxhash64(key))
     repeats = rows.groupBy("spread").agg(F.count("*").alias("repeats"))

@@ -18,7 +18,9 @@ LEAST_LOG_RATIO = 10.0
 # ... and if the evidence does not just add up from very many characters.
 LEAST_LOG_RATIO_PER_CHARACTER = 0.4
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 SHORTEST_ASSIGNED = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = "[0-9a-f]{24,}"
@@ -30,9 +32,10 @@ _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add or replace ``spans``: the ``kind``, ``start`` and ``end`` of every secret in the text.
 
-    Positions count code points from 0, and ends are exclusive. Each kind is matched on its own, from
-    the left and without overlap, so spans of different kinds may overlap. They are sorted by start
-    and then in the order of ``KINDS``. Null and empty texts have none. Every row stays, repeats too.
+    Positions count code points from 0, and ends are exclusive. Each kind is matched on its own,
+    from the left and without overlap, so spans of different kinds may overlap. They are sorted by
+    start and then in the order of ``KINDS``. Null and empty texts have none. Every row stays,
+    repeats too.
     """
     return docs.withColumn("spans", secret_spans(or_empty("text"), model))
 

@@ -68,7 +68,7 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write each bucket's rows in slot order below ``shards/shard=N``, and return the stored rows."""
+    """Write each bucket in slot order below ``shards/shard=N``, and return the stored rows."""
     spark = sharded.sparkSession
     folder = f"{claim_output(spark, output_dir)}/shards"
     in_order = sharded.sortWithinPartitions("shard", "slot")
@@ -84,7 +84,7 @@ def fisher_yates(items: list, random: np.random.Generator) -> list:
 
 
 def _rows_before(scattered: DataFrame) -> DataFrame:
-    """The number of rows ``before`` each bucket, summed within runs of buckets and over the runs."""
+    """The rows ``before`` each bucket, counted within runs of buckets and then over the runs."""
     counts = scattered.groupBy("bucket").agg(F.count("*").alias("rows"))
     counts = counts.withColumn("run", F.floor(F.col("bucket") / _BUCKETS_IN_A_RUN))
     runs = counts.groupBy("run").agg(F.sum("rows").alias("rows"))

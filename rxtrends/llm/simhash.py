@@ -1,9 +1,10 @@
 """Near-duplicate detection by SimHash fingerprints that meet in the middle.
 
 Two fingerprints differ in at most r bits exactly if some variant is within half of r of both. So
-every distinct fingerprint emits the ball of half the radius around it, and a shuffle on the variants
-brings all near pairs together. A variant is shared by no more fingerprints than a ball holds, 65 for
-r = 2, so no key of that shuffle can be hot, and copies of a text are one fingerprint by then.
+every distinct fingerprint emits the ball of half the radius around it, and a shuffle on the
+variants brings all near pairs together. A variant is shared by no more fingerprints than a ball
+holds, 65 for r = 2, so no key of that shuffle can be hot, and copies of a text are one fingerprint
+by then.
 """
 
 from collections.abc import Iterator
@@ -35,11 +36,12 @@ _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
 def simhash_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id that it is linked to.
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id linked to it.
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and links are followed through.
-    Null, empty and blank texts have the fingerprint 0 and link like any other. Repeated rows are all
-    returned. A null id names a component only if that has no other. Further columns are ignored.
+    Null, empty and blank texts have the fingerprint 0 and link like any other. Repeated rows are
+    all returned. A null id names a component only if that has no other. Further columns are
+    ignored.
     """
     members = _members(docs, shingle_words, max_distance)
     return members.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -121,7 +123,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
 def _identity() -> Column:
     """What tells rows apart even if ids repeat. It sorts by id, with null ids last."""
     doc_id = F.col("doc_id").cast("long")
-    fields = doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text")
+    content = F.xxhash64("text").alias("text")
+    fields = doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), content
     return F.struct(*fields).alias("identity")
 
 
@@ -131,7 +134,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         docs.select(_identity(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     )
     prints = checkpoint(
-        rows.groupBy("fingerprint").agg(F.min("identity").alias("first"), F.count("*").alias("rows"))
+        rows.groupBy("fingerprint").agg(
+            F.min("identity").alias("first"), F.count("*").alias("rows")
+        )
     )
     stars = connected_components(near_links(prints, max_distance))
     linked = stars.select(F.explode(F.array("node", "parent")).alias("fingerprint"), "parent")
@@ -144,7 +149,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     leaders = Lookup(grouped.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
     led = Lookup(leaders.join(grouped).select("fingerprint", "leader"), ["fingerprint"])
     return led.join(rows, "left").select(
-        "identity.doc_id", "identity", "fingerprint", F.coalesce("leader", "identity").alias("leader")
+        "identity.doc_id",
+        "identity",
+        "fingerprint",
+        F.coalesce("leader", "identity").alias("leader"),
     )
 
 

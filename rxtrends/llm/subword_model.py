@@ -1,9 +1,9 @@
 """A text classifier of averaged subword embeddings and a linear softmax.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016). Every
-character n-gram of a word is hashed to a row of an embedding table, and a text is the average of its
-rows. A word that was never seen thus shares most of its vectors with the words it resembles. The
-model is fitted on a bounded sample and applied to whole texts inside tasks, without a shuffle.
+character n-gram of a word is hashed to a row of an embedding table, and a text is the average of
+its rows. A word that was never seen thus shares most of its vectors with the words it resembles.
+The model is fitted on a bounded sample and applied to whole texts inside tasks, without a shuffle.
 """
 
 import string
@@ -168,7 +168,8 @@ def probabilities(
 ) -> Column:
     """An array with the probability of each label.
 
-    With ``marked``, a flag for each bucket, the share of the text's n-grams in marked buckets follows.
+    With ``marked``, a flag for each bucket, the share of the text's n-grams in marked buckets
+    follows.
     """
     settings, table, output = model.settings, model.embeddings, model.output
     if len(model.labels) < settings.dimensions:

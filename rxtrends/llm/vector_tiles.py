@@ -1,8 +1,8 @@
 """What the vector searches share: queries visit the lists of an index, tile by tile.
 
 A tile is one shard of a list with one block of the queries that visit it. Both are bounded, so no
-task and no broadcast grows with the data, even if one list holds a third of it. Lists are visited in
-passes of growing length. After each, a query knows the score that a candidate must reach, its
+task and no broadcast grows with the data, even if one list holds a third of it. Lists are visited
+in passes of growing length. After each, a query knows the score that a candidate must reach, its
 ``floor``, so later tiles prune more and return few rows.
 """
 
@@ -94,7 +94,9 @@ def _scan_tiles(
         return scan(asked, listed) if len(asked) and len(listed) else pa.table({})
 
     own_block = F.pmod(F.xxhash64("list_id", "query_id"), F.col("blocks"))
-    left = layout.join(visits).withColumns({"shard": each_below("shards"), "query_block": own_block})
+    left = layout.join(visits).withColumns(
+        {"shard": each_below("shards"), "query_block": own_block}
+    )
     right = layout.join(index).withColumn("query_block", each_below("blocks"))
     return tiled(left).cogroup(tiled(right)).applyInArrow(scan_tile, schema)
 
@@ -121,7 +123,7 @@ class Leaders:
         self.entries = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, floor.dtype)
 
     def offer(self, queries: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in scored pairs, whose queries are given by position. A query's own id is skipped."""
+        """Take in scored pairs, with queries given by position. A query's own id is skipped."""
         worthy = (scores >= self.floor[queries]) & (vec_ids != self.query_ids[queries])
         queries, vec_ids, scores = (
             np.concatenate([held, new[worthy]])

@@ -32,7 +32,9 @@ CASES = {
     BSD + NO_ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
     BSD + ADVERTISING + NO_ENDORSEMENT: (["BSD-4-Clause"], "permissive"),
     NO_ENDORSEMENT + BSD: (["BSD-2-Clause"], "permissive"),
-    BSD.replace(" * 2.", " * This licence ends at noon.\n"): (["All-Rights-Reserved"], "proprietary"),
+    BSD.replace(" * 2.", " * This licence ends at noon.\n"): (
+        ["All-Rights-Reserved"], "proprietary"
+    ),
     MIT: (["MIT"], "permissive"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),
     "LICENCED UNDER THE GPLv3": (["GPL-3.0"], "copyleft"),
@@ -56,7 +58,8 @@ CASES = {
 
 
 def test_notices_are_recognised_by_their_sentences_in_order(spark):
-    found = scan_licenses(samples.documents(spark, list(enumerate(CASES)))).orderBy("doc_id").collect()
+    docs = samples.documents(spark, list(enumerate(CASES)))
+    found = scan_licenses(docs).orderBy("doc_id").collect()
     assert [(row.licenses, row.license_category) for row in found] == list(CASES.values())
     assert found[5].sentence_ids == ["mit-permission", "mit-notice", "as-is"]
     assert found[-1].sentence_ids == ["unknown"]

@@ -29,7 +29,9 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, epochs, quotas
     rows = [(list(path), supply) for path, supply in SUPPLY.items()] + [(["spam", "en"], 99)]
     leaves = spark.createDataFrame(rows, "path array<string>, supply long")
     levels = [Level(F.lit(""), {"web": 2, "books": 3}, 0), Level(F.lit(""), {"en": 3})]
-    found = {tuple(row.path): row.quota for row in allocate(leaves, levels, budget, epochs).collect()}
+    found = {
+        tuple(row.path): row.quota for row in allocate(leaves, levels, budget, epochs).collect()
+    }
     assert found == dict(zip(SUPPLY, quotas)) | {("spam", "en"): 0}
 
 

@@ -7,7 +7,9 @@ from rxtrends.llm import recipes
 from tests.llm import samples
 
 
-def test_every_stage_takes_effect_and_a_second_run_reuses_them(spark, small_dir, documents, tmp_path):
+def test_every_stage_takes_effect_and_a_second_run_reuses_them(
+    spark, small_dir, documents, tmp_path
+):
     pieces = corpus_pipeline.run(spark, small_dir, str(tmp_path)).collect()
     stored = [spark.read.parquet(f"{tmp_path}/corpus/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(docs.dtypes == documents.dtypes for docs in stored[:-1])
@@ -21,7 +23,9 @@ def test_every_stage_takes_effect_and_a_second_run_reuses_them(spark, small_dir,
     assert all(row == unique[row.doc_id] or "[SECRET]" in row.text for row in masked.values())
     assert not any(re.search("[0-9a-f]{24}", row.text) for row in masked.values())
     assert all(row.n_chars == len(row.text) for row in masked.values())
-    before, after = (sum(len(r.text.split()) + 1 for r in docs.values()) for docs in (masked, mixed))
+    before, after = (
+        sum(len(r.text.split()) + 1 for r in docs.values()) for docs in (masked, mixed)
+    )
     assert 0.8 <= after / before < 0.87 and stored[3].count() == len(mixed)
     assert {piece.doc_id for piece in pieces} == mixed.keys()
 

@@ -18,7 +18,8 @@ def assert_even_and_gapless(rows, shards: int) -> None:
 
 
 def test_the_stored_shards_hold_the_corpus_in_random_order(spark, small_dir, documents, tmp_path):
-    rows = queries.shuffled_shards(spark, small_dir, str(tmp_path)).orderBy("shard", "slot").collect()
+    stored = queries.shuffled_shards(spark, small_dir, str(tmp_path))
+    rows = stored.orderBy("shard", "slot").collect()
     assert_even_and_gapless(rows, 16)
     texts = {row.doc_id: row.text.encode() for row in documents.collect()}
     expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
@@ -37,7 +38,8 @@ def test_odd_rows_survive_the_round_trip_and_only_the_seed_changes_the_order(odd
     def order(rows) -> Counter:
         return samples.bag(rows.select("doc_id", "text", "shard", "slot"))
 
-    assert order(shuffle_into_shards(odd_docs.repartition(7), 5, bucket_bytes=40_000)) == order(stored)
+    relaid = odd_docs.repartition(7)
+    assert order(shuffle_into_shards(relaid, 5, bucket_bytes=40_000)) == order(stored)
     assert order(shuffle_into_shards(odd_docs, 5, 1, bucket_bytes=40_000)) != order(stored)
 
 

@@ -38,7 +38,9 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, documents, tmp_path):
     near = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
     assert any(prints[a] != prints[b] for a, b in near)
     expected = [
-        (doc, f"{prints[doc]:016x}", min(group)) for group in groups_of(prints, near) for doc in group
+        (doc, f"{prints[doc]:016x}", min(group))
+        for group in groups_of(prints, near)
+        for doc in group
     ]
     assert sorted(queries.near_duplicate_groups(spark, str(tmp_path)).collect()) == sorted(expected)
 

@@ -63,7 +63,9 @@ def test_exact_search_over_many_segments_equals_brute_force(spark, small_tiles,
 
 
 def test_scores_beyond_double_precision_stay_exact(spark):
-    rows = [(0, [2.0**24, 1 / 64]), (1, [2.0**24, 1 / 64]), (2, [2.0**24, 2 / 64]), (3, [-1e300, 0])]
+    rows = [
+        (0, [2.0**24, 1 / 64]), (1, [2.0**24, 1 / 64]), (2, [2.0**24, 2 / 64]), (3, [-1e300, 0])
+    ]
     table = samples.embeddings(spark, rows)
     assert sorted(exact_top_k(table, recipes.query_vectors(table), 3).collect()) == [
         (0, 1, 2, 2**60 + 2),
@@ -93,7 +95,7 @@ def test_approximate_search_has_high_recall_and_exact_scores(spark, large_dir):
 def test_without_risk_or_with_few_rows_the_search_is_exact(spark, small_tiles, k, probes):
     table = samples.embeddings(spark, odd_vectors())
     index = build_index(table, shard_rows=25, block_columns=2)
-    assert max(row["count"] for row in index.rows.groupBy("list_id", "shard").count().collect()) < 45
+    assert index.rows.groupBy("list_id", "shard").count().where("count >= 45").isEmpty()
     found = sorted(nearest_neighbors(index, recipes.query_vectors(table), k, probes, 0).collect())
     expected = brute_force(odd_vectors(), k, zeros=False)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
@@ -102,7 +104,8 @@ def test_without_risk_or_with_few_rows_the_search_is_exact(spark, small_tiles, k
 
 def test_clustered_vectors_need_few_probes(spark):
     random = np.random.default_rng(1)
-    vectors = random.normal(size=(21, 32))[np.arange(2_000) % 21] + random.normal(0, 0.1, (2_000, 32))
+    centres = random.normal(size=(21, 32))
+    vectors = centres[np.arange(2_000) % 21] + random.normal(0, 0.1, (2_000, 32))
     table = samples.embeddings(spark, list(enumerate(vectors.tolist())))
     index = build_index(table)
     assert index.sizes.sum() == 2_000
