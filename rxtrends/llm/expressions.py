@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """``start``, followed by the result of folding in each value in turn.
 

@@ -6,11 +6,17 @@ spaces, with the spellings of ``EQUIVALENTS`` unified.
 
 from typing import NamedTuple
 
-# Only sentences with one of these word stems can belong to a notice.
+# Only sentences with one of these stems or phrases can belong to a notice.
 KEYWORDS = (
-    "licen", "copyright", "rights reserved", "permission", "warrant", "redistribut", "liable",
-    "public domain", "creative commons", "endorse", "advertising", "gpl", "cc by", "cc-by", "cc0",
-    "©", "under the terms", "released under", "distributed under", "available under",
+    *"licen copyright © permission warrant redistribut liable endorse advertising gpl cc0".split(),
+    "rights reserved",
+    "public domain",
+    "creative commons",
+    "cc by",
+    "under the terms",
+    "released under",
+    "distributed under",
+    "available under",
 )
 
 # Spellings that mean the same, in the order in which they are replaced.
@@ -102,7 +108,10 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "propriet
 
 
 class Rule(NamedTuple):
-    """A licence is found where these sentences follow each other. ``?`` marks optional ones."""
+    """A licence is found where these sentences follow each other.
+
+    An entry that ends in ``?`` is optional, and may name several sentences that go together.
+    """
 
     license: str
     category: str
@@ -118,6 +127,7 @@ def _category(name: str) -> str:
 
 
 _BSD = ("bsd-permission", "bsd-source", "bsd-binary")
+_HOLDER = "copyright reserved?"
 _UPGRADABLE = ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")
 
 # Where several rules fit the first wins, so a longer notice precedes the one that it extends. A
@@ -131,8 +141,11 @@ RULES = (
     Rule("ISC", "permissive", ("reserved?", "isc-permission")),
     Rule("Apache-2.0", "permissive", ("reserved?", "grant:Apache-2.0", "apache-compliance")),
     Rule("Unlicense", "public-domain", ("unencumbered", "public-domain")),
-    *(Rule(f"{name}-or-later", "copyleft", (f"grant:{name}", "any-later")) for name in _UPGRADABLE),
-    *(Rule(name, _category(name), (f"grant:{name}",)) for name in _GRANTED),
+    *(
+        Rule(f"{name}-or-later", "copyleft", (_HOLDER, f"grant:{name}", "any-later"))
+        for name in _UPGRADABLE
+    ),
+    *(Rule(name, _category(name), (_HOLDER, f"grant:{name}")) for name in _GRANTED),
     Rule("Public-Domain", "public-domain", ("public-domain",)),
     Rule("All-Rights-Reserved", "proprietary", ("reserved",)),
 )

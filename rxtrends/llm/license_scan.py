@@ -14,7 +14,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.llm.expressions import let, or_empty
+from rxtrends.functions.arrays import let
+from rxtrends.llm.expressions import or_empty
 from rxtrends.llm.license_rules import CATEGORIES, EQUIVALENTS, KEYWORDS, RULES, SENTENCES, Rule
 
 UNKNOWN = "unknown"
@@ -71,7 +72,13 @@ def identify_sentences(text: Column, sentences: Mapping[str, str] = SENTENCES) -
 
 
 def _has_keyword(lowered: Column) -> Column:
-    return reduce(or_, (lowered.contains(keyword) for keyword in KEYWORDS))
+    """A phrase may be broken by line ends and comment marks. Its longest word is sought first."""
+
+    def has(keyword: str) -> Column:
+        words = keyword.split()
+        return lowered.contains(max(words, key=len)) & lowered.rlike(r"\W+".join(words))
+
+    return reduce(or_, map(has, KEYWORDS))
 
 
 def _normalise(sentence: Column) -> Column:
@@ -100,5 +107,6 @@ def _apply_rules(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
     return F.transform(notices, first_rule)
 
 
-def _sentence_pattern(name: str) -> str:
-    return f"(?:<{re.escape(name.removesuffix('?'))}>)" + "?" * name.endswith("?")
+def _sentence_pattern(entry: str) -> str:
+    sequence = "".join(f"<{re.escape(name)}>" for name in entry.removesuffix("?").split())
+    return f"(?:{sequence})?" if entry.endswith("?") else sequence

@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.llm.expressions import let, or_empty, running
+from rxtrends.functions.arrays import let
+from rxtrends.llm.expressions import or_empty, running
 from rxtrends.llm.secret_models import RandomnessModel
 
 KINDS = ("assign", "access", "hex", "random")

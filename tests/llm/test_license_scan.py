@@ -52,6 +52,11 @@ CASES = {
         ["Apache-2.0"],
         "permissive",
     ),
+    "© 2020 Example Ltd. All rights reserved. Licensed under the MIT License.": (
+        ["MIT"],
+        "permissive",
+    ),
+    "# All rights\n# reserved": (["All-Rights-Reserved"], "proprietary"),
     "This is not released under the MIT License.": ([], None),
     "The MIT License is short, unlike my driving licence.": ([], None),
 }
