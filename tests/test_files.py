@@ -173,7 +173,8 @@ def test_series_jobs_chain_through_their_folders(spark, tmp_path):
 
     correlate_series_folders(spark, shares, shares, out)
     skimmed = stored_pairs.skim_pair_files(spark, f"{out}/pairs", out)
-    assert dict(rows_of(skimmed)) == pytest.approx({"CO-NY": -0.9971765, "NY-CO": -0.9971765})
+    expected = {"CO-NY": -0.9971765, "NY-CO": -0.9971765}
+    assert dict(rows_of(skimmed, "pair", "corr")) == pytest.approx(expected)
     assert len(read_lines(f"{out}/skimmed_pairs")) == 2
 
 

@@ -10,8 +10,9 @@ from rxtrends.plans import ingest, ingest_sql, study, study_sql, updates, update
 from rxtrends.sources import folders, keyed_table
 from rxtrends.sources.keyed_table import KeyedTable
 from rxtrends.streaming import corrections, corrections_sql, reports, reports_sql
-from tests import made_up, test_worked_examples
+from tests import made_up
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
+from tests.test_worked_examples import TABLES, A, message
 
 
 class Stopped(Exception):
@@ -131,7 +132,8 @@ def test_an_update_reads_only_the_years_that_it_touches(spark, tmp_path, monkeyp
         return rows
 
     monkeypatch.setattr(KeyedTable, "read_matching", watched)
-    job(spark, made_up.write_tables(tmp_path, test_worked_examples.TABLES))
+    messages = [message(n, "U", (A, "CO", 2014 + n), 9, delay=800 * n) for n in range(2)]
+    job(spark, made_up.write_tables(tmp_path, TABLES | {"restatements": messages}))
     assert plans
     for plan in plans:
         pruned = re.findall(r"PartitionFilters: \[.*year#\d+ (?:IN|=)", plan)
