@@ -84,8 +84,8 @@ def sum_series_by_state(
     Writes ``state_sums`` as "year,state", tab, units, and from those ``summed_state_series``.
     """
     lines, name = load_series_lines(spark, series_dir, start_year), "summed_state_series"
-    series, results = _open(lines, output_dir, name, grain=STATE)
-    sums = checkpoint(series_ops.sum_by_state(series, BY_FOLDER))
+    results, parsed = FolderResults(lines, output_dir), parse_series_lines(lines, grain=STATE)
+    sums = results.compute(series_ops.sum_by_state(parsed.accepted, BY_FOLDER), parsed, name)
     keys, folder = {"year": "int", "state": "string"}, results.renewed("state_sums")
     delimited.write_keyed_tsv(sums, list(keys), "units", folder, BY_FOLDER)
     stored = delimited.scan_keyed_tsv(spark, folder, keys, "units", BY_FOLDER)
@@ -103,8 +103,8 @@ def sum_series_national(
 ) -> DataFrame:
     """Add up the stored national series of each folder, and write ``summed_national_series``."""
     lines, name = load_series_lines(spark, series_dir, start_year), "summed_national_series"
-    series, results = _open(lines, output_dir, name, grain=NATIONAL)
-    sums = checkpoint(series_ops.sum_national(series, BY_FOLDER))
+    results, parsed = FolderResults(lines, output_dir), parse_series_lines(lines, grain=NATIONAL)
+    sums = results.compute(series_ops.sum_national(parsed.accepted, BY_FOLDER), parsed, name)
     summed = series_ops.pack_observed_years(sums, ["label"], BY_FOLDER)
     write_series(summed, results.renewed(name), ["label"], BY_FOLDER)
     return sums
@@ -123,8 +123,8 @@ def top_series_per_folder(
     """
     check_positive_int("k", k)
     lines, name = load_series_lines(spark, series_dir, start_year), "top_series"
-    series, results = _open(lines, output_dir, name, keep_line=True)
-    top = checkpoint(_top_lines(series, k).drop("units"))
+    results, parsed = FolderResults(lines, output_dir), parse_series_lines(lines, keep_line=True)
+    top = results.compute(_top_lines(parsed.accepted, k).drop("units"), parsed, name)
     place = [*BY_FOLDER, "start_year"]
     in_order = sort_by_key(top.select(*place, "line"), [*place, "line"])
     delimited.write_lines(in_order, results.renewed(name), place)
@@ -139,8 +139,8 @@ def normalize_series(
 ) -> DataFrame:
     """Turn every stored series into percentages of its total, and write ``normalized_series``."""
     lines, name = load_series_lines(spark, series_dir, start_year), "normalized_series"
-    series, results = _open(lines, output_dir, name)
-    shares = checkpoint(series_ops.normalize(series))
+    results, parsed = FolderResults(lines, output_dir), parse_series_lines(lines)
+    shares = results.compute(series_ops.normalize(parsed.accepted), parsed, name)
     write_series(shares, results.renewed(name), GRAIN_KEYS[STATE], BY_FOLDER)
     return series_ops.unpivot_series(shares, "percent")
 

@@ -1,11 +1,12 @@
 """Results that are kept apart for each input folder, so that one input never erases another's."""
 
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
 from rxtrends.arguments import InvalidArgument
+from rxtrends.session import checkpoint, run_together
 from rxtrends.sources import folders
 from rxtrends.sources.delimited import BY_FOLDER, replacing
 from rxtrends.sources.lines import ParsedLines
@@ -40,6 +41,11 @@ class FolderResults:
         replacing(parsed.rejected, BY_FOLDER).parquet(self.renewed(f"rejected/{result}"))
         return parsed.accepted
 
+    def compute(self, rows: DataFrame, parsed: ParsedLines, result: str) -> DataFrame:
+        """Checkpoint rows made of the accepted lines, while the rejected ones are set aside."""
+        steps = partial(checkpoint, rows), partial(self.set_aside, parsed, result)
+        return run_together(rows.sparkSession, *steps)[0]
+
     def _reads_from(self, path: str) -> bool:
         folder = urlsplit(folders.to_uri(self._lines.sparkSession, path))
         files = map(urlsplit, self._lines.inputFiles())
