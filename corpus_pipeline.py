@@ -33,9 +33,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count ``n_chars`` anew. All rows stay, and a null text stays null."""
-    masked = redact_secrets(docs, fit_randomness(labelled_strings(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret. All rows stay, and those without one, null texts too, stay unchanged."""
+    # The old text waits beside its count, which is renewed only where something was masked.
+    counted = docs.withColumn("n_chars", F.struct("n_chars", "text"))
+    masked = redact_secrets(counted, fit_randomness(labelled_strings(docs)))
+    renewed = F.when(F.col("text") != F.col("n_chars.text"), F.length("text"))
+    return masked.withColumn("n_chars", F.coalesce(renewed, "n_chars.n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
