@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences, by best fit under several capacities.
 
 A sequence has room for so many tokens, documents and units of attention cost. With attention masked
-between documents, a piece of n tokens costs n squared. Pieces are dealt by hash into groups of bounded
-size, which the ids reach in one shuffle. Each group is a fair sample of the corpus, so packing the
-groups apart wastes little more than one part-filled sequence each.
+between documents, a piece of n tokens costs n squared. Pieces are dealt by hash into groups of
+bounded size, which the ids reach in one shuffle. Each group is a fair sample of the corpus, so
+packing the groups apart wastes little more than one part-filled sequence each.
 """
 
 import math
@@ -27,6 +27,8 @@ from rxtrends.session import partitions_for
 RULES = ("norm", "dot")
 GROUP_PIECES = 16_384
 
+# In larger chunks more words repeat, and fewer have to be tokenized.
+_CHUNK_BYTES = 8 << 20
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -65,8 +67,8 @@ def pack_documents(
     """Tokenize whole texts, close each with ``end_id``, and place their pieces in sequences.
 
     Only a document too long for a sequence is cut, into full pieces and a rest. A row is a piece:
-    ``doc_id``, ``piece``, its ``start`` in the document, ``length``, ``ids`` as little-endian 32-bit
-    numbers, ``sequence_id`` and its ``offset`` there.
+    ``doc_id``, ``piece``, its ``start`` in the document, ``length``, ``ids`` as little-endian
+    32-bit numbers, ``sequence_id`` and its ``offset`` there.
 
     A null or empty text is the end id alone. Repeated rows and null ids are packed like any other,
     and further columns are ignored. Pieces of equal length are placed in order of id, and among
@@ -109,7 +111,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` that mask attention."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
@@ -144,13 +146,13 @@ def _cut(
 ) -> DataFrame:
     """The pieces of all texts, each with the ``spread`` of its row."""
     context, longest = texts.sparkSession.sparkContext, capacity.longest_piece
-    # A Python worker keeps a broadcast value between tasks, and with it the words it has encoded.
+    # A Python worker keeps a broadcast value between tasks, so it builds the tokenizer only once.
     shared = context.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        for rows in (b[chunk] for b in batches for chunk in chunks(b["text"], _CHUNK_BYTES)):
             ids, bounds = shared.value["encoder"].encode(rows["text"])
             ids, totals = np.insert(ids.astype(id_type), bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-totals // longest)

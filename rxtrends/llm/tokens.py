@@ -1,86 +1,115 @@
-"""Tokenizing inside a task, with each distinct word sent through the tokenizer only once."""
+"""Tokenizing inside a task, with each distinct word of a batch of texts tokenized only once."""
 
+import os
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rxtrends.llm.words import WHITE_SPACE, Words, bounds_of, is_any_of, ranges, split_words, to_bytes
-
-# The ids of about this many words are remembered, which takes some 150 MB.
-REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 64
-_WORDS_IN_A_CALL = 4_096
-_PUNCTUATION = b".,;:!?"
-_PROBE = "The  quick fox,\tIt's 12.5km!\n\nNaïve Éa: (yes)...\x0b\x0c\r Why? x.y;z"
+from rxtrends.llm.words import (
+    WHITE_SPACE,
+    Words,
+    from_bytes,
+    is_any_of,
+    split_words,
+    to_bytes,
+)
+
+_TEXTS_IN_A_CALL = 128
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
+# Marks that never share a token with the letter before them, unlike those of it's or <|end|>.
+_PUNCTUATION = string.punctuation.encode().translate(None, b"'|<>_[]")
+_PROBE = "The  quick fox,\tIt's 12.5km!\n\nNaïve Éa: (да)...\x0b\x0c\r Why? " + "x".join(
+    string.punctuation
+)
 
 
 class Encoder:
     """The token ids of texts, exactly as the tokenizer gives them without special tokens.
 
-    A tokenizer that marks the ends of words, ignores case and parts punctuation from letters gives a
-    word the same ids wherever it stands. Texts are then put together from remembered words, which is
-    several times faster. Any other tokenizer is given the whole texts.
+    A tokenizer that marks the ends of words, ignores case and parts punctuation from letters gives
+    a word the same ids wherever it stands. Texts are then put together from their distinct words.
+    Most of those are plain lower-case letters, which need no normalising and go straight to the
+    tokenizer's model. That is several times faster. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.by_words = self._treats_words_alike()
+        # A task has one core, on which the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.by_words = None not in (
+            marks_ends or None, tokenizer.normalizer, tokenizer.pre_tokenizer
+        )
+        if self.by_words:
+            self._spellings = {
+                ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+                for letter in map(chr, range(_ALPHABETS_END))
+                if letter.isalpha() and tokenizer.normalizer.normalize_str(letter) == letter
+            }
+            self.by_words = self._treats_words_alike()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
-        if self.by_words:
-            return self._encode_by_words(texts)
-        data, bounds = to_bytes(texts)
-        whole = [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-        return _joined(self._tokenize(whole))
+        if not self.by_words:
+            return _unpacked(self._tokenize(from_bytes(*to_bytes(texts))))
+        words, word_bounds = _bare_words(texts)
+        coded = words.dictionary_encode()
+        letters = "".join(map(chr, self._spellings))
+        plain = pc.match_substring_regex(
+            coded.dictionary.view(pa.large_string()), f"^[{letters}]+$"
+        )
+        others_first = [
+            self._tokenize(coded.dictionary.filter(pc.invert(plain))),
+            self._tokenize_plain(coded.dictionary.filter(plain)),
+        ]
+        places = np.argsort(np.argsort(plain.to_numpy(False), kind="stable"), kind="stable")
+        ids, id_bounds = _unpacked(pa.concat_arrays(others_first).take(places).take(coded.indices))
+        return ids, id_bounds[word_bounds]
 
     def _treats_words_alike(self) -> bool:
-        if not getattr(self.tokenizer.model, "end_of_word_suffix", None):
-            return False
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
-        by_words, _ = self._encode_by_words(pa.array([probe]))
-        return [by_words.tobytes()] == self._tokenize([probe.encode()])
+        probe = pa.array([" ".join([_PROBE, *added, *map(str.capitalize, added)]).encode()])
+        return np.array_equal(self.encode(probe)[0], _unpacked(self._tokenize(probe))[0])
 
-    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, word_bounds = _plain_words(texts)
-        coded = words.dictionary_encode()
-        ids, id_bounds = _joined(self._recall(coded.dictionary.to_numpy(False).tolist()))
-        codes = coded.indices.to_numpy()
-        lengths = np.diff(id_bounds)[codes]
-        return ids[ranges(id_bounds[codes], lengths)], bounds_of(lengths)[word_bounds]
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        found = list(map(self.known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._tokenize([words[at] for at in missing])):
-            found[at] = ids
-            if len(words[at]) <= _LONGEST_REMEMBERED:
-                self.known[words[at]] = ids
-        return found
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(texts), _WORDS_IN_A_CALL):
-            batch = [text.decode(errors="replace") for text in texts[first : first + _WORDS_IN_A_CALL]]
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            packed += [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-        return packed
-
-
-def _joined(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    return np.frombuffer(b"".join(packed), "<u4"), bounds_of(lengths)
-
-
-def _plain_words(texts: pa.Array) -> Words:
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+        return _packed(
+            encoding.ids
+            for at in range(0, len(decoded), _TEXTS_IN_A_CALL)
+            for encoding in self.tokenizer.encode_batch_fast(
+                decoded[at : at + _TEXTS_IN_A_CALL], add_special_tokens=False
+            )
+        )
+
+    def _tokenize_plain(self, words: pa.Array) -> pa.Array:
+        tokenize, spellings = self.tokenizer.model.tokenize, self._spellings
+        return _packed(
+            [token.id for token in tokenize(word.translate(spellings))]
+            for word in words.view(pa.large_string()).to_numpy(False)
+        )
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = [], [0]
+    for more in id_lists:
+        ids += more
+        bounds.append(len(ids))
+    return from_bytes(np.array(ids, "<u4"), np.array(bounds))
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = to_bytes(packed)
+    return data.view("<u4"), bounds // 4
+
+
+def _bare_words(texts: pa.Array) -> Words:
     """Words without the variants that position gives them: an initial capital, and punctuation.
 
     Only ASCII is touched, next to an ASCII letter, where Unicode normalisation cannot interfere.

@@ -19,10 +19,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts, each of which ends with the text that fills ``CHUNK_BYTES``."""
+def chunks(texts: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Runs of whole texts, each of which ends with the text that fills a chunk of this size."""
     before = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    starts = np.flatnonzero(np.diff(before // CHUNK_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(before // (size or CHUNK_BYTES), prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -67,12 +67,6 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several stretches, one stretch after another."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
 def owners(lengths: np.ndarray) -> np.ndarray:
     """For each item of stretches laid end to end, the number of its stretch."""
     return np.repeat(np.arange(len(lengths)), lengths)

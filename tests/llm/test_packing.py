@@ -63,13 +63,14 @@ def test_weights_choose_among_the_sequences_that_fit():
     assert best_fit(lengths, Capacity(10, 2, 64), Fit())[0].tolist() == [0, 1, 1, 2]
 
 
-@pytest.mark.parametrize("name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name, by_words):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
+@pytest.mark.parametrize(
+    "name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
+def test_distinct_words_give_the_ids_of_whole_texts(name, by_words):
     encoder = tokens.Encoder(Path(recipes.tokenizer_path()).with_name(name).read_text("utf-8"))
     assert encoder.by_words == by_words
     parts = [*"aJIsT.,;!?'7 \n\t\x1c\x85\u00a0\u030c\u0307\u0338ΣİßÉ中😀<|", "'s", "The", "x" * 70]
-    parts += ["<|endoftext|>", "<|Endoftext|>", " ", " "]
+    parts += ["<|endoftext|>", "<|Endoftext|>", *"   $-éдςªʰ"]
     dice = random.Random(0)
     for _ in range(10):
         texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(300)]
