@@ -19,10 +19,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # The domain of each source. Unlisted sources are taken to be web crawls.
 DOMAIN_SOURCES = {
     "books": ("src10", "src11", "src12", "src13"),
-    "reference": ("src14", "src15", "src16"),
+    "wikis": ("src14", "src15", "src16"),
     "forums": ("src17", "src18", "src19"),
 }
-DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.2, "reference": 0.2, "forums": 0.1}
+DOMAIN_WEIGHTS = {"web": 0.5, "books": 0.2, "wikis": 0.2, "forums": 0.1}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.14}
 OTHER_LANGUAGE_WEIGHT = 0.02
 

@@ -9,14 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rxtrends.llm.words import (
-    WHITE_SPACE,
-    Words,
-    from_bytes,
-    is_any_of,
-    split_words,
-    to_bytes,
-)
+from rxtrends.llm.words import WHITE_SPACE, Words, from_bytes, is_any_of, split_words, to_bytes
 
 _TEXTS_IN_A_CALL = 128
 # The Latin, Greek and Cyrillic letters lie below this code point.
@@ -43,10 +36,8 @@ class Encoder:
         self.tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self.by_words = None not in (
-            marks_ends or None, tokenizer.normalizer, tokenizer.pre_tokenizer
-        )
+        marks_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+        self.by_words = marks_ends and None not in (tokenizer.normalizer, tokenizer.pre_tokenizer)
         if self.by_words:
             self._spellings = {
                 ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]

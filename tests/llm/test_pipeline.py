@@ -4,7 +4,6 @@ import pytest
 
 import corpus_pipeline
 from rxtrends.llm import recipes
-from tests.llm import samples
 
 
 def test_every_stage_takes_effect_and_a_second_run_reuses_them(
