@@ -29,7 +29,6 @@ from rxtrends.operators.ranking import largest_first, largest_per_group, sort_by
 from rxtrends.operators.regression import fit_trend
 from rxtrends.plans.outputs import publish_opposing, publish_similarity
 from rxtrends.plans.regression import FIT_STARTS, fit_ranges
-from rxtrends.session import checkpoint
 from rxtrends.sources import delimited
 from rxtrends.sources.data_folder import load_series_lines
 from rxtrends.sources.delimited import BY_FOLDER
