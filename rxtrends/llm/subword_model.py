@@ -118,7 +118,7 @@ def train(sample: Sample, settings: Settings) -> SubwordModel:
     if classes < 2:
         return model
 
-    bags = [_bag(sample.texts[row : row + 1], settings) for row in range(len(sample.texts))]
+    bags = _bags(sample.texts, settings)
     rates, brakes = _step_sizes(bags, sample.classes, len(embeddings))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(settings.epochs)])
     for row, pace in zip(order, np.linspace(settings.learning_rate, 0, len(order)).tolist()):
@@ -225,6 +225,18 @@ def _bag(text: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     return buckets, (counts / (len(grams) + settings.blanks)).astype(np.float32)
 
 
+def _bags(texts: pa.Array, settings: Settings) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All bags as views of two large arrays. Unlike many small ones, they free their memory."""
+    room = len(settings.gram_sizes) * texts.nbytes
+    all_buckets, all_shares, bags, end = np.empty(room, np.int32), np.empty(room, np.float32), [], 0
+    for row in range(len(texts)):
+        buckets, shares = _bag(texts[row : row + 1], settings)
+        start, end = end, end + len(buckets)
+        all_buckets[start:end], all_shares[start:end] = buckets, shares
+        bags.append((all_buckets[start:end], all_shares[start:end]))
+    return bags
+
+
 def _step_sizes(bags: list, classes: np.ndarray, buckets: int) -> tuple[np.ndarray, list[float]]:
     """A learning rate for each bucket, and a brake for the texts that it would move too far.
 
