@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtrends.operators.skew import Lookup
+from rxtrends.session import checkpoint
 
 SEED = 42
 # The rows of an id are dealt out together unless there are more than this many.
@@ -18,8 +19,7 @@ def uniform(*values: Column | str) -> Column:
 def bounded_sample(rows: DataFrame, key: str, size: int, total: int, seed: int = SEED) -> DataFrame:
     """At most ``size`` of ``total`` rows, chosen by the hash of their key.
 
-    Rows that cannot be among the lowest are left out first, so few meet however many tasks there
-    are.
+    Rows that cannot be among the lowest are left out first, so that few meet in the last task.
     """
     draw = uniform(F.lit(seed), key)
     return rows.where(draw * total < 2 * size + 20).orderBy(draw).limit(size)
@@ -29,13 +29,14 @@ def with_spread(rows: DataFrame, key: str) -> DataFrame:
     """Add ``spread``, a hash by which rows can be dealt out evenly.
 
     It depends on the key alone, and so not on the layout of the input. Only the rows of a key that
-    is repeated very often, null included, also mix in their input partition, which splits them up.
+    is repeated very often, null included, also mix in their position, which splits them up. A
+    position can change when the input is computed again, so those rows are checkpointed.
     """
     rows = rows.withColumn("spread", F.xxhash64(key))
     repeats = rows.groupBy("spread").agg(F.count("*").alias("repeats"))
     crowded = Lookup(repeats.where(F.col("repeats") > ROWS_OF_ONE_ID), ["spread"])
     if crowded.size == 0:
         return rows
-    split = crowded.join(rows.withColumn("origin", F.spark_partition_id()), "left")
-    mixed = F.when(F.col("repeats").isNotNull(), F.xxhash64("spread", "origin"))
-    return split.withColumn("spread", F.coalesce(mixed, "spread")).select(*rows.columns)
+    by_position = F.xxhash64("spread", F.monotonically_increasing_id())
+    split = checkpoint(crowded.join(rows, "left_semi").withColumn("spread", by_position))
+    return crowded.join(rows, "left_anti").unionByName(split).select(*rows.columns)

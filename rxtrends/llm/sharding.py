@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rxtrends.arguments import check_between, check_positive_int
+from rxtrends.arguments import InvalidArgument, check_between, check_positive_int
 from rxtrends.llm.expressions import or_empty
 from rxtrends.llm.rows import SEED, with_spread
-from rxtrends.sources.folders import claim_output
+from rxtrends.sources.folders import claim_output, exists
 
 BUCKET_BYTES = 24 << 20
 
@@ -68,11 +68,16 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write each bucket in slot order below ``shards/shard=N``, and return the stored rows."""
+    """Write each bucket in slot order below ``shards/shard=N``, and return the stored rows.
+
+    A folder that has shards already is refused, since a training run may be reading them.
+    """
     spark = sharded.sparkSession
     folder = f"{claim_output(spark, output_dir)}/shards"
+    if exists(spark, folder):
+        raise InvalidArgument(f"{folder} exists already; name another output folder")
     in_order = sharded.sortWithinPartitions("shard", "slot")
-    in_order.write.mode("overwrite").partitionBy("shard").parquet(folder, compression="zstd")
+    in_order.write.partitionBy("shard").parquet(folder, compression="zstd")
     return spark.read.schema(sharded.schema).parquet(folder)
 
 

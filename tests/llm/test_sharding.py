@@ -2,8 +2,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from rxtrends.arguments import InvalidArgument
 from rxtrends.llm import queries
 from rxtrends.llm.rows import with_spread
 from rxtrends.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
@@ -28,6 +30,8 @@ def test_the_stored_shards_hold_the_corpus_in_random_order(spark, small_dir, doc
     assert abs(np.corrcoef(ids, np.arange(len(ids)))[0, 1]) < 0.1
     assert 0.45 < (np.diff(ids) > 0).mean() < 0.55
     assert len(list(tmp_path.glob("shards/shard=*"))) == 16
+    with pytest.raises(InvalidArgument, match="exists already"):
+        write_shards(stored, str(tmp_path))
 
 
 def test_odd_rows_survive_the_round_trip_and_only_the_seed_changes_the_order(odd_docs):
@@ -57,4 +61,11 @@ def test_every_permutation_is_equally_likely():
 def test_an_id_with_a_third_of_all_rows_is_split_up(spark):
     rows = spark.range(6_000, numPartitions=10).select(F.when(F.col("id") % 3 > 0, F.col("id")))
     shared = with_spread(rows.toDF("doc_id"), "doc_id").groupBy("spread").count()
-    assert shared.agg(F.max("count"), F.sum("count")).first() == (200, 6_000)
+    assert shared.agg(F.max("count"), F.sum("count")).first() == (1, 6_000)
+
+
+def test_slots_have_no_gaps_if_each_reading_lays_out_a_crowded_id_anew(spark):
+    rows = [(n if n % 3 else None, f"text {n}") for n in range(6_000)]
+    # The ranges are sampled again for each branch of a plan.
+    shifting = samples.documents(spark, rows).repartitionByRange(7, "text")
+    assert_even_and_gapless(shuffle_into_shards(shifting, 16).collect(), 16)
