@@ -1,10 +1,11 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before has kept. All but the last return them with the
-columns they came with, and all accept nulls, empty and long texts, repeated rows and no rows at
-all.
+columns they came with, and all accept nulls, empty and long texts, repeated rows and empty tables.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,15 +70,23 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, storing each result as Parquet for the next.
 
     Started again with the same ``output_dir`` and unchanged input, it skips the finished stages.
+    Every attempt at a stage has its own folder below ``corpus/<stage>``, so nothing is replaced.
     """
     inputs = [input_path(spark, sf_dir, table) for table in ("documents", "labels")]
     version = folders.fingerprint(spark, inputs, MIXTURE_SHARE, recipes.tokenizer_path())
     output = folders.claim_output(spark, output_dir)
     docs = recipes.load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = f"{output}/corpus/{name}"
+        folder = _attempt_folder(spark, f"{output}/corpus/{name}", version)
         if not folders.is_done(spark, folder, version):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder)
+            stage(spark, docs, sf_dir).write.parquet(folder)
             folders.mark_done(spark, folder, version)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def _attempt_folder(spark: SparkSession, stage_dir: str, version: str) -> str:
+    """The folder of an attempt that finished on this version of the input, or else a new one."""
+    attempts = (f"{stage_dir}/{name}" for name in folders.list_names(spark, stage_dir))
+    finished = (folder for folder in attempts if folders.is_done(spark, folder, version))
+    return next(finished, f"{stage_dir}/{uuid.uuid4().hex}")
