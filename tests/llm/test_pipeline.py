@@ -10,7 +10,8 @@ def test_every_stage_takes_effect_and_a_second_run_reuses_them(
     spark, small_dir, documents, tmp_path
 ):
     pieces = corpus_pipeline.run(spark, small_dir, str(tmp_path)).collect()
-    stored = [spark.read.parquet(f"{tmp_path}/corpus/{name}") for name, _ in corpus_pipeline.STAGES]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stored = [spark.read.parquet(f"{tmp_path}/corpus/{name}/*") for name in names]
     assert all(docs.dtypes == documents.dtypes for docs in stored[:-1])
     polite, unique, masked, mixed = ({r.doc_id: r for r in docs.collect()} for docs in stored[:-1])
 
@@ -33,6 +34,21 @@ def test_every_stage_takes_effect_and_a_second_run_reuses_them(
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
+def test_an_unfinished_attempt_is_neither_read_nor_removed(
+    spark, small_dir, documents, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(corpus_pipeline.folders, "mark_done", stop)
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    unfinished = set(tmp_path.rglob("*.parquet"))
+    assert corpus_pipeline.run(spark, small_dir, str(tmp_path)).count() == documents.count()
+    assert unfinished and unfinished < set(tmp_path.rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, small_dir, odd_docs, name, stage):
     result = stage(spark, odd_docs, small_dir)
