@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from rxtrends.arguments import check_between, check_positive_int
 from rxtrends.llm import vector_tiles
 from rxtrends.llm.rows import SEED, bounded_sample, with_spread
 from rxtrends.llm.vector_tiles import Leaders, from_matrix, to_matrix
+from rxtrends.llm.words import bounds_of, owners
 from rxtrends.session import checkpoint
 
 SAMPLE_ROWS = 32_768
@@ -29,7 +31,6 @@ TUNING_QUERIES = 200
 TARGET_RECALL = 0.97
 SIGNIFICANCE = 0.002
 BLOCK_COLUMNS = 32
-SHARD_ROWS = 4_096
 
 _SAMPLE_ROWS_OF_A_LIST = 16
 _CLUSTERING_STEPS = 10
@@ -41,13 +42,15 @@ _SLACK = 1e-5
 class VectorIndex(NamedTuple):
     """Every vector in the list of its nearest centroid, its rotated direction in column blocks.
 
-    ``rows`` has ``vec_id``, ``vector``, ``list_id``, ``shard`` and ``block_0`` onwards. ``edges``
-    are the first column of each block and the end of the last.
+    ``rows`` has ``vec_id``, ``vector``, ``list_id``, ``segment``, ``shard`` and the blocks from
+    ``block_0`` on. ``sizes`` and ``segments`` have an entry for each list. ``edges`` are the first
+    column of each block and the end of the last.
     """
 
     rows: DataFrame
     centroids: np.ndarray
     sizes: np.ndarray
+    segments: np.ndarray
     rotation: np.ndarray
     edges: list[int]
 
@@ -57,21 +60,26 @@ def build_index(
     lists: int | None = None,
     sample_rows: int = SAMPLE_ROWS,
     block_columns: int = BLOCK_COLUMNS,
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
     seed: int = SEED,
 ) -> VectorIndex:
     """Index all rows of ``vec_id`` and ``embedding``. Further columns are ignored.
 
     The centroids are fitted on at most ``sample_rows`` rows; by default there are half the square
-    root of the rows. Lists are split into shards of about ``shard_rows``. Rows with a null id, or a
-    vector that is null, zero or has a null or non-finite component, take no part. Shorter vectors
-    are filled up with zeros.
+    root of the rows. Short lists share a segment, so that a query is sent there once for all of
+    them. Long segments are split into shards of about ``shard_rows``, by default what fits a tile.
+
+    Rows with a null id, or a vector that is null, zero or has a null or non-finite component, take
+    no part. Shorter vectors are filled up with zeros.
     """
     for name, value in {"sample_rows": sample_rows, "block_columns": block_columns}.items():
         check_positive_int(name, value)
     vectors = _usable(candidates)
-    total, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width, random = width or 1, np.random.default_rng(seed)
+    total, width = vector_tiles.count_and_width(vectors)
+    if shard_rows is None:
+        shard_rows = vector_tiles.segment_rows(total, width)
+    check_positive_int("shard_rows", shard_rows)
+    random = np.random.default_rng(seed)
     sample = bounded_sample(vectors, "vec_id", sample_rows, total, seed).toArrow()
     lists = min(lists or math.ceil(total**0.5 / 2), len(sample) // _SAMPLE_ROWS_OF_A_LIST)
     centroids = _cluster(_directions(sample["vector"], width)[0], max(lists, 1), random)
@@ -94,9 +102,11 @@ def build_index(
     listed = checkpoint(spread.mapInArrow(assign, schema))
     counts = dict(listed.groupBy("list_id").count().collect())
     sizes = np.array([counts.get(list_id, 0) for list_id in range(len(centroids))])
-    shards = F.lit(-(-sizes // shard_rows))[F.col("list_id")]
-    rows = listed.withColumn("shard", F.pmod("spread", shards).cast("int")).drop("spread")
-    return VectorIndex(rows, centroids, sizes, rotation, edges)
+    segments = (bounds_of(sizes)[:-1] // shard_rows).astype(np.int32)
+    shards = np.rint(np.bincount(segments, sizes) / shard_rows).clip(1).astype(np.int32)[segments]
+    segment, parts = (F.lit(of_list)[F.col("list_id")] for of_list in (segments, shards))
+    rows = listed.withColumns({"segment": segment, "shard": F.pmod("spread", parts).cast("int")})
+    return VectorIndex(rows.drop("spread"), centroids, sizes, segments, rotation, edges)
 
 
 def nearest_neighbors(
@@ -137,10 +147,10 @@ def nearest_neighbors(
         return pa.array(routes, pa.list_(pa.int32()))
 
     def route(first: int, last: int) -> Column:
-        return F.slice("route", first + 1, last - first)
+        return _by_segment(F.slice("route", first + 1, last - first), F.lit(index.segments))
 
     def scan(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        return _scan_list(asked, listed, shared.value[2], edges, shares, k)
+        return _scan_segment(asked, listed, shared.value[2], edges, shares, k)
 
     asking = vector_tiles.as_queries(_usable(queries))
     asking = checkpoint(asking.withColumn("route", plan_route("vector")))
@@ -222,12 +232,23 @@ def surviving_pairs(
     return queries, rows
 
 
-def _scan_list(
+def _by_segment(lists: Column, segment_of: Column) -> Column:
+    """One visit to each ``segment`` that holds some of the lists, with the ``lists`` it holds."""
+
+    def visit(segment: Column) -> Column:
+        held = F.filter(lists, lambda list_id: segment_of[list_id] == segment)
+        return F.struct(segment.alias("segment"), held.alias("lists"))
+
+    segments = F.transform(lists, lambda list_id: segment_of[list_id])
+    return F.transform(F.array_distinct(segments), visit)
+
+
+def _scan_segment(
     asked: pa.Table, listed: pa.Table, rotation: np.ndarray, edges: list, shares: list, k: int
 ) -> pa.Table:
     # A fixed order gives the same floors, and so the same result, when a task runs again.
-    listed, width = listed.sort_by("vec_id"), edges[-1]
-    ids = listed["vec_id"].to_numpy()
+    listed = listed.sort_by([("list_id", "ascending"), ("vec_id", "ascending")])
+    ids, width = listed["vec_id"].to_numpy(), edges[-1]
     directions, query_norms = _directions(asked["vector"], width)
     query_blocks = list(map(np.ascontiguousarray, np.hsplit(directions @ rotation, edges[1:-1])))
     blocks = [to_matrix(listed[f"block_{n}"], np.float32) for n in range(len(shares))]
@@ -235,19 +256,33 @@ def _scan_list(
     originals = [to_matrix(side["vector"], float, width).T.copy() for side in (asked, listed)]
 
     leaders = Leaders(asked["query_id"].to_numpy(), asked["floor"].fill_null(-np.inf).to_numpy(), k)
-    first = 0
-    while first < len(ids):
-        # The first chunks are short, since nothing can be abandoned until a query has its floor.
-        chunk = slice(first, first + min(first + 2 * k, _CHUNK_ROWS))
-        radius = 2 - 2 * (leaders.floor / query_norms)[:, None] / norms[chunk]
-        queries, rows = surviving_pairs(query_blocks, [b[chunk] for b in blocks], radius, shares)
-        rows = rows + first
+    for visitors, chunk in _probes(asked["lists"], listed["list_id"].to_numpy(), k):
+        radius = 2 - 2 * (leaders.floor / query_norms)[visitors, None] / norms[chunk]
+        queries, rows = surviving_pairs(
+            [b[visitors] for b in query_blocks], [b[chunk] for b in blocks], radius, shares
+        )
+        queries, rows = visitors[queries], rows + chunk.start
         scores = sum(left[queries] * right[rows] for left, right in zip(*originals))
         leaders.offer(queries, ids[rows], scores)
-        first = chunk.stop
     return leaders.table()
 
 
+def _probes(
+    wanted: pa.ChunkedArray, list_ids: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, slice]]:
+    """The queries that want a list, with each chunk of its rows. ``list_ids`` must be sorted."""
+    lists = pc.list_flatten(wanted).to_numpy()
+    askers = owners(pc.list_value_length(wanted).to_numpy())
+    for list_id in np.unique(lists):
+        start, end = np.searchsorted(list_ids, [list_id, list_id + 1])
+        visitors, first = askers[lists == list_id], start
+        while first < end:
+            # The first chunks are short, as nothing can be abandoned until a query has its floor.
+            last = min(first + min(first - start + 2 * k, _CHUNK_ROWS), end)
+            yield visitors, slice(first, last)
+            first = last
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     return vector_tiles.finite_vectors(rows).where(F.exists("vector", lambda x: x != 0))
 

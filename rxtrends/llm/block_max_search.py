@@ -26,7 +26,6 @@ from rxtrends.session import checkpoint
 
 SCALE = 64
 BLOCK_DOCS = 32
-SEGMENT_DOCS = 4_096
 
 _LONG = np.iinfo(np.int64)
 
@@ -37,25 +36,31 @@ def exact_top_k(
     k: int,
     scale: float = SCALE,
     block_docs: int = BLOCK_DOCS,
-    segment_docs: int = SEGMENT_DOCS,
+    segment_docs: int | None = None,
 ) -> DataFrame:
     """The ``k`` highest integer products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and further columns are ignored. A component x
     becomes the weight floor(scale * x). Ties go to the smaller id, and a query never finds its own.
+    A task scans ``segment_docs`` documents at a time, by default as many as fit a tile.
 
     Rows with a null id, or a null or non-finite vector or component, take no part. Shorter vectors
     are filled up with zeros. Weights and scores beyond 64 bits stop at the end of that range.
-    Repeated candidates each take a rank, while a repeated query is answered once. Empty tables give
-    no rows.
+    Repeated candidates each take a rank, while a repeated query is answered once. Without queries
+    or without candidates the result is empty.
     """
+    vectors = _quantize(candidates, scale)
+    total, width = vector_tiles.count_and_width(vectors)
+    if segment_docs is None:
+        segment_docs = vector_tiles.segment_rows(total, width)
     for name, value in {"k": k, "block_docs": block_docs, "segment_docs": segment_docs}.items():
         check_positive_int(name, value)
-    segments = max(math.ceil(candidates.count() / segment_docs), 1)
-    index = checkpoint(build_blocks(_quantize(candidates, scale), segments, block_docs))
+    segments = max(math.ceil(total / segment_docs), 1)
+    index = checkpoint(build_blocks(vectors, segments, block_docs))
 
     def route(first: int, last: int) -> Column:
-        return F.sequence(F.lit(first), F.lit(last - 1))
+        numbers = F.sequence(F.lit(first), F.lit(last - 1))
+        return F.transform(numbers, lambda number: F.struct(number.alias("segment")))
 
     asking = checkpoint(vector_tiles.as_queries(_quantize(queries, scale)))
     scan = partial(_scan_segment, k=k)
@@ -78,7 +83,7 @@ def build_blocks(vectors: DataFrame, segments: int, block_docs: int) -> DataFram
         bounds = np.append(starts, len(ids)).astype(np.int32)
         return pa.table(
             {
-                "list_id": pa.repeat(key[0], len(starts)),
+                "segment": pa.repeat(key[0], len(starts)),
                 "ids": pa.ListArray.from_arrays(bounds, ids),
                 "highest": from_matrix(np.maximum.reduceat(weights, starts)),
                 "lowest": from_matrix(np.minimum.reduceat(weights, starts)),
@@ -87,12 +92,12 @@ def build_blocks(vectors: DataFrame, segments: int, block_docs: int) -> DataFram
         )
 
     schema = (
-        "list_id int, ids array<long>, highest array<long>, lowest array<long>,"
+        "segment int, ids array<long>, highest array<long>, lowest array<long>,"
         " forward array<array<long>>"
     )
     segment = F.pmod("spread", F.lit(segments)).cast("int")
-    dealt = with_spread(vectors, "vec_id").withColumn("list_id", segment)
-    blocks = dealt.groupBy("list_id").applyInArrow(cut_into_blocks, schema)
+    dealt = with_spread(vectors, "vec_id").withColumn("segment", segment)
+    blocks = dealt.groupBy("segment").applyInArrow(cut_into_blocks, schema)
     return blocks.withColumn("shard", F.lit(0))
 
 

@@ -1,9 +1,11 @@
-"""What the vector searches share: queries visit the lists of an index, tile by tile.
+"""What the vector searches share: queries visit the segments of an index, tile by tile.
 
-A tile is one shard of a list with one block of the queries that visit it. Both are bounded, so no
-task and no broadcast grows with the data, even if one list holds a third of it. Lists are visited
-in passes of growing length. After each, a query knows the score that a candidate must reach, its
-``floor``, so later tiles prune more and return few rows.
+A tile is one shard of a segment with one block of the queries that visit it. Both are bounded, so
+no task and no broadcast grows with the data, even if one segment holds a third of it. Each side is
+shuffled once for every part of the other, so tiles are as large as a task can comfortably hold.
+
+Segments are visited in passes of growing length. After each, a query knows the score that a
+candidate must reach, its ``floor``, so later tiles prune more and return few rows.
 """
 
 from collections.abc import Callable
@@ -19,10 +21,15 @@ from rxtrends.operators.ranking import first_per_group
 from rxtrends.operators.skew import Lookup
 from rxtrends.session import checkpoint, partitions_for
 
-TILE_QUERIES = 1_024
-_TILES_IN_A_TASK = 32
+# The components on one side of a tile: 16 MB in double precision, or 32,768 vectors of 64.
+TILE_VALUES = 1 << 21
+# The queries of a tile are scanned so many at a time, which bounds the matrices of their scores.
+QUERIES_AT_ONCE = 1_024
+
+_LEAST_SEGMENTS = 8
+_TILES_IN_A_TASK = 4
 _PASS_GROWTH = 16
-_TILE = ("list_id", "shard", "query_block")
+_TILE = ("segment", "shard", "query_block")
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -32,6 +39,17 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
+def count_and_width(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the length of the longest but at least 1."""
+    total, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return total, width or 1
+
+
+def segment_rows(total: int, width: int) -> int:
+    """The vectors of a segment: as many as a tile holds, unless that leaves too few tasks."""
+    return max(min(TILE_VALUES // width, -(-total // _LEAST_SEGMENTS)), 1)
+
+
 def as_queries(vectors: DataFrame) -> DataFrame:
     """One ``query_id`` and ``vector`` for each id; of several vectors, the least."""
     return vectors.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
@@ -53,18 +71,18 @@ def search_in_passes(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``route(first, last)`` gives the lists that a query visits in that stretch of its at most
-    ``stops`` visits. The rows of ``index`` have a ``list_id`` and a ``shard``. ``scan`` gets the
-    queries and the index rows of a tile, and returns the candidates that reach their query's floor.
+    ``route(first, last)`` gives a query's visits in that stretch of its at most ``stops`` stops:
+    structs of a ``segment`` and whatever else the scan needs to know. The rows of ``index`` have a
+    ``segment`` and a ``shard``. ``scan`` gets visiting queries and the index rows of a tile, and
+    returns the candidates that reach their query's floor.
     """
     schema = f"query_id long, vec_id long, score {score_type}"
-    shards = checkpoint(index.groupBy("list_id").agg((F.max("shard") + 1).alias("shards")))
+    shards = checkpoint(index.groupBy("segment").agg((F.max("shard") + 1).alias("shards")))
     asking = queries.withColumn("floor", F.lit(None).cast(score_type))
     best, first, last = None, 0, min(first_pass, stops)
     while True:
-        list_id = F.explode(route(first, last)).alias("list_id")
-        visits = asking.select("query_id", "vector", "floor", list_id)
-        found = _scan_tiles(visits, index, shards, scan, schema)
+        visits = asking.select("query_id", "vector", "floor", F.inline(route(first, last)))
+        found = _scan_tiles(visits, index, shards, scan, schema, k)
         best = best_per_query(found if best is None else found.union(best.drop("rank")), k)
         if last == stops:
             return best.select("query_id", "rank", "vec_id", "score")
@@ -75,10 +93,12 @@ def search_in_passes(
 
 
 def _scan_tiles(
-    visits: DataFrame, index: DataFrame, shards: DataFrame, scan: Callable, schema: str
+    visits: DataFrame, index: DataFrame, shards: DataFrame, scan: Callable, schema: str, k: int
 ) -> DataFrame:
-    blocks = visits.groupBy("list_id").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("blocks"))
-    layout = Lookup(blocks.join(shards, "list_id"), ["list_id"])
+    # A query needs room for its components and for its results.
+    values = F.sum(F.size("vector") + k)
+    blocks = visits.groupBy("segment").agg(F.ceil(values / TILE_VALUES).alias("blocks"))
+    layout = Lookup(blocks.join(shards, "segment"), ["segment"])
     tiles = layout.table.agg(F.sum(F.col("blocks") * F.col("shards"))).first()[0] or 0
     tasks = partitions_for(visits.sparkSession, tiles, _TILES_IN_A_TASK)
 
@@ -91,9 +111,12 @@ def _scan_tiles(
         return rows.select(*own).repartition(tasks, *_TILE).groupBy(*_TILE)
 
     def scan_tile(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        return scan(asked, listed) if len(asked) and len(listed) else pa.table({})
+        if len(asked) == 0 or len(listed) == 0:
+            return pa.table({})
+        starts = range(0, len(asked), QUERIES_AT_ONCE)
+        return pa.concat_tables(scan(asked.slice(at, QUERIES_AT_ONCE), listed) for at in starts)
 
-    own_block = F.pmod(F.xxhash64("list_id", "query_id"), F.col("blocks"))
+    own_block = F.pmod(F.xxhash64("segment", "query_id"), F.col("blocks"))
     left = layout.join(visits).withColumns(
         {"shard": each_below("shards"), "query_block": own_block}
     )
@@ -125,16 +148,20 @@ class Leaders:
     def offer(self, queries: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in scored pairs, with queries given by position. A query's own id is skipped."""
         worthy = (scores >= self.floor[queries]) & (vec_ids != self.query_ids[queries])
-        queries, vec_ids, scores = (
-            np.concatenate([held, new[worthy]])
+        challenged = np.isin(self.entries[0], queries[worthy])
+        queries, vec_ids, scores = rivals = [
+            np.concatenate([held[challenged], new[worthy]])
             for held, new in zip(self.entries, (queries, vec_ids, scores))
-        )
+        ]
         # Sorted backwards, as the lowest integer cannot be negated.
         order = np.lexsort([~vec_ids, scores, -queries])[::-1]
         ranks = np.arange(len(order)) - bounds_of(np.bincount(queries))[queries[order]]
         kept, last = order[ranks < self.k], order[ranks == self.k - 1]
         self.floor[queries[last]] = scores[last]
-        self.entries = queries[kept], vec_ids[kept], scores[kept]
+        self.entries = tuple(
+            np.concatenate([held[~challenged], ranked[kept]])
+            for held, ranked in zip(self.entries, rivals)
+        )
 
     def table(self) -> pa.Table:
         queries, vec_ids, scores = self.entries

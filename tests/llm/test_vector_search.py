@@ -45,7 +45,8 @@ def quantized(x: float) -> int:
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    monkeypatch.setattr(vector_tiles, "TILE_QUERIES", 8)
+    monkeypatch.setattr(vector_tiles, "TILE_VALUES", 88)
+    monkeypatch.setattr(vector_tiles, "QUERIES_AT_ONCE", 3)
 
 
 def test_exact_search_matches_its_sql(spark, large_dir):
@@ -95,13 +96,31 @@ def test_approximate_search_has_high_recall_and_exact_scores(spark, large_dir):
 def test_without_risk_or_with_few_rows_the_search_is_exact(spark, small_tiles, k, probes):
     table = samples.embeddings(spark, odd_vectors())
     index = build_index(table, shard_rows=25, block_columns=2)
-    assert index.rows.groupBy("list_id", "shard").count().where("count >= 45").isEmpty()
+    assert index.rows.groupBy("segment", "shard").count().where("count >= 45").isEmpty()
     found = sorted(nearest_neighbors(index, recipes.query_vectors(table), k, probes, 0).collect())
     expected = brute_force(odd_vectors(), k, zeros=False)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row.score for row in found] == pytest.approx([row[3] for row in expected])
 
 
+def test_lists_that_share_a_segment_are_scanned_only_if_probed(spark):
+    vectors = np.random.default_rng(3).normal(size=(1_000, 8))
+    table = samples.embeddings(spark, list(enumerate(vectors.tolist())))
+    index = build_index(table, lists=10, shard_rows=500)
+    assert len(set(index.segments)) == 2
+    home = dict(index.rows.select("vec_id", "list_id").collect())
+    found = nearest_neighbors(index, recipes.query_vectors(table), 5, probes=1).collect()
+    assert len(found) == 50 * 5
+    assert all(home[row.vec_id] == home[row.query_id] for row in found)
+
+
+@pytest.mark.parametrize(
+    "total, width, rows", [(0, 1, 1), (800, 64, 100), (10**9, 64, 32_768), (10**9, 4_096, 512)]
+)
+def test_segments_grow_with_the_input_until_they_fill_a_tile(total, width, rows):
+    assert vector_tiles.segment_rows(total, width) == rows
+
+
 def test_clustered_vectors_need_few_probes(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(21, 32))
