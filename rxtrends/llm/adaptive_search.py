@@ -120,8 +120,7 @@ def nearest_neighbors(
 
     A query scans its ``probes`` nearest lists, by default as many as ``tune_probes`` asks for, and
     more if these hold too few rows. Each test wrongly abandons a true neighbor with a chance of at
-    most ``significance``. Scores are exact inner products of the original vectors in double
-    precision.
+    most ``significance``. Scores are the original vectors' inner products, in double precision.
 
     Ties go to the smaller id, and a query never finds its own. Queries are left out by the same
     rules as candidates. Repeated candidates each take a rank, while a repeated query is answered

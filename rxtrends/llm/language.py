@@ -63,8 +63,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the whole text decides. Every row stays, repeats too, and columns of these names are
     replaced. Among equally likely languages the first in string order is named. A text that is null
-    or has no letter is ``und``, with score 0, and rejected; so is every text if nothing was
-    learned.
+    or has no letter is ``und``, with score 0, and rejected; so is any text to an empty model.
     """
     labels = model.classifier.labels
     unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": F.lit(True)}

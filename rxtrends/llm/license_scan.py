@@ -2,8 +2,7 @@
 
 The method follows German et al., "A Sentence-Matching Method for Automatic License Identification
 of Source Code Files" (2010). The legal sentences of a text are normalised and replaced by
-identifiers, and the sequence of identifiers is matched against ordered rules. It is one projection
-in the JVM.
+identifiers, whose sequence is matched against ordered rules. It is one projection in the JVM.
 """
 
 import re

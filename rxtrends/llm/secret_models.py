@@ -83,8 +83,7 @@ def labelled_strings(
 
     Random ones are ``strings`` seeded hashes in each usual encoding of keys. Ordinary ones are
     names in each usual style, made of ``strings`` choices of programming words and of the words of
-    at most ``sample_docs`` documents, so that the long words of the corpus's languages count as
-    ordinary.
+    at most ``sample_docs`` documents, so that the corpus's own long words count as ordinary.
     """
     check_positive_int("the documents of the sample", sample_docs)
     check_positive_int("the strings of the sample", strings)

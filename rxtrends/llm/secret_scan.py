@@ -35,8 +35,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
     Positions count code points from 0, and ends are exclusive. Each kind is matched on its own,
     from the left and without overlap, so spans of different kinds may overlap. They are sorted by
-    start and then in the order of ``KINDS``. Null and empty texts have none. Every row stays,
-    repeats too.
+    start and then in the order of ``KINDS``. Null and empty texts have none. All rows stay,
+    repeated ones too, and so do all other columns.
     """
     return docs.withColumn("spans", secret_spans(or_empty("text"), model))
 

@@ -3,8 +3,7 @@
 Two fingerprints differ in at most r bits exactly if some variant is within half of r of both. So
 every distinct fingerprint emits the ball of half the radius around it, and a shuffle on the
 variants brings all near pairs together. A variant is shared by no more fingerprints than a ball
-holds, 65 for r = 2, so no key of that shuffle can be hot, and copies of a text are one fingerprint
-by then.
+holds, 65 for r = 2, and copies of a text are one fingerprint by then, so no key can be hot.
 """
 
 from collections.abc import Iterator
@@ -40,8 +39,7 @@ def simhash_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and links are followed through.
     Null, empty and blank texts have the fingerprint 0 and link like any other. Repeated rows are
-    all returned. A null id names a component only if that has no other. Further columns are
-    ignored.
+    all returned, further columns are not. A null id names a component only if that has no other.
     """
     members = _members(docs, shingle_words, max_distance)
     return members.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -168,8 +168,7 @@ def probabilities(
 ) -> Column:
     """An array with the probability of each label.
 
-    With ``marked``, a flag for each bucket, the share of the text's n-grams in marked buckets
-    follows.
+    With ``marked``, a flag for each bucket, it ends with the share of n-grams in marked buckets.
     """
     settings, table, output = model.settings, model.embeddings, model.output
     if len(model.labels) < settings.dimensions:

@@ -22,8 +22,7 @@ def fit_toxicity(
     """Learn from the texts that ``labels`` marks with a ``toxic`` of 0 or 1; others are ignored.
 
     At most ``sample_rows`` texts and ``sample_bytes`` bytes reach the trainer. The sample is as
-    balanced as the labels allow, and the bias is then moved back to the corpus's share of each
-    class.
+    balanced as the labels allow, and the bias is then moved back to each class's true share.
     """
     toxic = F.col("toxic").cast("int")
     marked = labels.where(toxic.isin(0, 1)).select("doc_id", toxic.alias("label"))
@@ -37,8 +36,8 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRE
     """Add ``score``, the probability that the whole text is toxic, and ``predicted``, 0 or 1.
 
     Every row stays, repeats too, and columns of these two names are replaced. A null or empty text
-    scores 0. So does every text if the model saw no toxic one; if it saw no clean one, they score
-    1.
+    scores 0. So does every text if the model saw no toxic one; if it saw no clean one, every other
+    text scores 1.
     """
     check_between("the threshold", threshold, 0, 1)
     scored = docs.withColumn("score", _score(docs, model))

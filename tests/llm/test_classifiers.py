@@ -93,7 +93,8 @@ def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, document
     long = documents.where("n_chars > 2000").groupBy("lang").agg(F.min_by("text", "doc_id"))
     text = dict(long.collect())
     rows = [
-        (0, text["en"][:2_000] + text["de"] * 30, "en"), (1, "Это совсем другой язык " * 9, "en")
+        (0, text["en"][:2_000] + text["de"] * 30, "en"),
+        (1, "Это совсем другой язык " * 9, "en"),
     ]
     found = identify_languages(samples.documents(spark, rows), language_model)
     mostly_german, foreign = found.orderBy("doc_id").collect()

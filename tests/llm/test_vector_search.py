@@ -64,9 +64,8 @@ def test_exact_search_over_many_segments_equals_brute_force(spark, small_tiles,
 
 
 def test_scores_beyond_double_precision_stay_exact(spark):
-    rows = [
-        (0, [2.0**24, 1 / 64]), (1, [2.0**24, 1 / 64]), (2, [2.0**24, 2 / 64]), (3, [-1e300, 0])
-    ]
+    large = 2.0**24
+    rows = [(0, [large, 1 / 64]), (1, [large, 1 / 64]), (2, [large, 2 / 64]), (3, [-1e300, 0])]
     table = samples.embeddings(spark, rows)
     assert sorted(exact_top_k(table, recipes.query_vectors(table), 3).collect()) == [
         (0, 1, 2, 2**60 + 2),
