@@ -23,12 +23,9 @@ def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # The graph is mostly far smaller than the data for which the session's partitions are set.
     tasks = partitions_for(links.sparkSession, links.count(), _LINKS_IN_A_TASK)
     node, parent = F.col("node"), F.col("parent")
+    directions = {"node": node, "parent": parent}, {"node": parent, "parent": node}
     while True:
-        both_ways = expand(
-            links.coalesce(tasks), {"node": node, "parent": parent}, {
-                "node": parent, "parent": node
-            }
-        )
+        both_ways = expand(links.coalesce(tasks), *directions)
         neighborhoods = both_ways.groupBy(*by, "node").agg(
             F.least(F.min(parent), node).alias("lowest"),
             ((F.min(parent) < node) & (F.count("*") > 1)).alias("is_inner"),

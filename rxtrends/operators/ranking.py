@@ -29,9 +29,8 @@ def first_per_group(
         return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
     if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        rows = (
-            cut(rows.withColumn("part", F.spark_partition_id()), *by, "part").drop("part", "rank")
-        )
+        in_parts = rows.withColumn("part", F.spark_partition_id())
+        rows = cut(in_parts, *by, "part").drop("part", "rank")
     return cut(rows, *by)
 
 
