@@ -111,7 +111,7 @@ def comoving_groups(
         )
     )
     repeated = distinct.where(F.col("copies") > 1).select(*copy, "node")
-    stand_ins = Lookup(repeated, copy, weight=F.size("copy") / 4)
+    stand_ins = Lookup(repeated, copy)
     nodes = stand_ins.join(shapes, "left").select(*by, key, F.coalesce("node", key).alias("node"))
 
     links = _spanning_links(distinct.drop("copy", "copies"), above, by)

@@ -6,32 +6,30 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from rxtrends.session import checkpoint
 
-# Lookups hold a key and a few numbers, so this many rows take some tens of megabytes.
+# A lookup is broadcast only within both bounds, since texts and arrays can have any length.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 500_000
 
 
 class Lookup:
-    """A table with one row per key, measured once so that it can be joined to skewed rows.
+    """A table with one row per key, measured once so that it can be joined to skewed rows."""
 
-    If its rows can be wide, ``weight`` says for how many ordinary ones each counts.
-    """
-
-    def __init__(self, table: DataFrame, keys: Sequence[str], weight: Column | None = None):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self.keys = list(keys)
-        if weight is None:
-            self.size = self.table.count()
-        else:
-            self.size = self.table.agg(F.sum(weight)).first()[0] or 0
+        row_bytes = _bytes_of(F.struct("*"), self.table.schema)
+        totals = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
+        self.size, self.bytes = (total or 0 for total in totals)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, on the left, by broadcast if the lookup is small and salted otherwise."""
-        if self.size <= BROADCAST_ROWS:
+        if self.size <= BROADCAST_ROWS and self.bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return self._salted_join(rows, how)
 
@@ -81,6 +79,19 @@ def with_group_median(
     return ordinary.unionByName(hot_medians.join(rows)).select(*rows.columns, name)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row: a word, and whatever that word points to."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(word + F.octet_length(value), word)
+    if isinstance(kind, ArrayType):
+        filled = F.aggregate(value, word, lambda room, x: room + _bytes_of(x, kind.elementType))
+        return F.coalesce(filled, word)
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    return word
+
+
 def _median_by_ranges(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Cut each key's values into ranges, and count through only those that hold the middle."""
     values = checkpoint(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxtrends.operators import catalogs, skew
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +24,19 @@ def test_salted_join_equals_the_plain_join(table, monkeypatch, how):
     )
 
 
+@pytest.mark.parametrize(
+    "wide", ["repeat('é', 600)", "sequence(1, 200)", "struct(array(null, repeat('x', 1200)))"]
+)
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, monkeypatch, wide):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 2_000)
+    rows = spark.range(5)
+    for keys, is_shuffled in [(1, False), (2, True)]:
+        values = spark.range(keys).withColumn("a.b", F.expr(wide))
+        joined = skew.Lookup(values, ["id"]).join(rows)
+        assert ("SortMergeJoin" in plan_of(joined)) == is_shuffled
+        assert rows_of(joined) == rows_of(values)
+
+
 def test_few_unlisted_reports_reach_the_shuffle_when_lists_are_long(table, monkeypatch):
     monkeypatch.setattr(catalogs, "BROADCAST_ENTRIES", 10)
     drugs = [("opioid", f"{number:011d}") for number in range(20_000)]
