@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rxtrends.operators.frames import union_sources
 from rxtrends.operators.skew import Lookup
+from rxtrends.session import MOST_TASKS
 
 _TILES_PER_TASK = 32
-_MOST_TASKS = 200_000
 
 
 class Tiles(NamedTuple):
@@ -46,7 +46,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, by: Sequence[str], block_r
     # A tile is few bytes and much work. An explicit number of tasks keeps adaptive execution,
     # which goes by bytes, from merging them.
     cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(tiles, max(2 * cores, tiles // _TILES_PER_TASK), _MOST_TASKS)
+    tasks = min(tiles, max(2 * cores, tiles // _TILES_PER_TASK), MOST_TASKS)
     keys = list(by)
     if most > 1:
         if tasks > 2 * cores:

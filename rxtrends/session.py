@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtrends.arguments import InvalidArgument
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark tracks a block for every pair of a writing and a reading task, so a shuffle needs a limit.
+MOST_TASKS = 200_000
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,8 +61,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def partitions_for(spark: SparkSession, amount: int, per_task: int) -> int:
-    """Enough partitions to keep every core busy and each task within ``per_task``."""
-    return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
+    """Enough partitions to keep every core busy and each task within ``per_task``.
+
+    Beyond ``MOST_TASKS`` the tasks grow instead, and Spark spills what they cannot hold.
+    """
+    return min(max(spark.sparkContext.defaultParallelism, -(-amount // per_task)), MOST_TASKS)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
