@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rxtrends.arguments import InvalidArgument, check_between, check_positive_int
 from rxtrends.llm.expressions import or_empty
 from rxtrends.llm.rows import SEED, with_spread
+from rxtrends.session import partitions_for
 from rxtrends.sources.folders import claim_output, exists
 
 BUCKET_BYTES = 24 << 20
@@ -42,6 +43,7 @@ def shuffle_into_shards(
     sizes = docs.agg(F.count("*"), F.sum(F.octet_length(or_empty("text")) + _RECORD_BYTES))
     total, size = sizes.first()
     buckets = max(math.ceil((size or 0) / bucket_bytes), shards)
+    tasks = min(buckets, partitions_for(docs.sparkSession, buckets, 1))
     records = docs.drop("shard", "slot").select(
         F.struct("*").alias("record"), "doc_id", F.xxhash64("text").alias("content")
     )
@@ -61,7 +63,7 @@ def shuffle_into_shards(
         return pa.table([rows["record"].take(order), shard, slot], schema=to_arrow_schema(placed))
 
     def by_bucket(rows: DataFrame):
-        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
     shuffled = by_bucket(scattered).cogroup(by_bucket(_rows_before(scattered)))
     return shuffled.applyInArrow(shuffle, placed).select("record.*", "shard", "slot")
