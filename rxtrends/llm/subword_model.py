@@ -12,13 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.arguments import check_positive_int
 from rxtrends.llm.rows import SEED, uniform
 from rxtrends.llm.words import WHITE_SPACE, bounds_of, chunks, owners, split_words, to_bytes
 from rxtrends.operators.skew import Lookup
+from rxtrends.session import checkpoint
 
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 16 << 20
@@ -77,28 +78,28 @@ def sample_labelled(
 ) -> Sample:
     """At most ``rows`` whole texts of at most ``size`` bytes in all, each label equally often.
 
-    ``labels`` has ``doc_id`` and ``label``. Rows without id, text or label are not learned from,
-    nor are texts that alone would take a quarter of the sample. A repeated row counts once.
+    ``labels`` gives ids of ``docs`` a ``label``. Rows without id, text or label are not learned
+    from, nor are texts that alone would take a quarter of the sample. A repeated row counts once.
     """
     check_positive_int("the rows of the sample", rows)
     check_positive_int("the bytes of the sample", size)
-    known = labels.select("doc_id", "label").dropna().distinct()
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    counts = Lookup(known.groupBy("label").agg(F.count("*").alias("label_rows")), ["label"])
+    known = labels.select("doc_id", "label").dropna()
+    label_rows = F.count_distinct("doc_id").alias("label_rows")
+    counts = Lookup(known.groupBy("label").agg(label_rows), ["label"])
     # The turns of a label are spread evenly up to its number of rows, so labels take turns.
     turns = counts.join(known).withColumn(
         "turn", uniform(F.lit(seed), "doc_id") * F.col("label_rows")
     )
-    picked = turns.where(F.col("turn") < 2 * rows + 20).orderBy("turn", "label").limit(rows)
-    fetched = (
+    early = turns.where(F.col("turn") < 2 * rows + 20).distinct()
+    picked = early.orderBy("turn", "label").limit(rows)
+    fetched = checkpoint(
         docs.select("doc_id", "text")
         .where(F.octet_length("text") <= size // 4)
         .join(F.broadcast(picked), "doc_id")
         .groupBy(*picked.columns)
         .agg(F.min("text").alias("text"))
     )
-    filled = F.sum(F.octet_length("text")).over(Window.orderBy("turn", "label"))
-    table = fetched.withColumn("filled", filled).where(F.col("filled") <= size).toArrow()
+    table = _within_bytes(fetched, size).toArrow()
     table = table.sort_by([("turn", "ascending"), ("label", "ascending")])
     names, classes = np.unique(table["label"].to_numpy(), return_inverse=True)
     weights = table["label_rows"].to_numpy() / np.bincount(classes)[classes]
@@ -200,6 +201,13 @@ def seen_buckets(model: SubwordModel, sample: Sample) -> np.ndarray:
     return seen
 
 
+def _within_bytes(picked: DataFrame, size: int) -> DataFrame:
+    """The first turns, as far as their texts fit ``size``. Only their lengths are gathered."""
+    turns = sorted(picked.select("turn", F.octet_length("text").alias("bytes")).collect())
+    fitting = np.searchsorted(np.cumsum([turn.bytes for turn in turns]), size, side="right")
+    return picked.where(F.col("turn") < turns[fitting].turn) if fitting < len(turns) else picked
+
+
 def _ngrams(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The bucket and the word of every n-gram. Spaces mark both ends of a lower-cased word."""
     data, bounds = to_bytes(words)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rxtrends.arguments import check_between
 from rxtrends.llm import subword_model
 from rxtrends.llm.subword_model import SAMPLE_BYTES, SAMPLE_ROWS, Settings, SubwordModel
+from rxtrends.session import checkpoint
 
 THRESHOLD = 0.3
 SETTINGS = Settings(gram_sizes=(4, 5, 6), blanks=400, epochs=8, dimensions=8)
@@ -25,7 +26,8 @@ def fit_toxicity(
     balanced as the labels allow, and the bias is then moved back to each class's true share.
     """
     toxic = F.col("toxic").cast("int")
-    marked = labels.where(toxic.isin(0, 1)).select("doc_id", toxic.alias("label"))
+    marked = labels.where(toxic.isin(0, 1)).select("doc_id", toxic.alias("label")).distinct()
+    marked = checkpoint(marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     sample = subword_model.sample_labelled(docs, marked, sample_rows, sample_bytes, settings.seed)
     model = subword_model.train(sample, settings)
     stands_for = np.bincount(sample.classes, sample.weights) / np.bincount(sample.classes)

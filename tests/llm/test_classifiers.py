@@ -70,6 +70,17 @@ def test_the_sample_is_balanced_and_within_both_bounds(documents):
     assert 35_000 < len(words.to_bytes(by_bytes.texts)[0]) <= 50_000
 
 
+def test_a_much_repeated_row_does_not_change_the_sample(documents):
+    def sample(docs):
+        labels = docs.select("doc_id", F.col("lang").alias("label"))
+        texts, classes, weights, _ = subword_model.sample_labelled(docs, labels, 50, 40_000)
+        return texts.to_pylist(), classes.tolist(), weights.tolist()
+
+    expected = sample(documents)
+    copies = F.when(F.col("text") == expected[0][0], 500).otherwise(1)
+    assert sample(documents.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))) == expected
+
+
 def test_scoring_by_chunks_averages_the_same_rows_as_training(monkeypatch):
     monkeypatch.setattr(words, "CHUNK_BYTES", 2_000)
     texts = pa.array([row[1] for row in samples.odd_rows()])
