@@ -70,8 +70,12 @@ def fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str
     """A digest of some settings, and of the name, size and last change of every file."""
     files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     digests = F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")
-    facts = [*settings, files.agg(F.sum(digests)).first()[0]]
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+    return digest(*settings, files.agg(F.sum(digests)).first()[0])
+
+
+def digest(*facts: object) -> str:
+    """A short name for a version, which changes with the printed form of any of its facts."""
+    return hashlib.sha256(repr(list(facts)).encode()).hexdigest()[:16]
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
