@@ -70,13 +70,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents, storing each result as Parquet for the next.
 
     Started again with the same ``output_dir`` and unchanged input, it skips the finished stages.
-    Every attempt at a stage has its own folder below ``corpus/<stage>``, so nothing is replaced.
+    Another mixture or tokenizer renews only the stage that uses it, and those after it. Every
+    attempt at a stage has its own folder below ``corpus/<stage>``, so nothing is replaced.
     """
     inputs = [input_path(spark, sf_dir, table) for table in ("documents", "labels")]
-    version = folders.fingerprint(spark, inputs, MIXTURE_SHARE, recipes.tokenizer_path())
+    version = folders.fingerprint(spark, inputs)
+    settings = {
+        "source_mixing": (MIXTURE_SHARE, recipes.mixture_levels()),
+        "best_fit_packing": recipes.tokenizer_path(),
+    }
     output = folders.claim_output(spark, output_dir)
     docs = recipes.load(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        version = folders.digest(version, name, settings.get(name))
         folder = _attempt_folder(spark, f"{output}/corpus/{name}", version)
         if not folders.is_done(spark, folder, version):
             stage(spark, docs, sf_dir).write.parquet(folder)
