@@ -49,6 +49,21 @@ def test_an_unfinished_attempt_is_neither_read_nor_removed(
     assert unfinished and unfinished < set(tmp_path.rglob("*.parquet"))
 
 
+@pytest.mark.parametrize(
+    "setting, value", [("DOMAIN_WEIGHTS", {"web": 1.0}), ("DOMAIN_SOURCES", {"books": ("src1",)})]
+)
+def test_another_mixture_renews_only_the_stages_from_mixing_on(
+    spark, small_dir, tmp_path, monkeypatch, setting, value
+):
+    stages = [(name, lambda spark, docs, folder: docs) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(recipes, setting, value)
+    corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    attempts = [len(list((tmp_path / "corpus" / name).iterdir())) for name, _ in stages]
+    assert attempts == [1, 1, 1, 2, 2]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_no_rows(spark, small_dir, odd_docs, name, stage):
     result = stage(spark, odd_docs, small_dir)
