@@ -1,5 +1,6 @@
 """Running DuckDB SQL on a data folder, and comparing results regardless of row order."""
 
+import gzip
 import io
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -50,6 +51,12 @@ def read_lines(folder: str | Path) -> list[str]:
     return [line for part in parts for line in part.read_text().splitlines()]
 
 
+def read_gzip_lines(folder: str | Path) -> list[str]:
+    """:func:`read_lines` for a folder in which every part file must be compressed."""
+    texts = (gzip.decompress(part.read_bytes()) for part in sorted(Path(folder).rglob("part-*")))
+    return [line for text in texts for line in text.decode().splitlines()]
+
+
 def _assert_same_values(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> None:
     assert actual.is_null().equals(expected.is_null()), f"nulls differ in {name}"
     if pa.types.is_list(actual.type):
