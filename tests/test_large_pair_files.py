@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from rxtrends.operators.correlation import correlate, count_pairs
-from rxtrends.plans import stored_correlation
+from rxtrends.plans import stored_correlation, stored_pairs
 from rxtrends.sources import delimited
-from tests.comparison import read_gzip_lines, read_lines
+from tests.comparison import read_gzip_lines, read_lines, rows_of
 from tests.made_up import write_files
 
 
@@ -48,3 +48,17 @@ def test_many_national_pairs_replace_plain_files_by_smaller_ones(
     stored_correlation.correlate_national_series(spark, archive_dir, out)
     assert sorted(read_gzip_lines(folder)) == plain and len(plain) == 900
     assert _bytes_in(folder) < 0.4 * plain_bytes
+
+
+def test_many_state_pairs_are_compressed_and_feed_the_next_job(
+    spark, archive_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(delimited, "MOST_PLAIN_PAIRS", 899)
+    out = str(tmp_path / "out")
+    pairs = stored_correlation.correlate_state_series(spark, archive_dir, out)
+    assert len(read_gzip_lines(f"{out}/state_pairs")) == 900
+    labeled = stored_pairs.label_pair_files(spark, f"{out}/state_pairs", out)
+    assert rows_of(labeled, "source", "target", "corr") == [
+        (f"{left} CO", f"{right} CO", corr)
+        for left, right, corr in rows_of(pairs, "left_ndc", "right_ndc", "corr")
+    ]
