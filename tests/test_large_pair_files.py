@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rxtrends.operators.correlation import correlate, count_pairs
-from rxtrends.plans import stored_correlation, stored_pairs
+from rxtrends.plans import similarity, stored_correlation, stored_pairs
 from rxtrends.sources import delimited
 from tests.comparison import read_gzip_lines, read_lines, rows_of
 from tests.made_up import write_files
@@ -62,3 +62,13 @@ def test_many_state_pairs_are_compressed_and_feed_the_next_job(
         (f"{left} CO", f"{right} CO", corr)
         for left, right, corr in rows_of(pairs, "left_ndc", "right_ndc", "corr")
     ]
+
+
+def test_many_cross_class_pairs_are_compressed_with_every_digit(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(delimited, "MOST_PLAIN_PAIRS", 1)
+    pairs = rows_of(similarity.cross_class_correlation(spark, odd_dir, str(tmp_path)))
+    folder = f"{tmp_path}/cross_class_pairs"
+    assert len(read_gzip_lines(folder)) == len(pairs) > 1
+    assert rows_of(delimited.scan_pairs(spark, folder, ["ndc"])) == pairs
