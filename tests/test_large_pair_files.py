@@ -72,3 +72,14 @@ def test_many_cross_class_pairs_are_compressed_with_every_digit(
     folder = f"{tmp_path}/cross_class_pairs"
     assert len(read_gzip_lines(folder)) == len(pairs) > 1
     assert rows_of(delimited.scan_pairs(spark, folder, ["ndc"])) == pairs
+
+
+def test_the_chain_compresses_many_pairs_but_not_the_shares(
+    spark, archive_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(delimited, "MOST_PLAIN_PAIRS", 899)
+    out = str(tmp_path / "out")
+    assert stored_correlation.normalize_correlate_chain(spark, archive_dir, out).count() == 900
+    lines = read_gzip_lines(f"{out}/pairs")
+    assert (len(lines), sum(line.endswith(",NaN") for line in lines)) == (900, 59)
+    assert len(read_lines(f"{out}/national_shares")) == 60
