@@ -4,26 +4,37 @@ A random plane parts two shapes with a chance of their angle over pi (Charikar,
 Estimation Techniques from Rounding Algorithms", 2002). The sides on which a shape lies name its
 bucket, and a series is compared only with those in the bucket of its opposite, in each of several
 tables. At the default threshold the tables grow as about the fourth root of the number of series.
+
+A bucket is verified by matrix products. A pair is reported only by the first table in which it
+meets, so neither candidates nor results are shuffled.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxtrends.arguments import check_between, check_correlation
 from rxtrends.domain import OPPOSING_BELOW
 from rxtrends.functions.arrays import padded
 from rxtrends.operators import kernels
-from rxtrends.operators.correlation import correlate_shapes, to_shapes
+from rxtrends.operators.correlation import AXIS, to_shapes
+from rxtrends.operators.frames import add_prefix
+from rxtrends.operators.tiles import group_into_tiles
 from rxtrends.session import checkpoint
 
 MISS_CHANCE = 0.005
-# Sending a series to a bucket costs about as much as this many comparisons.
-_COMPARISONS_PER_COPY = 8
+# A larger bucket is cut into tiles. A block of 27-year series takes 7 MB.
+BUCKET_BLOCK_ROWS = 32_768
+# Sending a series to a bucket costs about as much as this many comparisons in a matrix product.
+_COMPARISONS_PER_COPY = 1_000
+_LEAST_PLANES = 4
 _MOST_PLANES = 40
+_BUCKET = ("table", "bucket", *AXIS)
 
 
 def likely_opposing_pairs(
@@ -31,38 +42,39 @@ def likely_opposing_pairs(
 ) -> DataFrame:
     """Rows of ``correlate`` strictly below a threshold, each lost with a chance up to ``miss``.
 
-    Every candidate is verified, so all rows are true and carry their exact ``corr``.
+    Every candidate is verified, so all rows are true and carry their exact ``corr``. A row that
+    is repeated in a side counts once.
     """
-    return candidate_pairs(left, right, below, miss).where(F.col("corr") < below).distinct()
-
-
-def candidate_pairs(
-    left: DataFrame, right: DataFrame, below: float = OPPOSING_BELOW, miss: float = MISS_CHANCE
-) -> DataFrame:
-    """The pairs that are compared, once for each table in which they meet. Buckets are tiled."""
     check_correlation("below", below)
     check_between("the chance of a miss", miss, 1e-12, 0.5)
     sides = [
-        checkpoint(to_shapes(side).where(F.col("units").isNotNull())) for side in (left, right)
+        checkpoint(to_shapes(side).where(F.col("units").isNotNull()).distinct())
+        for side in (left, right)
     ]
     counts, lengths = zip(*(side.agg(F.count("*"), F.max("length")).first() for side in sides))
     tables, planes = plan_tables(*counts, below, miss)
     longest = max(length or 1 for length in lengths)
     normals = np.random.default_rng(0).normal(size=(tables, planes, longest))
-    hashed = [_into_buckets(side, sign * normals) for side, sign in zip(sides, (-1, 1))]
-    return correlate_shapes(hashed, ["table", "bucket"]).drop("table", "bucket")
+    queries = add_prefix(_into_buckets(sides[0], -normals), "left_", _BUCKET)
+    members = add_prefix(_into_buckets(sides[1], normals), "right_", _BUCKET)
+    return _verify_buckets(queries, members, float(below), normals)
 
 
 def plan_tables(left_rows: int, right_rows: int, below: float, miss: float) -> tuple[int, int]:
-    """The cheapest number of tables, and of planes in each, that keeps the chance of a miss."""
+    """The cheapest number of tables, and of planes in each, that keeps the chance of a miss.
+
+    If the threshold is so weak that they would rule out too little, it is one table without planes.
+    """
     same_side = min(1 - math.acos(-below) / math.pi, 1 - 1e-9)
-    plans = [(1, 0)] + [
+    if same_side <= 0.5:
+        return 1, 0
+    plans = [
         (math.ceil(math.log(miss) / math.log1p(-(same_side**planes))), planes)
-        for planes in range(1, _MOST_PLANES + 1)
-        if same_side > 0.5
+        for planes in range(_LEAST_PLANES, _MOST_PLANES + 1)
     ]
-    copying = _COMPARISONS_PER_COPY * (left_rows + right_rows)
-    return min(plans, key=lambda plan: plan[0] * (copying + left_rows * right_rows / 2 ** plan[1]))
+    copying, pairs = _COMPARISONS_PER_COPY * (left_rows + right_rows), left_rows * right_rows
+    tables, planes = min(plans, key=lambda plan: plan[0] * (copying + pairs / 2 ** plan[1]))
+    return (tables, planes) if 2 * tables <= 2**planes else (1, 0)
 
 
 def _into_buckets(shapes: DataFrame, normals: np.ndarray) -> DataFrame:
@@ -74,3 +86,16 @@ def _into_buckets(shapes: DataFrame, normals: np.ndarray) -> DataFrame:
     return checkpoint(hashed).select(
         *shapes.columns, F.posexplode("buckets").alias("table", "bucket")
     )
+
+
+def _verify_buckets(
+    left: DataFrame, right: DataFrame, below: float, normals: np.ndarray
+) -> DataFrame:
+    keys = [*left.drop("left_units", *_BUCKET).schema, *right.drop("right_units", *_BUCKET).schema]
+    columns = [key.name for key in keys]
+
+    def verify(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from kernels.newly_opposed_pairs(pa.Table.from_batches(tile), columns, below, normals)
+
+    tiles = group_into_tiles(left, right, _BUCKET, BUCKET_BLOCK_ROWS)
+    return tiles.applyInArrow(verify, StructType(keys).add("corr", "double").toNullable())

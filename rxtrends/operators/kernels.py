@@ -24,6 +24,12 @@ _SLACK = 1e-5
 _LONGEST_IN_SINGLE_PRECISION = 64
 # Products are formed this many at a time, which bounds a task's memory.
 _CHUNK_PRODUCTS = 1 << 17
+# So many shapes stay in the processor's cache while all others pass by.
+_CACHED_ROWS = 1 << 10
+# A tile hands over its pairs whenever it has found this many.
+_BATCH_PAIRS = 1 << 16
+# Shapes and planes are multiplied by this and rounded before a side is decided.
+_SIDE_SCALE = 1 << 20
 _MEANS_STEPS = 6
 
 
@@ -62,10 +68,32 @@ def spherical_means(sample: pa.ChunkedArray, count: int, length: int) -> np.ndar
 
 def sign_buckets(shapes: pa.Array, normals: np.ndarray) -> pa.Array:
     """For each shape and table, the sides of the table's planes on which it lies, as one number."""
-    matrix, bits = as_matrix(shapes), 1 << np.arange(normals.shape[1])
-    buckets = np.column_stack([(matrix @ planes.T > 0) @ bits for planes in normals])
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(normals)
-    return pa.ListArray.from_arrays(offsets, buckets.ravel())
+    buckets = _buckets(as_matrix(shapes), normals)
+    offsets = np.arange(len(buckets) + 1, dtype=np.int32) * len(normals)
+    return pa.ListArray.from_arrays(offsets, buckets.astype(np.int64).ravel())
+
+
+def newly_opposed_pairs(
+    tile: pa.Table, columns: list[str], below: float, normals: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The pairs of a tile strictly below a threshold that share no bucket of an earlier ``table``.
+
+    The tile holds the rows of both sides, and the left ones were hashed by their opposites.
+    """
+    left, right = _side_of(tile, "left_"), _side_of(tile, "right_")
+    if not (left.num_rows and right.num_rows):
+        return
+    queries, members = -as_matrix(left["left_units"]), as_matrix(right["right_units"])
+    earlier = normals[: tile["table"][0].as_py(), :, : members.shape[1]]
+    found, waiting = [], 0
+    for row, column, corr in _new_pairs_above(queries, members, -below, earlier):
+        found.append((row, column, -corr))
+        waiting += len(row)
+        if waiting >= _BATCH_PAIRS:
+            yield from _pair_table(left, right, found, columns).to_batches()
+            found, waiting = [], 0
+    if waiting:
+        yield from _pair_table(left, right, found, columns).to_batches()
 
 
 def reachable_cells(shapes: pa.Array, floors: pa.Array, cells: Cells) -> pa.Array:
@@ -150,6 +178,44 @@ def spanning_links(left: pa.Table, right: pa.Table, by: list[str]) -> pa.Table:
     return _link_table(left, by, nodes, root)
 
 
+def _side_of(tile: pa.Table, prefix: str) -> pa.Table:
+    names = [name for name in tile.column_names if name.startswith(prefix)]
+    return tile.select(names).filter(tile[f"{prefix}units"].is_valid())
+
+
+def _buckets(shapes: np.ndarray, normals: np.ndarray) -> np.ndarray:
+    """Whole numbers multiply exactly, so that every task gives a shape the same buckets."""
+    tables, planes, length = normals.shape
+    heights = np.rint(normals.reshape(-1, length) * _SIDE_SCALE) @ np.rint(shapes * _SIDE_SCALE).T
+    sides = (heights > 0).reshape(tables, planes, len(shapes))
+    buckets = np.zeros((tables, len(shapes)), np.min_scalar_type((1 << planes) - 1))
+    for plane in reversed(range(planes)):
+        buckets += buckets + sides[:, plane]
+    return np.ascontiguousarray(buckets.T)
+
+
+def _new_pairs_above(
+    queries: np.ndarray, members: np.ndarray, floor: float, normals: np.ndarray
+) -> Iterator[tuple]:
+    """Rows, columns and products above a floor, of the pairs that all given tables keep apart."""
+    query_buckets = np.concatenate([_buckets(part, normals) for _, part in _parts(queries)])
+    floors = np.full(len(queries), floor)
+    for first, part in _parts(members):
+        part_buckets = _buckets(part, normals)
+        for chunk, scores in _rough_products(queries, part):
+            row, column = _reaching(scores, floors[chunk], chunk.start)
+            apart = (query_buckets.take(row, 0) != part_buckets.take(column, 0)).all(axis=1)
+            row, column = row[apart], column[apart]
+            corr = _row_products(queries[row], part[column])
+            kept = corr > floor
+            yield row[kept], first + column[kept], corr[kept]
+
+
+def _parts(shapes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    for first in range(0, len(shapes), _CACHED_ROWS):
+        yield first, shapes[first : first + _CACHED_ROWS]
+
+
 def _number_nodes(one: pa.ChunkedArray, other: pa.ChunkedArray) -> tuple:
     """The sorted distinct nodes of two columns, and each column as positions among them."""
     nodes = pc.unique(pa.chunked_array(one.chunks + other.chunks)).sort()

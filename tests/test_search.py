@@ -6,7 +6,7 @@ import pytest
 
 from rxtrends.operators import components, hashed_search, kernels, search, shape_index
 from rxtrends.plans import similarity, similarity_sql
-from tests.comparison import rows_of, run_sql
+from tests.comparison import plan_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,38 @@ def test_projections_need_less_than_quadratic_work():
     assert work(10**8) / work(10**4) < (10**4) ** 1.3
 
 
+def test_projections_shuffle_series_but_never_pairs(series_of, values):
+    series = series_of({str(n): row for n, row in enumerate(values)})
+    steps = plan_of(hashed_search.likely_opposing_pairs(series, series)).partition("\n\n")[0]
+    after_pairing, pairing, _ = steps.partition("FlatMapGroupsInArrow")
+    assert pairing and "Exchange" not in after_pairing and "SortMergeJoin" not in steps
+
+
+def test_projections_give_a_pair_once_despite_tiles_repeats_and_other_axes(
+    series_of, values, monkeypatch
+):
+    short = {None: [1, 2, 3], "falling": [6, 4, 2]}
+    series = series_of({str(n): list(row) for n, row in enumerate(values)} | short)
+    whole = rows_of(hashed_search.likely_opposing_pairs(series, series))
+    assert whole[0] == (None, "falling", pytest.approx(-1))
+    assert len({row[:2] for row in whole}) == len(whole) > 100
+    monkeypatch.setattr(hashed_search, "BUCKET_BLOCK_ROWS", 25)
+    assert rows_of(hashed_search.likely_opposing_pairs(series.union(series), series)) == whole
+
+
+def test_a_bucket_full_of_opposed_series_is_returned_in_bounded_batches():
+    rows, shape, keys = 1_100, np.array([1, -1]) / np.sqrt(2), ["left_id", "right_id"]
+    sides = [
+        pa.table({"table": [0] * rows, f"{side}_id": range(rows), f"{side}_units": [units] * rows})
+        for side, units in (("left", shape), ("right", -shape))
+    ]
+    tile = pa.concat_tables(sides, promote_options="default")
+    batches = list(kernels.newly_opposed_pairs(tile, keys, -0.89, np.ones((1, 1, 2))))
+    assert max(map(len, batches)) < 200_000
+    pairs = pa.Table.from_batches(batches)
+    assert len(pairs) == len(pairs.group_by(keys).aggregate([])) == rows**2
+
+
 def test_opposing_state_series_are_nearly_all_found(spark, large_dir, odd_dir, empty_dir):
     for data_dir in (large_dir, odd_dir, empty_dir):
         all_rows = run_sql(similarity_sql.ALL_OPPOSING_STATE_SERIES, data_dir).to_pylist()
