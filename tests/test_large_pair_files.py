@@ -1,8 +1,11 @@
 """Large results of all pairs are compressed and lose nothing. The series are made up."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
+from rxtrends.operators import correlation
 from rxtrends.operators.correlation import correlate, count_pairs
 from rxtrends.plans import similarity, stored_correlation, stored_pairs
 from rxtrends.sources import delimited
@@ -27,6 +30,12 @@ def archive_dir(tmp_path) -> str:
     return write_files(tmp_path / "in", files)
 
 
+def _varied_lines(count: int, state: str = "") -> list[str]:
+    chance = np.random.default_rng(count)
+    codes, values = chance.integers(10**10, 10**11, count), chance.integers(1, 999, (count, 9))
+    return [f"{ndc},{state}{','.join(map(str, row))}" for ndc, row in zip(codes, values)]
+
+
 def _bytes_in(folder) -> int:
     return sum(part.stat().st_size for part in folder.rglob("part-*"))
 
@@ -83,3 +92,33 @@ def test_the_chain_compresses_many_pairs_but_not_the_shares(
     lines = read_gzip_lines(f"{out}/pairs")
     assert (len(lines), sum(line.endswith(",NaN") for line in lines)) == (900, 59)
     assert len(read_lines(f"{out}/national_shares")) == 60
+
+
+def test_blocks_grow_up_to_a_bound_instead_of_being_copied_more(spark, series_of, monkeypatch):
+    monkeypatch.setattr(correlation, "PAIR_BLOCK_ROWS", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    values = np.random.default_rng(2).gamma(1, 100, (256, 9))
+
+    def series(count: int):
+        return series_of({f"{n:03d}": row for n, row in enumerate(values[:count])})
+
+    def copies_of_each(count: int) -> float:
+        return correlation._tiles([correlation.to_shapes(series(count))], []).left.count() / count
+
+    assert [copies_of_each(count) for count in (16, 128, 256)] == [8, 8, 16]
+    pairs = rows_of(correlate(series(256), series(100)))
+    assert [(int(a), int(b)) for a, b, _ in pairs] == list(product(range(256), range(100)))
+    expected = np.corrcoef(values)[:, :100].ravel()
+    np.testing.assert_allclose([corr for *_, corr in pairs], expected, atol=1e-12)
+
+
+def test_state_pairs_of_several_tiles_repeat_both_keys_within_a_few_lines(spark, tmp_path):
+    counts = {"opioid_state/part-0": 520, "nonopioid_state/part-0": 200}
+    files = {name: _varied_lines(count, "CO,") for name, count in counts.items()}
+    out = str(tmp_path / "out")
+    stored_correlation.correlate_state_series(spark, write_files(tmp_path / "in", files), out)
+    codes = [tuple(line.split(",")[:4:2]) for line in read_lines(f"{out}/state_pairs")]
+    assert len(set(codes)) == len(codes) == 520 * 200
+    for side in zip(*codes):
+        recent = sum(side[n] in side[n - 64 : n] for n in range(64, len(side)))
+        assert recent > 0.9 * len(side)
