@@ -1,6 +1,6 @@
 """Large results of all pairs are compressed and lose nothing. The series are made up."""
 
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -122,3 +122,17 @@ def test_state_pairs_of_several_tiles_repeat_both_keys_within_a_few_lines(spark,
     for side in zip(*codes):
         recent = sum(side[n] in side[n - 64 : n] for n in range(64, len(side)))
         assert recent > 0.9 * len(side)
+
+
+def test_one_side_gives_both_orders_of_a_pair_together(table, monkeypatch):
+    monkeypatch.setattr(correlation, "PAIR_BLOCK_ROWS", 6)
+    values = np.random.default_rng(4).gamma(1, 100, (60, 9))
+    rows = [("many", f"{n:02d}", 2001, list(row)) for n, row in enumerate(values)]
+    rows += [rows[0], ("many", None, 2001, list(values[1])), ("many", "flat", 2001, [1.0] * 9)]
+    rows += [("one", "alone", 2001, list(values[2]))]
+    series = table("folder string, ndc string, start_year int, units array<double>", rows)
+    alone, twice = correlate(series, by=["folder"]), correlate(series, series, by=["folder"])
+    assert alone.schema == twice.schema and rows_of(alone) == rows_of(twice)
+    pairs = [(row.left_ndc, row.right_ndc) for row in alone.collect()]
+    assert len(pairs) == 63 * 63 + 1
+    assert sum(one == other[::-1] for one, other in pairwise(pairs)) > 0.4 * len(pairs)
