@@ -1,5 +1,6 @@
 """Large results of all pairs are compressed and lose nothing. The series are made up."""
 
+import gzip
 from itertools import pairwise, product
 
 import numpy as np
@@ -136,3 +137,16 @@ def test_one_side_gives_both_orders_of_a_pair_together(table, monkeypatch):
     pairs = [(row.left_ndc, row.right_ndc) for row in alone.collect()]
     assert len(pairs) == 63 * 63 + 1
     assert sum(one == other[::-1] for one, other in pairwise(pairs)) > 0.4 * len(pairs)
+
+
+def test_the_chain_packs_its_pairs_tighter_than_default_gzip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MOST_PLAIN_PAIRS", 1)
+    counts = {"opioid_national/part-0": 150, "nonopioid_national/part-0": 100}
+    files = {name: _varied_lines(count) for name, count in counts.items()}
+    archive, out = write_files(tmp_path / "in", files), tmp_path / "out"
+    pairs = stored_correlation.normalize_correlate_chain(spark, archive, str(out))
+    lines = read_gzip_lines(out / "pairs")
+    written = sorted((a, b, float(r)) for a, b, r in (line.split(",") for line in lines))
+    assert written == rows_of(pairs, "opioid_ndc", "nonopioid_ndc", "corr")
+    assert len(written) == 150 * 100
+    assert _bytes_in(out / "pairs") < 0.95 * len(gzip.compress("\n".join(lines).encode()))
